@@ -15,6 +15,7 @@ from tabcycle.runtime import checkpoint, collect_bounded
 MAX_CLASSES = 10_000
 # Learners make hundreds of passes, so a task should be big enough to outweigh its scheduling.
 ROWS_PER_TASK = 50_000
+ENOUGH_TASKS = 8192
 # Tree learners hold every feature of every row, zeros included.
 ENTRIES_PER_TASK = 20_000_000
 
@@ -63,7 +64,7 @@ def prepare_examples(
 
     preprocessor = Preprocessor.fit(train, spec)
     entries = n_rows * len(preprocessor.feature_names)
-    n_partitions = max(ceil(n_rows / ROWS_PER_TASK), ceil(entries / ENTRIES_PER_TASK))
+    n_partitions = max(min(ceil(n_rows / ROWS_PER_TASK), ENOUGH_TASKS), ceil(entries / ENTRIES_PER_TASK))
     laid_out = train.repartition(n_partitions, "id").sortWithinPartitions("id")
     frame = checkpoint(preprocessor.transform(laid_out).select("id", FEATURES, target))
     return Examples(frame, preprocessor, n_rows, n_partitions, label_type, classes, label_range)

@@ -60,6 +60,13 @@ class Learner(ABC):
         """The settings in their plainest form. Learners that resolve alike fit the same model."""
         return self
 
+    def within(self, other: "Learner") -> bool:
+        """Whether a fit of `other` contains this learner's model, which `parts_from` then extracts."""
+        return self == other
+
+    def parts_from(self, parts: list) -> list:
+        return parts
+
     def save_part(self, part, path: str) -> None:
         part.save(path)
 
@@ -121,9 +128,9 @@ class _Bagging(Learner):
 
         def grow(grove: int):
             trees = len(range(grove, self.trees, groves))
-            # Partitions draw their samples from consecutive seeds, so the groves' seeds lie far apart.
+            # Partitions draw their samples from consecutive seeds, so each grove starts after the last one's.
             seed = self.seed + grove * examples.n_partitions
-            return self.estimator_type(numTrees=trees, seed=seed, **limits).fit(examples.frame)
+            return self.estimator_type(numTrees=trees, seed=seed, cacheNodeIds=True, **limits).fit(examples.frame)
 
         return concurrently(grow, range(groves))
 
@@ -191,6 +198,19 @@ class Boosting(Learner):
         estimator = GBTClassifier(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.rate, seed=self.seed)
         return _each_against_the_rest(estimator, examples.frame, len(examples.classes))
 
+    def within(self, other: Learner) -> bool:
+        return isinstance(other, Boosting) and self == replace(other, trees=min(self.trees, other.trees))
+
+    def parts_from(self, parts: list) -> list:
+        """Boosting only ever adds trees, so a shorter model is the start of a longer one."""
+        java_type = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+
+        def shortened(part: GBTClassificationModel) -> GBTClassificationModel:
+            trees, weights = part._java_obj.trees(), part._java_obj.treeWeights()
+            return GBTClassificationModel(java_type(part.uid, trees[: self.trees], weights[: self.trees]))
+
+        return [part if part.getNumTrees == self.trees else shortened(part) for part in parts]
+
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
         return _by_largest_margin(df, parts)
 
@@ -240,6 +260,7 @@ class SupportVectors(Learner):
     kernel: Literal["linear", "rbf", "poly"] = "rbf"
     gamma: Literal["scale", "auto"] | float = "scale"
     radial_size: int = 256
+    tolerance: float = 1e-4
     seed: int = SEED
 
     family = "svm"
@@ -261,7 +282,7 @@ class SupportVectors(Learner):
         return df.withColumn("_inputs", vector_to_array(F.col(FEATURES))).withColumn(FEATURES, array_to_vector(mapped))
 
     def fit(self, examples: Examples) -> list:
-        estimator = LinearSVC(regParam=1 / (self.c * examples.n_rows), standardization=False)
+        estimator = LinearSVC(regParam=1 / (self.c * examples.n_rows), standardization=False, tol=self.tolerance)
         frame = checkpoint(self._mapped(examples.frame, examples.width).select(FEATURES, "label"))
         return _each_against_the_rest(estimator, frame, len(examples.classes))
 
@@ -282,6 +303,9 @@ class Neighbours(Learner):
     def fit(self, examples: Examples) -> list:
         return [examples.frame.select("id", "label", vector_to_array(F.col(FEATURES)).alias("vector"))]
 
+    def within(self, other: Learner) -> bool:
+        return isinstance(other, Neighbours)
+
     def winner(self) -> Column:
         """The class position chosen by the first k of a row's `neighbours`."""
         return vote(F.slice("neighbours", 1, self.k), self.weights == "distance").cast("int")
@@ -298,5 +322,6 @@ class Neighbours(Learner):
 
 
 FAMILIES = {
-    learner.family: learner for learner in (Forest, RegressionForest, Tree, Boosting, Logistic, SupportVectors, Neighbours)
+    learner.family: learner
+    for learner in (Forest, RegressionForest, Tree, Boosting, Logistic, SupportVectors, Neighbours)
 }

@@ -81,7 +81,7 @@ class Model:
         learner = FAMILIES[description["family"]](**description["settings"])
         fitted = description["preprocessor"]
         preprocessor = Preprocessor(**{**fitted, "spec": FeatureSpec(**fitted["spec"])})
-        parts_path = description["parts_path"] or path
-        parts = concurrently(lambda i: learner.load_part(spark, f"{parts_path}/part-{i}"), range(description["n_parts"]))
+        part_paths = [f"{description['parts_path'] or path}/part-{i}" for i in range(description["n_parts"])]
+        parts = concurrently(lambda part_path: learner.load_part(spark, part_path), part_paths)
         vocabulary = spark.read.parquet(f"{path}/vocabulary") if description["has_vocabulary"] else None
         return cls(learner, preprocessor, parts, *description["target"], vocabulary)

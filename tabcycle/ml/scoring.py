@@ -29,7 +29,7 @@ def log_entries(answers: DataFrame) -> DataFrame:
 
 def log_inferences(answers: DataFrame, log: FolderTable) -> DataFrame:
     """Log the first arrival of each request id that the log lacks, and return the new entries."""
-    return log.insert_if_absent(log_entries(first_per_key(answers, ["request_id"], ["arrival_no"])), ["request_id"])
+    return log.insert_if_absent(log_entries(first_per_key(answers, ["request_id"], ["arrival_no"])), "request_id")
 
 
 def write_prediction_jsonl(answers: DataFrame, features: Sequence[str], label: str, path: str) -> None:

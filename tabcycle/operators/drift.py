@@ -60,25 +60,30 @@ def tally(
     )
 
 
-def _present(tallies: DataFrame) -> DataFrame:
+def present_values(tallies: DataFrame) -> DataFrame:
+    """Tallies without their count of missing values."""
     return tallies.dropna(how="all", subset=["number", "category"])
 
 
-def value_ranges(tallies: DataFrame, by: Sequence[str] = ()) -> Column:
+def value_ranges(tallies: DataFrame) -> Column:
     """Share a field's values among tasks: numbers in sorted ranges, categories by hash."""
     scattered = F.pmod(F.hash("category"), F.lit(range_count(tallies.sparkSession)))
-    ordered = balanced_ranges(tallies.dropna(subset="number"), ["number"], [*by, "field_name"])
+    ordered = balanced_ranges(tallies.dropna(subset="number"), ["number"])
     return F.when(F.isnull("number"), scattered).otherwise(ordered)
 
 
-def pair_tables(baseline: DataFrame, current: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def pair_tables(
+    baseline: DataFrame, current: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
     """The paired tally of two tables."""
     fields, is_current = [*numeric, *categorical], F.col("_current")
     sides = baseline.select(*fields, F.lit(False).alias("_current")).union(current.select(*fields, F.lit(True)))
-    return checkpoint(_present(tally(sides, numeric, categorical, n_baseline=~is_current, n_current=is_current)))
+    return checkpoint(present_values(tally(sides, numeric, categorical, n_baseline=~is_current, n_current=is_current)))
 
 
-def pair_with_history(tallies: DataFrame, batches: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
+def pair_with_history(
+    tallies: DataFrame, batches: DataFrame | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """Pair every batch with everything that earlier batches have added to the history.
 
     `tallies` has batch_id, n_current and `n_kept`, the rows that join the history. `history` is
@@ -86,9 +91,9 @@ def pair_with_history(tallies: DataFrame, batches: DataFrame | None = None, hist
     """
     if batches is None:
         batches = number_batches(tallies.select("batch_id").distinct())
-    changes = _present(tallies).join(batches, "batch_id").select(*VALUE, "batch_no", "n_current", "n_kept")
+    changes = present_values(tallies).join(batches, "batch_id").select(*VALUE, "batch_no", "n_current", "n_kept")
     if history is not None:
-        opening = _present(history).groupBy(*VALUE).agg(F.sum("n_kept").alias("n_kept"))
+        opening = present_values(history).groupBy(*VALUE).agg(F.sum("n_kept").alias("n_kept"))
         changes = changes.unionByName(opening.withColumns({"batch_no": F.lit(0), "n_current": F.lit(0)}))
 
     # A value's window has at most a row per batch. Its count then holds until the next of them.
@@ -145,7 +150,7 @@ def field_statistics(paired: DataFrame, by: Sequence[str] = (), ranges: Column |
         paired,
         ["number", "category"],
         group,
-        value_ranges(paired, by) if ranges is None else ranges,
+        value_ranges(paired) if ranges is None else ranges,
         a_through=so_far(F.sum, a),
         b_through=so_far(F.sum, b),
         m=overall(F.sum, a),
@@ -205,7 +210,8 @@ def drift_wasserstein(statistics: DataFrame, by: Sequence[str] = (), rules: Drif
 def drift_chi_square(statistics: DataFrame, by: Sequence[str] = (), rules: DriftRules = DEFAULT_RULES) -> DataFrame:
     """Pearson's test of the current counts against the baseline's shares."""
     results = [F.col("chi_square").alias("statistic"), _chi_square_p_value().alias("p_value")]
-    return _judge_p_value(statistics.select(*by, "field_name", F.col("n_distinct").alias("n_categories"), *results), rules)
+    n_categories = F.col("n_distinct").alias("n_categories")
+    return _judge_p_value(statistics.select(*by, "field_name", n_categories, *results), rules)
 
 
 def drift_jensen_shannon(statistics: DataFrame, by: Sequence[str] = (), rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -305,7 +311,7 @@ def drift_against_other_batches(tallies: DataFrame, rules: DriftRules = DEFAULT_
     Values that a batch lacks add to the divergence in proportion to their joint share, so only
     the values that it has are ever listed.
     """
-    tallies, group = _present(tallies), ["batch_id", "field_name"]
+    tallies, group = present_values(tallies), ["batch_id", "field_name"]
     kept, m, n = F.col("n_kept"), F.col("m"), F.col("n")
     sizes = (
         tallies.groupBy(*group)
@@ -323,57 +329,3 @@ def drift_against_other_batches(tallies: DataFrame, rules: DriftRules = DEFAULT_
         .agg(_root(listed + unlisted).alias("distance"))
     )
     return _judge_distance(distances.withColumnsRenamed({"m": "n_baseline", "n": "n_current"}), rules)
-
-
-def _latest_step(steps: DataFrame, probes: DataFrame, at: str, name: str) -> DataFrame:
-    """Give every probe the last baseline step whose `at` does not exceed its own: an as-of join by one sort."""
-    step = F.struct("rank", "number", "weight", "mass")
-    rows = steps.select("field_name", at, step.alias("_step")).unionByName(probes, allowMissingColumns=True)
-    rows = rows.withColumn("_is_probe", F.isnull("_step"))
-    ranges = balanced_ranges(rows, [at], ["field_name"])
-    found = running(rows, [at, "_is_probe"], ["field_name"], ranges, **{name: so_far(F.max, F.col("_step"))})
-    return found.filter("_is_probe").drop("_step", "_is_probe")
-
-
-def wasserstein_to_baseline(
-    baseline: DataFrame, current: DataFrame, numeric: Sequence[str], by: Sequence[str], rules: DriftRules = DEFAULT_RULES
-) -> DataFrame:
-    """The exact normalized Wasserstein distance of every group of `current` from one fixed baseline.
-
-    The baseline is never copied per group. A current value x covers a stretch of the baseline's
-    ranks, and the cost of moving that stretch to x follows from the baseline's running sum
-    (`mass`) at three ranks: the two ends of the stretch, and where the baseline passes x.
-    """
-    x, weight, m, mean = map(F.col, ("number", "weight", "m", "mean"))
-    every_row = F.lit(True)
-    known = checkpoint(_present(tally(baseline, numeric, [], weight=every_row)).drop("category"))
-    seen = checkpoint(_present(tally(current, numeric, [], by, weight=every_row)).drop("category"))
-    # One row per field, so these broadcasts are bounded. Centring keeps the running sums small.
-    means = known.groupBy("field_name").agg(F.sum(weight).alias("m"), (F.sum(weight * x) / F.sum(weight)).alias("mean"))
-    means = F.broadcast(checkpoint(means))
-    known, seen = known.join(means, "field_name"), seen.join(means, "field_name")
-    spreads = known.groupBy("field_name").agg(F.sqrt(F.sum(weight / m * (x - mean) ** 2)).alias("spread"))
-
-    moment = weight * (x - mean)
-    steps = running(known, ["number"], ["field_name"], rank=so_far(F.sum, weight), mass=so_far(F.sum, moment))
-    steps = checkpoint(steps.withColumns({"rank": (F.col("rank") - weight).cast("double"), "mass": F.col("mass") - moment}))
-    stretches = running(seen, ["number"], [*by, "field_name"], through=so_far(F.sum, weight), n=overall(F.sum, weight))
-    start, end = (F.col("through") - weight) / F.col("n") * m, F.col("through") / F.col("n") * m
-    ends = _latest_step(steps, checkpoint(stretches), "number", "passing").withColumn("rank", F.explode(F.array(start, end)))
-
-    def shortfall(step: str, rank: Column) -> Column:
-        """The baseline's mass up to `rank`, less what it would be if all those values were x."""
-        mass = F.col(f"{step}.mass") + (rank - F.col(f"{step}.rank")) * (F.col(f"{step}.number") - mean)
-        return F.zeroifnull(mass - rank * (x - mean))
-
-    # The shortfall is convex with its minimum where the baseline passes x; the cost is its total variation.
-    rank, turn = F.col("rank"), F.zeroifnull(F.col("passing.rank") + F.col("passing.weight"))
-    climb = F.signum(rank - turn) * (shortfall("reached", rank) - shortfall("passing", turn))
-    areas = (
-        _latest_step(steps, checkpoint(ends), "rank", "reached")
-        .groupBy(*by, "field_name", m.alias("n_baseline"), F.col("n").alias("n_current"))
-        .agg(F.greatest(F.sum(F.when(rank == end, climb).otherwise(-climb) / m), F.lit(0.0)).alias("area"))
-    )
-    distance = F.col("area") / F.greatest("spread", F.lit(SMALLEST_SPREAD))
-    distances = areas.join(F.broadcast(spreads), "field_name")
-    return _judge_distance(distances.select(*by, "field_name", "n_baseline", "n_current", distance.alias("distance")), rules)

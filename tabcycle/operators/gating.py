@@ -56,7 +56,8 @@ def parse_records(raw: DataFrame, payload: str, spec: RecordSpec, fields: Sequen
     # A null field may or may not have had its key, so only those records are scanned for keys.
     all_filled = F.expr(" AND ".join(f"_record.`{name}` IS NOT NULL" for name in fields))
     keys = F.when(record.isNotNull(), F.json_object_keys(payload)).otherwise(F.array())
-    absent = F.when(all_filled, "").otherwise(F.array_join(F.array_except(constant(fields, "array<string>"), keys), ","))
+    lacking = F.array_except(constant(fields, "array<string>"), keys)
+    absent = F.when(all_filled, "").otherwise(F.array_join(lacking, ","))
     parsed = parse_object(raw, F.col(payload), types, "_record").withColumns({**values, ABSENT_KEYS: absent})
     texts = [name for name in fields if name in spec.categorical]
     return parsed.drop(payload, "_record").replace(list(spec.missing_markers), None, subset=texts)
@@ -125,9 +126,10 @@ def retrain_decisions(
     tallies = summary.filter(is_feature).join(batches.filter(passed), "batch_id", "left_semi")
     stored = None if history is None else history.filter(is_feature)
     all_values = summary if stored is None else summary.unionByName(stored, allowMissingColumns=True)
-    ranges = value_ranges(all_values, ["batch_id"])
+    ranges = value_ranges(all_values)
     statistics = field_statistics(pair_with_history(tallies, batches, stored), ["batch_id"], ranges)
-    drifted = drift_report(statistics, ["batch_id"], rules).groupBy("batch_id").agg(F.count_if("drifted").alias("found"))
+    report = drift_report(statistics, ["batch_id"], rules)
+    drifted = report.groupBy("batch_id").agg(F.count_if("drifted").alias("found"))
 
     tested = passed & (F.col("n_history") >= rules.cold_start_rows)
     n_drifted = F.when(tested, F.zeroifnull("found").cast("int"))

@@ -48,7 +48,8 @@ def _sliding_counts(log: DataFrame, by: Sequence[str], width: int, slide: int) -
 def request_rate(log: DataFrame, by: str, width: int, slide: int) -> DataFrame:
     """Requests per second in sliding windows for each value of `by`, with its share of the window."""
     n = F.col("n_requests")
-    counts = _sliding_counts(log, [by], width, slide).groupBy("window_start", by).agg(F.sum("count").alias("n_requests"))
+    partial = _sliding_counts(log, [by], width, slide)
+    counts = partial.groupBy("window_start", by).agg(F.sum("count").alias("n_requests"))
     share = n / F.sum(n).over(Window.partitionBy("window_start"))
     return counts.withColumns({"requests_per_second": n / width, f"{by}_share": share})
 
@@ -72,7 +73,9 @@ def traffic_panel(log: DataFrame, width: int = MINUTE) -> DataFrame:
     )
 
 
-def _latency_histograms(log: DataFrame, by: Sequence[str], width: int, slide: int, bounds: Sequence[float]) -> DataFrame:
+def _latency_histograms(
+    log: DataFrame, by: Sequence[str], width: int, slide: int, bounds: Sequence[float]
+) -> DataFrame:
     """Per window, `at_most`: the successes within each bound and, as a last entry, all of them."""
     branches = " ".join(f"WHEN {LATENCY} <= {bound} THEN {bucket}" for bucket, bound in enumerate(bounds))
     successes = log.filter(F.col("status") == SUCCESS)
@@ -97,7 +100,11 @@ def latency_buckets(
 
 
 def latency_quantiles(
-    log: DataFrame, quantiles: Mapping[str, Fraction], width: int, slide: int, bounds: Sequence[float] = LATENCY_BOUNDS_MS
+    log: DataFrame,
+    quantiles: Mapping[str, Fraction],
+    width: int,
+    slide: int,
+    bounds: Sequence[float] = LATENCY_BOUNDS_MS,
 ) -> DataFrame:
     """Latency quantiles of the successes, interpolated within histogram buckets.
 
@@ -124,7 +131,10 @@ def request_summary(log: DataFrame) -> DataFrame:
     """Request counts and the latency range per model version, per model and overall."""
     names = ["model_name", "model_version"]
     per_version = log.groupBy(*names).agg(
-        *outcome_totals(), F.min(LATENCY).alias("min_ms"), F.sum(LATENCY).alias("sum_ms"), F.max(LATENCY).alias("max_ms")
+        *outcome_totals(),
+        F.min(LATENCY).alias("min_ms"),
+        F.sum(LATENCY).alias("sum_ms"),
+        F.max(LATENCY).alias("max_ms"),
     )
     measures = {
         **{name: F.sum(name) for name in ("n_requests", "n_success", "n_failed")},
@@ -149,7 +159,7 @@ def first_errors(log: DataFrame, count: int = 5, excerpt_length: int = 200) -> D
     )
     more = failures.groupBy("model_name").agg(F.greatest(F.count("*") - count, F.lit(0)).alias("n_more"))
     shown = first_rows(failures, [TIME, "inference_id"], count, ["model_name"], "error_no")
-    return shown.join(more, "model_name").select("model_name", "error_no", "inference_id", TIME, "error_excerpt", "n_more")
+    return shown.select("model_name", "error_no", "inference_id", TIME, "error_excerpt").join(more, "model_name")
 
 
 def recent_predictions(log: DataFrame, horizon: int = HOUR, as_of: Column | None = None) -> DataFrame:

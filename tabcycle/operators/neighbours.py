@@ -18,7 +18,7 @@ from tabcycle.functions.arrays import constant
 from tabcycle.operators import spatial
 from tabcycle.operators.features import fit_scales, standard_scale
 from tabcycle.operators.ordering import first_rows
-from tabcycle.operators.spatial import Cells, as_matrix, nearest
+from tabcycle.operators.spatial import Cells, as_matrix, scan_block
 from tabcycle.runtime import checkpoint, shuffle_partitions
 
 # The task code travels with the job, so executors need NumPy and Arrow but not this package.
@@ -65,9 +65,11 @@ class NeighbourIndex:
         # Ties go to the smaller id, so of many copies of one point only the first k can be chosen.
         points = first_rows(points.select("id", "label", "vector"), ["id"], k, ["vector"], "copy").drop("copy")
         points = checkpoint(points)
-        wanted = max(ceil(points.count() / CELL_POINTS), 2 * shuffle_partitions(points.sparkSession))
+        n_points = max(1, points.count())
+        wanted = max(ceil(n_points / CELL_POINTS), 2 * shuffle_partitions(points.sparkSession))
         depth = min((wanted - 1).bit_length(), MAX_DEPTH)
-        sample = points.orderBy(F.xxhash64("id")).limit(SAMPLES_PER_CELL << depth).select("vector").toArrow()["vector"]
+        share = min(1.0, (SAMPLES_PER_CELL << depth) / n_points)
+        sample = points.select("vector").sample(share, seed=0).toArrow()["vector"]
         self.cells = Cells.fit(as_matrix(sample), depth, k) if len(sample) else Cells.fit(np.empty((0, 1)), 0, k)
         self.points = checkpoint(_with_home_cell(points, self.cells))
         self._point_counts = _rows_per_cell(self.points, self.cells)
@@ -88,7 +90,8 @@ class NeighbourIndex:
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
                     part = batch.slice(start, step)
-                    rows, others = cells.within(as_matrix(part["vector"]), part["radius"].to_numpy() / (1 + slack), norm)
+                    reach = part["radius"].to_numpy() / (1 + slack)
+                    rows, others = cells.within(as_matrix(part["vector"]), reach, norm)
                     yield part.take(rows).append_column("cell", pa.array(others))
 
         radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(float("inf")))
@@ -103,21 +106,6 @@ class NeighbourIndex:
 
     def _scan(self, probes: DataFrame, norm: int, slack: float, decimals: int | None) -> DataFrame:
         """Let each block of probes (vector, radius, cell) meet each block of its cell's points."""
-        k = self.k
-
-        def scan_block(asking: pa.Table, block: pa.Table) -> pa.Table:
-            block = block.sort_by("id")
-            distances, rows = np.empty((0, k)), np.empty((0, k), dtype=int)
-            if asking.num_rows and block.num_rows:
-                vectors, radii = as_matrix(asking["vector"]), asking["radius"].to_numpy()
-                distances, rows = nearest(as_matrix(block["vector"]), vectors, radii, k, norm, slack, decimals)
-            found = np.isfinite(distances)
-            hits = block.select(["id", "label"]).take(rows[found]).add_column(0, "distance", pa.array(distances[found]))
-            answered = np.flatnonzero(found[:, 0])
-            offsets = np.concatenate([[0], found[answered].sum(axis=1).cumsum()])
-            entries = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
-            return pa.table({"vector": asking["vector"].take(answered), "neighbours": pa.ListArray.from_arrays(offsets, entries)})
-
         probes = checkpoint(probes)
         point_blocks = _blocks_of_cell(self._point_counts, BLOCK_POINTS)
         probe_blocks = _blocks_of_cell(_rows_per_cell(probes, self.cells), BLOCK_QUERIES)
@@ -128,12 +116,15 @@ class NeighbourIndex:
             copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
             return copied.repartition(tasks, *grid).groupBy(*grid)
 
-        types = dict(self.points.dtypes)
+        def scan(asking: pa.Table, block: pa.Table) -> pa.Table:
+            return scan_block(asking, block, k, norm, slack, decimals)
+
+        k, types = self.k, dict(self.points.dtypes)
         neighbour = f"struct<distance: double, id: {types['id']}, label: {types['label']}>"
         return (
             spread(probes, "probe_block", probe_blocks, "point_block", point_blocks)
             .cogroup(spread(self.points, "point_block", point_blocks, "probe_block", probe_blocks))
-            .applyInArrow(scan_block, f"vector array<double>, neighbours array<{neighbour}>")
+            .applyInArrow(scan, f"vector array<double>, neighbours array<{neighbour}>")
         )
 
 
@@ -146,8 +137,8 @@ def vote(neighbours: Column, weighted: bool) -> Column:
     def weight(neighbour: Column) -> Column:
         if not weighted:
             return F.lit(1.0)
-        distance = neighbour["distance"]
-        return F.when(neighbours[0]["distance"] == 0, (distance == 0).cast("double")).otherwise(F.try_divide(F.lit(1), distance))
+        distance, coincides = neighbour["distance"], neighbours[0]["distance"] == 0
+        return F.when(coincides, (distance == 0).cast("double")).otherwise(F.try_divide(F.lit(1), distance))
 
     def standing(label: Column) -> Column:
         supporters = F.filter(neighbours, lambda neighbour: neighbour["label"] == label)

@@ -8,6 +8,7 @@ comes from a summary that has one row per cell.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from tabcycle.runtime import checkpoint, fits_broadcast, shuffle_partitions
 
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 20
+# Every task gets several ranges, within these limits on their size.
+MIN_RANGE_ROWS = 1_000
+MAX_RANGE_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -56,24 +60,31 @@ def _sort_key(order_by: Sequence[str]) -> Column:
     return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
 
 
-def balanced_ranges(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> Column:
+def balanced_ranges(df: DataFrame, order_by: Sequence[str]) -> Column:
     """An expression that numbers ranges of the sort key holding about equally many rows.
 
     The boundaries come from a small sample and are fixed in the plan, so retried tasks agree
     on them. They decide only how work is shared, never a result.
     """
-    ranges = range_count(df.sparkSession)
-    keys = df.select(_sort_key(order_by).alias("key"), F.xxhash64(*by, *order_by).alias("draw"))
-    sample = keys.orderBy("draw").limit(ranges * SAMPLES_PER_RANGE)
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)
-    encoded = sample.agg(F.to_json(spaced)).first()[0]
+    keys = df.select(_sort_key(order_by).alias("key"))
+    n_rows = keys.count()
+    ranges = max(min(range_count(df.sparkSession), n_rows // MIN_RANGE_ROWS), ceil(n_rows / MAX_RANGE_ROWS))
+    encoded, length = "[]", 0
+    if ranges > 1:
+        sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
+        spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)
+        encoded, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
     boundaries = F.from_json(F.lit(encoded), ArrayType(keys.schema["key"].dataType))
-    return count_at_most(boundaries, ranges, _sort_key(order_by))
+    return count_at_most(boundaries, length, _sort_key(order_by))
 
 
 def _across_cells(by: Sequence[str]) -> WindowSpec:
-    """The cells of one group in order. Ungrouped cells form a single group, a row per range."""
-    return Window.partitionBy(*by or [F.col("_range") != F.col("_range")]).orderBy("_range")
+    """The cells of one group in order: a row per range, however many rows the group has.
+
+    Ungrouped cells share one task on purpose. An always-true key spares the logs Spark's warning
+    that all data is being moved there.
+    """
+    return Window.partitionBy(*by or [F.col("count") > 0]).orderBy("_range")
 
 
 def running(
@@ -86,9 +97,10 @@ def running(
     it if it is costly.
     """
     if ranges is None:
-        ranges = balanced_ranges(df, order_by, by)
+        ranges = balanced_ranges(df, order_by)
     rows = df.withColumns({"_range": ranges, **{name: output.value for name, output in outputs.items()}})
-    cells = rows.groupBy(*by, "_range").agg(*[output.combine(name).alias(name) for name, output in outputs.items()])
+    partials = [output.combine(name).alias(name) for name, output in outputs.items()]
+    cells = rows.groupBy(*by, "_range").agg(F.count("*").alias("count"), *partials)
 
     # What a cell inherits travels as one extra row that sorts ahead of the cell's own rows.
     across = _across_cells(by)
@@ -102,7 +114,7 @@ def running(
             inherited[name] = output.combine(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
             results[name] = output.combine(name).over(within.rowsBetween(Window.unboundedPreceding, output.last_row))
     return (
-        rows.unionByName(cells.withColumns(inherited), allowMissingColumns=True)
+        rows.unionByName(cells.withColumns(inherited).drop("count"), allowMissingColumns=True)
         .withColumns(results)
         .filter(F.isnull("_inherited"))
         .drop("_range", "_inherited")
@@ -132,7 +144,7 @@ def cut(
     ranked. The rows themselves are labelled by comparison and are not sorted.
     """
     if ranges is None:
-        ranges = balanced_ranges(df, order_by, by)
+        ranges = balanced_ranges(df, order_by)
     key = _sort_key(order_by)
     rows = df.withColumn("_range", ranges).withColumn("_cell", F.struct(*by, "_range"))
 

@@ -169,10 +169,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     """
     numbers = _numbers(df, columns).dropna()
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    ends = (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
     # One row per column, so the broadcast is bounded.
-    spans = checkpoint(
-        numbers.groupBy("column_name").agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
-    )
+    spans = checkpoint(numbers.groupBy("column_name").agg(*ends))
     low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     # Multiplying first keeps whole numbers exact, so a value on an edge cannot slip into the lower bin.
     own_bin = F.least(F.floor((F.col("value") - low) * bins / width) + 1, F.lit(bins)).cast("int")

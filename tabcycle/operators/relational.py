@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabcycle.runtime import broadcast_if_small
+
 
 def union_batches(batches: Iterable[DataFrame], distinct: bool = False) -> DataFrame:
     """Stack frames by column name, optionally without repeated rows."""
@@ -28,12 +30,14 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
     return firsts.select(*key, "_first.*").select(*df.columns)
 
 
-def absent_rows(new: DataFrame, existing: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The rows of `new` whose key `existing` lacks, nulls being equal."""
-    if existing is None:
-        return new
-    known = existing.select(*key).distinct().select(F.struct(*key).alias("_known"))
-    return new.join(known, F.struct(*key) == F.col("_known"), "left_anti")
+def absent_rows(new: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
+    """The rows of `new` whose key `existing` lacks."""
+    return new if existing is None else new.join(existing.select(key), key, "left_anti").select(*new.columns)
+
+
+def absent_batches(new: DataFrame, existing: DataFrame | None, batch: str) -> DataFrame:
+    """`absent_rows` for a key that many rows share. While the known keys are few, no row is shuffled."""
+    return absent_rows(new, existing and broadcast_if_small(existing.select(batch).distinct()), batch)
 
 
 def _ids_of_batch(raw: DataFrame, batch_id) -> DataFrame:

@@ -88,7 +88,7 @@ def validate_instances(df: DataFrame, body: str, fields: Sequence[Field], inside
     elements = (
         parse_object(df, F.col(body), schema, "_sent")
         .filter(instances.isNull() | (F.size(instances) > 0))
-        .select(*[name for name in df.columns if name != body], F.posexplode_outer(instances).alias("instance_no", "_sent"))
+        .select(*df.drop(body).columns, F.posexplode_outer(instances).alias("instance_no", "_sent"))
         .withColumn("instance_no", F.col("instance_no") + 1)
     )
     sent = [F.col("_sent")[field.name] for field in fields]

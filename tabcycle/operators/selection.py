@@ -197,8 +197,11 @@ def _promoted_positions(contenders: DataFrame) -> DataFrame:
         progress = unfinished.select("experiment", "reached", F.element_at("winners", -1).alias("champion"))
         position, bar = F.col("position"), ERROR_BAR * F.col("champion.candidate_mae")
         hopeful = (position > F.col("reached")) & (F.col("candidate_mae") < F.greatest(bar, F.lit(0.0)))
-        remaining = contenders.join(broadcast_if_small(progress), "experiment")
-        contenders = checkpoint(remaining.filter(hopeful | (position == F.col("champion.position")))[contenders.columns])
+        contenders = checkpoint(
+            contenders.join(broadcast_if_small(progress), "experiment")
+            .filter(hopeful | (position == F.col("champion.position")))
+            .select(*contenders.columns)
+        )
 
 
 def replay_promotions(runs: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def nearest(
             distances = np.hstack([best[chunk], np.take_along_axis(found, closest, 1)])
             candidates = np.hstack([best_rows[chunk], rows[closest]])
             keep = np.lexsort((candidates, distances))[:, :k]
-            best[chunk], best_rows[chunk] = np.take_along_axis(distances, keep, 1), np.take_along_axis(candidates, keep, 1)
+            best[chunk] = np.take_along_axis(distances, keep, 1)
+            best_rows[chunk] = np.take_along_axis(candidates, keep, 1)
 
     leaves = {leaf: np.flatnonzero(point_leaves == leaf) for leaf in np.unique(point_leaves)}
     for leaf, rows in leaves.items():
@@ -99,3 +100,18 @@ def nearest(
         reach = np.minimum(radii, best[:, -1]) / (1 + slack) + TIE_MARGIN
         scan(rows, np.flatnonzero((query_leaves != leaf) & (np.linalg.norm(gaps, norm, axis=1) <= reach)))
     return np.where(best <= radii[:, None], best, np.inf), best_rows
+
+
+def scan_block(queries: pa.Table, points: pa.Table, k: int, norm: int, slack: float, decimals: int | None) -> pa.Table:
+    """For queries (vector, radius), the `neighbours` among points (id, label, vector); no row if there are none."""
+    points = points.sort_by("id")
+    distances, rows = np.empty((0, k)), np.empty((0, k), dtype=int)
+    if queries.num_rows and points.num_rows:
+        vectors, radii = as_matrix(queries["vector"]), queries["radius"].to_numpy()
+        distances, rows = nearest(as_matrix(points["vector"]), vectors, radii, k, norm, slack, decimals)
+    found = np.isfinite(distances)
+    hits = points.select(["id", "label"]).take(rows[found]).add_column(0, "distance", pa.array(distances[found]))
+    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
+    answered = np.flatnonzero(found[:, 0])
+    neighbours = pa.ListArray.from_arrays(np.concatenate([[0], found[answered].sum(axis=1).cumsum()]), entries)
+    return pa.table({"vector": queries["vector"].take(answered), "neighbours": neighbours})

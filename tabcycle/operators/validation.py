@@ -12,14 +12,18 @@ MIN_ROWS_TO_TRAIN = 100
 MIN_CLASSES = 2
 
 
+def _check(observed: Column, threshold: float, passed: Column) -> Column:
+    return F.struct(observed.alias("observed"), F.lit(threshold).alias("threshold"), passed.alias("passed"))
+
+
 def at_least(observed: Column, threshold: float) -> Column:
     """A check that passes from the threshold up."""
-    return F.struct(observed.alias("observed"), F.lit(threshold).alias("threshold"), (observed >= threshold).alias("passed"))
+    return _check(observed, threshold, observed >= threshold)
 
 
 def at_most(observed: Column, threshold: float) -> Column:
     """A check that passes up to and including the threshold."""
-    return F.struct(observed.alias("observed"), F.lit(threshold).alias("threshold"), (observed <= threshold).alias("passed"))
+    return _check(observed, threshold, observed <= threshold)
 
 
 def run_checks(df: DataFrame, checks: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +59,7 @@ def require(checks: DataFrame) -> None:
     """Stop the job if any check failed, naming one that did."""
     failure = checks.filter("NOT passed").drop("passed").first()
     if failure:
-        raise DataQualityError("Check failed: " + ", ".join(f"{name}={value}" for name, value in failure.asDict().items()))
+        raise DataQualityError(f"A check failed: {failure.asDict()}")
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:

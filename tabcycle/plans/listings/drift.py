@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.times import HOUR, floor_time
 from tabcycle.operators import drift
+from tabcycle.operators.baseline import wasserstein_to_baseline
 from tabcycle.operators.gating import parse_records, retrain_decisions, summarize_batches, tally_batches
 from tabcycle.operators.relational import history_excluding_batch, rows_of_batch
 from tabcycle.plans.listings.schema import (
@@ -33,7 +34,7 @@ def _tallies(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataF
 
 def _statistics(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     tallies = _tallies(spark, data_dir, fields)
-    return drift.field_statistics(drift.pair_with_history(tallies), BATCH, drift.value_ranges(tallies, BATCH))
+    return drift.field_statistics(drift.pair_with_history(tallies), BATCH, drift.value_ranges(tallies))
 
 
 def listing_retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +99,5 @@ def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = read_table(spark, data_dir, "inference_log", heavy=True).filter(F.col("model_name") == "house_price")
     hourly = logged.select(floor_time(F.col("inference_timestamp"), HOUR).alias("hour_start"), "input_data")
     serving = parse_records(hourly, "input_data", LISTING, NUMERIC)
-    distances = drift.wasserstein_to_baseline(training, serving, NUMERIC, ["hour_start"])
+    distances = wasserstein_to_baseline(training, serving, NUMERIC, ["hour_start"])
     return distances.withColumnsRenamed({"n_baseline": "n_training", "n_current": "n_serving"})

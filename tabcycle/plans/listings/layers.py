@@ -19,7 +19,7 @@ def land_replies(landed: DataFrame, workspace: Workspace) -> DataFrame:
     elements = stage(unpack_record_envelopes(landed.select("file_id", "landed_at", "file_text"), "file_text"))
     lineage = F.col("landed_at").alias("load_timestamp"), F.lit(LOADED).alias("load_status")
     records = elements.dropna(subset="record_data").select("file_id", "record_no", *lineage, "record_data")
-    raw.insert_if_absent(records, ["file_id"])
+    raw.append_new_batches(records, "file_id")
 
     failures = (
         elements.groupBy("file_id", "readable")
@@ -27,7 +27,7 @@ def land_replies(landed: DataFrame, workspace: Workspace) -> DataFrame:
         .filter("n_records = 0")
         .select("file_id", F.when(F.col("readable"), "empty").otherwise("unreadable").alias("cause"))
     )
-    workspace.table("listing_failed_replies").insert_if_absent(failures, ["file_id"])
+    workspace.table("listing_failed_replies").append_new_batches(failures, "file_id")
     return raw.read()
 
 
@@ -39,10 +39,10 @@ def gate_listings(listings: DataFrame) -> DataFrame:
 def append_clean(listings: DataFrame, gates: DataFrame, workspace: Workspace) -> DataFrame:
     """Note the refused batches, append the priced listings of new passing ones, and return the clean table."""
     clean, gates = workspace.table("listings_clean"), broadcast_if_small(gates)
-    workspace.table("listing_refused_batches").insert_if_absent(gates.filter("NOT passed"), ["batch_id"])
+    workspace.table("listing_refused_batches").append_new_batches(gates.filter("NOT passed"), "batch_id")
     passing = listings.join(gates.filter("passed"), "batch_id", "left_semi")
     typed = typed_features(passing, LISTING, number_default=0.0, text_default=UNKNOWN)
-    clean.insert_if_absent(typed.select(*KEY, "batch_id", *LISTING.fields), ["batch_id"])
+    clean.append_new_batches(typed.select(*KEY, "batch_id", *LISTING.fields), "batch_id")
     return clean.read()
 
 

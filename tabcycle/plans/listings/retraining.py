@@ -11,7 +11,7 @@ from tabcycle.ml.registry import ModelRegistry, Run
 from tabcycle.operators.drift import new_categories
 from tabcycle.operators.evaluation import regression_metrics
 from tabcycle.operators.gating import batch_gates, retrain_decisions, summarize_batches
-from tabcycle.operators.relational import absent_rows
+from tabcycle.operators.relational import absent_batches
 from tabcycle.operators.selection import PROMOTED, REJECTED, SKIPPED, lowers_error
 from tabcycle.operators.splitting import SPLIT, split_random
 from tabcycle.plans.listings.drift import BATCH, PLACES
@@ -39,8 +39,8 @@ def _absorb_batches(raw: DataFrame, workspace: Workspace) -> tuple[DataFrame, Da
     A batch's summary is stored last and marks it as absorbed, so its JSON is never parsed again.
     """
     stored, summaries = workspace.table("listings_raw"), workspace.table("listing_summaries")
-    stored.insert_if_absent(raw, BATCH)
-    listings = stage(parse_listings(absent_rows(stored.read(), summaries.read_if_exists(), BATCH)))
+    stored.append_new_batches(raw, "batch_id")
+    listings = stage(parse_listings(absent_batches(stored.read(), summaries.read_if_exists(), "batch_id")))
     summary = summarize_batches(listings, LISTING)
     clean = append_clean(listings, batch_gates(summary, LISTING), workspace)
     summaries.append(summary)
@@ -50,14 +50,15 @@ def _absorb_batches(raw: DataFrame, workspace: Workspace) -> tuple[DataFrame, Da
 def _report_new_places(summary: DataFrame, workspace: Workspace) -> None:
     passing = batch_gates(summary, LISTING).filter("passed")
     places = summary.filter(F.col("field_name").isin(*PLACES)).join(passing, BATCH, "left_semi")
-    workspace.table("listing_new_places").insert_if_absent(new_categories(places), BATCH)
+    workspace.table("listing_new_places").append_new_batches(new_categories(places), "batch_id")
 
 
-def _pending_batches(summary: DataFrame, history: DataFrame) -> list[Row]:
-    """The batches that passed the gates and have no history row yet, in order."""
-    sizes = batch_gates(summary, LISTING).filter("passed").selectExpr(*BATCH, "n_records - n_unlabelled AS n_priced")
-    decisions = absent_rows(retrain_decisions(summary, LISTING).join(sizes, BATCH), history, BATCH)
-    pending = decisions.selectExpr(*BATCH, "reason", "n_history + n_priced AS n_clean", "retrain")
+def _pending_batches(summary: DataFrame, finished: DataFrame | None) -> list[Row]:
+    """The decisions on the batches that passed the gates and have no history row yet, in order."""
+    undecided = absent_batches(summary, finished, "batch_id")
+    decisions = retrain_decisions(undecided, LISTING, finished and summary.join(finished, BATCH, "left_semi"))
+    sizes = batch_gates(undecided, LISTING).filter("passed").selectExpr(*BATCH, "n_records - n_unlabelled AS n_priced")
+    pending = decisions.join(sizes, BATCH).selectExpr(*BATCH, "reason", "n_history + n_priced AS n_clean", "retrain")
     return sorted(collect_bounded(pending, MAX_PENDING_BATCHES, "pending batches"))
 
 
@@ -89,21 +90,26 @@ def retrain_on_drift(raw: DataFrame, workspace: Workspace, forest: RegressionFor
     registry = ModelRegistry(workspace)
     clean, summary = _absorb_batches(raw, workspace)
     _report_new_places(summary, workspace)
-    history = read_history(workspace)
-    last_promoted = history.filter(F.col("outcome") == PROMOTED).first()
-    champion_mae = last_promoted.candidate_mae if last_promoted else None
+    last_finished, champion_mae = (
+        read_history(workspace)
+        .agg(F.max("batch_id"), F.max_by("candidate_mae", F.when(F.col("outcome") == PROMOTED, F.col("n_clean"))))
+        .first()
+    )
+    pending = _pending_batches(summary, workspace.table(HISTORY_TABLE).read_if_exists())
     entries = []
 
     def flush() -> None:
         workspace.table(HISTORY_TABLE).append(local_frame(workspace.spark, entries, HISTORY_SCHEMA).coalesce(1))
         entries.clear()
 
-    for batch_id, reason, n_clean, retrain in _pending_batches(summary, history):
+    for batch_id, reason, n_clean, retrain in pending:
         if not retrain or n_clean < MIN_ROWS:
             entries.append((batch_id, reason, n_clean, SKIPPED, None, None, datetime.now(UTC)))
             continue
         run_id = f"{MODEL_NAME}:{batch_id}"
-        mae = _candidate_mae(clean.filter(F.col("batch_id") <= batch_id), run_id, registry, forest)
+        # A batch that arrives out of order is trained together with those finished before it.
+        known = clean.filter(F.col("batch_id") <= max(batch_id, last_finished or ""))
+        mae = _candidate_mae(known, run_id, registry, forest)
         outcome = PROMOTED if lowers_error(mae, champion_mae) else REJECTED
         log.info("Batch %s: %s with MAE %s against %s", batch_id, outcome, mae, champion_mae)
         entries.append((batch_id, reason, n_clean, outcome, mae, champion_mae, datetime.now(UTC)))

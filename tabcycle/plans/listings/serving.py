@@ -49,9 +49,9 @@ def sort_price_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
     checked = validate_requests(requests.select(*key, "body"), "body", FORM_FIELDS)
     checked = checkpoint(checked.withColumn("is_valid", F.col(BAD_FIELDS) == ""))
     valid = checked.filter("is_valid").select(*key, *[field.name for field in FORM_FIELDS])
-    workspace.table("price_requests_valid").insert_if_absent(valid, ["arrival_no"])
+    workspace.table("price_requests_valid").insert_if_absent(valid, "arrival_no")
     rejects = checked.filter("NOT is_valid").select(*key, BAD_FIELDS, "body")
-    workspace.table("price_requests_rejected").insert_if_absent(rejects, ["arrival_no"])
+    workspace.table("price_requests_rejected").insert_if_absent(rejects, "arrival_no")
     return checked.select(*key, "is_valid", BAD_FIELDS)
 
 

@@ -204,21 +204,24 @@ SELECT hour_start, field_name, m::BIGINT AS n_training, n::BIGINT AS n_serving,
        sum(area) / greatest(stddev_pop(x) FILTER (a = 1), 0.001) AS distance, distance >= 0.1 AS drifted
 FROM steps WHERE m > 0 AND n > 0 GROUP BY hour_start, field_name, m, n"""
 
+_NUMBER = json_number("doc", "@")
 _NULL_OR_STRING = "json_type(doc, '@') IN ('NULL', 'VARCHAR')"
 _FORM_RULES = {
-    "acre_lot": f"{json_number('doc', '@')} BETWEEN 0.01 AND 100",
-    "bath": f"{json_number('doc', '@')} BETWEEN 1 AND 10",
-    "bed": f"{json_number('doc', '@')} BETWEEN 1 AND 10",
-    "brokered_by": f"json_type(doc, '@') = 'NULL' OR {json_number('doc', '@')} >= 1 AND {json_number('doc', '@')} % 1 = 0",
+    "acre_lot": f"{_NUMBER} BETWEEN 0.01 AND 100",
+    "bath": f"{_NUMBER} BETWEEN 1 AND 10",
+    "bed": f"{_NUMBER} BETWEEN 1 AND 10",
+    "brokered_by": f"json_type(doc, '@') = 'NULL' OR {_NUMBER} >= 1 AND {_NUMBER} % 1 = 0",
     "city": "json_type(doc, '@') = 'VARCHAR'",
-    "house_size": f"{json_number('doc', '@')} BETWEEN 100 AND 20000",
+    "house_size": f"{_NUMBER} BETWEEN 100 AND 20000",
     "prev_sold_date": _NULL_OR_STRING,
     "state": "json_type(doc, '@') = 'VARCHAR'",
     "status": f"{json_string('doc', '@')} IN ('ready for sale', 'ready to build')",
     "street": _NULL_OR_STRING,
     "zip_code": _NULL_OR_STRING,
 }
-_FAILING = ", ".join(each(f"if(NOT json_exists(doc, '@') OR {rule}, NULL, '@')", [key]) for key, rule in _FORM_RULES.items())
+_FAILING = ", ".join(
+    each(f"if(NOT json_exists(doc, '@') OR {rule}, NULL, '@')", [key]) for key, rule in _FORM_RULES.items()
+)
 
 PRICE_REQUEST_VALIDATION = f"""
 SELECT arrival_no, request_id, bad_fields = '' AS is_valid, bad_fields FROM (

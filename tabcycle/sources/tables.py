@@ -7,7 +7,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcycle.operators.relational import absent_rows, union_batches
+from tabcycle.operators.relational import absent_batches, absent_rows, union_batches
 from tabcycle.runtime import scratch_folder
 from tabcycle.sources import files
 
@@ -107,10 +107,14 @@ class FolderTable:
                 return self._scan([write.path])
         return self._write(df, "append", token)
 
-    def insert_if_absent(self, df: DataFrame, key: list[str]) -> DataFrame:
+    def insert_if_absent(self, df: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table lacks, and return them as stored."""
         return self.append(absent_rows(df, self.read_if_exists(), key))
 
+    def append_new_batches(self, df: DataFrame, batch: str) -> DataFrame:
+        """Append the batches of which the table has no row, and return them as stored."""
+        return self.append(absent_batches(df, self.read_if_exists(), batch))
+
     def replace(self, df: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         return self._write(df, "replace")
@@ -119,6 +123,10 @@ class FolderTable:
         """Put these rows, even none, in place of the stored rows that have `value` in `column`."""
         return self._write(df, "batch", json.dumps([column, value]).encode().hex())
 
+    def compact(self) -> None:
+        """Rewrite many small writes, such as those of a stream, as one."""
+        self.replace(self.read())
+
     def write(self, df: DataFrame, mode: WriteMode) -> None:
         """Create the table if absent, then append, replace it, or 'reload': empty it but keep its columns."""
         if mode not in ("append", "replace", "reload"):

@@ -25,7 +25,7 @@ def stream_drift_gate(
 
     def decide(rows: DataFrame, token: str) -> None:
         summary = summarize_batches(parse_records(rows.select("batch_id", payload), payload, spec), spec)
-        undecided = checkpoint(absent_rows(summary, decisions.read_if_exists(), ["batch_id"]))
+        undecided = checkpoint(absent_rows(summary, decisions.read_if_exists(), "batch_id"))
         # Decisions are stored first: a replay then gets the stored ones back, whatever the history holds by now.
         decided = decisions.append(retrain_decisions(undecided, spec, history.read_if_exists(), rules), token)
         passing = broadcast_if_small(decided.filter("reason != 'failed_gate'").select("batch_id"))

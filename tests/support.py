@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,9 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def column(df: DataFrame, name: str, order_by: str) -> list:
     """One column's values in the order of another."""
     return [value for _, value in rows(df, order_by, name)]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
