@@ -42,6 +42,9 @@ PROBABILITIES = "_probabilities"
 DEEPEST = 30
 # A model is sent whole to every task that scores with it, so its size must not grow with the data.
 MAX_LEAVES = 1 << 22
+# MLlib splits a number only at quantiles. Its default of 32 often misses a clean gap between classes,
+# so learners with few nodes, for which more thresholds cost little, get this many.
+FINE_BINS = 128
 
 
 class Learner(ABC):
@@ -176,7 +179,8 @@ class Tree(Learner):
 
     def fit(self, examples: Examples) -> list:
         limits = _tree_limits(examples, 1, self.max_depth, self.min_split)
-        return [DecisionTreeClassifier(impurity=self.criterion, seed=self.seed, **limits).fit(examples.frame)]
+        estimator = DecisionTreeClassifier(impurity=self.criterion, maxBins=FINE_BINS, seed=self.seed, **limits)
+        return [estimator.fit(examples.frame)]
 
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
         return _by_votes(df, parts)
@@ -195,7 +199,9 @@ class Boosting(Learner):
     part_type = GBTClassificationModel
 
     def fit(self, examples: Examples) -> list:
-        estimator = GBTClassifier(maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.rate, seed=self.seed)
+        estimator = GBTClassifier(
+            maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.rate, maxBins=FINE_BINS, seed=self.seed
+        )
         return _each_against_the_rest(estimator, examples.frame, len(examples.classes))
 
     def within(self, other: Learner) -> bool:

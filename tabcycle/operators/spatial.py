@@ -114,4 +114,5 @@ def scan_block(queries: pa.Table, points: pa.Table, k: int, norm: int, slack: fl
     entries = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
     answered = np.flatnonzero(found[:, 0])
     neighbours = pa.ListArray.from_arrays(np.concatenate([[0], found[answered].sum(axis=1).cumsum()]), entries)
-    return pa.table({"vector": queries["vector"].take(answered), "neighbours": neighbours})
+    asked = queries["vector"].take(answered).cast(pa.list_(pa.float64()))
+    return pa.table({"vector": asked, "neighbours": neighbours})

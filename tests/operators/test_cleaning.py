@@ -95,5 +95,6 @@ def test_batches_are_stacked_by_column_name(frame):
 
 
 def test_unknown_class_codes_show_as_digits(frame):
-    df = frame("code double", [-2.0, 0.0, 0.5, 7.0]).withColumn("name", relational.decode_labels(F.col("code"), {0: "a"}))
+    name = relational.decode_labels(F.col("code"), {0: "a"})
+    df = frame("code double", [-2.0, 0.0, 0.5, 7.0]).withColumn("name", name)
     assert column(df, "name", "code") == ["-2", "a", None, "7"]

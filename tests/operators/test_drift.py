@@ -77,7 +77,8 @@ def test_chi_square_expects_the_baseline_shares_and_flags_an_unseen_value(statis
 def test_the_test_depends_on_baseline_size_and_number_of_values(spark, size, expected):
     table = spark.range(size).selectExpr("id % 2 AS of_2", "id % 5 AS of_5", "id % 6 AS of_6")
     report = drift.drift_report(drift.field_statistics(drift.pair_tables(table, table, table.columns, [])))
-    assert [row[1:] for row in rows(report, "field_name", "test_name", "drifted")] == [(name, False) for name in expected]
+    found = [row[1:] for row in rows(report, "field_name", "test_name", "drifted")]
+    assert found == [(name, False) for name in expected]
 
 
 def test_distances_to_a_fixed_baseline_match_brute_force(frame, many_ranges):
@@ -85,7 +86,8 @@ def test_distances_to_a_fixed_baseline_match_brute_force(frame, many_ranges):
     baseline = 1e6 + rng.integers(0, 30, 90) / 2
     groups = {"same": baseline, "below": [5.0, 7.0], "above": [2e6], "mixed": 1e6 + rng.normal(8, 9, 37).round()}
     current = frame("g string, v double", [(name, float(v)) for name, values in groups.items() for v in values])
-    found = dict(rows(wasserstein_to_baseline(frame("v double", list(baseline)), current, ["v"], ["g"]), "g", "distance"))
+    distances = wasserstein_to_baseline(frame("v double", list(baseline)), current, ["v"], ["g"])
+    found = dict(rows(distances, "g", "distance"))
     expected = {name: gaps_and_area(baseline, values)[1] / baseline.std() for name, values in groups.items()}
     assert found == pytest.approx(expected, rel=1e-9, abs=1e-12)
 

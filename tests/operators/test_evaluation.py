@@ -111,6 +111,7 @@ def test_the_audit_matches_a_replay_run_by_run(frame, many_ranges, monkeypatch,
         for name, errors in {**experiments, "unmeasured": [None, math.inf]}.items()
         for turn, error in enumerate(errors)
     ]
-    audit = selection.replay_promotions(frame("experiment string, start_time timestamp, run_id string, mae double", runs))
+    schema = "experiment string, start_time timestamp, run_id string, mae double"
+    audit = selection.replay_promotions(frame(schema, runs))
     found = [row[1:] for row in rows(audit, "run_id", "outcome", "champion_mae")]
     assert found == [entry for errors in experiments.values() for entry in replay(errors)]

@@ -30,12 +30,15 @@ def in_groups(table):
     return [list(members) for _, members in groupby(ordered, key=lambda row: row[0])]
 
 
+def amounts(members):
+    return [amount for _, _, amount in members if amount is not None]
+
+
 def test_running_aggregates_match_a_plain_loop(frame, many_ranges):
     table, amount, expected = grouped_rows(), F.col("amount"), []
     for members in in_groups(table):
-        amounts = [row[2] for row in members]
         for i, row in enumerate(members):
-            upto, before, whole = ([a for a in part if a is not None] for part in (amounts[: i + 1], amounts[:i], amounts))
+            upto, before, whole = amounts(members[: i + 1]), amounts(members[:i]), amounts(members)
             expected.append((*row, sum(upto) if upto else None, min(before, default=None), max(whole, default=None)))
     df = frame("g string, k bigint, amount bigint", table)
     outputs = {"total": so_far(F.sum, amount), "low": earlier(F.min, amount), "high": overall(F.max, amount)}
@@ -58,7 +61,8 @@ def test_ranges_stay_even_when_keys_are_bunched(spark):
 def test_cut_labels_exact_consecutive_parts(frame, many_ranges):
     table = grouped_rows()
     df = frame("g string, k bigint, amount bigint", table)
-    parts = cut(df, ["k"], lambda n: [F.lit(0), F.floor(n / 3), F.lit(7)], ["none", "third", "seven", "rest"], "p", ["g"])
+    names = ["none", "third", "seven", "rest"]
+    parts = cut(df, ["k"], lambda n: [F.lit(0), F.floor(n / 3), F.lit(7)], names, "p", ["g"])
     expected = []
     for members in in_groups(table):
         labels = ["third"] * (len(members) // 3) + ["seven"] * 7 + ["rest"] * len(members)
