@@ -20,6 +20,10 @@ ENOUGH_TASKS = 8192
 ENTRIES_PER_TASK = 20_000_000
 
 
+def _tasks_for(n_rows: int) -> int:
+    return min(ceil(n_rows / ROWS_PER_TASK), ENOUGH_TASKS)
+
+
 @dataclass(frozen=True)
 class Examples:
     """`frame` has id, features and label. For a classifier the label is a position in `classes`."""
@@ -38,6 +42,11 @@ class Examples:
     def width(self) -> int:
         return len(self.preprocessor.feature_names)
 
+    @property
+    def sparse_frame(self) -> DataFrame:
+        """The frame for learners that skip zeros, which need no extra tasks for wide rows."""
+        return self.frame.coalesce(_tasks_for(self.n_rows))
+
 
 def prepare_examples(
     train: DataFrame, spec: FeatureSpec, label: str, key: Sequence[str], regression: bool = False
@@ -45,10 +54,11 @@ def prepare_examples(
     """Fit the preprocessing on the training rows and apply it.
 
     Rows are laid out by their key, so that seeded learners give the same model however the
-    input was stored and however large the cluster is.
+    input was stored and however large the cluster is. `train` is read more than once, so
+    checkpoint it if it is costly.
     """
     row_id = F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
-    train = checkpoint(train.select(row_id.alias("id"), *spec.columns, label))
+    train = train.select(row_id.alias("id"), *spec.columns, label)
     label_type = train.schema[label].dataType.simpleString()
     classes = label_range = None
     if regression:
@@ -64,7 +74,7 @@ def prepare_examples(
 
     preprocessor = Preprocessor.fit(train, spec)
     entries = n_rows * len(preprocessor.feature_names)
-    n_partitions = max(min(ceil(n_rows / ROWS_PER_TASK), ENOUGH_TASKS), ceil(entries / ENTRIES_PER_TASK))
+    n_partitions = max(_tasks_for(n_rows), ceil(entries / ENTRIES_PER_TASK))
     laid_out = train.repartition(n_partitions, "id").sortWithinPartitions("id")
     frame = checkpoint(preprocessor.transform(laid_out).select("id", FEATURES, target))
     return Examples(frame, preprocessor, n_rows, n_partitions, label_type, classes, label_range)

@@ -121,6 +121,8 @@ class _Bagging(Learner):
     max_depth: int | None = None
     min_split: int = 2
     seed: int = SEED
+    # The features that a node may choose from: 'sqrt', 'onethird', 'all' or a share such as '0.5'.
+    max_features: str = "sqrt"
 
     estimator_type: ClassVar[type]
 
@@ -128,19 +130,20 @@ class _Bagging(Learner):
         """Trees are independent, so with few partitions the forest grows as several smaller ones at once."""
         groves = min(self.trees, ceil(CONCURRENT_JOBS / (examples.n_partitions * examples.concurrent_fits)))
         limits = _tree_limits(examples, self.trees, self.max_depth, self.min_split)
+        settings = {"featureSubsetStrategy": self.max_features, "cacheNodeIds": True, **limits}
 
         def grow(grove: int):
             trees = len(range(grove, self.trees, groves))
             # Partitions draw their samples from consecutive seeds, so each grove starts after the last one's.
             seed = self.seed + grove * examples.n_partitions
-            return self.estimator_type(numTrees=trees, seed=seed, cacheNodeIds=True, **limits).fit(examples.frame)
+            return self.estimator_type(numTrees=trees, seed=seed, **settings).fit(examples.frame)
 
         return concurrently(grow, range(groves))
 
 
 @dataclass(frozen=True)
 class Forest(_Bagging):
-    """A random forest classifier that considers the square root of the features at each node."""
+    """A random forest classifier."""
 
     family = "forest"
     estimator_type = RandomForestClassifier
@@ -152,7 +155,9 @@ class Forest(_Bagging):
 
 @dataclass(frozen=True)
 class RegressionForest(_Bagging):
-    """A random forest regressor that considers a third of the features at each node."""
+    """A random forest regressor."""
+
+    max_features: str = "onethird"
 
     family = "regression_forest"
     estimator_type = RandomForestRegressor
@@ -245,7 +250,7 @@ class Logistic(Learner):
             tol=self.tolerance,
             family="multinomial" if self.softmax else "auto",
         )
-        return [estimator.fit(examples.frame)]
+        return [estimator.fit(examples.sparse_frame)]
 
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
         (part,) = parts

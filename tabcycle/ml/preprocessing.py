@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Literal
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import constant, count_at_most
 from tabcycle.operators.features import fit_medians, fit_modes, fit_scales
-from tabcycle.runtime import checkpoint
+from tabcycle.runtime import checkpoint, side_by_side
 
 FEATURES = "features"
 # A model lists the categories of a column up to this many. Beyond it, values are hashed to as many slots.
@@ -41,13 +42,16 @@ class FeatureSpec:
         return [*self.numeric, *self.categorical]
 
 
-def _fit_categories(train: DataFrame, columns: tuple[str, ...]) -> dict[str, list[str]]:
-    """The sorted values of each column that has few enough to list."""
-    if not columns:
+def _fit_categories(train: DataFrame, spec: FeatureSpec) -> dict[str, list[str]]:
+    """The sorted values of each text column that has few enough to list."""
+    if not spec.categorical:
         return {}
-    values = checkpoint(train.unpivot([], list(columns), "name", "value").dropna().distinct())
+    cells = train.unpivot([], list(spec.categorical), "name", "value")
+    # Filling with the mode adds no category.
+    filled = cells.dropna() if spec.fill_mode or spec.fill_text is None else cells.fillna(spec.fill_text)
+    values = checkpoint(filled.distinct())
     counts = dict(values.groupBy("name").count().collect())
-    listed = [name for name in columns if counts.get(name, 0) <= MAX_CATEGORIES]
+    listed = [name for name in spec.categorical if counts.get(name, 0) <= MAX_CATEGORIES]
     found = defaultdict(list)
     for name, value in values.filter(F.col("name").isin(listed)).collect():
         found[name].append(value)
@@ -65,13 +69,13 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: FeatureSpec) -> "Preprocessor":
-        fitted = cls(spec, dict.fromkeys(spec.numeric, 0.0) | dict.fromkeys(spec.categorical, spec.fill_text))
-        if spec.fill_median:
-            fitted.fills |= fit_medians(train, spec.numeric)
-        if spec.fill_mode:
-            fitted.fills |= fit_modes(train, spec.categorical)
-        texts = train.select(*[fitted._filled(name).alias(name) for name in spec.categorical])
-        fitted.categories = _fit_categories(texts, spec.categorical)
+        medians, modes, categories = side_by_side(
+            lambda: fit_medians(train, spec.numeric) if spec.fill_median else {},
+            lambda: fit_modes(train, spec.categorical) if spec.fill_mode else {},
+            lambda: _fit_categories(train, spec),
+        )
+        defaults = dict.fromkeys(spec.numeric, 0.0) | dict.fromkeys(spec.categorical, spec.fill_text)
+        fitted = cls(spec, defaults | medians | modes, categories)
         if spec.standardize:
             numbers = fitted._numbers()
             fitted.scales = fit_scales(train.withColumns(numbers), list(numbers))
@@ -98,6 +102,10 @@ class Preprocessor:
         columns = self.spec.categorical if self.spec.encoding == "one_hot" else ()
         return [f"{name}={value}" for name in columns for value in self.categories.get(name, range(MAX_CATEGORIES))]
 
+    @cached_property
+    def _slot_encoder(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(self._slots(), "_tokens", "_flags", binary=True)
+
     @property
     def feature_names(self) -> list[str]:
         """What each entry of the feature vector stands for."""
@@ -118,7 +126,7 @@ class Preprocessor:
         ]
         size = {"ml_attr": {"num_attrs": len(numbers)}}
         parts = df.select("*", dense.alias("_numbers", metadata=size), F.array(*tokens).alias("_tokens"))
-        flagged = CountVectorizerModel.from_vocabulary(slots, "_tokens", "_flags", binary=True).transform(parts)
+        flagged = self._slot_encoder.transform(parts)
         assembled = VectorAssembler(inputCols=["_numbers", "_flags"], outputCol=FEATURES).transform(flagged)
         # Spark would otherwise carry a name for every slot through each later plan.
         width = {"ml_attr": {"num_attrs": len(numbers) + len(slots)}}

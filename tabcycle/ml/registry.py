@@ -67,11 +67,11 @@ class ModelRegistry:
 
     def runs(self, *metrics: str) -> DataFrame:
         """All recorded runs, with the named metrics as columns."""
-        stored = self._runs.read_if_exists() or local_frame(self.spark, [], RUNS_SCHEMA)
+        stored = self._runs.read_or_empty(RUNS_SCHEMA)
         return stored.withColumns({name: finite(F.try_element_at("metrics", F.lit(name))) for name in metrics})
 
     def versions(self) -> DataFrame:
-        return self._versions.read_if_exists() or local_frame(self.spark, [], VERSIONS_SCHEMA)
+        return self._versions.read_or_empty(VERSIONS_SCHEMA)
 
     def import_history(self, runs: DataFrame, versions: DataFrame) -> None:
         """Start from another registry's export, whose runs have a double column per metric."""

@@ -12,12 +12,13 @@ from tabcycle.sources.tables import FolderTable
 
 
 def score_by_model_name(df: DataFrame, models: Mapping[str, Model], name: str) -> DataFrame:
-    """Score each row, in one pass, with the model that its column `name` asks for; null if that is unknown."""
-    scored = df
-    for number, model in enumerate(models.values()):
-        scored = model.predict(scored).withColumnRenamed("predicted", f"_answer{number}")
-    answers = [F.when(F.col(name) == key, F.col(f"_answer{number}")) for number, key in enumerate(models)]
-    return scored.select(*df.columns, F.coalesce(*answers).alias("predicted"))
+    """Add `predicted` from the model that each row's column `name` asks for; null if that is unknown.
+
+    Each model sees only its own rows, and the choice is pushed down to the scan.
+    """
+    asked = F.col(name)
+    unknown = df.filter(asked.isNull() | ~asked.isin(list(models))).withColumn("predicted", F.lit(None))
+    return union_batches([*[model.predict(df.filter(asked == key)) for key, model in models.items()], unknown])
 
 
 def log_entries(answers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tabcycle.functions.text import strip
 from tabcycle.functions.times import iso_utc
 from tabcycle.operators.relational import first_per_key
 from tabcycle.operators.vocabulary import apply_vocabulary, grow_vocabulary
-from tabcycle.runtime import local_frame
+from tabcycle.runtime import evaluate_once, local_frame
 
 
 def _columns_of(df: DataFrame, *data_types: str) -> list[str]:
@@ -49,7 +49,22 @@ def stringify(df: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text columns as doubles; anything that is not a number becomes null."""
-    return df.withColumns({name: to_number(F.col(name)) for name in columns})
+    parsed = evaluate_once(df, "_numbers", F.struct(*[to_number(F.col(name)).alias(name) for name in columns]))
+    return parsed.selectExpr(*[f"_numbers.`{name}`" if name in columns else f"`{name}`" for name in df.columns])
+
+
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a null in any of the columns, by default all.
+
+    Unlike `dropna`, this filter reaches the scan, and planning it does not take twice as long for
+    every further column.
+    """
+    return df.filter(is_complete(columns or df.columns))
 
 
 def dedup_rows(df: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import constant
 from tabcycle.functions.records import STRICT_JSON, last_value_wins
-from tabcycle.runtime import checkpoint, collect_bounded
+from tabcycle.runtime import checkpoint, collect_bounded, evaluate_once
 
 MAX_COLUMNS = 10_000
 
@@ -17,11 +17,6 @@ MAX_COLUMNS = 10_000
 _END = "_end_of_text_"
 
 
-def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that pushed-down filters do not compute it again."""
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def _parse_whole(df: DataFrame, text: Column, element_type: str, name: str) -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
     pair = F.col(name)

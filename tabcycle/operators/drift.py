@@ -251,26 +251,26 @@ def drift_report(statistics: DataFrame, by: Sequence[str] = (), rules: DriftRule
     """
     small = F.col("n_baseline") <= rules.small_baseline
     continuous = F.col("is_numeric") & (F.col("n_distinct") > rules.few_values)
-    choices = [
-        (small & continuous, "ks", _ks_p_value()),
-        (small & (F.col("n_distinct") > 2), "chi_square", _chi_square_p_value()),
-        (small, "proportion_z", _p_value(normal_two_sided_tail(F.col("z")))),
-        (continuous, "wasserstein", F.col("wasserstein")),
-        (~continuous, "jensen_shannon", F.col("jensen_shannon")),
-    ]
-    score = F.col("score")
-    return statistics.withColumns(
-        {
-            "test_name": F.coalesce(*[F.when(applies, name) for applies, name, _ in choices]),
-            "score": F.coalesce(*[F.when(applies, value) for applies, _, value in choices]),
-        }
-    ).select(
-        *by,
-        "field_name",
-        "n_distinct",
-        "test_name",
-        score,
-        F.when(small, score < rules.significance).otherwise(score >= rules.distance).alias("drifted"),
+    test_name = (
+        F.when(small & continuous, "ks")
+        .when(small & (F.col("n_distinct") > 2), "chi_square")
+        .when(small, "proportion_z")
+        .when(continuous, "wasserstein")
+        .otherwise("jensen_shannon")
+    )
+    scores = {
+        "ks": _ks_p_value(),
+        "chi_square": _chi_square_p_value(),
+        "proportion_z": _p_value(normal_two_sided_tail(F.col("z"))),
+        "wasserstein": F.col("wasserstein"),
+        "jensen_shannon": F.col("jensen_shannon"),
+    }
+    chosen, score = F.col("test_name"), F.col("score")
+    return (
+        statistics.withColumn("test_name", test_name)
+        .withColumn("score", F.coalesce(*[F.when(chosen == name, value) for name, value in scores.items()]))
+        .withColumn("drifted", F.when(small, score < rules.significance).otherwise(score >= rules.distance))
+        .select(*by, "field_name", "n_distinct", "test_name", "score", "drifted")
     )
 
 

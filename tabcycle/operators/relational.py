@@ -37,7 +37,7 @@ def absent_rows(new: DataFrame, existing: DataFrame | None, key: str) -> DataFra
 
 def absent_batches(new: DataFrame, existing: DataFrame | None, batch: str) -> DataFrame:
     """`absent_rows` for a key that many rows share. While the known keys are few, no row is shuffled."""
-    return absent_rows(new, existing and broadcast_if_small(existing.select(batch).distinct()), batch)
+    return new if existing is None else absent_rows(new, broadcast_if_small(existing.select(batch).distinct()), batch)
 
 
 def _ids_of_batch(raw: DataFrame, batch_id) -> DataFrame:

@@ -24,6 +24,7 @@ ERROR_BAR = 0.98
 REPLAY_STEP = 1000
 
 VERSION_KEY = ["model_name", "model_version"]
+DUEL = ["challenger_run", "champion_run", "metric"]
 
 
 def lowers_error(candidate: float, champion: float | None) -> bool:
@@ -112,6 +113,44 @@ def resolve_model_version(versions: DataFrame) -> DataFrame:
     )
 
 
+def _contests(versions: DataFrame) -> DataFrame:
+    """The newest version and the champion, if any, of every model whose newest version is not its champion."""
+    reigning = F.col("resolved_by") != "latest"
+    contests = resolve_model_version(versions).select(
+        "model_name",
+        F.col("latest_version").alias("challenger_version"),
+        F.col("latest_run_id").alias("challenger_run"),
+        F.when(reigning, F.col("model_version")).alias("champion_version"),
+        F.when(reigning, F.col("run_id")).alias("champion_run"),
+    )
+    return contests.filter("challenger_version IS DISTINCT FROM champion_version")
+
+
+def _means_on_shared_examples(terms: DataFrame, duels: DataFrame) -> DataFrame:
+    """Both runs' mean term in each duel, over the examples that they share.
+
+    The smaller run's examples are looked up in the larger run, so a huge run that takes part in
+    many duels is never copied for each of them.
+    """
+    challenger_leads = F.col("challenger_rows") <= F.col("champion_rows")
+    lookups = duels.select(
+        *DUEL,
+        F.when(challenger_leads, F.col("challenger_run")).otherwise(F.col("champion_run")).alias("run_id"),
+        F.when(challenger_leads, F.col("champion_run")).otherwise(F.col("challenger_run")).alias("other_run"),
+    )
+    others = terms.withColumnsRenamed({"run_id": "other_run", "term": "other_term"})
+    return (
+        terms.join(broadcast_if_small(lookups), ["run_id", "metric"])
+        .join(others, ["other_run", "metric", "example_id"])
+        .groupBy(*DUEL)
+        .agg(
+            F.count("*").alias("n_shared"),
+            F.expr("zeroifnull(avg(if(run_id = challenger_run, term, other_term)))").alias("challenger_value"),
+            F.expr("zeroifnull(avg(if(run_id = champion_run, term, other_term)))").alias("champion_value"),
+        )
+    )
+
+
 def champion_challenger(scores: DataFrame, versions: DataFrame) -> DataFrame:
     """Compare each model's newest version with its champion on the examples that both have scored.
 
@@ -119,50 +158,28 @@ def champion_challenger(scores: DataFrame, versions: DataFrame) -> DataFrame:
     tie promotes, or 'mae', which must beat the bar. Without a champion or shared examples the
     challenger is measured on all its rows and promoted.
     """
-    reigning = F.col("resolved_by") != "latest"
-    entrants = F.array(
-        F.struct(F.col("latest_run_id").alias("run_id"), F.lit("challenger").alias("role")),
-        F.struct(F.when(reigning, F.col("run_id")).alias("run_id"), F.lit("champion").alias("role")),
-    )
-    contests = (
-        resolve_model_version(versions)
-        .select(
-            "model_name",
-            F.col("latest_version").alias("challenger_version"),
-            F.when(reigning, F.col("model_version")).alias("champion_version"),
-            entrants.alias("entrants"),
-        )
-        .filter(~F.col("challenger_version").eqNullSafe(F.col("champion_version")))
-        .select("model_name", "challenger_version", "champion_version", F.inline("entrants"))
-    )
-
     # Both metrics are a mean over examples. Recall leaves out those that are not positive.
     actual, predicted, is_mae = F.col("actual"), F.col("predicted"), F.col("metric") == "mae"
     term = F.when(is_mae, F.abs(predicted - actual)).when(actual == 1, (predicted == 1).cast("double"))
-    contest = ["model_name", "metric", "challenger_version", "champion_version"]
-    roles = {role: F.col("role") == role for role in ("challenger", "champion")}
-    examples = (
-        scores.join(broadcast_if_small(contests.dropna(subset="run_id")), "run_id")
-        .groupBy(*contest, "example_id")
-        .agg(
-            *[F.bool_or(plays).alias(f"has_{role}") for role, plays in roles.items()],
-            *[F.max(F.when(plays, term)).alias(role) for role, plays in roles.items()],
-        )
-        .filter("has_challenger")
-    )
+    terms = checkpoint(scores.select("run_id", "metric", "example_id", term.alias("term")).distinct())
+    runs = terms.groupBy("run_id", "metric").agg(F.count("*"), F.zeroifnull(F.avg("term")))
 
-    def mean(terms: Column) -> Column:
-        return ratio_or_zero(F.sum(terms), F.count(terms))
+    challengers = runs.toDF("challenger_run", "metric", "challenger_rows", "own_value")
+    champions = runs.toDF("champion_run", "metric", "champion_rows", "own_value").drop("own_value")
+    contests = checkpoint(_contests(versions).join(challengers, "challenger_run"))
+    duels = contests.select(*DUEL, "challenger_rows").distinct().join(champions, ["champion_run", "metric"])
 
-    shared, challenger, champion = F.col("has_champion"), F.col("challenger"), F.col("champion")
-    comparable = F.bool_or(shared)
-    results = examples.groupBy(*contest).agg(
-        F.when(comparable, F.count_if(shared)).otherwise(F.count("*")).alias("n_examples"),
-        F.when(comparable, mean(F.when(shared, challenger))).otherwise(mean(challenger)).alias("challenger_value"),
-        F.when(comparable, mean(champion)).alias("champion_value"),
+    new, old = F.coalesce("challenger_value", "own_value"), F.col("champion_value")
+    return contests.join(_means_on_shared_examples(terms, duels), DUEL, "left").select(
+        "model_name",
+        "metric",
+        "challenger_version",
+        "champion_version",
+        F.coalesce("n_shared", "challenger_rows").alias("n_examples"),
+        new.alias("challenger_value"),
+        old,
+        (old.isNull() | F.when(is_mae, new < ERROR_BAR * old).otherwise(new >= old)).alias("promote"),
     )
-    new, old = F.col("challenger_value"), F.col("champion_value")
-    return results.withColumn("promote", old.isNull() | F.when(is_mae, new < ERROR_BAR * old).otherwise(new >= old))
 
 
 def _promoted_positions(contenders: DataFrame) -> DataFrame:

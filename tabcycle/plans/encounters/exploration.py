@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcycle.functions.arrays import constant
 from tabcycle.operators import profiling
 from tabcycle.plans.encounters.schema import (
     COLUMN_TYPES,
@@ -47,8 +48,9 @@ def profile_csv(source: CsvSource, workspace: Workspace) -> DataFrame:
     profile = workspace.table("stay_columns").replace(column_profile(stays))
     gaps = profile.filter("n_missing > 0").orderBy(F.desc("missing_share"), "column_name")
     richest = profile.filter("column_role = 'categorical'").orderBy(F.desc("n_distinct"), "column_name")
+    data_type = constant(COLUMN_TYPES, "map<string,string>")[F.col("column_name")].alias("data_type")
     digests = {
-        "stay_shape": profile.groupBy("column_role", "n_rows").agg(F.count("*").alias("n_columns")),
+        "stay_shape": profile.groupBy(data_type, "n_rows").agg(F.count("*").alias("n_columns")),
         "stay_gaps": gaps.select("column_name", "missing_share"),
         "stay_richest_columns": richest.select("column_name", "n_distinct").limit(RICHEST_COLUMNS),
     }
@@ -56,6 +58,14 @@ def profile_csv(source: CsvSource, workspace: Workspace) -> DataFrame:
     return profile
 
 
+def infer_csv_roles(spark: SparkSession, source: CsvSource) -> DataFrame:
+    """For a stay file of unknown layout: the type that each column's values suggest, its role and its gaps."""
+    stays = without_markers(source.scan(spark, null_marker=MISSING_MARKER, infer=True)).drop(*KEY)
+    columns = profiling.per_column(stays, stays.columns, data_type="typeof(min({}))", n_missing="count_if({} IS NULL)")
+    role = F.when(F.col("data_type").isin("int", "bigint", "double"), "numeric").otherwise("categorical")
+    return columns.select("column_name", "data_type", role.alias("column_role"), "n_missing")
+
+
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_markers(read_stays(spark, data_dir))
 

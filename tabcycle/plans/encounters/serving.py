@@ -4,43 +4,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.functions.records import pack_json
-from tabcycle.ml.registry import ModelRegistry
+from tabcycle.ml.model import Model
+from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry, Version
 from tabcycle.ml.scoring import log_inferences
 from tabcycle.operators.requests import BAD_FIELDS, Field, validate_requests
 from tabcycle.plans.encounters.layers import clean_stays
-from tabcycle.plans.encounters.schema import FEATURES, TEXT_FEATURES, read_stays
-from tabcycle.plans.encounters.training import EARLY_MODEL, publish_logistic_model
+from tabcycle.plans.encounters.schema import FEATURES, TEXT, read_stays
+from tabcycle.plans.encounters.training import ANY_MODEL, EARLY_MODEL, load_and_crown_forest, publish_logistic_model
 from tabcycle.plans.serving.schema import read_requests
 from tabcycle.runtime import checkpoint
 from tabcycle.sources.tables import Workspace
 
-REQUEST_FIELDS = tuple(Field(name, "text" if name in TEXT_FEATURES else "number", nullable=True) for name in FEATURES)
+EARLY_FIELDS = tuple(Field(name, "text" if name in TEXT else "number", nullable=True) for name in FEATURES)
+# What the any-readmission model needs, with the value that an absent key stands for.
+ANY_DEFAULTS = {
+    "age": "[50-60)",
+    "time_in_hospital": 5,
+    "num_lab_procedures": 45,
+    "num_procedures": 1,
+    "num_medications": 15,
+    "number_outpatient": 0,
+    "number_emergency": 0,
+    "number_inpatient": 0,
+    "number_diagnoses": 6,
+    "med_change": "No",
+    "diabetesmed": "Yes",
+}
+ANY_FIELDS = tuple(
+    Field(name, "text" if name in TEXT else "whole", optional=True, default=default)
+    for name, default in ANY_DEFAULTS.items()
+)
 
 
-def score_readmission_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
-    """Score requests with the serving version, and log each successful request id once."""
-    version, model = ModelRegistry(workspace).serving(EARLY_MODEL)
+def _answer_and_log(checked: DataFrame, version: Version, model: Model, workspace: Workspace) -> DataFrame:
+    """Score validated requests, and log each successful request id once in the model's own log."""
     succeeded = F.col(BAD_FIELDS) == ""
-    checked = validate_requests(requests, "body", REQUEST_FIELDS, inside="features")
     answers = checkpoint(
         model.predict(checked, score_of=1).select(
             "arrival_no",
             "request_id",
             "received_at",
-            pack_json(FEATURES).alias("input_data"),
-            F.lit(EARLY_MODEL).alias("model_name"),
+            pack_json(model.preprocessor.spec.columns).alias("input_data"),
+            F.lit(version.model_name).alias("model_name"),
             F.lit(str(version.number)).alias("model_version"),
             F.when(succeeded, "success").otherwise("error").alias("status"),
             F.when(succeeded, F.col("score")).alias("score"),
             F.when(succeeded, F.col("predicted")).alias("prediction"),
         )
     )
-    log_inferences(answers.filter("status = 'success'"), workspace.table("readmission_log"))
+    log_inferences(answers.filter("status = 'success'"), workspace.table(f"{version.model_name}_log"))
     return answers.selectExpr("arrival_no", "request_id", "model_version", "status AS outcome", "score", "prediction")
 
 
+def score_readmission_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
+    """Answer requests that hold all 20 features with the serving early-readmission model."""
+    version, model = ModelRegistry(workspace).serving(EARLY_MODEL)
+    checked = validate_requests(requests, "body", EARLY_FIELDS, inside="features")
+    return _answer_and_log(checked, version, model, workspace)
+
+
+def score_any_readmission_requests(requests: DataFrame, workspace: Workspace, inside: str | None = None) -> DataFrame:
+    """Answer requests with the champion any-readmission forest; every field has a default.
+
+    The fields are those of the body itself, or of its object under the key `inside`.
+    """
+    version, model = ModelRegistry(workspace).serving(ANY_MODEL, CHAMPION_ONLY)
+    return _answer_and_log(validate_requests(requests, "body", ANY_FIELDS, inside), version, model, workspace)
+
+
 def readmission_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readmission request with its class and probability from the logistic model."""
     workspace = Workspace.scratch(spark, "stays")
     publish_logistic_model(checkpoint(clean_stays(read_stays(spark, data_dir, heavy=True))), workspace)
     return score_readmission_requests(read_requests(spark, data_dir, "readmission"), workspace)
+
+
+def any_readmission_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readmission request with the champion forest's answer to whether the patient returns at all."""
+    workspace = Workspace.scratch(spark, "stays")
+    load_and_crown_forest(read_stays(spark, data_dir, heavy=True), data_dir, workspace)
+    return score_any_readmission_requests(read_requests(spark, data_dir, "readmission"), workspace, inside="features")

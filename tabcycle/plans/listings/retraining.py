@@ -1,7 +1,9 @@
 """Retraining the price model when, and only when, a new batch has drifted."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tabcycle.plans.listings.drift import BATCH, PLACES
 from tabcycle.plans.listings.layers import append_clean
 from tabcycle.plans.listings.schema import KEY, LISTING, PRICE, parse_listings, read_raw_listings
 from tabcycle.plans.listings.training import MODEL_NAME, PRICE_FOREST, fit_price_model
-from tabcycle.runtime import collect_bounded, local_frame, stage
+from tabcycle.runtime import checkpoint, collect_bounded, concurrently, local_frame, stage
 from tabcycle.sources.tables import Workspace
 
 HISTORY_TABLE = "retraining_history"
@@ -29,6 +31,8 @@ HISTORY_SCHEMA = (
 # One row to learn from and one to test on.
 MIN_ROWS = 2
 MAX_PENDING_BATCHES = 1_000_000
+# A fitted forest stays in memory until it is saved, which limits how many should train at a time.
+CANDIDATES_AT_ONCE = 3
 
 log = logging.getLogger(__name__)
 
@@ -56,69 +60,79 @@ def _report_new_places(summary: DataFrame, workspace: Workspace) -> None:
 def _pending_batches(summary: DataFrame, finished: DataFrame | None) -> list[Row]:
     """The decisions on the batches that passed the gates and have no history row yet, in order."""
     undecided = absent_batches(summary, finished, "batch_id")
-    decisions = retrain_decisions(undecided, LISTING, finished and summary.join(finished, BATCH, "left_semi"))
+    history = None if finished is None else summary.join(finished, BATCH, "left_semi")
     sizes = batch_gates(undecided, LISTING).filter("passed").selectExpr(*BATCH, "n_records - n_unlabelled AS n_priced")
-    pending = decisions.join(sizes, BATCH).selectExpr(*BATCH, "reason", "n_history + n_priced AS n_clean", "retrain")
+    n_clean = F.col("n_history") + F.col("n_priced")
+    trainable = F.col("retrain") & (n_clean >= MIN_ROWS)
+    decisions = retrain_decisions(undecided, LISTING, history).join(sizes, BATCH)
+    pending = decisions.select(*BATCH, "reason", n_clean.alias("n_clean"), trainable.alias("retrain"))
     return sorted(collect_bounded(pending, MAX_PENDING_BATCHES, "pending batches"))
 
 
-def _candidate_mae(clean: DataFrame, run_id: str, registry: ModelRegistry, forest: RegressionForest) -> float:
-    """Train and record a candidate, unless a stopped run already did, and return its holdout error."""
-    recorded = registry.metric(run_id, "mae")
-    if recorded is not None:
-        return recorded
-    split = split_random(clean, KEY)
+def _run_id(batch_id: str) -> str:
+    return f"{MODEL_NAME}:{batch_id}"
+
+
+def _train_candidate(listings: DataFrame, run_id: str, forest: RegressionForest) -> Run:
+    split = checkpoint(split_random(listings, KEY))
     model = fit_price_model(split.filter(F.col(SPLIT) == "train"), forest)
     holdout = model.predict(split.filter(F.col(SPLIT) == "test")).withColumnRenamed(PRICE, "actual")
-    metrics = regression_metrics(holdout).first().asDict()
-    registry.record([Run(MODEL_NAME, model, metrics, run_id=run_id)])
-    return metrics["mae"]
+    return Run(MODEL_NAME, model, regression_metrics(holdout).first().asDict(), run_id=run_id)
+
+
+def _candidate_errors(
+    clean: DataFrame, batch_ids: Sequence[str], last_finished: str, registry: ModelRegistry, forest: RegressionForest
+) -> dict[str, float]:
+    """The holdout error of a candidate per batch, training those that no stopped run has recorded."""
+
+    def train(batch_id: str) -> Run:
+        # A batch that arrives out of order is trained together with those finished before it.
+        known = clean.filter(F.col("batch_id") <= max(batch_id, last_finished))
+        return _train_candidate(known, _run_id(batch_id), forest)
+
+    errors = {batch_id: registry.metric(_run_id(batch_id), "mae") for batch_id in batch_ids}
+    for group in batched([batch_id for batch_id in batch_ids if errors[batch_id] is None], CANDIDATES_AT_ONCE):
+        runs = concurrently(train, group)
+        registry.record(runs)
+        errors |= {batch_id: run.metrics["mae"] for batch_id, run in zip(group, runs, strict=True)}
+    return errors
 
 
 def read_history(workspace: Workspace) -> DataFrame:
     """The audit history, latest batch first."""
-    history = workspace.table(HISTORY_TABLE).read_if_exists() or local_frame(workspace.spark, [], HISTORY_SCHEMA)
-    return history.orderBy(F.desc("batch_id"))
+    return workspace.table(HISTORY_TABLE).read_or_empty(HISTORY_SCHEMA).orderBy(F.desc("batch_id"))
 
 
 def retrain_on_drift(raw: DataFrame, workspace: Workspace, forest: RegressionForest = PRICE_FOREST) -> DataFrame:
     """Take in whole raw batches, train a candidate for each that calls for one, and return the audit history.
 
-    All batches are gated and tested together. Only the contests run one after another, because
-    each sets the bar for the next. Batches that have a history row are never repeated.
+    All batches are gated and tested together, and their candidates train side by side. Only the
+    verdicts come one after another, because each sets the bar for the next. Neither a batch with
+    a history row nor a recorded candidate is ever repeated.
     """
-    registry = ModelRegistry(workspace)
+    registry, history = ModelRegistry(workspace), workspace.table(HISTORY_TABLE)
     clean, summary = _absorb_batches(raw, workspace)
     _report_new_places(summary, workspace)
-    last_finished, champion_mae = (
-        read_history(workspace)
-        .agg(F.max("batch_id"), F.max_by("candidate_mae", F.when(F.col("outcome") == PROMOTED, F.col("n_clean"))))
-        .first()
-    )
-    pending = _pending_batches(summary, workspace.table(HISTORY_TABLE).read_if_exists())
-    entries = []
-
-    def flush() -> None:
-        workspace.table(HISTORY_TABLE).append(local_frame(workspace.spark, entries, HISTORY_SCHEMA).coalesce(1))
-        entries.clear()
+    latest_promotion = F.max_by("candidate_mae", F.when(F.col("outcome") == PROMOTED, F.col("n_clean")))
+    last_finished, champion_mae = read_history(workspace).agg(F.max("batch_id"), latest_promotion).first()
+    pending = _pending_batches(summary, history.read_if_exists())
+    wanted = [batch.batch_id for batch in pending if batch.retrain]
+    errors = _candidate_errors(clean, wanted, last_finished or "", registry, forest)
 
+    entries = []
     for batch_id, reason, n_clean, retrain in pending:
-        if not retrain or n_clean < MIN_ROWS:
-            entries.append((batch_id, reason, n_clean, SKIPPED, None, None, datetime.now(UTC)))
-            continue
-        run_id = f"{MODEL_NAME}:{batch_id}"
-        # A batch that arrives out of order is trained together with those finished before it.
-        known = clean.filter(F.col("batch_id") <= max(batch_id, last_finished or ""))
-        mae = _candidate_mae(known, run_id, registry, forest)
-        outcome = PROMOTED if lowers_error(mae, champion_mae) else REJECTED
-        log.info("Batch %s: %s with MAE %s against %s", batch_id, outcome, mae, champion_mae)
-        entries.append((batch_id, reason, n_clean, outcome, mae, champion_mae, datetime.now(UTC)))
-        if outcome == PROMOTED:
-            registry.crown({run_id: MODEL_NAME})
-            champion_mae = mae
-        flush()
+        if not retrain:
+            verdict = SKIPPED, None, None
+        elif lowers_error(errors[batch_id], champion_mae):
+            verdict = PROMOTED, errors[batch_id], champion_mae
+            registry.crown({_run_id(batch_id): MODEL_NAME})
+            champion_mae = errors[batch_id]
+        else:
+            verdict = REJECTED, errors[batch_id], champion_mae
+        log.info("Batch %s: %s with MAE %s against %s", batch_id, *verdict)
+        entries.append((batch_id, reason, n_clean, *verdict, datetime.now(UTC)))
     if entries:
-        flush()
+        history.append(local_frame(workspace.spark, entries, HISTORY_SCHEMA).coalesce(1))
     return read_history(workspace)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabcycle.operators.gating import RecordSpec, parse_records
 from tabcycle.sources.tables import read_table
 
+RAW_SCHEMA = "raw_id bigint, batch_id string, load_timestamp timestamp, load_status string, record_data string"
 KEY = ["raw_id"]
 PRICE = "price"
 NUMERIC = ("bed", "bath", "acre_lot", "house_size")

@@ -23,7 +23,7 @@ def register_best_runs(runs: DataFrame, versions: DataFrame, registry: FolderTab
     The stored registry starts as a copy of `versions`. Running again adds no version and moves no alias.
     """
     picks = selection.best_runs(runs, "f1_score", ["experiment"]).withColumnRenamed("experiment", "model_name")
-    return registry.replace(selection.crown_runs(registry.read_if_exists() or versions, picks))
+    return registry.replace(selection.crown_runs(registry.read() if registry.exists() else versions, picks))
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

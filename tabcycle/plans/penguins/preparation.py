@@ -2,11 +2,10 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcycle.functions.numbers import to_number
-from tabcycle.operators.cleaning import null_sentinels
+from tabcycle.operators.cleaning import coerce_numeric, drop_incomplete, is_complete, null_sentinels
 from tabcycle.operators.features import fit_scales, standard_scale
 from tabcycle.operators.splitting import SPLIT, TEST_SHARE, Strata, split_stratified
 from tabcycle.operators.validation import (
@@ -31,17 +30,10 @@ from tabcycle.plans.penguins.schema import (
 from tabcycle.runtime import checkpoint
 
 
-def _none_null(values: list) -> Column:
-    return F.forall(F.array(*values), lambda value: value.isNotNull())
-
-
 def penguin_training_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the birds are fit to train on: rows left after each cleaning stage, labels and classes."""
-    birds = (
-        null_sentinels(read_birds(spark, data_dir), MISSING_MARKERS)
-        .withColumn("filled", _none_null(list(COLUMNS)))
-        .withColumn("complete", F.col("filled") & _none_null([to_number(F.col(name)) for name in NUMERIC]))
-    )
+    cells = null_sentinels(read_birds(spark, data_dir), MISSING_MARKERS).withColumn("filled", is_complete(COLUMNS))
+    birds = coerce_numeric(cells, NUMERIC).withColumn("complete", is_complete(COLUMNS))
     checks = {
         "rows_loaded": at_least(F.count("*"), 1),
         "blank_labels": at_most(F.count_if(F.isnull(LABEL)), 0),
@@ -55,7 +47,7 @@ def penguin_training_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penguin_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified birds split 80/20 with exact sizes, beside each species' size and test quota."""
-    labelled = read_birds(spark, data_dir).select(*KEY, LABEL).filter(~F.col(LABEL).isin(*MISSING_MARKERS))
+    labelled = read_birds(spark, data_dir, heavy=False).filter(~F.col(LABEL).isin(*MISSING_MARKERS))
     strata = Strata(labelled, LABEL)
     (quotas,) = strata.quotas([ceil(TEST_SHARE * strata.total)])
     sizes = strata.lookup(strata.sizes).alias("class_rows"), strata.lookup(quotas).alias("class_test_rows")
@@ -64,7 +56,7 @@ def penguin_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penguin_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized numbers and one-hot text for all measured birds, fitted on the identified ones."""
-    measured = typed_birds(read_birds(spark, data_dir)).dropna(subset=[*NUMERIC, *CATEGORICAL])
+    measured = drop_incomplete(typed_birds(read_birds(spark, data_dir)), [*NUMERIC, *CATEGORICAL])
     birds = checkpoint(measured.withColumn("is_training", F.isnotnull(LABEL)))
     train, flags = birds.filter("is_training"), {name: f"{name}_flags" for name in CATEGORICAL}
     scales = fit_scales(train, NUMERIC)

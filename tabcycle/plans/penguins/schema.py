@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabcycle.operators.cleaning import coerce_numeric, null_sentinels
+from tabcycle.operators.cleaning import coerce_numeric, drop_incomplete, null_sentinels
 from tabcycle.sources.tables import read_table
 
 KEY = ["line_no"]
@@ -14,8 +14,8 @@ COLUMNS = (LABEL, "island", *MEASURES, "sex", "study_year")
 MISSING_MARKERS = ("", "NA")
 
 
-def read_birds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "penguin_rows")
+def read_birds(spark: SparkSession, data_dir: str, heavy: bool = True) -> DataFrame:
+    return read_table(spark, data_dir, "penguin_rows", heavy)
 
 
 def typed_birds(raw: DataFrame) -> DataFrame:
@@ -25,4 +25,4 @@ def typed_birds(raw: DataFrame) -> DataFrame:
 
 def complete_birds(raw: DataFrame) -> DataFrame:
     """The typed rows in which nothing is missing."""
-    return typed_birds(raw.select(*KEY, *COLUMNS)).dropna()
+    return drop_incomplete(typed_birds(raw.select(*KEY, *COLUMNS)))

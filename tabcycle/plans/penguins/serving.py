@@ -1,13 +1,18 @@
 """Answering species requests, each with the model that it names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcycle.errors import ModelNotFoundError
 from tabcycle.functions.times import iso_utc
+from tabcycle.ml.model import Model
 from tabcycle.ml.registry import ModelRegistry
 from tabcycle.ml.scoring import score_by_model_name, write_prediction_jsonl
-from tabcycle.operators.requests import BAD_FIELDS, Field, validate_requests
+from tabcycle.operators.requests import BAD_FIELDS, Field, validate_positional, validate_requests
 from tabcycle.plans.penguins.schema import CATEGORICAL, LABEL, MEASURES, complete_birds, read_birds
+from tabcycle.plans.penguins.search import ENCODED_FEATURES, MODEL_NAMES
 from tabcycle.plans.penguins.training import SERVED_MODELS, train_served_models
 from tabcycle.plans.serving.schema import read_requests
 from tabcycle.runtime import checkpoint, concurrently
@@ -18,27 +23,46 @@ REQUEST_FIELDS = (
     *[Field(name, "number") for name in MEASURES],
     Field("study_year", "whole"),
 )
+ENCODED_FIELDS = tuple(Field(name, "number") for name in ENCODED_FEATURES.columns)
+
+
+def _route(checked: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Give validated requests their `outcome` and, on success, the species from the model that they name."""
+    known, valid = F.col("model_name").isin(*models), F.col(BAD_FIELDS) == ""
+    results = {
+        "outcome": F.when(known & valid, "success").when(known, "invalid").otherwise("unknown_model"),
+        LABEL: F.when(valid, F.col("predicted")),
+    }
+    return score_by_model_name(checked.drop("body"), models, "model_name").withColumns(results).drop("predicted")
+
+
+def score_encoded_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
+    """Score requests of seven encoded numbers with the searched model that they name, by default the forest.
+
+    Each family answers with its Production version, or else its latest.
+    """
+    registry = ModelRegistry(workspace)
+    versions = [version for version in concurrently(registry.resolve, MODEL_NAMES.values()) if version]
+    if not versions:
+        raise ModelNotFoundError("No search has registered a species model.")
+    models = dict(concurrently(lambda version: (version.model_name, registry.load(version)), versions))
+    named = requests.fillna({"model_name": MODEL_NAMES["forest"]})
+    checked = validate_positional(named, "body", ENCODED_FIELDS, inside="features")
+    return _route(checked, models).select("arrival_no", "model_name", "outcome", LABEL)
 
 
 def score_species_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
     """Score requests with the published models, log the answers as JSON lines and store the refusals."""
-    registry = ModelRegistry(workspace)
+    registry, succeeded = ModelRegistry(workspace), F.col("outcome") == "success"
     models = {version.model_name: model for version, model in concurrently(registry.serving, SERVED_MODELS)}
-    known, succeeded = F.col("model_name").isin(*models), F.col("outcome") == "success"
-    outcome = F.when(known & (F.col(BAD_FIELDS) == ""), "success").when(known, "invalid").otherwise("unknown_model")
-    checked = validate_requests(requests, "body", REQUEST_FIELDS).withColumn("outcome", outcome).drop("body")
-    answers = checkpoint(score_by_model_name(checked, models, "model_name").withColumnRenamed("predicted", LABEL))
+    answers = checkpoint(_route(validate_requests(requests, "body", REQUEST_FIELDS), models))
 
     features = [field.name for field in REQUEST_FIELDS]
     write_prediction_jsonl(answers.filter(succeeded), features, LABEL, workspace.path("species_predictions"))
-    workspace.table("species_refusals").append(answers.filter(~succeeded).select("arrival_no", "outcome", BAD_FIELDS))
-    return answers.select(
-        "arrival_no",
-        "model_name",
-        "outcome",
-        F.when(succeeded, iso_utc(F.col("received_at"))).alias("logged_at"),
-        F.when(succeeded, F.col(LABEL)).alias(LABEL),
-    )
+    refusals = answers.filter(~succeeded).select("arrival_no", "outcome", BAD_FIELDS)
+    workspace.table("species_refusals").insert_if_absent(refusals, "arrival_no")
+    logged_at = F.when(succeeded, iso_utc(F.col("received_at"))).alias("logged_at")
+    return answers.select("arrival_no", "model_name", "outcome", logged_at, LABEL)
 
 
 def species_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

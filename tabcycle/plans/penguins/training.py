@@ -11,6 +11,7 @@ from tabcycle.ml.model import Model
 from tabcycle.ml.preprocessing import FeatureSpec
 from tabcycle.ml.registry import ModelRegistry
 from tabcycle.ml.training import train_and_publish
+from tabcycle.operators.cleaning import drop_incomplete
 from tabcycle.operators.evaluation import accuracy_and_f1, classification_report, confusion_matrix
 from tabcycle.operators.neighbours import NORMS, NeighbourIndex, standardized_vectors, vote
 from tabcycle.operators.relational import union_batches
@@ -102,7 +103,7 @@ def penguin_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def penguin_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unidentified birds classified by their exact five nearest identified ones, under both distances and votes."""
     typed = typed_birds(read_birds(spark, data_dir))
-    measured = checkpoint(typed.select(*KEY, LABEL, *MEASURES).dropna(subset=MEASURES))
+    measured = checkpoint(drop_incomplete(typed.select(*KEY, LABEL, *MEASURES), MEASURES))
     birds = standardized_vectors(measured.dropna(subset=LABEL), measured, MEASURES)
     identified = birds.dropna(subset=LABEL).withColumnsRenamed({"line_no": "id", LABEL: "label"})
     index, neighbours = NeighbourIndex(identified, VOTING_NEIGHBOURS), F.col("neighbours")

@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from tabcycle.sources.tables import read_table
 
+REQUEST_SCHEMA = (
+    "arrival_no bigint, request_id string, received_at timestamp, service string, model_name string, body string"
+)
+LOG_SCHEMA = (
+    "inference_id bigint, request_id string, inference_timestamp timestamp, input_data string, model_name string, "
+    "model_version string, prediction double, score double, response_time_ms double, status string, "
+    "error_message string"
+)
+
 
 def read_requests(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_requests", heavy=True).filter(F.col("service") == service)

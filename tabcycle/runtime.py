@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +57,11 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that pushed-down filters do not compute it again."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether `df` is small enough to send to every executor."""
     size = df.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0]
@@ -101,3 +106,8 @@ def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
         wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def side_by_side(*steps: Callable[[], Result]) -> list[Result]:
+    """`concurrently` for steps that differ from each other."""
+    return concurrently(lambda step: step(), steps)

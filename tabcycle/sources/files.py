@@ -1,5 +1,7 @@
 """Small-file access through Hadoop, so that a path works on any file system Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +10,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern, from the last name to the first."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    return any(matches(spark, pattern))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,6 +1,7 @@
 """Parquet tables: the given inputs, and the tables that jobs maintain in a workspace."""
 
 import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.operators.relational import absent_batches, absent_rows, union_batches
-from tabcycle.runtime import scratch_folder
+from tabcycle.runtime import local_frame, scratch_folder
 from tabcycle.sources import files
 
 WriteMode = Literal["append", "replace", "reload"]
@@ -56,18 +57,25 @@ class FolderTable:
         self.spark, self.path = spark, path
         self._schema = None
 
-    def _completed(self) -> list[_Write]:
-        markers = files.glob(self.spark, f"{self.path}/write-*/_SUCCESS")
-        return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    def _attempts(self, suffix: str = "") -> Iterator[_Write]:
+        """The writes whose name ends in `suffix`, finished or not, newest first."""
+        return map(_Write.at, files.matches(self.spark, f"{self.path}/write-*{suffix}"))
+
+    def _completed(self, suffix: str = "") -> Iterator[_Write]:
+        return (write for write in self._attempts(suffix) if files.exists(self.spark, f"{write.path}/_SUCCESS"))
 
     def _live(self) -> list[_Write]:
-        writes = self._completed()
-        start = max((write.number for write in writes if write.action == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
+        """The last replacement and the writes since, oldest first."""
+        writes = []
+        for write in self._completed():
+            writes.append(write)
+            if write.action == "replace":
+                break
+        return writes[::-1]
 
     def _write(self, df: DataFrame, action: str, detail: str = "") -> DataFrame:
-        attempts = [_Write.at(path).number for path in files.glob(self.spark, f"{self.path}/write-*")]
-        path = f"{self.path}/write-{max(attempts, default=0) + 1:08d}-{action}-{detail}"
+        number = next((write.number for write in self._attempts()), 0) + 1
+        path = f"{self.path}/write-{number:08d}-{action}-{detail}"
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schema = df.schema
         return self._scan([path])
@@ -81,7 +89,7 @@ class FolderTable:
         return [write.path for write in self._live()]
 
     def exists(self) -> bool:
-        return bool(self._completed())
+        return any(self._completed())
 
     def read_if_exists(self) -> DataFrame | None:
         """The rows as of now, unaffected by later writes; None if the table was never written."""
@@ -100,12 +108,19 @@ class FolderTable:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return rows
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The rows as of now, or none with the given schema if the table was never written."""
+        rows = self.read_if_exists()
+        return local_frame(self.spark, [], schema) if rows is None else rows
+
+    def appended_with(self, token: str) -> DataFrame | None:
+        """The rows that were appended under a token; None if it is unused."""
+        return next((self._scan([write.path]) for write in self._completed(f"-append-{token}")), None)
+
     def append(self, df: DataFrame, token: str = "") -> DataFrame:
         """Add rows and return them as stored. Repeating a `token` adds nothing and returns the first write."""
-        for write in self._completed() if token else []:
-            if (write.action, write.detail) == ("append", token):
-                return self._scan([write.path])
-        return self._write(df, "append", token)
+        earlier = self.appended_with(token) if token else None
+        return self._write(df, "append", token) if earlier is None else earlier
 
     def insert_if_absent(self, df: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table lacks, and return them as stored."""
@@ -123,9 +138,10 @@ class FolderTable:
         """Put these rows, even none, in place of the stored rows that have `value` in `column`."""
         return self._write(df, "batch", json.dumps([column, value]).encode().hex())
 
-    def compact(self) -> None:
-        """Rewrite many small writes, such as those of a stream, as one."""
-        self.replace(self.read())
+    def compact(self, beyond: int = 1, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one write if it has more than `beyond`, passing its rows through `merge`."""
+        if len(self._live()) > beyond:
+            self.replace(merge(self.read()))
 
     def write(self, df: DataFrame, mode: WriteMode) -> None:
         """Create the table if absent, then append, replace it, or 'reload': empty it but keep its columns."""

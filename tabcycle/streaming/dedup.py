@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabcycle.runtime import checkpoint
 from tabcycle.sources.tables import Workspace
-from tabcycle.streaming.triggers import on_each_trigger
+from tabcycle.streaming.triggers import append_stateful, on_each_trigger
 
 
 def stream_dedup(stream: DataFrame, key: str, arrival: str, workspace: Workspace, table: str) -> DataStreamWriter:
     """Append each key's first row to `table`. Within a trigger, the unique `arrival` column decides.
 
     `dropDuplicates` would keep an arbitrary row of a trigger and send a hot key to one task. The
-    state here is an aggregate instead: per key, the trigger time and arrival number of its
-    winner. It holds no payloads, and the output table is never read back.
+    state here is a count per key instead: a key is new if this trigger holds all the rows that it
+    has ever had. No payload is kept in the state, and the output table is never read back.
     """
-    claims = stream.select(key, F.struct(F.current_timestamp().alias("trigger"), arrival).alias("claim"))
-    winners = claims.groupBy(key).agg(F.min("claim")[arrival].alias("_winner")).drop(key)
+    carried = stream.drop(key).columns
+    counts = stream.groupBy(key).agg(F.count("*").alias("_ever"))
 
-    def append_winners(changes: DataFrame, token: str) -> None:
-        changes = checkpoint(changes)
-        rows = changes.filter(F.isnull("_winner")).drop("_winner")
-        firsts = rows.join(changes.select(F.col("_winner").alias(arrival)).dropna(), arrival, "left_semi")
-        workspace.table(table).append(firsts.select(key, *rows.drop(key).columns), token)
+    def append_firsts(rows_and_counts: DataFrame, token: str) -> None:
+        keys = rows_and_counts.groupBy(key).agg(
+            F.min_by(F.struct(*carried), arrival).alias("first"), (F.count(arrival) == F.max("_ever")).alias("is_new")
+        )
+        append_stateful(workspace.table(table), keys.filter("is_new").select(key, "first.*"), token)
 
-    rows_and_winners = stream.unionByName(winners, allowMissingColumns=True)
-    return on_each_trigger(rows_and_winners, append_winners, workspace, table, "update")
+    rows_and_counts = stream.unionByName(counts, allowMissingColumns=True)
+    return on_each_trigger(rows_and_counts, append_firsts, workspace, table, "update")

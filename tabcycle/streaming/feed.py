@@ -17,7 +17,7 @@ from tabcycle.plans.cover.schema import (
 )
 from tabcycle.runtime import checkpoint
 from tabcycle.sources.tables import Workspace
-from tabcycle.streaming.triggers import on_each_trigger
+from tabcycle.streaming.triggers import COMPACT_BEYOND, on_each_trigger
 
 LANDED_TABLE, CODED_TABLE = "plots_landed", "plots_coded"
 
@@ -33,8 +33,9 @@ def stream_encode(replies: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Encode area and soil with a vocabulary that each trigger loads, extends and saves first."""
 
     def encode(rows: DataFrame, token: str) -> None:
-        rows = checkpoint(rows)
-        vocabulary = extend_vocabulary(workspace.table("vocabulary"), rows, CATEGORICAL, token)
+        rows, codes = checkpoint(rows), workspace.table("vocabulary")
+        vocabulary = extend_vocabulary(codes, rows, CATEGORICAL, token)
         workspace.table(CODED_TABLE).append(apply_vocabulary(rows, vocabulary, CODE_COLUMNS).drop(*CATEGORICAL), token)
+        codes.compact(COMPACT_BEYOND)
 
     return on_each_trigger(feed_categories(replies), encode, workspace, "encode")

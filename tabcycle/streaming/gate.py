@@ -1,6 +1,7 @@
 """Gating and drift-checking batches of JSON records as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabcycle.operators.drift import DEFAULT_RULES, VALUE, DriftRules
@@ -8,11 +9,15 @@ from tabcycle.operators.gating import RecordSpec, parse_records, retrain_decisio
 from tabcycle.operators.relational import absent_rows
 from tabcycle.runtime import broadcast_if_small, checkpoint
 from tabcycle.sources.tables import Workspace
-from tabcycle.streaming.triggers import on_each_trigger
+from tabcycle.streaming.triggers import COMPACT_BEYOND, on_each_trigger
 
 DECISIONS_TABLE, HISTORY_TABLE = "batch_decisions", "history_tallies"
 
 
+def _kept_values(tallies: DataFrame) -> DataFrame:
+    return tallies.filter("n_kept > 0").groupBy(*VALUE).agg(F.sum("n_kept").alias("n_kept"))
+
+
 def stream_drift_gate(
     raw: DataFrame, payload: str, spec: RecordSpec, workspace: Workspace, rules: DriftRules = DEFAULT_RULES
 ) -> DataStreamWriter:
@@ -29,7 +34,7 @@ def stream_drift_gate(
         # Decisions are stored first: a replay then gets the stored ones back, whatever the history holds by now.
         decided = decisions.append(retrain_decisions(undecided, spec, history.read_if_exists(), rules), token)
         passing = broadcast_if_small(decided.filter("reason != 'failed_gate'").select("batch_id"))
-        kept = summary.join(passing, "batch_id").groupBy(*VALUE).sum("n_kept").toDF(*VALUE, "n_kept")
-        history.append(kept.filter("n_kept > 0"), token)
+        history.append(_kept_values(summary.join(passing, "batch_id")), token)
+        history.compact(COMPACT_BEYOND, _kept_values)
 
     return on_each_trigger(raw, decide, workspace, "gate")

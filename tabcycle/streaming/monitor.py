@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabcycle.functions.times import MINUTE
 from tabcycle.operators.monitoring import LATENCY_BOUNDS_MS, TIME, outcome_totals, success_latency
-from tabcycle.runtime import checkpoint
 from tabcycle.sources.tables import Workspace
-from tabcycle.streaming.triggers import on_each_trigger
+from tabcycle.streaming.triggers import COMPACT_BEYOND, append_stateful, on_each_trigger
 
 PANEL_TABLE = "serving_panel"
 PANEL_KEY = ["window_start", "model_name"]
@@ -46,14 +45,19 @@ def stream_monitor(
     )
 
     def store_changes(changed: DataFrame, token: str) -> None:
-        # State is committed by computing the rows, so a replay must compute them even though it writes nothing.
-        workspace.table(PANEL_TABLE).append(checkpoint(changed), token)
+        table = workspace.table(PANEL_TABLE)
+        append_stateful(table, changed, token)
+        table.compact(COMPACT_BEYOND, _latest)
 
     return on_each_trigger(panels, store_changes, workspace, "monitor", "update")
 
 
-def read_panel(workspace: Workspace) -> DataFrame:
-    """The panels as of the last trigger. Each stores only the windows it changed, and their counts only grow."""
-    changes = workspace.table(PANEL_TABLE).read()
+def _latest(changes: DataFrame) -> DataFrame:
+    """Each trigger stores only the windows that it changed, and their counts only grow."""
     latest = F.max_by(F.struct(*changes.drop(*PANEL_KEY).columns), "n_requests")
     return changes.groupBy(*PANEL_KEY).agg(latest.alias("latest")).select(*PANEL_KEY, "latest.*")
+
+
+def read_panel(workspace: Workspace) -> DataFrame:
+    """The panels as of the last trigger."""
+    return _latest(workspace.table(PANEL_TABLE).read())

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tabcycle.sources.tables import Workspace
+from tabcycle.sources.tables import FolderTable, Workspace
+
+# A table that every trigger reads back is compacted once it consists of more writes than this.
+COMPACT_BEYOND = 32
 
 
 def landed_files(
@@ -33,6 +36,17 @@ def on_each_trigger(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", position).foreachBatch(run)
 
 
+def append_stateful(table: FolderTable, rows: DataFrame, token: str) -> None:
+    """Append rows that come from an aggregated stream.
+
+    Spark commits state by computing the rows, so a replay computes them even though it stores nothing.
+    """
+    if table.appended_with(token) is None:
+        table.append(rows, token)
+    else:
+        rows.write.format("noop").mode("append").save()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
