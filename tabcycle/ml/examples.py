@@ -34,6 +34,7 @@ class Examples:
     n_partitions: int
     label_type: str
     classes: list | None = None
+    class_rows: list[int] | None = None
     label_range: tuple[float, float] | None = None
     # How many models are being fitted side by side, and so already keep the cores busy.
     concurrent_fits: int = 1
@@ -60,13 +61,14 @@ def prepare_examples(
     row_id = F.col(key[0]) if len(key) == 1 else F.xxhash64(*key)
     train = train.select(row_id.alias("id"), *spec.columns, label)
     label_type = train.schema[label].dataType.simpleString()
-    classes = label_range = None
+    classes = class_rows = label_range = None
     if regression:
         n_rows, *label_range = train.agg(F.count("*"), F.min(label), F.max(label)).first()
         target = F.col(label).cast("double").alias("label")
     else:
         counts = dict(collect_bounded(train.groupBy(label).count(), MAX_CLASSES, f"classes in {label}"))
         n_rows, classes = sum(counts.values()), sorted(counts)
+        class_rows = [counts[name] for name in classes]
         position = F.array_position(constant(classes, f"array<{label_type}>"), F.col(label)) - 1.0
         target = position.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}})
     if not n_rows:
@@ -77,4 +79,4 @@ def prepare_examples(
     n_partitions = max(_tasks_for(n_rows), ceil(entries / ENTRIES_PER_TASK))
     laid_out = train.repartition(n_partitions, "id").sortWithinPartitions("id")
     frame = checkpoint(preprocessor.transform(laid_out).select("id", FEATURES, target))
-    return Examples(frame, preprocessor, n_rows, n_partitions, label_type, classes, label_range)
+    return Examples(frame, preprocessor, n_rows, n_partitions, label_type, classes, class_rows, label_range)

@@ -3,8 +3,9 @@
 Settings use the usual names (`c`, `min_split`), and are translated to MLlib's here.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from math import ceil
@@ -14,8 +15,6 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
@@ -29,12 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import position_of_max
+from tabcycle.ml.boosting import BoostedTrees, Round, Setting, class_probabilities, fit_boosted_trees
 from tabcycle.ml.examples import Examples
 from tabcycle.ml.kernels import polynomial_features, radial_features
 from tabcycle.ml.preprocessing import FEATURES
 from tabcycle.operators.neighbours import NeighbourIndex, vote
 from tabcycle.operators.splitting import SEED
 from tabcycle.runtime import CONCURRENT_JOBS, checkpoint, concurrently
+from tabcycle.sources import files
 
 OUTPUT = "_output"
 PROBABILITIES = "_probabilities"
@@ -43,7 +44,7 @@ DEEPEST = 30
 # A model is sent whole to every task that scores with it, so its size must not grow with the data.
 MAX_LEAVES = 1 << 22
 # MLlib splits a number only at quantiles. Its default of 32 often misses a clean gap between classes,
-# so learners with few nodes, for which more thresholds cost little, get this many.
+# so a single tree, for which more thresholds cost little, gets this many.
 FINE_BINS = 128
 
 
@@ -63,12 +64,15 @@ class Learner(ABC):
         """The settings in their plainest form. Learners that resolve alike fit the same model."""
         return self
 
-    def within(self, other: "Learner") -> bool:
-        """Whether a fit of `other` contains this learner's model, which `parts_from` then extracts."""
-        return self == other
+    @property
+    def fit_group(self) -> Hashable:
+        """Learners of one group save work by being fitted together."""
+        return self
 
-    def parts_from(self, parts: list) -> list:
-        return parts
+    @classmethod
+    def fit_together(cls, learners: Sequence["Learner"], examples: Examples) -> list[list]:
+        """The fitted parts of every learner in one group."""
+        return [learner.fit(examples) for learner in learners]
 
     def save_part(self, part, path: str) -> None:
         part.save(path)
@@ -193,37 +197,42 @@ class Tree(Learner):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees with log loss, each class against the rest."""
+    """Gradient-boosted trees with log loss over all classes jointly: `trees` rounds of a tree per class."""
 
     trees: int = 100
     max_depth: int = 3
     rate: float = 0.1
-    seed: int = SEED
 
-    family = "boosting"
-    part_type = GBTClassificationModel
+    family = fit_group = "boosting"
 
     def fit(self, examples: Examples) -> list:
-        estimator = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.rate, maxBins=FINE_BINS, seed=self.seed
-        )
-        return _each_against_the_rest(estimator, examples.frame, len(examples.classes))
-
-    def within(self, other: Learner) -> bool:
-        return isinstance(other, Boosting) and self == replace(other, trees=min(self.trees, other.trees))
+        return self.fit_together([self], examples)[0]
 
-    def parts_from(self, parts: list) -> list:
+    @classmethod
+    def fit_together(cls, learners: Sequence["Boosting"], examples: Examples) -> list[list]:
         """Boosting only ever adds trees, so a shorter model is the start of a longer one."""
-        java_type = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        longest = {
+            (learner.max_depth, learner.rate): Setting(learner.trees, learner.max_depth, learner.rate)
+            for learner in sorted(learners, key=lambda learner: learner.trees)
+        }
+        fitted = dict(zip(longest, fit_boosted_trees(examples, list(longest.values())), strict=True))
 
-        def shortened(part: GBTClassificationModel) -> GBTClassificationModel:
-            trees, weights = part._java_obj.trees(), part._java_obj.treeWeights()
-            return GBTClassificationModel(java_type(part.uid, trees[: self.trees], weights[: self.trees]))
+        def start(learner: Boosting) -> BoostedTrees:
+            edges, rounds = fitted[learner.max_depth, learner.rate]
+            return BoostedTrees(edges, rounds[: 1 + learner.trees])
 
-        return [part if part.getNumTrees == self.trees else shortened(part) for part in parts]
+        return [[start(learner)] for learner in learners]
 
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
-        return _by_largest_margin(df, parts)
+        scored = df.withColumn(PROBABILITIES, class_probabilities(parts[0], F.col(FEATURES)))
+        return scored.withColumn(OUTPUT, position_of_max(F.col(PROBABILITIES)))
+
+    def save_part(self, part: BoostedTrees, path: str) -> None:
+        files.write_text(SparkSession.active(), path, json.dumps(part))
+
+    def load_part(self, spark: SparkSession, path: str) -> BoostedTrees:
+        edges, rounds = json.loads(files.read_text(spark, path))
+        return BoostedTrees(edges, [Round(*trees) for trees in rounds])
 
 
 @dataclass(frozen=True)
@@ -309,13 +318,14 @@ class Neighbours(Learner):
     weights: Literal["uniform", "distance"] = "uniform"
     metric: Literal["manhattan", "euclidean"] = "euclidean"
 
-    family = "knn"
+    family = fit_group = "knn"
 
     def fit(self, examples: Examples) -> list:
         return [examples.frame.select("id", "label", vector_to_array(F.col(FEATURES)).alias("vector"))]
 
-    def within(self, other: Learner) -> bool:
-        return isinstance(other, Neighbours)
+    @classmethod
+    def fit_together(cls, learners: Sequence["Neighbours"], examples: Examples) -> list[list]:
+        return [learners[0].fit(examples)] * len(learners)
 
     def winner(self) -> Column:
         """The class position chosen by the first k of a row's `neighbours`."""

@@ -1,7 +1,8 @@
 """A trained model together with everything that is needed to apply it to plain table rows."""
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,14 @@ class Model:
 
     @classmethod
     def fit(cls, learner: Learner, examples: Examples, vocabulary: DataFrame | None = None) -> "Model":
-        learner = learner.resolved(examples)
+        return replace(cls.fit_together([learner.resolved(examples)], examples)[0], vocabulary=vocabulary)
+
+    @classmethod
+    def fit_together(cls, learners: Sequence[Learner], examples: Examples) -> list["Model"]:
+        """Fit resolved learners that have the same `fit_group`."""
         target = examples.label_type, examples.classes, examples.label_range
-        return cls(learner, examples.preprocessor, learner.fit(examples), *target, vocabulary)
+        fitted = zip(learners, learners[0].fit_together(learners, examples), strict=True)
+        return [cls(learner, examples.preprocessor, parts, *target) for learner, parts in fitted]
 
     def label_of(self, output: Column) -> Column:
         """Translate a learner's output to a class, or keep it within the training labels' range."""

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabcycle.errors import DataQualityError
-from tabcycle.ml import kernels, learners, preprocessing
+from tabcycle.ml import boosting, kernels, learners, preprocessing
 from tabcycle.ml.examples import prepare_examples
 from tabcycle.ml.learners import Boosting, Forest, Logistic, Neighbours, RegressionForest, SupportVectors, Tree
 from tabcycle.ml.model import Model
@@ -75,7 +75,7 @@ def test_feature_maps_reproduce_their_kernels(frame):
         (Forest(trees=3), True),
         (Tree(max_depth=4, criterion="entropy"), True),
         (Logistic(), True),
-        (Boosting(trees=3, max_depth=2), False),
+        (Boosting(trees=3, max_depth=2), True),
         (SupportVectors(kernel="rbf"), False),
         (Neighbours(k=3, weights="distance"), False),
     ],
@@ -95,12 +95,45 @@ def test_a_loaded_model_predicts_held_out_rows_as_the_fitted_one_does(
         assert {score for *_, score in scored} == {None}
 
 
-def test_the_start_of_a_boosted_model_equals_a_shorter_fit(examples):
-    short, long = Boosting(trees=2, max_depth=2), Boosting(trees=4, max_depth=2)
-    assert short.within(long) and not long.within(short) and not short.within(Boosting(trees=4, max_depth=3))
-    extracted, fitted = short.parts_from(long.fit(examples)), short.fit(examples)
-    margins = [rows(short.predict(examples.frame, parts, 2), "id", "_margins") for parts in (extracted, fitted)]
-    assert margins[0] == margins[1]
+def test_boosted_models_fitted_together_equal_those_fitted_alone(examples):
+    grid = [Boosting(trees=2, max_depth=2), Boosting(trees=4, max_depth=2), Boosting(trees=1, max_depth=3, rate=0.5)]
+    assert Boosting.fit_together(grid, examples) == [learner.fit(examples) for learner in grid]
+
+
+def boost_by_brute_force(x, truth, rounds, depth, rate):
+    """Try every split of every node on all rows, one class after the other."""
+
+    def grow(inside, gradient, curvature, levels):
+        def step(members):
+            return gradient[members].sum() / (curvature[members].sum() + 1)
+
+        if levels == 0:
+            return inside * step(inside)
+        splits = [(inside & (values <= cut), inside & (values > cut)) for values in x.T for cut in np.unique(values)]
+        best = max(splits, key=lambda sides: sum(gradient[side].sum() * step(side) for side in sides))
+        return sum(grow(side, gradient, curvature, levels - 1) for side in best)
+
+    scores, everyone = np.tile(np.log(truth.mean(axis=0)), (len(x), 1)), np.ones(len(x), dtype=bool)
+    for _ in range(rounds + 1):
+        chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        steps = [grow(everyone, y - p, p * (1 - p), depth) for y, p in zip(truth.T, chances.T, strict=True)]
+        scores += rate * (1 - 1 / truth.shape[1]) * np.transpose(steps)
+    return chances
+
+
+@pytest.mark.parametrize("n_classes", [2, 4])
+def test_boosting_across_tasks_and_checkpoints_matches_brute_force(frame, monkeypatch, n_classes):
+    monkeypatch.setattr(boosting, "SCORES_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.integers(-5, 6, (200, 2)), np.full(200, 7)]).astype(float)
+    labels = (x[:, 0] * x[:, 1] // 8 + (rng.random(200) < 0.1)).astype(int) % n_classes
+    table = [(k, *x[k].tolist(), int(labels[k])) for k in range(200)]
+    df = frame("k bigint, a double, b double, flat double, kind int", table)
+    model = Model.fit(Boosting(4, 2, 0.3), prepare_examples(df, FeatureSpec(("a", "b", "flat")), "kind", ["k"]))
+    expected = boost_by_brute_force(x, labels[:, None] == np.arange(n_classes), 4, 2, 0.3)
+    assert column(model.predict(df, score_of=1), "score", "k") == pytest.approx(expected[:, 1])
 
 
 def test_a_forest_does_not_depend_on_how_rows_are_stored(blobs):
