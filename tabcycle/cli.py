@@ -1,30 +1,45 @@
-"""Run a job from the command line: `python -m tabcycle JOB INPUT OUTPUT`."""
+"""Run a job, a stream or a report from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from importlib import import_module
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcycle import plans
 from tabcycle.plans.cover import exports, feed
 from tabcycle.plans.cover.exploration import profile_plots
+from tabcycle.plans.cover.schema import REPLY_SCHEMA
 from tabcycle.plans.cover.serving import score_instance_requests, score_positional_requests
 from tabcycle.plans.cover.training import train_cover_forest
 from tabcycle.plans.encounters.exploration import profile_csv
 from tabcycle.plans.encounters.layers import ingest_csv
-from tabcycle.plans.encounters.serving import score_readmission_requests
+from tabcycle.plans.encounters.serving import score_any_readmission_requests, score_readmission_requests
 from tabcycle.plans.encounters.training import crown_forest_from_csv, ingest_and_promote
 from tabcycle.plans.listings import layers
 from tabcycle.plans.listings.retraining import retrain_on_drift
+from tabcycle.plans.listings.schema import RAW_SCHEMA
 from tabcycle.plans.listings.serving import score_price_requests, sort_price_requests
 from tabcycle.plans.penguins.loading import load_landed_csv, refresh_curated
 from tabcycle.plans.penguins.search import search_families
-from tabcycle.plans.penguins.serving import score_species_requests
+from tabcycle.plans.penguins.serving import score_encoded_requests, score_species_requests
 from tabcycle.plans.penguins.training import refresh_and_train
-from tabcycle.session import build_session
+from tabcycle.plans.serving.schema import LOG_SCHEMA, REQUEST_SCHEMA
+from tabcycle.session import STREAM_SETTINGS, build_session
 from tabcycle.sources.csv import CsvSource
+from tabcycle.sources.landed import audit_source_folder
 from tabcycle.sources.tables import Workspace
+from tabcycle.streaming.dedup import stream_first_requests
+from tabcycle.streaming.feed import stream_encode, stream_ingest
+from tabcycle.streaming.gate import stream_listing_gate
+from tabcycle.streaming.monitor import stream_monitor
+from tabcycle.streaming.scoring import stream_price_answers
+from tabcycle.streaming.triggers import catch_up, landed_files
 
 SHOWN_ROWS = 20
 
@@ -61,6 +76,7 @@ JOBS: dict[str, tuple[Callable, Runner]] = {
     "birds-train": (refresh_and_train, _from_csv),
     "birds-search": (search_families, _from_csv),
     "birds-score": (score_species_requests, _from_requests("species")),
+    "birds-score-encoded": (score_encoded_requests, _from_requests("species")),
     "plots-convert": (exports.convert_wide_csv, _csv_to_csv),
     "plots-export": (exports.export_datasets, _csv_to_csv),
     "plots-profile": (profile_plots, _from_parquet),
@@ -74,6 +90,7 @@ JOBS: dict[str, tuple[Callable, Runner]] = {
     "stays-promote": (ingest_and_promote, _from_csv),
     "stays-crown-forest": (crown_forest_from_csv, _from_csv),
     "stays-score": (score_readmission_requests, _from_requests("readmission")),
+    "stays-score-any": (score_any_readmission_requests, _from_requests("readmission")),
     "listings-land": (layers.land_replies, _from_parquet),
     "listings-flatten": (layers.flatten_listings, _from_parquet),
     "listings-clean": (layers.build_clean_layer, _from_parquet),
@@ -81,26 +98,94 @@ JOBS: dict[str, tuple[Callable, Runner]] = {
     "listings-validate": (sort_price_requests, _from_requests("price")),
     "listings-score": (score_price_requests, _from_requests("price")),
 }
+# Each stream with the schema of the files that it watches.
+STREAMS: dict[str, tuple[Callable, str]] = {
+    "stream-plots-land": (stream_ingest, REPLY_SCHEMA),
+    "stream-plots-encode": (stream_encode, REPLY_SCHEMA),
+    "stream-listings-gate": (stream_listing_gate, RAW_SCHEMA),
+    "stream-requests-dedup": (stream_first_requests, REQUEST_SCHEMA),
+    "stream-requests-price": (stream_price_answers, REQUEST_SCHEMA),
+    "stream-log-monitor": (stream_monitor, LOG_SCHEMA),
+}
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `(spark, data_dir)` in the plans, other than the plain table readers."""
+    modules = [import_module(found.name) for found in walk_packages(plans.__path__, f"{plans.__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if "data_dir" in inspect.signature(function).parameters and not name.startswith(("_", "read_"))
+    }
+
+
+def _run_stream(job: Callable, schema: str, spark: SparkSession, arguments: argparse.Namespace) -> None:
+    arrivals = landed_files(spark, arguments.input, schema, arguments.format, arguments.files_per_trigger)
+    writer = job(arrivals, Workspace(spark, arguments.output))
+    if arguments.every is None:
+        catch_up(writer)
+    else:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+
+
+def _run_report(report: Callable, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    result = report(spark, arguments.input)
+    if arguments.output is None:
+        return result
+    result.write.parquet(arguments.output)
+    return spark.read.parquet(arguments.output)
+
+
+def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Print the first rows of a workspace's table."""
+    return Workspace(spark, arguments.input).table(arguments.table).read()
+
+
+def _add_command(commands, name: str, described: Callable, run: Callable, source: str) -> argparse.ArgumentParser:
+    """A command that takes its help from a function's docstring, and an input."""
+    description = inspect.getdoc(described)
+    command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+    command.add_argument("input", help=source)
+    command.set_defaults(run=run, settings={})
+    return command
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabcycle", description=__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, runner) in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         reads_csv = runner in (_from_csv, _csv_to_csv)
-        command.add_argument("input", help=f"a {'CSV' if reads_csv else 'Parquet'} file or folder")
+        source = f"a {'CSV' if reads_csv else 'Parquet'} file or folder"
+        command = _add_command(commands, name, job, partial(runner, job), source)
         command.add_argument("output", help="a new folder" if runner is _csv_to_csv else "the workspace folder")
         if reads_csv:
             command.add_argument("--columns", help="comma-separated names for files that have no header")
             command.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+
+    for name, (job, schema) in STREAMS.items():
+        command = _add_command(commands, name, job, partial(_run_stream, job, schema), "the folder to watch")
+        command.add_argument("output", help="the workspace folder")
+        command.add_argument("--format", choices=["parquet", "json"], default="parquet")
+        command.add_argument("--files-per-trigger", type=int)
+        command.add_argument("--every", help="keep running at an interval such as '5 minutes'; else catch up and stop")
+        command.set_defaults(settings=STREAM_SETTINGS)
+
+    reporting = commands.add_parser("report", help="Compute a result from a folder of tables.")
+    choices = reporting.add_subparsers(required=True, metavar="REPORT")
+    for name, report in {**reports(), "audit_source_folder": audit_source_folder}.items():
+        command = _add_command(choices, name, report, partial(_run_report, report), "the folder to read")
+        command.add_argument("output", nargs="?", help="a new folder for the whole result as Parquet")
+
+    _add_command(commands, "show", _show_table, _show_table, "the workspace folder").add_argument("table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, logging its steps, and print the first rows of its result."""
+    """Run one command, logging its steps, and print the first rows of its result."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabcycle").setLevel(logging.INFO)
-    job, runner = JOBS[arguments.job]
-    runner(job, build_session(), arguments).show(SHOWN_ROWS)
+    result = arguments.run(build_session(settings=arguments.settings), arguments)
+    if result is not None:
+        result.show(SHOWN_ROWS)

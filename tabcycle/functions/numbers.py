@@ -21,8 +21,9 @@ def finite(value: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """The finite decimal that the text spells, outer spaces allowed; otherwise null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(value), value)
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    # An overflow to infinity becomes NaN here. Unlike `finite`, this form lets Spark parse the text only once.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

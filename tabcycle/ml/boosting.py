@@ -1,6 +1,6 @@
 """Gradient-boosted trees for any number of classes, which MLlib only has for two.
 
-Each round adds a tree per class that lowers the softmax log loss (Friedman 2001), with splits and
+Each stage adds a tree per class that lowers the softmax log loss (Friedman 2001), with splits and
 leaves chosen by second-order gain (Chen and Guestrin 2016). Rows stay in their partitions. A pass
 over them sums gradients into histograms, whose size does not depend on the number of rows, and
 the trees then grow by one level. All classes and all settings share each pass, so a whole grid
@@ -42,12 +42,12 @@ FAN_IN = 32
 
 
 class Setting(NamedTuple):
-    rounds: int
+    stages: int
     depth: int
     rate: float
 
 
-class Round(NamedTuple):
+class Stage(NamedTuple):
     """A complete binary tree per class. Class k starts at node k, and node n leads to 2n and 2n + 1.
 
     A level lists each node's feature and the last bin that goes left.
@@ -58,10 +58,10 @@ class Round(NamedTuple):
 
 
 class BoostedTrees(NamedTuple):
-    """`edges` holds the bin edges of every feature. The first round has no levels and gives the class shares."""
+    """`edges` holds the bin edges of every feature. The first stage has no levels and gives the class shares."""
 
     edges: list[list[float]]
-    rounds: list[Round]
+    stages: list[Stage]
 
 
 def _binned(vectors: pa.Array, edges: Sequence[Sequence[float]]) -> np.ndarray:
@@ -77,8 +77,8 @@ def _descend(bins: np.ndarray, n_classes: int, levels: Sequence) -> np.ndarray:
     return nodes
 
 
-def _add_rounds(scores: np.ndarray, bins: np.ndarray, rounds: Sequence[Round]) -> np.ndarray:
-    return sum((np.take(leaves, _descend(bins, len(scores), levels)) for levels, leaves in rounds), scores)
+def _add_stages(scores: np.ndarray, bins: np.ndarray, stages: Sequence[Stage]) -> np.ndarray:
+    return sum((np.take(leaves, _descend(bins, len(scores), levels)) for levels, leaves in stages), scores)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -86,9 +86,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def _update_scores(finished: dict[Setting, list[Round]], block: tuple) -> tuple:
+def _update_scores(finished: dict[Setting, list[Stage]], block: tuple) -> tuple:
     bins, truth, scores = block
-    return bins, truth, {setting: _add_rounds(scores[setting], bins, rounds) for setting, rounds in finished.items()}
+    return bins, truth, {setting: _add_stages(scores[setting], bins, stages) for setting, stages in finished.items()}
 
 
 def _histograms(growing: dict[Setting, list], block: tuple) -> dict[Setting, np.ndarray]:
@@ -148,39 +148,39 @@ def fit_boosted_trees(examples: Examples, settings: Sequence[Setting]) -> list[B
     edges = _bin_edges(rows)
     stored = _blocks(rows.repartition(n_tasks, "id"), edges, n_classes, settings)
 
-    shares = Round([], [log(count / examples.n_rows) for count in examples.class_rows])
-    rounds = {setting: [shares] for setting in settings}
+    shares = Stage([], [log(count / examples.n_rows) for count in examples.class_rows])
+    stages = {setting: [shares] for setting in settings}
     growing = {setting: [] for setting in settings}
     n_stored = dict.fromkeys(settings, 0)
-    for number in range(max(setting.rounds * setting.depth for setting in settings)):
-        current = stored.map(partial(_update_scores, {key: rounds[key][n_stored[key] :] for key in growing}))
+    for number in range(max(setting.stages * setting.depth for setting in settings)):
+        current = stored.map(partial(_update_scores, {key: stages[key][n_stored[key] :] for key in growing}))
         if number % PASSES_PER_CHECKPOINT == 0:
             current.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         totals = current.map(partial(_histograms, growing)).treeReduce(_add_histograms, 1 + int(log(n_tasks, FAN_IN)))
         if current.is_cached:
             stored.unpersist()
-            stored, n_stored = current, {setting: len(rounds[setting]) for setting in growing}
+            stored, n_stored = current, {setting: len(stages[setting]) for setting in growing}
 
         for setting, histogram in totals.items():
             level, steps = _best_level(histogram)
             growing[setting].append(level)
             if len(growing[setting]) == setting.depth:
                 leaves = steps * setting.rate * (n_classes - 1) / n_classes
-                rounds[setting].append(Round(growing.pop(setting), leaves.tolist()))
-                if len(rounds[setting]) <= setting.rounds:
+                stages[setting].append(Stage(growing.pop(setting), leaves.tolist()))
+                if len(stages[setting]) <= setting.stages:
                     growing[setting] = []
     stored.unpersist()
-    return [BoostedTrees(edges, rounds[setting]) for setting in settings]
+    return [BoostedTrees(edges, stages[setting]) for setting in settings]
 
 
 def class_probabilities(model: BoostedTrees, features: Column) -> Column:
     """An array of the probability of every class."""
-    edges, rounds = model
-    n_classes = len(rounds[0].leaves)
+    edges, stages = model
+    n_classes = len(stages[0].leaves)
 
     @F.arrow_udf("array<double>")
     def predict(vectors: pa.Array) -> pa.Array:
-        scores = _add_rounds(np.zeros((n_classes, len(vectors))), _binned(vectors, edges), rounds)
+        scores = _add_stages(np.zeros((n_classes, len(vectors))), _binned(vectors, edges), stages)
         return pa.FixedSizeListArray.from_arrays(_softmax(scores).T.ravel(), n_classes).cast(pa.list_(pa.float64()))
 
     return predict(vector_to_array(features))

@@ -16,8 +16,9 @@ MAX_CLASSES = 10_000
 # Learners make hundreds of passes, so a task should be big enough to outweigh its scheduling.
 ROWS_PER_TASK = 50_000
 ENOUGH_TASKS = 8192
-# Tree learners hold every feature of every row, zeros included.
-ENTRIES_PER_TASK = 20_000_000
+# Tree learners hold four bytes for every feature of every row, zeros included. Every task also
+# sends a histogram for each open node, so tasks should be no smaller than memory demands.
+ENTRIES_PER_TASK = 100_000_000
 
 
 def _tasks_for(n_rows: int) -> int:

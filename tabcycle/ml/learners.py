@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import position_of_max
-from tabcycle.ml.boosting import BoostedTrees, Round, Setting, class_probabilities, fit_boosted_trees
+from tabcycle.ml.boosting import BoostedTrees, Setting, Stage, class_probabilities, fit_boosted_trees
 from tabcycle.ml.examples import Examples
 from tabcycle.ml.kernels import polynomial_features, radial_features
 from tabcycle.ml.preprocessing import FEATURES
@@ -197,7 +197,7 @@ class Tree(Learner):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees with log loss over all classes jointly: `trees` rounds of a tree per class."""
+    """Gradient-boosted trees with log loss over all classes jointly: `trees` stages of a tree per class."""
 
     trees: int = 100
     max_depth: int = 3
@@ -218,8 +218,8 @@ class Boosting(Learner):
         fitted = dict(zip(longest, fit_boosted_trees(examples, list(longest.values())), strict=True))
 
         def start(learner: Boosting) -> BoostedTrees:
-            edges, rounds = fitted[learner.max_depth, learner.rate]
-            return BoostedTrees(edges, rounds[: 1 + learner.trees])
+            edges, stages = fitted[learner.max_depth, learner.rate]
+            return BoostedTrees(edges, stages[: 1 + learner.trees])
 
         return [[start(learner)] for learner in learners]
 
@@ -231,8 +231,8 @@ class Boosting(Learner):
         files.write_text(SparkSession.active(), path, json.dumps(part))
 
     def load_part(self, spark: SparkSession, path: str) -> BoostedTrees:
-        edges, rounds = json.loads(files.read_text(spark, path))
-        return BoostedTrees(edges, [Round(*trees) for trees in rounds])
+        edges, stages = json.loads(files.read_text(spark, path))
+        return BoostedTrees(edges, [Stage(*trees) for trees in stages])
 
 
 @dataclass(frozen=True)

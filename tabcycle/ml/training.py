@@ -14,7 +14,7 @@ from tabcycle.ml.registry import ModelRegistry, Run
 from tabcycle.operators.evaluation import accuracy_and_f1
 from tabcycle.operators.relational import union_batches
 from tabcycle.operators.splitting import SPLIT
-from tabcycle.runtime import checkpoint, concurrently
+from tabcycle.runtime import checkpoint, concurrently, spread
 
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -37,7 +37,8 @@ def fit_models(
 
 
 def score_candidates(rows: DataFrame, models: Mapping[str, Model], score_of=None) -> DataFrame:
-    """Score every row with every model, once; `model_name` says which."""
+    """Score checkpointed rows with every model, once; `model_name` says which."""
+    rows = spread(rows)
 
     def score(name: str) -> DataFrame:
         return checkpoint(models[name].predict(rows, score_of).withColumn("model_name", F.lit(name)))

@@ -75,7 +75,7 @@ def dedup_rows(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
 def infer_column_roles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Decide for text columns whether they are numeric: one value that is no number keeps a column text."""
     cell = F.col("cell")
-    kind = F.when(cell.isNull() | (cell == ""), "missing").when(to_number(cell).isNull(), "other").otherwise("numbers")
+    kind = F.when(to_number(cell).isNotNull(), "numbers").when(cell != "", "other").otherwise("missing")
     kinds = ["missing", "numbers", "other"]
     counts = (
         df.unpivot([], list(columns), "field_name", "cell")

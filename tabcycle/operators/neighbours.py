@@ -63,8 +63,8 @@ class NeighbourIndex:
     def __init__(self, points: DataFrame, k: int):
         self.k = k
         # Ties go to the smaller id, so of many copies of one point only the first k can be chosen.
-        points = first_rows(points.select("id", "label", "vector"), ["id"], k, ["vector"], "copy").drop("copy")
-        points = checkpoint(points)
+        hashed = points.select("id", "label", "vector", F.xxhash64("vector").alias("hash"))
+        points = checkpoint(first_rows(hashed, ["id"], k, ["hash", "vector"], "copy").drop("hash", "copy"))
         n_points = max(1, points.count())
         wanted = max(ceil(n_points / CELL_POINTS), 2 * shuffle_partitions(points.sparkSession))
         depth = min((wanted - 1).bit_length(), MAX_DEPTH)

@@ -26,7 +26,9 @@ def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
         return df.distinct()
     if len(carried) == 1:
         return df.groupBy(*key).agg(F.min(carried[0]).alias(carried[0])).select(*df.columns)
-    firsts = df.groupBy(*key).agg(F.min_by(F.struct(*carried), F.struct(*order_by)).alias("_first"))
+    # Spark sorts for this kind of aggregate, and a leading hash settles nearly every comparison at once.
+    groups = df.groupBy(F.xxhash64(*key), *key)
+    firsts = groups.agg(F.min_by(F.struct(*carried), F.struct(*order_by)).alias("_first"))
     return firsts.select(*key, "_first.*").select(*df.columns)
 
 

@@ -31,7 +31,7 @@ class Field:
     def typed(self, sent: Column) -> Column:
         """The value of a variant, or the default if the key was absent; null if it is of another kind."""
         value = json_string(sent) if self.kind == "text" else json_number(sent)
-        return value if self.default is None else F.when(sent.isNull(), self.default).otherwise(value)
+        return value if self.default is None else F.coalesce(value, F.when(sent.isNull(), self.default))
 
     def accepts(self, sent: Column, value: Column) -> Column:
         """Whether what was sent, with its typed `value`, is acceptable."""

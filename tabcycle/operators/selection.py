@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcycle.functions.numbers import finite, is_finite, ratio_or_zero
+from tabcycle.functions.numbers import finite, is_finite
 from tabcycle.operators.ordering import balanced_ranges, earlier, first_rows, overall, running, so_far
 from tabcycle.operators.relational import first_per_key, union_batches
 from tabcycle.runtime import broadcast_if_small, checkpoint

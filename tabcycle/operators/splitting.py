@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tabcycle.functions.arrays import constant
 from tabcycle.functions.numbers import floor_div
 from tabcycle.operators.ordering import cut, range_count
-from tabcycle.runtime import collect_bounded
+from tabcycle.runtime import broadcast_if_small, collect_bounded
 
 SEED = 42
 SPLIT = "data_split"
 TEST_SHARE = Fraction(1, 5)
 MAX_CLASSES = 100_000
+SMALL_GROUP_ROWS = 10_000
 
 
 def _cut_at_random(
@@ -30,9 +31,13 @@ def _cut_at_random(
     name: str,
     by: Sequence[str],
     seed: int,
+    is_large: Column | None = None,
 ) -> DataFrame:
+    """`cut` in random order. Groups that fail `is_large` are each ranked in one piece."""
     # Hashes are uniform, so their leading bits give even ranges without sampling.
     ranges = F.shiftright("_draw", 64 - range_count(df.sparkSession).bit_length())
+    if is_large is not None:
+        ranges = F.when(is_large, ranges).otherwise(0)
     drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
     return cut(drawn, ["_draw", *key], sizes, labels, name, by, ranges).drop("_draw")
 
@@ -45,7 +50,17 @@ def split_random(
     df: DataFrame, key: Sequence[str], test: Fraction = TEST_SHARE, by: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:
     """Tag ceil(test * n) of each group's n rows as 'test' and the others as 'train'."""
-    return _cut_at_random(df, key, lambda rows: [_floor_share(rows, 1 - test)], ["train", "test"], SPLIT, by, seed)
+    rows, is_large = df, None
+    if by:
+        # There may be billions of small groups, and dividing each into ranges would only multiply them.
+        group = F.struct(*by)
+        large = df.groupBy(group.alias("_large")).count().filter(F.col("count") > SMALL_GROUP_ROWS).select("_large")
+        rows, is_large = df.join(broadcast_if_small(large), group == F.col("_large"), "left"), F.isnotnull("_large")
+
+    def train_size(n_rows: Column) -> list[Column]:
+        return [_floor_share(n_rows, 1 - test)]
+
+    return _cut_at_random(rows, key, train_size, ["train", "test"], SPLIT, by, seed, is_large).drop("_large")
 
 
 def apportion(places: int, sizes: Mapping[str, int]) -> dict[str, int]:

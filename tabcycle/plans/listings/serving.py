@@ -41,6 +41,7 @@ FORM_FIELDS = (
     *[Field(name, "text", optional=True, nullable=True) for name in ("street", "zip_code", "prev_sold_date")],
 )
 NO_VERSION = "Unknown"
+LOG_TABLE = "price_log"
 
 
 def sort_price_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
@@ -79,7 +80,7 @@ def answer_price_requests(requests: DataFrame, serving: tuple[Version, Model] |
 
 def score_price_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
     """Answer requests with the champion, log each request id once, failures too, and return the log."""
-    registry, log = ModelRegistry(workspace), workspace.table("price_log")
+    registry, log = ModelRegistry(workspace), workspace.table(LOG_TABLE)
     champion = registry.resolve(MODEL_NAME, CHAMPION_ONLY)
     serving = (champion, registry.load(champion)) if champion else None
     log_inferences(answer_price_requests(requests, serving), log)

@@ -57,9 +57,15 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a checkpointed table out among all cores before costly work per row. A large one is left as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that pushed-down filters do not compute it again."""
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabcycle.sources.tables import Workspace
 from tabcycle.streaming.triggers import append_stateful, on_each_trigger
 
+FIRST_REQUESTS_TABLE = "first_requests"
+
 
 def stream_dedup(stream: DataFrame, key: str, arrival: str, workspace: Workspace, table: str) -> DataStreamWriter:
     """Append each key's first row to `table`. Within a trigger, the unique `arrival` column decides.
@@ -26,3 +28,8 @@ def stream_dedup(stream: DataFrame, key: str, arrival: str, workspace: Workspace
 
     rows_and_counts = stream.unionByName(counts, allowMissingColumns=True)
     return on_each_trigger(rows_and_counts, append_firsts, workspace, table, "update")
+
+
+def stream_first_requests(requests: DataFrame, workspace: Workspace) -> DataStreamWriter:
+    """Keep only the first arrival of each request id, however much later a repeat comes."""
+    return stream_dedup(requests, "request_id", "arrival_no", workspace, FIRST_REQUESTS_TABLE)

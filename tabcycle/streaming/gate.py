@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabcycle.operators.drift import DEFAULT_RULES, VALUE, DriftRules
 from tabcycle.operators.gating import RecordSpec, parse_records, retrain_decisions, summarize_batches
 from tabcycle.operators.relational import absent_rows
+from tabcycle.plans.listings.schema import LISTING
 from tabcycle.runtime import broadcast_if_small, checkpoint
 from tabcycle.sources.tables import Workspace
 from tabcycle.streaming.triggers import COMPACT_BEYOND, on_each_trigger
@@ -38,3 +39,8 @@ def stream_drift_gate(
         history.compact(COMPACT_BEYOND, _kept_values)
 
     return on_each_trigger(raw, decide, workspace, "gate")
+
+
+def stream_listing_gate(raw: DataFrame, workspace: Workspace) -> DataStreamWriter:
+    """Decide on arrival whether each listing batch is refused, stable or a reason to retrain."""
+    return stream_drift_gate(raw, "record_data", LISTING, workspace)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabcycle.ml.model import Model
 from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry, Version
 from tabcycle.ml.scoring import log_entries
+from tabcycle.plans.listings.serving import LOG_TABLE, answer_price_requests
+from tabcycle.plans.listings.training import MODEL_NAME
 from tabcycle.sources.tables import Workspace
 from tabcycle.streaming.triggers import on_each_trigger
 
@@ -49,3 +51,8 @@ def stream_score(
         workspace.table(table).append(log_entries(answer(rows, follower.current())), token)
 
     return on_each_trigger(requests, score, workspace, table)
+
+
+def stream_price_answers(requests: DataFrame, workspace: Workspace) -> DataStreamWriter:
+    """Answer and log every price request, moving to a newly promoted champion without a restart."""
+    return stream_score(requests.filter("service = 'price'"), MODEL_NAME, answer_price_requests, workspace, LOG_TABLE)

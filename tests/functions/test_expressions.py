@@ -42,7 +42,7 @@ def test_whole_number_division_is_exact_beyond_doubles(apply):
 
 
 def test_strip_agrees_with_python(apply):
-    cells = [" a ", "\ta b\r\n", "\u00a0é\u3000", "\x1f\x85x\u2028", "\u200bzero width", "   ", ""]
+    cells = [" a ", "\ta b\r\n", "\u00a0é\u3000", "\x1f\x85x\u2028", "\u200bzero width", "   ", "", "a", "a\u00a0"]
     assert apply(text.strip, "string", cells) == [cell.strip() for cell in cells]
 
 

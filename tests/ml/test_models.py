@@ -100,7 +100,7 @@ def test_boosted_models_fitted_together_equal_those_fitted_alone(examples):
     assert Boosting.fit_together(grid, examples) == [learner.fit(examples) for learner in grid]
 
 
-def boost_by_brute_force(x, truth, rounds, depth, rate):
+def boost_by_brute_force(x, truth, stages, depth, rate):
     """Try every split of every node on all rows, one class after the other."""
 
     def grow(inside, gradient, curvature, levels):
@@ -114,7 +114,7 @@ def boost_by_brute_force(x, truth, rounds, depth, rate):
         return sum(grow(side, gradient, curvature, levels - 1) for side in best)
 
     scores, everyone = np.tile(np.log(truth.mean(axis=0)), (len(x), 1)), np.ones(len(x), dtype=bool)
-    for _ in range(rounds + 1):
+    for _ in range(stages + 1):
         chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
         steps = [grow(everyone, y - p, p * (1 - p), depth) for y, p in zip(truth.T, chances.T, strict=True)]
         scores += rate * (1 - 1 / truth.shape[1]) * np.transpose(steps)

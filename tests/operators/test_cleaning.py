@@ -98,3 +98,8 @@ def test_unknown_class_codes_show_as_digits(frame):
     name = relational.decode_labels(F.col("code"), {0: "a"})
     df = frame("code double", [-2.0, 0.0, 0.5, 7.0]).withColumn("name", name)
     assert column(df, "name", "code") == ["-2", "a", None, "7"]
+
+
+def test_zero_and_negative_zero_are_the_same_value(frame):
+    df = frame("a int, b int, x string", [(1, 1, "-0"), (1, 2, "0.0"), (1, 3, "1e-999")])
+    assert rows(cleaning.dedup_rows(cleaning.coerce_numeric(df, ["x"]), ["a", "b"])) == [(1, 1, 0.0)]

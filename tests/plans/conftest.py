@@ -38,3 +38,14 @@ def requests(frame):
         return frame(REQUEST_SCHEMA, entries)
 
     return build
+
+
+@pytest.fixture
+def data_dir(frame, tmp_path):
+    """Store rows that a test has built as an input table, and return the folder."""
+
+    def store(name, schema, entries):
+        frame(schema, entries).write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+        return str(tmp_path / "tables")
+
+    return store

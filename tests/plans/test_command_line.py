@@ -1,8 +1,12 @@
+import json
+
 import pytest
 
 from tabcycle import cli
 from tabcycle.plans.penguins.sql import COMPLETE_BIRDS
-from tests.support import run_sql
+from tabcycle.plans.serving.sql import REQUEST_SUMMARY
+from tabcycle.session import STREAM_SETTINGS
+from tests.support import assert_same_rows, run_sql
 
 
 def test_a_job_runs_from_a_file_without_line_numbers(spark, sample_csv, small, workspace, capsys):
@@ -15,4 +19,22 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     printed = capsys.readouterr().out
-    assert all(name in printed for name in cli.JOBS)
+    assert all(name in printed for name in [*cli.JOBS, *cli.STREAMS])
+
+
+def test_a_report_is_written_whole(spark, small, tmp_path):
+    cli.main(["report", "request_summary", small, str(tmp_path / "summary")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "summary")), run_sql(REQUEST_SUMMARY, small))
+
+
+def test_a_stream_catches_up_and_its_table_can_be_shown(spark, workspace, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    for arrival, body in enumerate(["first body", "second body"]):
+        request = {"arrival_no": arrival, "request_id": "made up", "body": body}
+        (tmp_path / "inbox" / f"{arrival}.json").write_text(json.dumps(request))
+        cli.main(["stream-requests-dedup", str(tmp_path / "inbox"), workspace.root, "--format", "json"])
+    for setting in STREAM_SETTINGS:
+        spark.conf.unset(setting)
+    cli.main(["show", workspace.root, "first_requests"])
+    printed = capsys.readouterr().out
+    assert "first body" in printed and "second body" not in printed

@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabcycle.errors import DataQualityError
+from tabcycle.errors import DataQualityError, ModelNotFoundError
 from tabcycle.ml.learners import Forest, Logistic
 from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry
 from tabcycle.plans.encounters import exploration, layers, preparation, serving, sql, training
 from tabcycle.plans.encounters.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, read_stays
+from tabcycle.sources.csv import CsvSource
 from tabcycle.sources.tables import read_table
 from tests.support import assert_same_rows, column, rows, run_sql
 
@@ -114,3 +115,27 @@ def test_the_best_forest_so_far_stays_champion(stays, workspace):
     training.load_and_crown_forest(stays, "file", workspace, Forest(trees=1, max_depth=0))
     assert registry.resolve(training.ANY_MODEL, CHAMPION_ONLY) == champion
     assert (registry.runs().count(), registry.versions().count()) == (2, 1)
+
+
+def test_absent_fields_of_an_any_readmission_request_take_their_defaults(stays, workspace, requests):
+    bodies = [{}, serving.ANY_DEFAULTS, {"age": "unseen", "num_procedures": "2"}, {"num_procedures": 1.5}]
+    asked = requests([*bodies, {"age": None}, "[]"], "aabcde")
+    with pytest.raises(ModelNotFoundError):
+        serving.score_any_readmission_requests(asked, workspace)
+    training.load_and_crown_forest(stays, "file", workspace, Forest(trees=1, max_depth=4))
+    answers = [row[3:] for row in rows(serving.score_any_readmission_requests(asked, workspace))]
+    assert answers[0] == answers[1]
+    assert all(outcome == "success" and predicted == (score > 0.5) for outcome, score, predicted in answers[:3])
+    assert answers[3:] == [("error", None, None)] * 3
+    assert rows(workspace.table("any_readmission_log").read(), "arrival_no") == [(0,), (2,)]
+
+
+def test_column_types_are_inferred_around_the_missing_marker(spark, tmp_path):
+    (tmp_path / "stays.csv").write_text("id,days,weight,code,blank\n5000000000,3,?,250,?\n2,?,70.5,V57,\n")
+    assert rows(exploration.infer_csv_roles(spark, CsvSource(str(tmp_path / "stays.csv")))) == [
+        ("blank", "string", "categorical", 2),
+        ("code", "string", "categorical", 0),
+        ("days", "int", "numeric", 1),
+        ("id", "bigint", "numeric", 0),
+        ("weight", "double", "numeric", 1),
+    ]

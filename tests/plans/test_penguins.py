@@ -4,15 +4,28 @@ from collections import Counter
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from tabcycle.errors import DataQualityError, ModelNotFoundError
+from tabcycle.ml.learners import Forest, Neighbours
+from tabcycle.ml.search import grid
 from tabcycle.plans.penguins import loading, preparation, search, serving, sql, training
-from tabcycle.plans.penguins.schema import MEASURES
+from tabcycle.plans.penguins.schema import COLUMNS, MEASURES, read_birds
 from tests.support import assert_same_rows, rows, run_sql
 
 BIRD = dict(zip(MEASURES, (40.0, 15.0, 200, "4500"), strict=True), island="Nowhere", sex="male", study_year=2024)
 
 
+@pytest.fixture
+def four_species(data_dir):
+    """120 made-up birds whose species follows from the bill's length, with repeats, and four unusable lines."""
+    names = ["b", "B", "na", "é"]
+    birds = [(names[i % 4], "x", f" {30 + 10 * (i % 4) + i % 3} ", "15", "2e2", "4e3", "f", "2024") for i in range(120)]
+    birds += [(name, *birds[0][1:]) for name in (None, "", "NA")] + [("b", "x", "90d", *birds[0][3:])]
+    schema = ", ".join(["line_no bigint", *[f"{name} string" for name in COLUMNS]])
+    return data_dir("penguin_rows", schema, [(2**40 * (i - 60), *bird) for i, bird in enumerate(birds)])
+
+
 def test_refreshing_twice_leaves_the_same_tables(sample_csv, small, workspace):
     source = sample_csv("penguin_rows")
     loading.refresh_curated(source, workspace)
@@ -86,3 +99,35 @@ def test_the_grids_hold_the_first_twenty_settings_of_each_family():
     assert runs == {"forest": 20, "logistic": 20, "tree": 20, "boosting": 20, "knn": 20, "svm": 18}
     last = search.FOREST_GRID[-1]
     assert (len(search.FOREST_GRID), last.trees, last.max_depth, last.min_split) == (20, 100, 10, 5)
+
+
+def test_boosting_tells_four_species_apart(spark, four_species):
+    scored = training.penguin_gradient_boosting(spark, four_species).filter("species = predicted")
+    assert rows(scored.groupBy("data_split").count()) == [("test", 24), ("train", 96)]
+
+
+def test_the_forest_search_promotes_the_first_of_its_best_runs(spark, four_species, monkeypatch):
+    monkeypatch.setattr(search, "FOREST_GRID", grid(Forest, trees=(3,), max_features=("all",), max_depth=(1, None, 5)))
+    runs = search.penguin_forest_search(spark, four_species).withColumn("perfect", F.col("accuracy") == 1)
+    assert rows(runs, "run_no", "max_depth", "train_rows", "test_rows", "perfect", "promoted") == [
+        (1, 1, 96, 24, False, False),
+        (2, -1, 96, 24, True, True),
+        (3, 5, 96, 24, True, False),
+    ]
+
+
+def test_searched_models_answer_positional_requests_with_a_species_name(spark, four_species, workspace, requests):
+    long_bill = [60, 15, 200, "4000", 0, 0, 2024]
+    bodies = [{"features": values} for values in (long_bill, [30, *long_bill[1:]], long_bill, long_bill[1:])]
+    asked = requests(bodies, models=[None, "bird_species_knn", "bird_species_svm", "bird_species_knn"])
+    with pytest.raises(ModelNotFoundError):
+        serving.score_encoded_requests(asked, workspace)
+
+    encoded = loading.replace_encoded(read_birds(spark, four_species), workspace)
+    search.search_species_models(encoded, [Forest(trees=1, max_features="all"), Neighbours(k=1)], workspace, "search")
+    assert rows(serving.score_encoded_requests(asked, workspace)) == [
+        (0, "bird_species_forest", "success", "é"),
+        (1, "bird_species_knn", "success", "b"),
+        (2, "bird_species_svm", "unknown_model", None),
+        (3, "bird_species_knn", "invalid", None),
+    ]

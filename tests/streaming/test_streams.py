@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tabcycle.ml.learners import RegressionForest
 from tabcycle.ml.registry import ModelRegistry
@@ -74,7 +75,8 @@ def test_the_first_writer_wins_within_and_across_triggers(play, frame, workspace
     assert rows(workspace.table("firsts").read()) == [("A", 6, "new"), ("a", 4, None)]
 
 
-def test_a_late_row_updates_its_own_windows(play, frame, workspace):
+def test_a_late_row_updates_its_own_windows(play, frame, workspace, monkeypatch):
+    monkeypatch.setattr(monitor, "COMPACT_BEYOND", 1)
     schema = "inference_timestamp timestamp, model_name string, status string, response_time_ms double"
     early = frame(schema, [(NOON, "m", "success", 10.0), (NOON + timedelta(days=9), "m", None, 1.0)])
     late = frame(schema, [(NOON + timedelta(minutes=1), "m", "failed", 1.0)])
@@ -84,7 +86,8 @@ def test_a_late_row_updates_its_own_windows(play, frame, workspace):
     assert panel[1][4:] == (2 / 300, 0.5, 10.0, [0] + [1] * 13)
 
 
-def test_streamed_decisions_equal_those_made_at_once(play, spark, workspace):
+def test_streamed_decisions_equal_those_made_at_once(play, spark, workspace, monkeypatch):
+    monkeypatch.setattr(gate, "COMPACT_BEYOND", 0)
     data_dir = data_folder("sf0.001")
     raw = read_raw_listings(spark, data_dir)
     pieces = [raw.filter(f"batch_id {side} 'run_2026-09-14T09'") for side in ("<", ">=")]
@@ -115,3 +118,17 @@ def test_a_running_stream_follows_the_champion_unless_it_cannot_be_loaded(spark,
         query.stop()
     log = rows(workspace.table("log").read(), "arrival_no", "model_version", "status")
     assert log == [(0, "Unknown", "failed"), (1, "1", "success"), (2, "1", "success"), (3, "3", "success")]
+
+
+def test_a_stream_gives_the_same_codes_after_its_vocabulary_is_compacted(play, replies, workspace, monkeypatch):
+    monkeypatch.setattr(feed, "COMPACT_BEYOND", 1)
+    play(feed.stream_encode, [*replies, replies[0].withColumn("reply_id", F.lit(3).cast("long"))], feed.CODED_TABLE)
+    coded = workspace.table(feed.CODED_TABLE).read()
+    assert [row[-1] for row in rows(coded)] == [0, 1, 2, 1, 3, 0, 1]
+    assert len(workspace.table("vocabulary").live_paths()) == 1
+
+
+def test_a_row_that_is_delivered_again_is_not_kept_again(play, frame, workspace):
+    pieces = [frame("arrival_no bigint, request_id string", [(1, "a")] * copies) for copies in (2, 1)]
+    play(dedup.stream_first_requests, pieces, dedup.FIRST_REQUESTS_TABLE)
+    assert rows(workspace.table(dedup.FIRST_REQUESTS_TABLE).read()) == [("a", 1)]
