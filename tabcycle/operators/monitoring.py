@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabcycle.functions.arrays import constant
 from tabcycle.functions.numbers import is_finite
 from tabcycle.functions.times import DAY, HOUR, MINUTE, add_seconds, ceil_time, floor_time
-from tabcycle.operators.ordering import earlier, first_rows, running, so_far
+from tabcycle.operators.ordering import balanced_ranges, earlier, first_rows, running, so_far
 from tabcycle.runtime import checkpoint
 
 SUCCESS, FAILED = "success", "failed"
@@ -182,10 +182,10 @@ def counter_rate(samples: DataFrame, series: Sequence[str], width: int = MINUTE)
     Growth belongs to the window of the later reading. A fall is a restart from zero.
     """
     moment, value = F.col("sampled_at"), F.col("sample_value")
-    readings = _readings(samples, series).groupBy(*series, moment).agg(F.max(value).alias("sample_value"))
-    paired = running(
-        readings, ["sampled_at"], series, floor_time(moment, HOUR), previous=earlier(F.max, F.struct(moment, value))
-    )
+    readings = _readings(samples, series)
+    distinct = readings.groupBy(*series, moment).agg(F.max(value).alias("sample_value"))
+    ranges = balanced_ranges(readings, [*series, "sampled_at"])
+    paired = running(distinct, ["sampled_at"], series, ranges, previous=earlier(F.max, F.struct(moment, value)))
     previous = F.col("previous.sample_value")
     increase = F.sum(F.when(value < previous, value).otherwise(value - previous))
     return (

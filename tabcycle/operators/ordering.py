@@ -23,6 +23,8 @@ SAMPLES_PER_RANGE = 20
 MIN_RANGE_ROWS = 1_000
 MAX_RANGE_ROWS = 5_000_000
 
+_WITH_MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -73,7 +75,7 @@ def balanced_ranges(df: DataFrame, order_by: Sequence[str]) -> Column:
     if ranges > 1:
         sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
         spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)
-        encoded, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+        encoded, length = sample.agg(F.to_json(spaced, _WITH_MICROS), F.size(spaced)).first()
     boundaries = F.from_json(F.lit(encoded), ArrayType(keys.schema["key"].dataType))
     return count_at_most(boundaries, length, _sort_key(order_by))
 
@@ -92,12 +94,12 @@ def running(
 ) -> DataFrame:
     """Add running aggregates along `order_by`, which must be unique within each `by` group.
 
-    `ranges` is any expression that never falls as the sort key grows, such as the day of a
-    timestamp; by default it is found by sampling. `df` is read more than once, so checkpoint
-    it if it is costly.
+    `ranges` is any expression that never falls as a group's sort key grows, such as the day of a
+    timestamp. By default it is found by sampling, so that a hot group spans many ranges and a small
+    one stays whole. `df` is read more than once, so checkpoint it if it is costly.
     """
     if ranges is None:
-        ranges = balanced_ranges(df, order_by)
+        ranges = balanced_ranges(df, [*by, *order_by])
     rows = df.withColumns({"_range": ranges, **{name: output.value for name, output in outputs.items()}})
     partials = [output.combine(name).alias(name) for name, output in outputs.items()]
     cells = rows.groupBy(*by, "_range").agg(F.count("*").alias("count"), *partials)
@@ -144,7 +146,7 @@ def cut(
     ranked. The rows themselves are labelled by comparison and are not sorted.
     """
     if ranges is None:
-        ranges = balanced_ranges(df, order_by)
+        ranges = balanced_ranges(df, [*by, *order_by])
     key = _sort_key(order_by)
     rows = df.withColumn("_range", ranges).withColumn("_cell", F.struct(*by, "_range"))
 

@@ -230,7 +230,7 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
     error, position, by = F.col("candidate_mae"), F.col("position"), ["experiment"]
     order = ["start_time", "run_id"]
     measured = runs.select(*by, *order, finite(F.col("mae")).alias("candidate_mae"))
-    ranges = balanced_ranges(measured, order)
+    ranges = balanced_ranges(measured, [*by, *order])
     ordered = checkpoint(
         running(
             measured,

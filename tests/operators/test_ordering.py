@@ -82,3 +82,8 @@ def test_first_rows_are_trimmed_before_the_shuffle(spark):
     firsts = first_rows(df, [F.desc("id")], 2, ["g"], "place")
     assert rows(firsts, "id", "place") == [(96, 2), (97, 2), (98, 1), (99, 1)]
     assert "Partial" in physical_plan(firsts)
+
+
+def test_moments_within_one_millisecond_still_spread_over_the_ranges(spark, many_ranges):
+    df = spark.range(900).select(F.timestamp_micros("id").alias("at"))
+    assert df.select(balanced_ranges(df, ["at"])).distinct().count() > 10

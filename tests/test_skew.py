@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabcycle.operators.cleaning import coerce_numeric, drop_incomplete
-from tabcycle.operators.ordering import with_ordinal
+from tabcycle.operators.ordering import balanced_ranges, with_ordinal
 from tabcycle.operators.selection import champion_challenger
 from tabcycle.operators.splitting import split_random
 from tabcycle.sources.replies import unpack_record_envelopes
@@ -28,6 +28,13 @@ def test_a_hot_group_is_numbered_by_many_tasks(lopsided):
     assert sum(total for *_, total in tasks) == sum(range(90_001))
 
 
+def test_small_groups_are_not_scattered_over_the_ranges(lopsided):
+    cells = lopsided.select("g", balanced_ranges(lopsided, ["g", "id"])).distinct()
+    ranges_per_group = dict(rows(cells.groupBy("g").count()))
+    assert ranges_per_group.pop(-1) > 20
+    assert max(ranges_per_group.values()) <= 2
+
+
 def test_an_exact_split_leaves_the_rows_where_they_are(lopsided):
     placed = lopsided.withColumn("before", F.spark_partition_id())
     split = split_random(placed, ["id"], by=["g"]).withColumn("moved", F.spark_partition_id() != F.col("before"))
