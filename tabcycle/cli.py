@@ -16,7 +16,7 @@ from tabcycle.plans.cover import exports, feed
 from tabcycle.plans.cover.exploration import profile_plots
 from tabcycle.plans.cover.schema import REPLY_SCHEMA
 from tabcycle.plans.cover.serving import score_instance_requests, score_positional_requests
-from tabcycle.plans.cover.training import train_cover_forest
+from tabcycle.plans.cover.training import compare_preparations, train_cover_forest
 from tabcycle.plans.encounters.exploration import profile_csv
 from tabcycle.plans.encounters.layers import ingest_csv
 from tabcycle.plans.encounters.serving import score_any_readmission_requests, score_readmission_requests
@@ -82,6 +82,7 @@ JOBS: dict[str, tuple[Callable, Runner]] = {
     "plots-profile": (profile_plots, _from_parquet),
     "plots-encode": (feed.prepare_encoded, _from_parquet),
     "plots-standardize": (feed.prepare_standardized, _from_parquet),
+    "plots-compare": (compare_preparations, _from_parquet),
     "plots-train": (train_cover_forest, _from_parquet),
     "plots-score": (score_positional_requests, _from_requests("cover")),
     "plots-score-many": (score_instance_requests, _from_requests("cover_batch")),

@@ -140,7 +140,11 @@ def _blocks(rows: DataFrame, edges: Sequence[Sequence[float]], n_classes: int, s
 
 
 def fit_boosted_trees(examples: Examples, settings: Sequence[Setting]) -> list[BoostedTrees]:
-    """Fit a model per setting."""
+    """Fit a model per setting.
+
+    The stored blocks hold each setting's scores after its first `n_stored` stages. `growing` has the
+    levels of its unfinished stage, and loses the setting once it has all its stages.
+    """
     n_classes, cores = len(examples.classes), examples.frame.sparkSession.sparkContext.defaultParallelism
     worthwhile = ceil(examples.n_rows * n_classes * len(settings) / SCORES_PER_TASK)
     n_tasks = max(examples.n_partitions, min(worthwhile, cores))

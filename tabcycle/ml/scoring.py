@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.times import iso_utc
 from tabcycle.ml.model import Model
-from tabcycle.operators.relational import first_per_key, union_batches
+from tabcycle.operators.relational import absent_rows, first_per_key, union_batches
 from tabcycle.sources.tables import FolderTable
 
 
@@ -28,9 +28,14 @@ def log_entries(answers: DataFrame) -> DataFrame:
     return answers.withColumns({"inference_timestamp": now, "response_time_ms": waited})
 
 
+def unlogged(requests: DataFrame, log: FolderTable) -> DataFrame:
+    """The first arrival of each request id that the log lacks."""
+    return absent_rows(first_per_key(requests, ["request_id"], ["arrival_no"]), log.read_if_exists(), "request_id")
+
+
 def log_inferences(answers: DataFrame, log: FolderTable) -> DataFrame:
-    """Log the first arrival of each request id that the log lacks, and return the new entries."""
-    return log.insert_if_absent(log_entries(first_per_key(answers, ["request_id"], ["arrival_no"])), "request_id")
+    """Log each request id once, and return the new entries."""
+    return log.append(log_entries(unlogged(answers, log)))
 
 
 def write_prediction_jsonl(answers: DataFrame, features: Sequence[str], label: str, path: str) -> None:

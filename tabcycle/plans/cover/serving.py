@@ -22,7 +22,8 @@ def score_positional_requests(requests: DataFrame, workspace: Workspace) -> Data
     checked = validate_positional(requests.select("arrival_no", "body"), "body", PLOT_FIELDS, inside="features")
     encoded = apply_vocabulary(checked.drop("body"), model.vocabulary, CODE_COLUMNS)
     answers = checkpoint(model.predict(encoded).withColumn("warnings", unseen_values(CODE_COLUMNS)))
-    workspace.table("unseen_values").append(answers.filter(succeeded).select("arrival_no", F.inline("warnings")))
+    warnings = answers.filter(succeeded).select("arrival_no", F.inline("warnings"))
+    workspace.table("unseen_values").insert_if_absent(warnings, "arrival_no")
 
     outcome = (
         F.when(succeeded, "success")
@@ -40,12 +41,13 @@ def score_instance_requests(requests: DataFrame, workspace: Workspace) -> DataFr
     """Score requests of many plots each, in order. One bad plot refuses its request; unseen text gets code 0."""
     _, model = ModelRegistry(workspace).serving(MODEL_NAME)
     plots = checkpoint(validate_instances(requests.select("arrival_no", "body"), "body", PLOT_FIELDS, "instances"))
-    refused = workspace.table("cover_refusals").append(
+    refused = checkpoint(
         plots.filter(F.col(BAD_FIELDS) != "")
         .groupBy("arrival_no")
         .agg(F.min(F.struct("instance_no", BAD_FIELDS)).alias("first"))
         .select("arrival_no", "first.*")
     )
+    workspace.table("cover_refusals").insert_if_absent(refused, "arrival_no")
     encoded = apply_vocabulary(plots.join(refused, "arrival_no", "left_anti"), model.vocabulary, CODE_COLUMNS, unseen=0)
     return model.predict(encoded).select("arrival_no", "instance_no", *CODE_COLUMNS.values(), "predicted")
 

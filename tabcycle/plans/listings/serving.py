@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabcycle.functions.records import pack_json
 from tabcycle.ml.model import Model
 from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry, Version
-from tabcycle.ml.scoring import log_inferences
+from tabcycle.ml.scoring import log_entries, unlogged
 from tabcycle.operators.monitoring import FAILED, SUCCESS
 from tabcycle.operators.requests import BAD_FIELDS, Field, validate_requests
 from tabcycle.plans.listings.schema import FOR_SALE, TO_BUILD, read_listings
@@ -79,11 +79,11 @@ def answer_price_requests(requests: DataFrame, serving: tuple[Version, Model] |
 
 
 def score_price_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
-    """Answer requests with the champion, log each request id once, failures too, and return the log."""
+    """Answer each new request id once with the champion, log it even if it fails, and return the log."""
     registry, log = ModelRegistry(workspace), workspace.table(LOG_TABLE)
     champion = registry.resolve(MODEL_NAME, CHAMPION_ONLY)
     serving = (champion, registry.load(champion)) if champion else None
-    log_inferences(answer_price_requests(requests, serving), log)
+    log.append(log_entries(answer_price_requests(unlogged(requests, log), serving)))
     return log.read()
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tabcycle.operators.cleaning import coerce_numeric, drop_incomplete
 from tabcycle.operators.ordering import balanced_ranges, with_ordinal
+from tabcycle.operators.requests import Field, validate_instances
 from tabcycle.operators.selection import champion_challenger
 from tabcycle.operators.splitting import split_random
+from tabcycle.sources.landed import split_csv_files
 from tabcycle.sources.replies import unpack_record_envelopes
 from tests.support import physical_plan, rows
 
@@ -63,6 +65,15 @@ def test_a_long_reply_is_not_carried_into_the_rows_of_its_records(spark):
     assert records.agg(F.count("record_data"), F.max("record_no")).first() == (300_000, 300_001)
 
 
+def test_a_long_file_and_a_long_request_are_taken_apart_in_linear_time(spark):
+    """Carrying the whole along with each of its parts would copy hundreds of gigabytes."""
+    file = spark.range(1).selectExpr("concat('a,b\n', repeat('1,\"2\"\n', 300000), id) AS file_text")
+    assert split_csv_files(file, ["a", "b"]).agg(F.count("a"), F.count("b")).first() == (300_001, 300_000)
+    request = spark.range(1).selectExpr("""concat('{"f": [', repeat('{"x": 1},', int(300000 + id)), '{}]}') AS body""")
+    checked = validate_instances(request, "body", [Field("x", "number")], "f")
+    assert rows(checked.groupBy("bad_fields").count()) == [("", 300_000), ("x", 1)]
+
+
 def test_dropping_incomplete_rows_parses_each_of_many_columns_once(spark):
     names = [f"c{i}" for i in range(20)]
     texts = spark.range(30).selectExpr(*[f"if(id = {i}, '90d', string(id)) AS {name}" for i, name in enumerate(names)])
