@@ -66,7 +66,7 @@ class NeighbourIndex:
         hashed = points.select("id", "label", "vector", F.xxhash64("vector").alias("hash"))
         points = checkpoint(first_rows(hashed, ["id"], k, ["hash", "vector"], "copy").drop("hash", "copy"))
         n_points = max(1, points.count())
-        wanted = max(ceil(n_points / CELL_POINTS), 2 * shuffle_partitions(points.sparkSession))
+        wanted = max(ceil(n_points / CELL_POINTS), 2 * points.sparkSession.sparkContext.defaultParallelism)
         depth = min((wanted - 1).bit_length(), MAX_DEPTH)
         share = min(1.0, (SAMPLES_PER_CELL << depth) / n_points)
         sample = points.select("vector").sample(share, seed=0).toArrow()["vector"]
@@ -109,7 +109,8 @@ class NeighbourIndex:
         probes = checkpoint(probes)
         point_blocks = _blocks_of_cell(self._point_counts, BLOCK_POINTS)
         probe_blocks = _blocks_of_cell(_rows_per_cell(probes, self.cells), BLOCK_QUERIES)
-        grid, tasks = ["cell", "point_block", "probe_block"], shuffle_partitions(probes.sparkSession)
+        grid = ["cell", "point_block", "probe_block"]
+        tasks = min(shuffle_partitions(probes.sparkSession), 1 << self.cells.depth)
 
         def spread(df: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
             blocked = df.withColumn(own, F.pmod(F.hash("vector"), own_count))
