@@ -11,6 +11,8 @@ from tabcycle.llm.arrays import GOLDEN, bounded_slices, expand, mix, offsets_of,
 
 # Texts are worked on in slices of this many bytes, which bounds a task's memory and suits its caches.
 SLICE_BYTES = 512 * 1024
+# Tokenizers encode each distinct word of this much text once.
+WORD_CACHE_BYTES = 32 * 1024 * 1024
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -52,9 +54,11 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `budget` bytes of a column, or a single longer row."""
+    """The same rows in batches that hold at most `budget` bytes or list elements of a column, or one longer row."""
     for batch in batches:
-        for rows in bounded_slices(byte_lengths(batch[column]), budget):
+        cells = batch[column]
+        sizes = np.diff(cells.offsets) if pa.types.is_list(cells.type) else byte_lengths(cells)
+        for rows in bounded_slices(sizes, budget):
             yield batch[rows]
 
 
