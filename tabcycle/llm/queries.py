@@ -1,17 +1,45 @@
 """Each corpus operator over a whole table of a data folder, with its production settings."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.llm.decontamination import remove_benchmark_spans
+from tabcycle.llm.minhash import Similarity
+from tabcycle.llm.near_duplicates import group_near_duplicates
+from tabcycle.llm.passages import remove_repeated_passages
+from tabcycle.llm.quality import judge_quality
+from tabcycle.llm.sharding import shard_documents
+from tabcycle.llm.style_tree import extract_main_text
 from tabcycle.llm.suffixes import remove_repeated_bytes
+from tabcycle.llm.surrogates import replace_personal_data
+from tabcycle.llm.token_store import write_token_store
+from tabcycle.llm.unigram import encode_texts, load_unigram
+from tabcycle.runtime import scratch_folder
 from tabcycle.sources.tables import read_table
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+# Spark keeps settings with "secret" in their name out of its logs.
+KEY_SETTING = "spark.tabcycle.surrogate.secret"
+# Anyone can read this key, so it is only good for trying the library out.
+DEMONSTRATION_KEY = "demonstration"
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents", heavy=True)
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in a folder of the submitting machine, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     found = remove_benchmark_spans(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
@@ -25,6 +53,34 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the 50-word passages that nearly repeat one of an earlier document."""
+    return remove_repeated_passages(read_documents(spark, sf_dir))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document meets the fixed limits and resembles the bulk of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(read_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def main_text_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return extract_main_text(read_table(spark, sf_dir, "pages", heavy=True))
+
+
+def sentencepiece_encoding(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of each document, and whether they decode to its text."""
+    return encode_texts(read_documents(spark, sf_dir), load_unigram(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+
+
+def token_store_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents to a token store, and report from its files where each lies and what it holds."""
+    path, tokenizer = scratch_folder(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    stored = write_token_store(read_table(spark, sf_dir, "documents"), path, tokenizer).read(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents have too."""
     return remove_repeated_bytes(read_documents(spark, sf_dir)).select(
@@ -34,3 +90,26 @@ def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, linked by a similarity of at least 0.85 between five-word shingles."""
+    return group_near_duplicates(read_documents(spark, sf_dir), Similarity(threshold=0.85))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each document among 40 shards of near-equal bytes, with equal texts together where they fit."""
+    return shard_documents(read_table(spark, sf_dir, "documents"), shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def personal_data_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with its personal data swapped for surrogates, under the session's key."""
+    return replace_personal_data(read_documents(spark, sf_dir).select("doc_id", "text"), surrogate_key(spark))
