@@ -1,7 +1,5 @@
 """Small-file access through Hadoop, so that a path works on any file system Spark can read."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -10,15 +8,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a pattern, from the last name to the first."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern. Without wildcards, no folder is listed."""
     file_system, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
+    return bool(file_system.globStatus(location))
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a pattern."""
-    return any(matches(spark, pattern))
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a small file or folder."""
+    ends = *_locate(spark, path), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -28,13 +27,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. It is an error if the file exists."""
+    """Create a small UTF-8 file, which readers see whole or not at all. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    draft = location.suffix(".draft")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,14 @@
 """Parquet tables: the given inputs, and the tables that jobs maintain in a workspace."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import Literal, NamedTuple
+from itertools import pairwise
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabcycle.operators.relational import absent_batches, absent_rows, union_batches
 from tabcycle.runtime import local_frame, scratch_folder
@@ -16,6 +18,10 @@ WriteMode = Literal["append", "replace", "reload"]
 # Parsing or hashing this many stored bytes is worth a task of its own.
 _HEAVY_BYTES_PER_TASK = 128 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+MERGED_AT_ONCE = 8
+# A stream only ever replays its last trigger, so older tokens may be forgotten.
+TOKENS_KEPT = 256
+_NOTE = "_table.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
@@ -33,74 +39,71 @@ def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = Fals
     return table
 
 
-class _Write(NamedTuple):
-    number: int
-    action: str
-    detail: str
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> "_Write":
-        number, action, detail = path.rpartition("/")[2].split("-", 3)[1:]
-        return cls(int(number), action, detail, path)
-
-
 class FolderTable:
-    """A Parquet table with a single writer, in which every write goes to a new subfolder.
+    """A Parquet table with a single writer, in which every write goes to the next numbered subfolder.
 
-    A write counts once Spark has marked it complete, and a replacement hides older subfolders
-    instead of deleting them. A stopped job therefore never leaves half a table, and a table may
-    be rebuilt from its own rows. `live_paths` says what a retention policy has to keep.
+    A write counts once it has a note of the subfolders that then make up the table, and nothing is ever deleted.
+    A stopped job therefore never leaves half a table, a table may be rebuilt from its own rows, and opening one
+    lists no folder. `live_paths` says what a retention policy has to keep.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._schema = None
-
-    def _attempts(self, suffix: str = "") -> Iterator[_Write]:
-        """The writes whose name ends in `suffix`, finished or not, newest first."""
-        return map(_Write.at, files.matches(self.spark, f"{self.path}/write-*{suffix}"))
-
-    def _completed(self, suffix: str = "") -> Iterator[_Write]:
-        return (write for write in self._attempts(suffix) if files.exists(self.spark, f"{write.path}/_SUCCESS"))
-
-    def _live(self) -> list[_Write]:
-        """The last replacement and the writes since, oldest first."""
-        writes = []
-        for write in self._completed():
-            writes.append(write)
-            if write.action == "replace":
-                break
-        return writes[::-1]
-
-    def _write(self, df: DataFrame, action: str, detail: str = "") -> DataFrame:
-        number = next((write.number for write in self._attempts()), 0) + 1
-        path = f"{self.path}/write-{number:08d}-{action}-{detail}"
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schema = df.schema
-        return self._scan([path])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
+        self._last_seen = 0
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/write-{number:08d}"
+
+    def _last_attempt(self) -> int:
+        """The highest number in use, found in steps that double and then halve."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._folder(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._last_seen
+
+    def _note(self) -> dict:
+        """The `writes` that are live, the batches `replaced` by some of them, recent `tokens` and the `schema`."""
+        for number in range(self._last_attempt(), 0, -1):
+            if files.exists(self.spark, f"{self._folder(number)}/{_NOTE}"):
+                return json.loads(files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}"))
+        return {"writes": [], "replaced": [], "tokens": {}}
+
+    def _write(self, df: DataFrame, keep: slice = slice(None), token: str = "", batch: tuple = ()) -> DataFrame:
+        """Write rows that go with the earlier writes in `keep`, and return them as stored."""
+        old, number = self._note(), self._last_attempt() + 1
+        replaced = [entry for entry in old["replaced"] if old["writes"][keep] and tuple(entry[:2]) != batch]
+        tokens = old["tokens"] | ({token: number} if token else {})
+        note = {
+            "writes": [*old["writes"][keep], number],
+            "replaced": [*replaced, [*batch, number]] if batch else replaced,
+            "tokens": dict(list(tokens.items())[-TOKENS_KEPT:]),
+            "schema": df.schema.jsonValue(),
+        }
+        df.write.parquet(self._folder(number))
+        files.write_text(self.spark, f"{self._folder(number)}/{_NOTE}", json.dumps(note))
+        return self.spark.read.schema(df.schema).parquet(self._folder(number))
+
+    def _scan(self, note: dict, writes: list[int]) -> DataFrame:
+        """One scan of the writes, with one filter that hides the rows of batches which a later write replaced."""
+        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*map(self._folder, writes))
+        written_in = F.regexp_extract("_metadata.file_path", r"write-(\d+)/[^/]*$", 1).cast("int")
+        hidden = [F.col(column).eqNullSafe(value) & (written_in < number) for column, value, number in note["replaced"]]
+        return rows.filter(~F.greatest(F.lit(False), *hidden)) if hidden else rows
 
     def live_paths(self) -> list[str]:
         """The subfolders that make up the table now."""
-        return [write.path for write in self._live()]
+        return list(map(self._folder, self._note()["writes"]))
 
     def exists(self) -> bool:
-        return any(self._completed())
+        return bool(self._note()["writes"])
 
     def read_if_exists(self) -> DataFrame | None:
         """The rows as of now, unaffected by later writes; None if the table was never written."""
-        settled, paths = [], []
-        for write in self._live():
-            if write.action == "batch" and paths:
-                column, value = json.loads(bytes.fromhex(write.detail))
-                older = union_batches([*settled, self._scan(paths)])
-                settled, paths = [older.filter(~F.col(column).eqNullSafe(value))], []
-            paths.append(write.path)
-        return union_batches([*settled, self._scan(paths)]) if paths else None
+        note = self._note()
+        return self._scan(note, note["writes"]) if note["writes"] else None
 
     def read(self) -> DataFrame:
         rows = self.read_if_exists()
@@ -114,13 +117,26 @@ class FolderTable:
         return local_frame(self.spark, [], schema) if rows is None else rows
 
     def appended_with(self, token: str) -> DataFrame | None:
-        """The rows that were appended under a token; None if it is unused."""
-        return next((self._scan([write.path]) for write in self._completed(f"-append-{token}")), None)
+        """The rows that were appended under one of the recent tokens; None if it is unused."""
+        note = self._note()
+        return self._scan(note, [note["tokens"][token]]) if token in note["tokens"] else None
 
     def append(self, df: DataFrame, token: str = "") -> DataFrame:
-        """Add rows and return them as stored. Repeating a `token` adds nothing and returns the first write."""
-        earlier = self.appended_with(token) if token else None
-        return self._write(df, "append", token) if earlier is None else earlier
+        """Add rows and return them as stored.
+
+        A `token` marks a stream's trigger. Repeating it adds nothing and returns the first write. Because triggers
+        are many and small, the latest writes are merged whenever enough of about the same age have gathered.
+        """
+        if not token:
+            return self._write(df)
+        stored = self.appended_with(token)
+        if stored is None:
+            stored = self._write(df, token=token)
+        spans = [after - before for before, after in pairwise([0, *self._note()["writes"]])][-MERGED_AT_ONCE:]
+        if len(spans) == MERGED_AT_ONCE and spans[0] <= sum(spans[1:]):
+            note = self._note()
+            self._write(self._scan(note, note["writes"][-MERGED_AT_ONCE:]), keep=slice(-MERGED_AT_ONCE))
+        return stored
 
     def insert_if_absent(self, df: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table lacks, and return them as stored."""
@@ -132,15 +148,15 @@ class FolderTable:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(df, "replace")
+        return self._write(df, keep=slice(0))
 
     def replace_batch(self, df: DataFrame, column: str, value: int | str) -> DataFrame:
         """Put these rows, even none, in place of the stored rows that have `value` in `column`."""
-        return self._write(df, "batch", json.dumps([column, value]).encode().hex())
+        return self._write(df, batch=(column, value))
 
     def compact(self, beyond: int = 1, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table as one write if it has more than `beyond`, passing its rows through `merge`."""
-        if len(self._live()) > beyond:
+        if len(self.live_paths()) > beyond:
             self.replace(merge(self.read()))
 
     def write(self, df: DataFrame, mode: WriteMode) -> None:
@@ -149,7 +165,7 @@ class FolderTable:
             raise ValueError(f"Unknown write mode {mode!r}.")
         stored = None if mode == "replace" else self.read_if_exists()
         rows = df if stored is None else df.to(stored.schema)
-        self._write(rows, "append" if mode == "append" else "replace")
+        (self.append if mode == "append" else self.replace)(rows)
 
 
 @dataclass

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tabcycle.sources import files, tables
 from tabcycle.sources.database import DatabaseTable, scan_table
 from tabcycle.sources.tables import FolderTable
 from tests.support import physical_plan, rows
@@ -65,6 +66,32 @@ def test_replacing_a_batch_touches_no_other_and_may_empty_it(table, frame):
     assert rows(table.read()) == [(None, 3), ("a/1", 5)]
 
 
+def test_replaced_batches_are_hidden_within_one_scan_that_takes_a_batch_filter(table, frame):
+    table.append(frame(SCHEMA, [(name, 0) for name in "abc"]))
+    for name in "ab":
+        table.replace_batch(frame(SCHEMA, [(name, 1)]), "batch", name)
+    plan = physical_plan(table.read().filter("batch = 'b'"))
+    assert plan.count("ReadSchema") == 1 and "EqualTo(batch,b)" in plan
+    assert rows(table.read()) == [("a", 1), ("b", 1), ("c", 0)]
+
+
+def test_the_writes_of_many_triggers_are_merged_into_few(table, spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 3)
+    for trigger in range(14):
+        table.append(spark.range(trigger, trigger + 1, numPartitions=1), f"trigger-{trigger}")
+    assert len(table.live_paths()) <= 5
+    assert rows(table.read()) == [(trigger,) for trigger in range(14)]
+
+
+def test_opening_a_table_of_thousands_of_writes_looks_at_few_of_them(table, spark, monkeypatch):
+    for number in range(1, 2000):
+        Path(f"{table.path}/write-{number:08d}").mkdir(parents=True)
+    table.append(spark.range(1))
+    monkeypatch.setattr(files, "exists", probe := Mock(wraps=files.exists))
+    assert rows(FolderTable(spark, table.path).read()) == [(0,)]
+    assert probe.call_count < 50
+
+
 def test_the_first_writer_of_a_key_or_batch_wins(table, frame):
     table.append_new_batches(frame(SCHEMA, [("a", 1), ("a", 2)]), "batch")
     assert rows(table.append_new_batches(frame(SCHEMA, [("a", 3), ("b", 4)]), "batch")) == [("b", 4)]
