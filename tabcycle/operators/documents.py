@@ -14,14 +14,16 @@ MAX_COLUMNS = 10_000
 
 # Spark stops reading at the end of the first JSON value and would accept anything after it.
 # The text is therefore parsed as the first of two array elements, and the second must survive.
+# That one holds a hash of the text, which the text itself cannot imitate.
 _END = "_end_of_text_"
 
 
 def _parse_whole(df: DataFrame, text: Column, element_type: str, name: str) -> DataFrame:
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
     pair = F.col(name)
     ending = F.get(pair, 1)
-    intact = ending.contains(_END) if element_type == "string" else ending[_END].isNotNull()
+    intact = ending.contains(seal) if element_type == "string" else ending[_END] == seal
     parsed = evaluate_once(df, name, F.from_json(wrapped, f"array<{element_type}>", STRICT_JSON))
     return parsed.withColumn(name, F.when((F.size(pair) == 2) & intact, F.get(pair, 0)))
 

@@ -7,12 +7,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcycle.functions.records import json_number, json_string
+from tabcycle.functions.records import STRICT_JSON, json_number, json_string
 from tabcycle.operators.documents import parse_object
+from tabcycle.runtime import evaluate_once
 
 BAD_FIELDS = "bad_fields"
 # What `bad_fields` says when the request as a whole has the wrong shape.
 BAD_BODY, BAD_LENGTH = "body", "length"
+ABSENT, NULL, MISTYPED = "absent", "null", "mistyped"
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,45 @@ def _judge(df: DataFrame, fields: Sequence[Field], sent: Sequence[Column], shape
     return typed.withColumn(BAD_FIELDS, F.coalesce(shape_error, F.concat_ws(",", *failing))).drop("_sent")
 
 
+def _with_member(df: DataFrame, body: str, key: str, data_type: str) -> DataFrame:
+    """Add `_sent`: the body's object or array under `key`; null if its last value there is of another kind."""
+    # A typed parse would pass over a last value of the wrong kind and keep an earlier one.
+    last = F.from_json(body, f"`{key}` string", STRICT_JSON)[key]
+    right_kind = last.startswith("[" if data_type.startswith("array") else "{")
+    parsed = parse_object(df, F.col(body), [f"`{key}`: {data_type}"], "_sent")
+    return evaluate_once(parsed, "_sent", F.when(right_kind, F.col("_sent")[key]))
+
+
+def _with_fields(df: DataFrame, body: str, fields: Sequence[Field], inside: str | None) -> DataFrame:
+    if inside is None:
+        return parse_object(df, F.col(body), _variants(fields), "_sent")
+    return _with_member(df, body, inside, f"struct<{', '.join(_variants(fields))}>")
+
+
 def validate_requests(df: DataFrame, body: str, fields: Sequence[Field], inside: str | None = None) -> DataFrame:
     """Check requests whose body is an object of named fields, or holds one under the key `inside`."""
-    schema = _variants(fields) if inside is None else [f"`{inside}`: struct<{', '.join(_variants(fields))}>"]
-    members = F.col("_sent") if inside is None else F.col("_sent")[inside]
-    sent = [members[field.name] for field in fields]
-    return _judge(parse_object(df, F.col(body), schema, "_sent"), fields, sent, F.when(members.isNull(), BAD_BODY))
+    sent = [F.col("_sent")[field.name] for field in fields]
+    return _judge(_with_fields(df, body, fields, inside), fields, sent, F.when(F.isnull("_sent"), BAD_BODY))
+
+
+def field_states(df: DataFrame, body: str, fields: Sequence[Field], inside: str | None = None) -> DataFrame:
+    """Add `states`, which maps each field to ABSENT, NULL or MISTYPED, or to null if its value is of the right kind."""
+
+    def state(field: Field) -> Column:
+        sent = F.col("_sent")[field.name]
+        missing = F.when(sent.isNull(), ABSENT).when(F.is_variant_null(sent), NULL)
+        return missing.when(field.typed(sent).isNull(), MISTYPED)
+
+    states = F.map_from_arrays(F.lit([field.name for field in fields]), F.array(*map(state, fields)))
+    return _with_fields(df, body, fields, inside).withColumn("states", states).drop("_sent")
 
 
 def validate_positional(df: DataFrame, body: str, fields: Sequence[Field], inside: str) -> DataFrame:
     """Check requests that hold an array with exactly one value per field, in order."""
-    values = F.col("_sent")[inside]
+    values = F.col("_sent")
     shape_error = F.when(values.isNull(), BAD_BODY).when(F.size(values) != len(fields), BAD_LENGTH)
     sent = [F.get(values, position) for position in range(len(fields))]
-    return _judge(parse_object(df, F.col(body), [f"`{inside}`: array<variant>"], "_sent"), fields, sent, shape_error)
+    return _judge(_with_member(df, body, inside, "array<variant>"), fields, sent, shape_error)
 
 
 def validate_instances(df: DataFrame, body: str, fields: Sequence[Field], inside: str) -> DataFrame:
@@ -83,10 +110,9 @@ def validate_instances(df: DataFrame, body: str, fields: Sequence[Field], inside
     A request of the wrong shape gives a single row without a number; an empty array gives none.
     The body is dropped, so that it is not repeated for every element.
     """
-    schema = [f"`{inside}`: array<struct<{', '.join(_variants(fields))}>>"]
-    instances = F.col("_sent")[inside]
+    instances = F.col("_sent")
     elements = (
-        parse_object(df, F.col(body), schema, "_sent")
+        _with_member(df, body, inside, f"array<struct<{', '.join(_variants(fields))}>>")
         .filter(instances.isNull() | (F.size(instances) > 0))
         .select(*df.drop(body).columns, F.posexplode_outer(instances).alias("instance_no", "_sent"))
         .withColumn("instance_no", F.col("instance_no") + 1)

@@ -9,6 +9,7 @@ from tabcycle.operators.requests import Field, validate_instances, validate_posi
 from tests.support import column, physical_plan, rows
 
 NOT_OBJECTS = ['{"a": 1} x', '{"a": 1}, {"a": 2}]', '[{"a": 1}]', '{"a": 1', "{'a': 1}", '{"a": NaN}', "null", "", None]
+NOT_OBJECTS += ['{"a": 5},{"_end_of_text_":"1"}] junk']
 
 
 @pytest.fixture
@@ -78,6 +79,12 @@ def test_instances_are_numbered_and_judged_one_by_one(bodies):
     assert rows(checked, "i", "instance_no", "bad_fields") == expected
 
 
+def test_the_last_value_of_a_repeated_envelope_key_counts(bodies):
+    texts = ['{"f": [{"x": 1}], "f": 5}', '{"f": 5, "f": [{"x": 1}]}', '{"f": [{"x": 1}], "f": null}']
+    checked = validate_instances(bodies(texts), "body", [Field("x", "number")], "f")
+    assert column(checked, "bad_fields", "i") == ["body", "", "body"]
+
+
 def test_exactly_a_fifth_of_nulls_passes(frame):
     df = frame("gaps int, x int", [(gaps, None if i < gaps else i) for gaps in (20, 21) for i in range(100)])
     assert column(validation.check_null_ratio(df, ["x"], by=["gaps"]), "passed", "gaps") == [True, False]
