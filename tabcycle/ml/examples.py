@@ -33,12 +33,11 @@ class Examples:
     preprocessor: Preprocessor
     n_rows: int
     n_partitions: int
+    input_types: dict[str, str]
     label_type: str
     classes: list | None = None
     class_rows: list[int] | None = None
     label_range: tuple[float, float] | None = None
-    # How many models are being fitted side by side, and so already keep the cores busy.
-    concurrent_fits: int = 1
 
     @property
     def width(self) -> int:
@@ -80,4 +79,5 @@ def prepare_examples(
     n_partitions = max(_tasks_for(n_rows), ceil(entries / ENTRIES_PER_TASK))
     laid_out = train.repartition(n_partitions, "id").sortWithinPartitions("id")
     frame = checkpoint(preprocessor.transform(laid_out).select("id", FEATURES, target))
-    return Examples(frame, preprocessor, n_rows, n_partitions, label_type, classes, class_rows, label_range)
+    input_types = dict(train.select(*spec.columns).dtypes)
+    return Examples(frame, preprocessor, n_rows, n_partitions, input_types, label_type, classes, class_rows, label_range)

@@ -7,7 +7,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from itertools import batched
 from math import ceil
 from typing import ClassVar, Literal
 
@@ -27,11 +27,13 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcycle.errors import SizeLimitError
 from tabcycle.functions.arrays import position_of_max
 from tabcycle.ml.boosting import BoostedTrees, Setting, Stage, class_probabilities, fit_boosted_trees
 from tabcycle.ml.examples import Examples
 from tabcycle.ml.kernels import polynomial_features, radial_features
 from tabcycle.ml.preprocessing import FEATURES
+from tabcycle.ml.trees import cut_back, join_forests
 from tabcycle.operators.neighbours import NeighbourIndex, vote
 from tabcycle.operators.splitting import SEED
 from tabcycle.runtime import CONCURRENT_JOBS, checkpoint, concurrently
@@ -41,8 +43,10 @@ OUTPUT = "_output"
 PROBABILITIES = "_probabilities"
 # MLlib's deepest tree, which stands for "unlimited".
 DEEPEST = 30
-# A model is sent whole to every task that scores with it, so its size must not grow with the data.
-MAX_LEAVES = 1 << 22
+# A model is held by Spark's driver and sent whole to every task that scores with it. A larger one is an error.
+MAX_NODES = 100_000_000
+# Partitions draw their samples from consecutive seeds, so the seeds of two groves lie this far apart.
+SEEDS_PER_GROVE = 1 << 24
 # MLlib splits a number only at quantiles. Its default of 32 often misses a clean gap between classes,
 # so a single tree, for which more thresholds cost little, gets this many.
 FINE_BINS = 128
@@ -81,13 +85,6 @@ class Learner(ABC):
         return self.part_type.load(path)
 
 
-def _tree_limits(examples: Examples, trees: int, max_depth: int | None, min_split: int) -> dict[str, int]:
-    """MLlib bounds a split's children rather than the node, so each child must hold half of `min_split`."""
-    depth = DEEPEST if max_depth is None else max_depth
-    rows_per_leaf = ceil(examples.n_rows * trees / MAX_LEAVES) if trees << depth > MAX_LEAVES else 1
-    return {"maxDepth": depth, "minInstancesPerNode": max(ceil(min_split / 2), rows_per_leaf)}
-
-
 def _raw_scores(df: DataFrame, parts: Sequence) -> tuple[DataFrame, list[Column]]:
     """Apply classifiers for their raw class scores alone."""
     for number, part in enumerate(parts):
@@ -97,11 +94,11 @@ def _raw_scores(df: DataFrame, parts: Sequence) -> tuple[DataFrame, list[Column]
 
 
 def _by_votes(df: DataFrame, parts: Sequence) -> DataFrame:
-    df, scores = _raw_scores(df, parts)
+    df, (scores,) = _raw_scores(df, parts)
     votes = F.col("_votes")
     total = F.aggregate(votes, F.lit(0.0), lambda a, b: a + b)
-    summed = df.withColumn("_votes", reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), scores))
-    return summed.withColumns({OUTPUT: position_of_max(votes), PROBABILITIES: F.transform(votes, lambda v: v / total)})
+    results = {OUTPUT: position_of_max(votes), PROBABILITIES: F.transform(votes, lambda v: v / total)}
+    return df.withColumn("_votes", scores).withColumns(results)
 
 
 def _each_against_the_rest(estimator: Estimator, frame: DataFrame, n_classes: int) -> list:
@@ -119,33 +116,73 @@ def _by_largest_margin(df: DataFrame, parts: Sequence) -> DataFrame:
     return margins.withColumn(OUTPUT, position_of_max(F.col("_margins")))
 
 
-@dataclass(frozen=True)
-class _Bagging(Learner):
-    trees: int = 100
+@dataclass(frozen=True, kw_only=True)
+class _Trees(Learner):
+    """A node splits if it has `min_split` rows and each child gets `min_leaf`, however large the data is."""
+
     max_depth: int | None = None
     min_split: int = 2
+    min_leaf: int = 1
     seed: int = SEED
+    # The histograms that a task may hold. With more memory, a level of the trees takes fewer passes over the rows.
+    pass_memory_mb: int = 256
+
+    @abstractmethod
+    def _grow(self, examples: Examples):
+        """Train as if `min_split` were 2, since MLlib has no such setting."""
+
+    def estimator_settings(self) -> dict[str, object]:
+        depth = DEEPEST if self.max_depth is None else self.max_depth
+        return {"maxDepth": depth, "minInstancesPerNode": self.min_leaf, "maxMemoryInMB": self.pass_memory_mb}
+
+    def resolved(self, examples: Examples) -> "_Trees":
+        return replace(self, max_depth=self.estimator_settings()["maxDepth"])
+
+    @property
+    def fit_group(self) -> Hashable:
+        return replace(self, min_split=2)
+
+    def fit(self, examples: Examples) -> list:
+        return self.fit_together([self], examples)[0]
+
+    @classmethod
+    def fit_together(cls, learners: Sequence["_Trees"], examples: Examples) -> list[list]:
+        """Grow the trees once, and cut them back for each `min_split`."""
+        grown = learners[0]._grow(examples)
+        return [[part] for part in cut_back(grown, [learner.min_split for learner in learners])]
+
+
+def _require_holdable(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise SizeLimitError(f"The model would have {n_nodes:,} nodes. Raise min_leaf, or lower max_depth or trees.")
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Bagging(_Trees):
+    trees: int = 100
     # The features that a node may choose from: 'sqrt', 'onethird', 'all' or a share such as '0.5'.
     max_features: str = "sqrt"
+    # The trees grow in this many sets, which can share the cores while the rows fill only a few tasks.
+    # Each set bins the rows anew, so one is cheaper whenever there is enough other work.
+    groves: int = 8
 
     estimator_type: ClassVar[type]
 
-    def fit(self, examples: Examples) -> list:
-        """Trees are independent, so with few partitions the forest grows as several smaller ones at once."""
-        groves = min(self.trees, ceil(CONCURRENT_JOBS / (examples.n_partitions * examples.concurrent_fits)))
-        limits = _tree_limits(examples, self.trees, self.max_depth, self.min_split)
-        settings = {"featureSubsetStrategy": self.max_features, "cacheNodeIds": True, **limits}
+    def _grow(self, examples: Examples):
+        groves = min(self.groves, self.trees)
+        settings = {"featureSubsetStrategy": self.max_features, "cacheNodeIds": True, **self.estimator_settings()}
 
         def grow(grove: int):
-            trees = len(range(grove, self.trees, groves))
-            # Partitions draw their samples from consecutive seeds, so each grove starts after the last one's.
-            seed = self.seed + grove * examples.n_partitions
-            return self.estimator_type(numTrees=trees, seed=seed, **settings).fit(examples.frame)
+            trees, seed = len(range(grove, self.trees, groves)), self.seed + grove * SEEDS_PER_GROVE
+            grown = self.estimator_type(numTrees=trees, seed=seed, **settings).fit(examples.frame)
+            _require_holdable(grown.totalNumNodes * self.trees // trees)
+            return grown
 
-        return concurrently(grow, range(groves))
+        turns = batched(range(groves), ceil(CONCURRENT_JOBS / examples.n_partitions))
+        return join_forests([grown for turn in turns for grown in concurrently(grow, turn)])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Forest(_Bagging):
     """A random forest classifier."""
 
@@ -157,39 +194,35 @@ class Forest(_Bagging):
         return _by_votes(df, parts)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class RegressionForest(_Bagging):
     """A random forest regressor."""
 
-    max_features: str = "onethird"
+    max_features: str = "all"
 
     family = "regression_forest"
     estimator_type = RandomForestRegressor
     part_type = RandomForestRegressionModel
 
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
-        for number, part in enumerate(parts):
-            df = part.transform(df, {part.predictionCol: f"_mean{number}"})
-        total = sum(F.col(f"_mean{number}") * part.getNumTrees for number, part in enumerate(parts))
-        return df.withColumn(OUTPUT, total / self.trees)
+        (part,) = parts
+        return part.transform(df, {part.predictionCol: OUTPUT})
 
 
-@dataclass(frozen=True)
-class Tree(Learner):
+@dataclass(frozen=True, kw_only=True)
+class Tree(_Trees):
     """A single decision tree."""
 
-    max_depth: int | None = None
-    min_split: int = 2
     criterion: Literal["gini", "entropy"] = "gini"
-    seed: int = SEED
 
     family = "tree"
     part_type = DecisionTreeClassificationModel
 
-    def fit(self, examples: Examples) -> list:
-        limits = _tree_limits(examples, 1, self.max_depth, self.min_split)
-        estimator = DecisionTreeClassifier(impurity=self.criterion, maxBins=FINE_BINS, seed=self.seed, **limits)
-        return [estimator.fit(examples.frame)]
+    def _grow(self, examples: Examples):
+        settings = {"impurity": self.criterion, "maxBins": FINE_BINS, "seed": self.seed, **self.estimator_settings()}
+        grown = DecisionTreeClassifier(**settings).fit(examples.frame)
+        _require_holdable(grown.numNodes)
+        return grown
 
     def predict(self, df: DataFrame, parts: Sequence, width: int) -> DataFrame:
         return _by_votes(df, parts)

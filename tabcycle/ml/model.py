@@ -11,21 +11,27 @@ from tabcycle.functions.arrays import constant
 from tabcycle.ml.examples import Examples
 from tabcycle.ml.learners import FAMILIES, OUTPUT, PROBABILITIES, Learner
 from tabcycle.ml.preprocessing import FeatureSpec, Preprocessor
+from tabcycle.ml.signature import require_inputs
 from tabcycle.runtime import concurrently
 from tabcycle.sources import files
 
 
 @dataclass
 class Model:
-    """`vocabulary` holds the category codes of a model that was trained on already encoded columns."""
+    """`input_types` and `label_type` are those of the training columns, and `input_example` may show some rows.
+
+    `vocabulary` holds the category codes of a model that was trained on already encoded columns.
+    """
 
     learner: Learner
     preprocessor: Preprocessor
     parts: list
+    input_types: dict[str, str]
     label_type: str
     classes: list | None = None
     label_range: tuple[float, float] | None = None
     vocabulary: DataFrame | None = None
+    input_example: Sequence[dict] = ()
 
     @classmethod
     def fit(cls, learner: Learner, examples: Examples, vocabulary: DataFrame | None = None) -> "Model":
@@ -34,9 +40,9 @@ class Model:
     @classmethod
     def fit_together(cls, learners: Sequence[Learner], examples: Examples) -> list["Model"]:
         """Fit resolved learners that have the same `fit_group`."""
-        target = examples.label_type, examples.classes, examples.label_range
+        signature = examples.input_types, examples.label_type, examples.classes, examples.label_range
         fitted = zip(learners, learners[0].fit_together(learners, examples), strict=True)
-        return [cls(learner, examples.preprocessor, parts, *target) for learner, parts in fitted]
+        return [cls(learner, examples.preprocessor, parts, *signature) for learner, parts in fitted]
 
     def label_of(self, output: Column) -> Column:
         """Translate a learner's output to a class, or keep it within the training labels' range."""
@@ -46,10 +52,11 @@ class Model:
         return F.greatest(lowest, F.least(output, highest))
 
     def predict(self, df: DataFrame, score_of=None) -> DataFrame:
-        """Add `predicted` to every row.
+        """Add `predicted` to every row. An absent or mistyped feature column is an error.
 
         With `score_of`, also add `score`: the probability of that class, null for a family without one.
         """
+        require_inputs(df, self.input_types)
         featured = self.preprocessor.transform(df)
         scored = self.learner.predict(featured, self.parts, len(self.preprocessor.feature_names))
         results = [self.label_of(F.col(OUTPUT)).alias("predicted")]
@@ -74,7 +81,8 @@ class Model:
             "family": self.learner.family,
             "settings": asdict(self.learner),
             "preprocessor": asdict(self.preprocessor),
-            "target": [self.label_type, self.classes, self.label_range],
+            "signature": [self.input_types, self.label_type, self.classes, self.label_range],
+            "input_example": self.input_example,
             "n_parts": len(self.parts),
             "parts_path": parts_path,
             "has_vocabulary": self.vocabulary is not None,
@@ -90,4 +98,4 @@ class Model:
         part_paths = [f"{description['parts_path'] or path}/part-{i}" for i in range(description["n_parts"])]
         parts = concurrently(lambda part_path: learner.load_part(spark, part_path), part_paths)
         vocabulary = spark.read.parquet(f"{path}/vocabulary") if description["has_vocabulary"] else None
-        return cls(learner, preprocessor, parts, *description["target"], vocabulary)
+        return cls(learner, preprocessor, parts, *description["signature"], vocabulary, description["input_example"])

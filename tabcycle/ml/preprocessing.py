@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import constant, count_at_most
 from tabcycle.operators.features import fit_medians, fit_modes, fit_scales
-from tabcycle.runtime import checkpoint, side_by_side
+from tabcycle.runtime import collect_bounded, side_by_side
 
 FEATURES = "features"
-# A model lists the categories of a column up to this many. Beyond it, values are hashed to as many slots.
-MAX_CATEGORIES = 1 << 15
+# A model lists every category that it was trained on. More than this in all is an error.
+MAX_CATEGORIES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -43,19 +43,16 @@ class FeatureSpec:
 
 
 def _fit_categories(train: DataFrame, spec: FeatureSpec) -> dict[str, list[str]]:
-    """The sorted values of each text column that has few enough to list."""
+    """The sorted values of each text column."""
     if not spec.categorical:
         return {}
     cells = train.unpivot([], list(spec.categorical), "name", "value")
     # Filling with the mode adds no category.
     filled = cells.dropna() if spec.fill_mode or spec.fill_text is None else cells.fillna(spec.fill_text)
-    values = checkpoint(filled.distinct())
-    counts = dict(values.groupBy("name").count().collect())
-    listed = [name for name in spec.categorical if counts.get(name, 0) <= MAX_CATEGORIES]
     found = defaultdict(list)
-    for name, value in values.filter(F.col("name").isin(listed)).collect():
+    for name, value in collect_bounded(filled.distinct(), MAX_CATEGORIES, f"categories in {spec.categorical}"):
         found[name].append(value)
-    return {name: sorted(found[name]) for name in listed}
+    return {name: sorted(found[name]) for name in spec.categorical}
 
 
 @dataclass
@@ -84,12 +81,7 @@ class Preprocessor:
     def _filled(self, name: str) -> Column:
         return F.coalesce(name, F.lit(self.fills[name]))
 
-    def _hashed(self, name: str) -> Column:
-        return F.pmod(F.xxhash64(self._filled(name)), F.lit(MAX_CATEGORIES))
-
     def _code(self, name: str) -> Column:
-        if name not in self.categories:
-            return self._hashed(name)
         known, value = constant(self.categories[name], "array<string>"), self._filled(name)
         code = count_at_most(known, len(self.categories[name]), value) - 1
         return F.when(F.get(known, code) == value, code).otherwise(-1)
@@ -100,7 +92,7 @@ class Preprocessor:
 
     def _slots(self) -> list[str]:
         columns = self.spec.categorical if self.spec.encoding == "one_hot" else ()
-        return [f"{name}={value}" for name in columns for value in self.categories.get(name, range(MAX_CATEGORIES))]
+        return [f"{name}={value}" for name in columns for value in self.categories[name]]
 
     @cached_property
     def _slot_encoder(self) -> CountVectorizerModel:
@@ -120,10 +112,7 @@ class Preprocessor:
         dense, slots = array_to_vector(F.array(*numbers).cast("array<double>")), self._slots()
         if not slots:
             return df.withColumn(FEATURES, dense)
-        tokens = [
-            F.concat(F.lit(f"{name}="), self._filled(name) if name in self.categories else self._hashed(name))
-            for name in self.spec.categorical
-        ]
+        tokens = [F.concat(F.lit(f"{name}="), self._filled(name)) for name in self.spec.categorical]
         size = {"ml_attr": {"num_attrs": len(numbers)}}
         parts = df.select("*", dense.alias("_numbers", metadata=size), F.array(*tokens).alias("_tokens"))
         flagged = self._slot_encoder.transform(parts)

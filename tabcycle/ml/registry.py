@@ -26,7 +26,8 @@ from tabcycle.sources.tables import Workspace
 
 RUNS_SCHEMA = (
     "run_id string, experiment string, model_type string, start_time timestamp, status string, "
-    "params string, features array<string>, metrics map<string,double>, model_path string"
+    "params string, features array<string>, input_types map<string,string>, output_type string, "
+    "metrics map<string,double>, model_path string"
 )
 VERSIONS_SCHEMA = (
     "model_name string, model_version bigint, run_id string, current_stage string, "
@@ -42,7 +43,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """A finished training run. `params` adds to, or overrides, the learner's own settings."""
+    """A finished training run. `params` adds to the learner's own settings."""
 
     experiment: str
     model: Model
@@ -50,6 +51,13 @@ class Run:
     params: Mapping[str, object] = field(default_factory=dict)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """What was fitted, and under `asked` whatever of it the caller had put differently."""
+        fitted = asdict(self.model.learner)
+        asked = {name: value for name, value in self.params.items() if fitted.get(name, value) != value}
+        return {**self.params, **fitted, **({"asked": asked} if asked else {})}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,6 +87,8 @@ class ModelRegistry:
         described = runs.withColumns(
             {
                 "features": F.lit(None).cast("array<string>"),
+                "input_types": F.lit(None).cast("map<string,string>"),
+                "output_type": F.lit(None).cast("string"),
                 "metrics": F.map_from_arrays(F.lit(metrics), F.array(*metrics)),
                 "model_path": F.lit(None).cast("string"),
             }
@@ -94,9 +104,9 @@ class ModelRegistry:
         def save(run: Run) -> tuple:
             model, owner = run.model, owners[id(run.model.parts)]
             model.save(paths[run.run_id], None if owner is run else paths[owner.run_id])
-            params = json.dumps({**asdict(model.learner), **run.params})
             started = run.run_id, run.experiment, model.learner.family, datetime.now(UTC)
-            return *started, "FINISHED", params, model.preprocessor.spec.columns, dict(run.metrics), paths[run.run_id]
+            signature = list(model.input_types), model.input_types, model.label_type
+            return *started, "FINISHED", json.dumps(run.settings), *signature, dict(run.metrics), paths[run.run_id]
 
         self._runs.append(local_frame(self.spark, concurrently(save, runs), RUNS_SCHEMA).coalesce(1))
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabcycle.errors import DataQualityError
+from tabcycle.errors import DataQualityError, SizeLimitError
 from tabcycle.ml import boosting, kernels, learners, preprocessing
 from tabcycle.ml.examples import prepare_examples
 from tabcycle.ml.learners import Boosting, Forest, Logistic, Neighbours, RegressionForest, SupportVectors, Tree
@@ -48,14 +48,14 @@ def test_ordinal_codes_follow_the_sorted_training_values(frame):
     assert vectors(fitted, requests) == [[0], [1], [2], [-1], [-1], [-1]]
 
 
-def test_a_column_with_too_many_values_is_hashed_instead_of_listed(frame, monkeypatch):
+def test_each_of_many_values_has_its_own_slot_and_too_many_are_an_error(spark, monkeypatch):
+    values, spec = spark.range(40_001).selectExpr("id AS k", "string(id) AS c"), FeatureSpec((), ("c",))
+    encoded = column(Preprocessor.fit(values.filter("k > 0"), spec).transform(values), "features", "k")
+    assert encoded[0].numNonzeros() == 0
+    assert sorted(slot for vector in encoded[1:] for slot in vector.indices) == list(range(40_000))
     monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 4)
-    train = frame("k int, c string", list(enumerate("abcdefa")))
-    fitted = Preprocessor.fit(train, FeatureSpec((), ("c",)))
-    encoded = vectors(fitted, train)
-    assert fitted.categories == {}
-    assert all(sorted(vector) == [0, 0, 0, 1] for vector in encoded)
-    assert encoded[0] == encoded[-1]
+    with pytest.raises(SizeLimitError, match="categories"):
+        Preprocessor.fit(values, spec)
 
 
 def test_feature_maps_reproduce_their_kernels(frame):
@@ -144,10 +144,32 @@ def test_a_forest_does_not_depend_on_how_rows_are_stored(blobs):
     assert predictions(blobs) == predictions(blobs.orderBy(F.desc("x")).repartition(5))
 
 
-def test_unlimited_trees_stay_within_the_size_bound(examples, monkeypatch):
-    monkeypatch.setattr(learners, "MAX_LEAVES", 2)
-    (tree,) = Model.fit(Tree(), examples).parts
-    assert tree.numNodes <= 3
+def test_a_model_too_large_to_hold_is_an_error_and_never_a_smaller_model(examples, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_NODES", 3)
+    with pytest.raises(SizeLimitError, match="min_leaf"):
+        Model.fit(Tree(), examples)
+    (tree,) = Model.fit(Tree(min_leaf=41), examples).parts
+    assert (tree.numNodes, tree.getMinInstancesPerNode()) == (3, 41)
+
+
+def test_a_node_splits_only_if_it_has_min_split_rows(frame):
+    five = frame("k bigint, x double, kind int", [(k, float(k), kind) for k, kind in enumerate([0, 1, 1, 1, 2])])
+    prepared = prepare_examples(five, FeatureSpec(("x",)), "kind", ["k"])
+    fitted = Tree.fit_together([Tree(min_split=size) for size in (2, 4, 5, 6)], prepared)
+    assert [tree.numNodes for (tree,) in fitted] == [5, 5, 3, 1]
+
+
+def test_groves_become_one_forest_that_is_cut_back_like_a_tree(examples):
+    (whole,), (cut,), (stumps,) = Forest.fit_together([Forest(trees=5, groves=2, min_split=n) for n in (2, 60, 999)], examples)
+    assert whole.getNumTrees == len(cut.trees) == stumps.totalNumNodes == 5 < cut.totalNumNodes < whole.totalNumNodes
+    assert RegressionForest().max_features == "all"
+
+
+def test_absent_and_mistyped_feature_columns_are_named(blobs, examples):
+    model = Model.fit(Tree(max_depth=1), examples)
+    assert model.predict(blobs.withColumn("x", F.col("x").cast("int"))).count() == blobs.count()
+    with pytest.raises(DataQualityError, match="x is absent; y is string but was double"):
+        model.predict(blobs.selectExpr("string(y)"))
 
 
 def test_one_row_can_train_and_no_row_cannot(blobs):
