@@ -65,7 +65,7 @@ def present_values(tallies: DataFrame) -> DataFrame:
     return tallies.dropna(how="all", subset=["number", "category"])
 
 
-def value_ranges(tallies: DataFrame) -> Column:
+def _value_ranges(tallies: DataFrame) -> Column:
     """Share a field's values among tasks: numbers in sorted ranges, categories by hash."""
     scattered = F.pmod(F.hash("category"), F.lit(range_count(tallies.sparkSession)))
     ordered = balanced_ranges(tallies.dropna(subset="number"), ["number"])
@@ -81,56 +81,18 @@ def pair_tables(
     return checkpoint(present_values(tally(sides, numeric, categorical, n_baseline=~is_current, n_current=is_current)))
 
 
-def pair_with_history(
-    tallies: DataFrame, batches: DataFrame | None = None, history: DataFrame | None = None
-) -> DataFrame:
-    """Pair every batch with everything that earlier batches have added to the history.
-
-    `tallies` has batch_id, n_current and `n_kept`, the rows that join the history. `history` is
-    an optional tally of `n_kept` from before the first batch. `batches` is `number_batches`' result.
-    """
-    if batches is None:
-        batches = number_batches(tallies.select("batch_id").distinct())
-    changes = present_values(tallies).join(batches, "batch_id").select(*VALUE, "batch_no", "n_current", "n_kept")
-    if history is not None:
-        opening = present_values(history).groupBy(*VALUE).agg(F.sum("n_kept").alias("n_kept"))
-        changes = changes.unionByName(opening.withColumns({"batch_no": F.lit(0), "n_current": F.lit(0)}))
-
-    # A value's window has at most a row per batch. Its count then holds until the next of them.
-    in_order = Window.partitionBy(*VALUE).orderBy("batch_no")
-    batch_no, total = F.col("batch_no"), F.col("total")
-    last = F.coalesce(F.lead(batch_no).over(in_order) - 1, batches.agg(F.max(batch_no)).scalar())
-    own = F.col("compared") == batch_no
-    return (
-        changes.withColumns({"total": F.sum("n_kept").over(in_order), "last": last})
-        .withColumn("compared", F.explode(F.sequence(batch_no, F.when(total > 0, F.col("last")).otherwise(batch_no))))
-        .select(
-            *VALUE,
-            F.col("compared").alias("batch_no"),
-            F.when(own, total - F.col("n_kept")).otherwise(total).alias("n_baseline"),
-            F.when(own, F.col("n_current")).otherwise(0).alias("n_current"),
-        )
-        .join(batches.select("batch_id", "batch_no"), "batch_no")
-        .drop("batch_no")
-    )
-
-
-def number_batches(batches: DataFrame, **totals) -> DataFrame:
-    """Give a table with one row per batch_id its `batch_no` from 1 and any further running totals."""
-    return broadcast_if_small(running(checkpoint(batches), ["batch_id"], batch_no=so_far(F.sum, F.lit(1)), **totals))
-
-
-def _jensen_shannon_term(p: Column, q: Column) -> Column:
+def jensen_shannon_term(p: Column, q: Column) -> Column:
     """What one value with shares p and q adds to the divergence."""
     middle = (p + q) / 2
     return (F.when(p > 0, p * F.log(p / middle)).otherwise(0) + F.when(q > 0, q * F.log(q / middle)).otherwise(0)) / 2
 
 
-def _root(divergence: Column) -> Column:
-    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+def root(square: Column) -> Column:
+    """The square root of a sum that rounding may have left just under 0."""
+    return F.sqrt(F.greatest(square, F.lit(0.0)))
 
 
-def _z_score(baseline_hits: Column, m: Column, current_hits: Column, n: Column) -> Column:
+def z_score(baseline_hits: Column, m: Column, current_hits: Column, n: Column) -> Column:
     pooled = (baseline_hits + current_hits) / (m + n)
     return ratio_or_zero(current_hits / n - baseline_hits / m, F.sqrt(pooled * (1 - pooled) * (1 / m + 1 / n)))
 
@@ -139,7 +101,7 @@ def _p_value(tail: Column) -> Column:
     return F.greatest(tail, F.lit(SMALLEST_P_VALUE))
 
 
-def field_statistics(paired: DataFrame, by: Sequence[str] = (), ranges: Column | None = None) -> DataFrame:
+def field_statistics(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All test statistics for each group and field that has values on both sides, from one sorted pass.
 
     Spark computes only those that the caller goes on to select.
@@ -150,7 +112,7 @@ def field_statistics(paired: DataFrame, by: Sequence[str] = (), ranges: Column |
         paired,
         ["number", "category"],
         group,
-        value_ranges(paired) if ranges is None else ranges,
+        _value_ranges(paired),
         a_through=so_far(F.sum, a),
         b_through=so_far(F.sum, b),
         m=overall(F.sum, a),
@@ -171,8 +133,8 @@ def field_statistics(paired: DataFrame, by: Sequence[str] = (), ranges: Column |
         F.greatest(F.sum(centred * (gap_before - gap)), F.lit(0.0)).alias("area"),
         F.sqrt(F.sum(a / m * centred * centred)).alias("spread"),
         F.when(F.min(a) > 0, F.sum(F.try_divide((b - expected) ** 2, expected))).alias("chi_square"),
-        F.max(F.abs(_z_score(a, m, b, n))).alias("z"),
-        _root(F.sum(_jensen_shannon_term(a / m, b / n))).alias("jensen_shannon"),
+        F.max(F.abs(z_score(a, m, b, n))).alias("z"),
+        root(F.sum(jensen_shannon_term(a / m, b / n))).alias("jensen_shannon"),
     )
     return sums.withColumn("wasserstein", F.col("area") / F.greatest("spread", F.lit(SMALLEST_SPREAD)))
 
@@ -239,7 +201,7 @@ def drift_proportion_z(
         n,
         (baseline_hits / m).alias("baseline_share"),
         (current_hits / n).alias("current_share"),
-        _z_score(baseline_hits, m, current_hits, n).alias("z_score"),
+        z_score(baseline_hits, m, current_hits, n).alias("z_score"),
     )
     return _judge_p_value(tests.withColumn("p_value", _p_value(normal_two_sided_tail(F.col("z_score")))), rules)
 
@@ -320,12 +282,12 @@ def drift_against_other_batches(tallies: DataFrame, rules: DriftRules = DEFAULT_
         .filter(m > 0)
     )
     elsewhere = F.col("elsewhere")
-    listed = F.sum(_jensen_shannon_term(elsewhere / m, F.col("n_current") / n))
+    listed = F.sum(jensen_shannon_term(elsewhere / m, F.col("n_current") / n))
     unlisted = (m - F.sum(elsewhere)) / m * math.log(2) / 2
     distances = (
         tallies.withColumn("elsewhere", F.sum(kept).over(Window.partitionBy(*VALUE)) - kept)
         .join(broadcast_if_small(sizes), group)
         .groupBy(*group, m, n)
-        .agg(_root(listed + unlisted).alias("distance"))
+        .agg(root(listed + unlisted).alias("distance"))
     )
     return _judge_distance(distances.withColumnsRenamed({"m": "n_baseline", "n": "n_current"}), rules)

@@ -11,16 +11,8 @@ from tabcycle.functions.arrays import constant
 from tabcycle.functions.numbers import to_number
 from tabcycle.functions.records import json_string
 from tabcycle.operators.documents import parse_object
-from tabcycle.operators.drift import (
-    DEFAULT_RULES,
-    DriftRules,
-    drift_report,
-    field_statistics,
-    number_batches,
-    pair_with_history,
-    tally,
-    value_ranges,
-)
+from tabcycle.operators.drift import DEFAULT_RULES, DriftRules, drift_report, tally
+from tabcycle.operators.history import history_statistics, number_batches
 from tabcycle.operators.ordering import earlier
 from tabcycle.runtime import checkpoint
 
@@ -125,10 +117,7 @@ def retrain_decisions(
 
     tallies = summary.filter(is_feature).join(batches.filter(passed), "batch_id", "left_semi")
     stored = None if history is None else history.filter(is_feature)
-    all_values = summary if stored is None else summary.unionByName(stored, allowMissingColumns=True)
-    ranges = value_ranges(all_values)
-    statistics = field_statistics(pair_with_history(tallies, batches, stored), ["batch_id"], ranges)
-    report = drift_report(statistics, ["batch_id"], rules)
+    report = drift_report(history_statistics(tallies, batches, stored), ["batch_id"], rules)
     drifted = report.groupBy("batch_id").agg(F.count_if("drifted").alias("found"))
 
     tested = passed & (F.col("n_history") >= rules.cold_start_rows)

@@ -62,7 +62,7 @@ def _sort_key(order_by: Sequence[str]) -> Column:
     return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
 
 
-def balanced_ranges(df: DataFrame, order_by: Sequence[str]) -> Column:
+def balanced_ranges(df: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> Column:
     """An expression that numbers ranges of the sort key holding about equally many rows.
 
     The boundaries come from a small sample and are fixed in the plan, so retried tasks agree
@@ -70,7 +70,8 @@ def balanced_ranges(df: DataFrame, order_by: Sequence[str]) -> Column:
     """
     keys = df.select(_sort_key(order_by).alias("key"))
     n_rows = keys.count()
-    ranges = max(min(range_count(df.sparkSession), n_rows // MIN_RANGE_ROWS), ceil(n_rows / MAX_RANGE_ROWS))
+    worthwhile = min(range_count(df.sparkSession), n_rows // max(min_rows, MIN_RANGE_ROWS))
+    ranges = max(worthwhile, ceil(n_rows / MAX_RANGE_ROWS))
     encoded, length = "[]", 0
     if ranges > 1:
         sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / n_rows), seed=0)

@@ -9,6 +9,7 @@ from tabcycle.functions.times import HOUR, floor_time
 from tabcycle.operators import drift
 from tabcycle.operators.baseline import wasserstein_to_baseline
 from tabcycle.operators.gating import parse_records, retrain_decisions, summarize_batches, tally_batches
+from tabcycle.operators.history import history_statistics, pair_category_with_history
 from tabcycle.operators.relational import history_excluding_batch, rows_of_batch
 from tabcycle.plans.listings.schema import (
     CATEGORICAL,
@@ -33,8 +34,7 @@ def _tallies(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataF
 
 
 def _statistics(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    tallies = _tallies(spark, data_dir, fields)
-    return drift.field_statistics(drift.pair_with_history(tallies), BATCH, drift.value_ranges(tallies))
+    return history_statistics(_tallies(spark, data_dir, fields))
 
 
 def listing_retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_proportion_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-test of every batch's share of houses that are ready for sale."""
-    paired = drift.pair_with_history(_tallies(spark, data_dir, ["status"]))
+    paired = pair_category_with_history(_tallies(spark, data_dir, ["status"]), FOR_SALE)
     return drift.drift_proportion_z(paired, FOR_SALE, BATCH).drop("field_name").withColumnsRenamed(_HISTORY_NAMES)
 
 
@@ -85,12 +85,12 @@ def listing_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_latest_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict on whether the latest batch's priced records differ from all others, and in which fields."""
+    """One verdict on whether the whole latest batch differs from all other priced records, and in which fields."""
     raw = read_raw_listings(spark, data_dir)
     latest = F.lit(raw.agg(F.max("batch_id")).first()[0])
-    priced = checkpoint(parse_listings(raw).dropna(subset=PRICE).select("raw_id", *LISTING.fields))
-    baseline, current = history_excluding_batch(priced, raw, latest), rows_of_batch(priced, raw, latest)
-    return drift.dataset_drift(baseline, current, NUMERIC, CATEGORICAL)
+    listings = checkpoint(parse_listings(raw).select("raw_id", *LISTING.fields))
+    baseline = history_excluding_batch(listings.dropna(subset=PRICE), raw, latest)
+    return drift.dataset_drift(baseline, rows_of_batch(listings, raw, latest), NUMERIC, CATEGORICAL)
 
 
 def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

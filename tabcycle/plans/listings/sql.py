@@ -176,7 +176,7 @@ SELECT batch_id, n_records, n_history, if(passed AND n_history >= 100, found, NU
 FROM facts"""
 
 LISTING_LATEST_BATCH_DRIFT = f"""
-WITH {_drift("c.batch_id != b.batch_id", "c.batch_id = b.batch_id AND c.price IS NOT NULL")},
+WITH {_drift("c.batch_id != b.batch_id")},
 latest AS (SELECT max(batch_id) FROM listings)
 SELECT *, n_drifted >= 4 OR n_baseline < 100 AS drifted FROM (
     SELECT (SELECT count(price) FROM listings WHERE batch_id != (FROM latest)) AS n_baseline,

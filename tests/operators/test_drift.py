@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabcycle.operators import drift, gating
+from tabcycle.operators import drift, gating, history
 from tabcycle.operators.baseline import wasserstein_to_baseline
 from tests.support import rows
 
@@ -92,6 +93,32 @@ def test_distances_to_a_fixed_baseline_match_brute_force(frame, many_ranges):
     assert found == pytest.approx(expected, rel=1e-9, abs=1e-12)
 
 
+@pytest.mark.parametrize("offset", [0.0, 1e9])
+def test_batches_against_their_histories_match_brute_force(frame, many_ranges, monkeypatch, offset):
+    monkeypatch.setattr(history, "VALUES_PER_BATCH_AND_RANGE", 1)
+    rng = np.random.default_rng(3)
+    batches = [offset + rng.integers(low, low + 40, size) / 4 for low, size in [(0, 30), (0, 50), (90, 1), (-50, 9), (20, 70)]]
+    records = [(str(i), value, position % 4 != 3) for i, batch in enumerate(batches) for position, value in enumerate(batch)]
+    df = frame("batch_id string, v double, kept boolean", records)
+    found = history.history_statistics(drift.tally(df, ["v"], [], ["batch_id"], n_current=F.lit(True), n_kept=df.kept))
+    found = rows(found, "batch_id", "n_distinct", "ks", "area", "spread", "jensen_shannon")
+    assert len(found) == len(batches) - 1
+    for batch_id, *statistics in found:
+        past, current = [value for other, value, kept in records if kept and other < batch_id], batches[int(batch_id)]
+        expected = len({*past, *current}), *gaps_and_area(past, current), np.std(past), jensen_shannon(past, current)
+        assert statistics == pytest.approx(expected, rel=1e-9)
+
+
+def test_many_batches_of_new_values_take_hardly_more_rows_than_their_tallies(spark, monkeypatch):
+    """Pairing each batch with every earlier value would take eight million rows."""
+    df = spark.range(40_000).selectExpr("id div 100 AS batch_id", "id * 7919 % 40000 AS v")
+    sizes, compare = [], history._distribution_gaps
+    monkeypatch.setattr(history, "_distribution_gaps", lambda inputs: sizes.append(inputs.count()) or compare(inputs))
+    found = history.history_statistics(drift.tally(df, ["v"], [], ["batch_id"], n_current=F.lit(True), n_kept=F.lit(True)))
+    assert found.agg(F.count("ks"), F.max("n_distinct")).first() == (399, 40_000)
+    assert sizes[0] < 42_000
+
+
 def test_fields_of_the_wrong_kind_are_missing_but_their_keys_are_not(frame):
     records = ['{"x": "2", "c": "a", "y": 1}', '{"x": true, "c": 5, "y": null}', '{"c": "None"}', '{"x": 1, "c": "a"']
     parsed = gating.parse_records(frame("i int, record string", list(enumerate(records))), "record", SPEC)
