@@ -1,6 +1,8 @@
 """Applying models to tables of requests, and logging the answers."""
 
+import time
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from tabcycle.functions.times import iso_utc
 from tabcycle.ml.model import Model
 from tabcycle.operators.relational import absent_rows, first_per_key, union_batches
+from tabcycle.runtime import checkpoint
+from tabcycle.sources import files
 from tabcycle.sources.tables import FolderTable
 
 
@@ -22,10 +26,21 @@ def score_by_model_name(df: DataFrame, models: Mapping[str, Model], name: str) -
 
 
 def log_entries(answers: DataFrame) -> DataFrame:
-    """Stamp answered requests with the time of the answer and how long after `received_at` that was."""
-    now = F.current_timestamp()
-    waited = (F.unix_micros(now) - F.unix_micros("received_at")) / 1000
-    return answers.withColumns({"inference_timestamp": now, "response_time_ms": waited})
+    """Compute the answers, and stamp them with when that was and how long it took.
+
+    Requests are scored together, so `response_time_ms` is the measured time shared out evenly among them.
+    `waiting_time_ms` is how long after `received_at` the scoring began.
+    """
+    began, clock = F.lit(datetime.now(UTC)), time.perf_counter()
+    answers = checkpoint(answers)
+    took_ms = 1000 * (time.perf_counter() - clock)
+    return answers.withColumns(
+        {
+            "inference_timestamp": began,
+            "response_time_ms": F.lit(took_ms / max(1, answers.count())),
+            "waiting_time_ms": (F.unix_micros(began) - F.unix_micros("received_at")) / 1000,
+        }
+    )
 
 
 def unlogged(requests: DataFrame, log: FolderTable) -> DataFrame:
@@ -33,17 +48,20 @@ def unlogged(requests: DataFrame, log: FolderTable) -> DataFrame:
     return absent_rows(first_per_key(requests, ["request_id"], ["arrival_no"]), log.read_if_exists(), "request_id")
 
 
-def log_inferences(answers: DataFrame, log: FolderTable) -> DataFrame:
-    """Log each request id once, and return the new entries."""
-    return log.append(log_entries(unlogged(answers, log)))
+def log_inferences(entries: DataFrame, log: FolderTable) -> DataFrame:
+    """Log the `log_entries` of each request id once, and return the new ones."""
+    return log.append(unlogged(entries, log))
 
 
 def write_prediction_jsonl(answers: DataFrame, features: Sequence[str], label: str, path: str) -> None:
-    """Append one JSON line per answer to a folder: its time, model, nested features and label."""
-    lines = answers.select(
+    """Append a JSON line for each arrival that a folder lacks: its time, model, nested features and label."""
+    spark = answers.sparkSession
+    logged = spark.read.json(path, "arrival_no bigint") if files.exists(spark, path) else None
+    lines = absent_rows(answers, logged, "arrival_no").select(
         iso_utc(F.col("received_at")).alias("timestamp"),
         F.col("model_name").alias("model"),
         F.struct(*features).alias("features"),
         label,
+        "arrival_no",
     )
     lines.write.mode("append").json(path)

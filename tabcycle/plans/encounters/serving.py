@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tabcycle.functions.records import pack_json
 from tabcycle.ml.model import Model
 from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry, Version
-from tabcycle.ml.scoring import log_inferences
+from tabcycle.ml.scoring import log_entries, log_inferences
 from tabcycle.operators.requests import BAD_FIELDS, Field, validate_requests
 from tabcycle.plans.encounters.layers import clean_stays
 from tabcycle.plans.encounters.schema import FEATURES, TEXT, read_stays
 from tabcycle.plans.encounters.training import ANY_MODEL, EARLY_MODEL, load_and_crown_forest, publish_logistic_model
 from tabcycle.plans.serving.schema import read_requests
 from tabcycle.runtime import checkpoint
-from tabcycle.sources.tables import Workspace
+from tabcycle.sources.tables import Workspace, read_table
 
 EARLY_FIELDS = tuple(Field(name, "text" if name in TEXT else "number", nullable=True) for name in FEATURES)
 # What the any-readmission model needs, with the value that an absent key stands for.
@@ -39,7 +39,7 @@ ANY_FIELDS = tuple(
 def _answer_and_log(checked: DataFrame, version: Version, model: Model, workspace: Workspace) -> DataFrame:
     """Score validated requests, and log each successful request id once in the model's own log."""
     succeeded = F.col(BAD_FIELDS) == ""
-    answers = checkpoint(
+    answers = log_entries(
         model.predict(checked, score_of=1).select(
             "arrival_no",
             "request_id",
@@ -80,7 +80,7 @@ def readmission_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def any_readmission_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readmission request with the champion forest's answer to whether the patient returns at all."""
+    """Every eleven-field form with the champion forest's answer to whether the patient returns at all."""
     workspace = Workspace.scratch(spark, "stays")
     load_and_crown_forest(read_stays(spark, data_dir, heavy=True), data_dir, workspace)
-    return score_any_readmission_requests(read_requests(spark, data_dir, "readmission"), workspace, inside="features")
+    return score_any_readmission_requests(read_table(spark, data_dir, "stay_form_requests", heavy=True), workspace)

@@ -98,5 +98,5 @@ def price_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     if not listings.isEmpty():
         publish_price_model(listings, workspace)
     log = score_price_requests(read_requests(spark, data_dir, "price"), workspace)
-    answers = log.drop("input_data", "model_name", "inference_timestamp", "response_time_ms")
+    answers = log.drop("input_data", "model_name", "inference_timestamp", "response_time_ms", "waiting_time_ms")
     return answers.withColumnRenamed("status", "outcome")
