@@ -42,6 +42,11 @@ def absent_batches(new: DataFrame, existing: DataFrame | None, batch: str) -> Da
     return new if existing is None else absent_rows(new, broadcast_if_small(existing.select(batch).distinct()), batch)
 
 
+def present_batches(rows: DataFrame, others: DataFrame, batch: str) -> DataFrame:
+    """The rows whose batch `others` has too. While those batches are few, no row is shuffled."""
+    return rows.join(broadcast_if_small(others.select(batch).distinct()), batch, "left_semi").select(*rows.columns)
+
+
 def _ids_of_batch(raw: DataFrame, batch_id) -> DataFrame:
     return raw.filter(F.col("batch_id") == batch_id).select("raw_id")
 

@@ -1,16 +1,23 @@
 """From landed replies to the raw, flat and clean listing tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.functions.records import json_string
 from tabcycle.operators.documents import flatten_json, key_coverage, parse_object
 from tabcycle.operators.gating import ABSENT_KEYS, batch_gates, tally_batches, typed_features
+from tabcycle.operators.relational import absent_rows, present_batches, union_batches
 from tabcycle.plans.listings.schema import KEY, LISTING, UNKNOWN, parse_listings, read_listings, read_raw_listings
 from tabcycle.runtime import broadcast_if_small, stage
 from tabcycle.sources.batches import LOADED
 from tabcycle.sources.replies import unpack_record_envelopes
-from tabcycle.sources.tables import Workspace, read_table
+from tabcycle.sources.tables import FolderTable, Workspace, read_table
+
+LATE_ROWS = "listing_late_rows"
+
+log = logging.getLogger(__name__)
 
 
 def land_replies(landed: DataFrame, workspace: Workspace) -> DataFrame:
@@ -36,19 +43,45 @@ def gate_listings(listings: DataFrame) -> DataFrame:
     return batch_gates(tally_batches(listings, LISTING, [ABSENT_KEYS]), LISTING)
 
 
+def store_arrivals(rows: DataFrame, table: FolderTable, workspace: Workspace) -> DataFrame:
+    """Insert the rows whose `raw_id` is new, and return all stored rows of the batches that `rows` belong to.
+
+    New rows of a batch that is already stored are late, and are listed in the table `LATE_ROWS` as well.
+    """
+    stored = table.read_if_exists()
+    if stored is None:
+        return table.append(rows)
+    known = present_batches(stored, rows, "batch_id")
+    new = stage(absent_rows(rows, known, "raw_id"))
+    late = present_batches(new.select(*KEY, "batch_id"), known, "batch_id")
+    log.info("Found %d late rows", workspace.table(LATE_ROWS).insert_if_absent(late, "raw_id").count())
+    return known.unionByName(table.append(new))
+
+
 def append_clean(listings: DataFrame, gates: DataFrame, workspace: Workspace) -> DataFrame:
-    """Note the refused batches, append the priced listings of new passing ones, and return the clean table."""
-    clean, gates = workspace.table("listings_clean"), broadcast_if_small(gates)
-    workspace.table("listing_refused_batches").append_new_batches(gates.filter("NOT passed"), "batch_id")
-    passing = listings.join(gates.filter("passed"), "batch_id", "left_semi")
-    typed = typed_features(passing, LISTING, number_default=0.0, text_default=UNKNOWN)
-    clean.append_new_batches(typed.select(*KEY, "batch_id", *LISTING.fields), "batch_id")
+    """Bring the clean table and the list of refused batches up to date with these whole batches; return the former.
+
+    Late rows may turn a batch's verdict either way, and then all its rows enter the table or leave it.
+    """
+    clean, refusals = workspace.table("listings_clean"), workspace.table("listing_refused_batches")
+    gates = broadcast_if_small(gates)
+    passed, refused = gates.filter("passed"), gates.filter("NOT passed")
+    earlier = [absent_rows(refusals.read(), gates, "batch_id")] if refusals.exists() else []
+    refusals.replace(union_batches([*earlier, refused]))
+
+    typed = typed_features(listings.join(passed, "batch_id", "left_semi"), LISTING, 0.0, UNKNOWN)
+    stored = clean.read_if_exists()
+    if stored is not None:
+        if not stored.join(refused, "batch_id", "left_semi").isEmpty():
+            stored = clean.replace(absent_rows(stored, refused, "batch_id"))
+        typed = absent_rows(typed, stored.join(passed, "batch_id", "left_semi"), "raw_id")
+    clean.append(typed.select(*KEY, "batch_id", *LISTING.fields))
     return clean.read()
 
 
 def build_clean_layer(raw: DataFrame, workspace: Workspace) -> DataFrame:
-    """Gate and clean raw batches, parsing each record once."""
-    listings = stage(parse_listings(raw))
+    """Gate and clean raw records. Late ones are judged together with the rest of their batch."""
+    listings = store_arrivals(parse_listings(raw), workspace.table("listings_parsed"), workspace)
     return append_clean(listings, gate_listings(listings), workspace)
 
 

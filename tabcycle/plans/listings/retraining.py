@@ -13,11 +13,11 @@ from tabcycle.ml.registry import ModelRegistry, Run
 from tabcycle.operators.drift import new_categories
 from tabcycle.operators.evaluation import regression_metrics
 from tabcycle.operators.gating import batch_gates, retrain_decisions, summarize_batches
-from tabcycle.operators.relational import absent_batches
+from tabcycle.operators.relational import absent_batches, present_batches
 from tabcycle.operators.selection import PROMOTED, REJECTED, SKIPPED, lowers_error
 from tabcycle.operators.splitting import SPLIT, split_random
 from tabcycle.plans.listings.drift import BATCH, PLACES
-from tabcycle.plans.listings.layers import append_clean
+from tabcycle.plans.listings.layers import append_clean, store_arrivals
 from tabcycle.plans.listings.schema import KEY, LISTING, PRICE, parse_listings, read_raw_listings
 from tabcycle.plans.listings.training import MODEL_NAME, PRICE_FOREST, fit_price_model
 from tabcycle.runtime import checkpoint, collect_bounded, concurrently, local_frame, stage
@@ -37,31 +37,41 @@ CANDIDATES_AT_ONCE = 3
 log = logging.getLogger(__name__)
 
 
+def _outdated_batches(raw: DataFrame, summary: DataFrame) -> DataFrame:
+    """The batches that have more stored records than their summary counts."""
+    counts = raw.groupBy(*BATCH).agg(F.count("*").alias("n_records"))
+    return counts.join(batch_gates(summary, LISTING), [*BATCH, "n_records"], "left_anti")
+
+
 def _absorb_batches(raw: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Store, gate and clean the new batches. Returns the clean table and the summary of all batches.
+    """Store, gate and clean the new records. Returns the clean table and the summary of all batches.
 
-    A batch's summary is stored last and marks it as absorbed, so its JSON is never parsed again.
+    A batch's summary is stored last and marks it as absorbed, so its JSON is parsed again only if rows come late.
     """
     stored, summaries = workspace.table("listings_raw"), workspace.table("listing_summaries")
-    stored.append_new_batches(raw, "batch_id")
-    listings = stage(parse_listings(absent_batches(stored.read(), summaries.read_if_exists(), "batch_id")))
+    store_arrivals(raw, stored, workspace)
+    records, known = stored.read(), summaries.read_if_exists()
+    if known is not None:
+        records = present_batches(records, _outdated_batches(records, known), "batch_id")
+    listings = stage(parse_listings(records))
     summary = summarize_batches(listings, LISTING)
     clean = append_clean(listings, batch_gates(summary, LISTING), workspace)
-    summaries.append(summary)
+    if known is None or present_batches(known, summary, "batch_id").isEmpty():
+        summaries.append(summary)
+    else:
+        summaries.replace(absent_batches(known, summary, "batch_id").unionByName(summary))
     return clean, summaries.read()
 
 
-def _report_new_places(summary: DataFrame, workspace: Workspace) -> None:
-    passing = batch_gates(summary, LISTING).filter("passed")
-    places = summary.filter(F.col("field_name").isin(*PLACES)).join(passing, BATCH, "left_semi")
-    workspace.table("listing_new_places").append_new_batches(new_categories(places), "batch_id")
+def _passing(summary: DataFrame) -> DataFrame:
+    return present_batches(summary, batch_gates(summary, LISTING).filter("passed"), "batch_id")
 
 
 def _pending_batches(summary: DataFrame, finished: DataFrame | None) -> list[Row]:
-    """The decisions on the batches that passed the gates and have no history row yet, in order."""
+    """The decisions on the summarized batches that have no history row yet, in order."""
     undecided = absent_batches(summary, finished, "batch_id")
     history = None if finished is None else summary.join(finished, BATCH, "left_semi")
-    sizes = batch_gates(undecided, LISTING).filter("passed").selectExpr(*BATCH, "n_records - n_unlabelled AS n_priced")
+    sizes = batch_gates(undecided, LISTING).selectExpr(*BATCH, "n_records - n_unlabelled AS n_priced")
     n_clean = F.col("n_history") + F.col("n_priced")
     trainable = F.col("retrain") & (n_clean >= MIN_ROWS)
     decisions = retrain_decisions(undecided, LISTING, history).join(sizes, BATCH)
@@ -104,15 +114,17 @@ def read_history(workspace: Workspace) -> DataFrame:
 
 
 def retrain_on_drift(raw: DataFrame, workspace: Workspace, forest: RegressionForest = PRICE_FOREST) -> DataFrame:
-    """Take in whole raw batches, train a candidate for each that calls for one, and return the audit history.
+    """Take in raw batches, train a candidate for each that calls for one, and return the audit history.
 
     All batches are gated and tested together, and their candidates train side by side. Only the
     verdicts come one after another, because each sets the bar for the next. Neither a batch with
-    a history row nor a recorded candidate is ever repeated.
+    a history row nor a recorded candidate is ever repeated. Late rows are stored, cleaned and
+    reported, and count for all later batches, but a verdict already given stays.
     """
     registry, history = ModelRegistry(workspace), workspace.table(HISTORY_TABLE)
     clean, summary = _absorb_batches(raw, workspace)
-    _report_new_places(summary, workspace)
+    summary = _passing(summary)
+    workspace.table("listing_new_places").replace(new_categories(summary.filter(F.col("field_name").isin(*PLACES))))
     latest_promotion = F.max_by("candidate_mae", F.when(F.col("outcome") == PROMOTED, F.col("n_clean")))
     last_finished, champion_mae = read_history(workspace).agg(F.max("batch_id"), latest_promotion).first()
     pending = _pending_batches(summary, history.read_if_exists())

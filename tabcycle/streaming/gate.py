@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabcycle.operators.drift import DEFAULT_RULES, VALUE, DriftRules
-from tabcycle.operators.gating import RecordSpec, parse_records, retrain_decisions, summarize_batches
-from tabcycle.operators.relational import absent_rows
+from tabcycle.operators.gating import RecordSpec, batch_gates, parse_records, retrain_decisions, summarize_batches
+from tabcycle.operators.relational import absent_batches, absent_rows, present_batches
 from tabcycle.plans.listings.schema import LISTING
-from tabcycle.runtime import broadcast_if_small, checkpoint
+from tabcycle.runtime import checkpoint
 from tabcycle.sources.tables import Workspace
 from tabcycle.streaming.triggers import COMPACT_BEYOND, on_each_trigger
 
-DECISIONS_TABLE, HISTORY_TABLE = "batch_decisions", "history_tallies"
+DECISIONS_TABLE, HISTORY_TABLE, LATE_TABLE = "batch_decisions", "history_tallies", "late_records"
 
 
 def _kept_values(tallies: DataFrame) -> DataFrame:
@@ -22,20 +22,23 @@ def _kept_values(tallies: DataFrame) -> DataFrame:
 def stream_drift_gate(
     raw: DataFrame, payload: str, spec: RecordSpec, workspace: Workspace, rules: DriftRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Append one decision per batch. Triggers must bring whole batches, in the order of their ids.
+    """Append one decision per batch. Triggers should bring whole batches, in the order of their ids.
 
-    The history is kept as counts per value, so a trigger never reads earlier records. A batch
-    that already has a decision is ignored.
+    The history is kept as counts per value, so a trigger never reads earlier records. Records of a
+    batch that already has a decision are late: they are counted in `LATE_TABLE` and join the history
+    unless their batch was refused, but its decision stays.
     """
     decisions, history = workspace.table(DECISIONS_TABLE), workspace.table(HISTORY_TABLE)
 
     def decide(rows: DataFrame, token: str) -> None:
         summary = summarize_batches(parse_records(rows.select("batch_id", payload), payload, spec), spec)
-        undecided = checkpoint(absent_rows(summary, decisions.read_if_exists(), "batch_id"))
+        undecided = checkpoint(absent_batches(summary, decisions.read_if_exists(), "batch_id"))
         # Decisions are stored first: a replay then gets the stored ones back, whatever the history holds by now.
         decided = decisions.append(retrain_decisions(undecided, spec, history.read_if_exists(), rules), token)
-        passing = broadcast_if_small(decided.filter("reason != 'failed_gate'").select("batch_id"))
-        history.append(_kept_values(summary.join(passing, "batch_id")), token)
+        late = absent_rows(batch_gates(summary, spec).select("batch_id", "n_records"), decided, "batch_id")
+        workspace.table(LATE_TABLE).append(late, token)
+        passing = decisions.read().filter("reason != 'failed_gate'")
+        history.append(_kept_values(present_batches(summary, passing, "batch_id")), token)
         history.compact(COMPACT_BEYOND, _kept_values)
 
     return on_each_trigger(raw, decide, workspace, "gate")

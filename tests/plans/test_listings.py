@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from tabcycle.errors import ModelNotFoundError
 from tabcycle.ml.learners import RegressionForest
 from tabcycle.ml.registry import ModelRegistry
-from tabcycle.plans.listings import layers, retraining, serving, sql, training
+from tabcycle.plans.listings import drift, layers, retraining, serving, sql, training
 from tabcycle.plans.listings.schema import read_listings, read_raw_listings
 from tests.support import assert_same_rows, column, rows, run_sql
 
 QUICK_FOREST = RegressionForest(trees=4, max_depth=5)
+RAW = "raw_id bigint, batch_id string, record_data string"
 
 
 def market(batch, size, shift, price):
@@ -31,15 +32,48 @@ def test_retried_files_add_nothing_and_fruitless_ones_are_reported(frame, worksp
     assert rows(workspace.table("listing_failed_replies").read()) == [(1, "empty"), (2, "unreadable")]
 
 
-def test_cleaning_batches_again_adds_no_rows(spark, small, workspace):
+def test_late_rows_are_cleaned_and_cleaning_again_adds_none(spark, small, workspace):
     raw = read_raw_listings(spark, small)
-    layers.build_clean_layer(raw.filter("batch_id < 'run_2026-09-14T08'"), workspace)
+    layers.build_clean_layer(raw.filter("batch_id < 'run_2026-09-14T08' AND raw_id % 9 > 0"), workspace)
+    layers.build_clean_layer(raw, workspace)
     assert_same_rows(layers.build_clean_layer(raw, workspace), run_sql(sql.LISTING_CLEAN_LAYER, small))
     refused = f"SELECT batch_id, missing_keys FROM ({sql.LISTING_BATCH_GATES}) WHERE NOT passed"
     stored = workspace.table("listing_refused_batches").read()
     assert_same_rows(stored.select("batch_id", "missing_keys"), run_sql(refused, small))
 
 
+def test_late_rows_are_reported_and_may_turn_a_verdict_either_way(frame, workspace):
+    rescued, spoiled = market(1, 10, 0, lambda i: i or None), market(2, 10, 0, lambda i: None if i else 5)
+    assert rows(layers.build_clean_layer(frame(RAW, [rescued[0], spoiled[0]]), workspace), "raw_id") == [(2000,)]
+    clean = layers.build_clean_layer(frame(RAW, rescued[1:] + spoiled[1:]), workspace)
+    assert column(clean, "raw_id", "raw_id") == list(range(1001, 1010))
+    assert rows(workspace.table("listing_refused_batches").read(), "batch_id") == [("2",)]
+    assert workspace.table(layers.LATE_ROWS).read().count() == 18
+
+
+def test_the_unpriced_records_of_the_latest_batch_count_towards_its_drift(spark, data_dir):
+    unpriced = [(raw_id, "3", record) for raw_id, _, record in market(4, 50, 90, lambda i: None)]
+    folder = data_dir("listing_records", RAW, [*market(1, 1500, 0, float), *market(3, 200, 0, float), *unpriced])
+    assert rows(drift.listing_latest_batch_drift(spark, folder), "n_drifted", "drifted") == [(5, True)]
+
+
+def test_every_listing_is_priced_well_by_the_saved_champion(spark, small):
+    scored = training.listing_batch_scoring(spark, small).toPandas()
+    assert len(scored) == read_raw_listings(spark, small).count() and scored.predicted.notna().all()
+    assert 1 - ((scored.predicted - scored.price) ** 2).mean() / scored.price.var(ddof=0) >= 0.7
+
+
+def test_predicted_prices_rise_with_the_size_of_the_house(spark, small):
+    answers = serving.price_request_scoring(spark, small).toPandas()
+    assert answers.request_id.is_unique and answers.prediction.rank().corr(answers.house_size.rank()) > 0.5
+
+
+def test_retrained_candidates_miss_by_less_than_a_quarter_of_the_mean_price(spark, small):
+    history = retraining.listing_retrain_on_drift(spark, small).filter("n_clean > 200")
+    worst, mean = history.agg(F.max("candidate_mae")), read_listings(spark, small).agg(F.avg("price"))
+    assert worst.first()[0] < mean.first()[0] / 4
+
+
 def test_the_price_forest_explains_held_out_prices(spark, small):
     scored = training.listing_forest_regressor(spark, small).toPandas()
     train, test = (scored[scored.data_split == name] for name in ("train", "test"))
@@ -65,6 +99,7 @@ def test_requests_are_logged_once_and_fail_without_a_model(spark, small, workspa
         ("early", "Unknown", "failed", None, "No model is available."),
     ]
     assert log.select(F.count_distinct("prediction"), F.count("prediction")).first() == (1, 2)
+    assert log.filter("response_time_ms BETWEEN 0.001 AND 600000 AND abs(waiting_time_ms) > 600000").count() == 5
 
 
 def test_retraining_promotes_skips_rejects_and_resumes_after_a_stop(frame, workspace, monkeypatch):
@@ -75,20 +110,21 @@ def test_retraining_promotes_skips_rejects_and_resumes_after_a_stop(frame, works
         *market(4, 600, 40, lambda i: 1300),
         *market(5, 300, 80, lambda i: 9000 * (i % 7)),
     ]
-    raw = frame("raw_id bigint, batch_id string, record_data string", batches)
+    raw = frame(RAW, batches)
+    on_time = raw.filter("raw_id NOT BETWEEN 2040 AND 2049")
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ModelRegistry, "crown", stop)
-        retraining.retrain_on_drift(raw.filter("batch_id < 3"), workspace, QUICK_FOREST)
-    retraining.retrain_on_drift(raw.filter("batch_id < 4"), workspace, QUICK_FOREST)
+        retraining.retrain_on_drift(on_time.filter("batch_id < 3"), workspace, QUICK_FOREST)
+    retraining.retrain_on_drift(on_time.filter("batch_id < 4"), workspace, QUICK_FOREST)
     history = retraining.retrain_on_drift(raw, workspace, QUICK_FOREST)
 
     assert rows(history, "batch_id", "reason", "n_clean", "outcome") == [
         ("1", "cold_start", 100, "PROMOTED"),
-        ("2", "stable", 150, "SKIPPED"),
+        ("2", "stable", 140, "SKIPPED"),
         ("4", "drift", 750, "PROMOTED"),
         ("5", "drift", 1050, "REJECTED"),
     ]
@@ -98,3 +134,4 @@ def test_retraining_promotes_skips_rejects_and_resumes_after_a_stop(frame, works
     assert rows(registry.versions(), "model_version", "model_alias") == [(1, None), (2, "champion")]
     assert registry.runs().count() == 3
     assert rows(workspace.table("listing_new_places").read(), "category") == [("city 40",), ("city 80",)]
+    assert [workspace.table(name).read().count() for name in (layers.LATE_ROWS, "listings_clean")] == [10, 1050]

@@ -1,5 +1,6 @@
 """Streams are fed file by file, stopped between triggers, and made to replay a trigger."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -95,6 +96,15 @@ def test_streamed_decisions_equal_those_made_at_once(play, spark, workspace, mon
     assert_same_rows(workspace.table(gate.DECISIONS_TABLE).read(), run_sql(LISTING_RETRAIN_DECISIONS, data_dir))
 
 
+def test_late_records_are_reported_and_join_the_history_but_change_no_decision(play, frame, workspace):
+    record = json.dumps(dict.fromkeys(LISTING.fields, 1))
+    pieces = [frame("batch_id string, record_data string", [(name, record) for name in names]) for names in ("aa", "ab")]
+    play(gate.stream_listing_gate, pieces, gate.LATE_TABLE)
+    assert rows(workspace.table(gate.DECISIONS_TABLE).read(), "batch_id", "n_records") == [("a", 2), ("b", 1)]
+    assert rows(workspace.table(gate.LATE_TABLE).read()) == [("a", 1)]
+    assert workspace.table(gate.HISTORY_TABLE).read().filter("field_name = 'bed'").agg(F.sum("n_kept")).first()[0] == 4
+
+
 def test_a_running_stream_follows_the_champion_unless_it_cannot_be_loaded(spark, frame, workspace):
     schema = "request_id string, arrival_no bigint, received_at timestamp, body string"
     listings, forest = read_listings(spark, data_folder("sf0.001")), RegressionForest(trees=1, max_depth=2)
