@@ -19,7 +19,7 @@ from tabcycle.operators import spatial
 from tabcycle.operators.features import fit_scales, standard_scale
 from tabcycle.operators.ordering import first_rows
 from tabcycle.operators.spatial import Cells, as_matrix, scan_block
-from tabcycle.runtime import checkpoint, shuffle_partitions
+from tabcycle.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 # The task code travels with the job, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(spatial)
@@ -97,7 +97,9 @@ class NeighbourIndex:
         radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(float("inf")))
         bounded = at_home.select("vector", radius.alias("radius"))
         probes = bounded.mapInArrow(reach_out, "vector array<double>, radius double, cell int")
-        return queries.join(self._closest(at_home.union(self._scan(probes, norm, slack, decimals))), "vector")
+        # As a stored table, the answers are broadcast or let adaptive execution split a much-repeated query.
+        answers = broadcast_if_small(self._closest(at_home.union(self._scan(probes, norm, slack, decimals))))
+        return queries.join(answers, "vector")
 
     def _closest(self, found: DataFrame) -> DataFrame:
         """Merge what the blocks found for a query; each has sent at most k."""
