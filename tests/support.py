@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def request_bodies(data_dir: str, table: str) -> dict[int, str | None]:
+    """The bodies of a sample table of requests, by their arrival_no."""
+    requests = run_sql(f"SELECT arrival_no, body FROM {table}", data_dir).to_pydict()
+    return dict(zip(*requests.values(), strict=True))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
