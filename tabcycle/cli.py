@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle import plans
+from tabcycle.errors import DataQualityError
 from tabcycle.plans.cover import exports, feed
 from tabcycle.plans.cover.exploration import profile_plots
 from tabcycle.plans.cover.schema import REPLY_SCHEMA
 from tabcycle.plans.cover.serving import score_instance_requests, score_positional_requests
-from tabcycle.plans.cover.training import compare_preparations, train_cover_forest
+from tabcycle.plans.cover.training import (
+    compare_preparations,
+    retrain_on_feed,
+    train_cover_forest,
+    train_with_growing_vocabulary,
+)
 from tabcycle.plans.encounters.exploration import profile_csv
 from tabcycle.plans.encounters.layers import ingest_csv
 from tabcycle.plans.encounters.serving import score_any_readmission_requests, score_readmission_requests
@@ -25,6 +31,7 @@ from tabcycle.plans.listings import layers
 from tabcycle.plans.listings.retraining import retrain_on_drift
 from tabcycle.plans.listings.schema import RAW_SCHEMA
 from tabcycle.plans.listings.serving import score_price_requests, sort_price_requests
+from tabcycle.plans.models.inputs import check_inputs
 from tabcycle.plans.penguins.loading import load_landed_csv, refresh_curated
 from tabcycle.plans.penguins.search import search_families
 from tabcycle.plans.penguins.serving import score_encoded_requests, score_species_requests
@@ -58,25 +65,50 @@ def _csv_to_csv(job: Callable, spark: SparkSession, arguments: argparse.Namespac
     return job(spark, _csv(arguments), arguments.output)
 
 
-def _from_parquet(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return job(spark.read.parquet(arguments.input), Workspace(spark, arguments.output))
-
-
-def _from_requests(service: str) -> Runner:
-    def run(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-        requests = spark.read.parquet(arguments.input).filter(F.col("service") == service)
-        return job(requests, Workspace(spark, arguments.output))
-
-    return run
+def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, str]:
+    return {name: getattr(arguments, name) for name in OPTIONS if name in inspect.signature(job).parameters}
 
 
+def _from_parquet(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return job(spark.read.parquet(arguments.input), Workspace(spark, arguments.output), **_options(job, arguments))
+
+
+def _from_requests(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """A table without a `service` column belongs to one service and is taken whole."""
+    requests = spark.read.parquet(arguments.input)
+    if "service" in requests.columns:
+        if arguments.service is None:
+            raise DataQualityError("The table holds the requests of several services; choose one with --service.")
+        requests = requests.filter(F.col("service") == arguments.service)
+    options = _options(job, arguments)
+    if "inside" in options:
+        options["inside"] = options["inside"] or ENVELOPES.get(arguments.service)
+    return job(requests, Workspace(spark, arguments.output), **options)
+
+
+# A job that has a parameter of one of these names gets an option for it.
+OPTIONS = {
+    "inside": "the key of the object that holds a body's fields; by default, as the service sends them",
+    "model_name": "the registered model",
+    "store": "a JDBC URL or a folder for the tables; by default, the workspace",
+}
+# The service that a command reads unless told otherwise, and the key under which a service wraps its named fields.
+SERVICES = {
+    "birds-score": "species",
+    "plots-score": "cover",
+    "plots-score-many": "cover_batch",
+    "stays-score": "readmission",
+    "listings-validate": "price",
+    "listings-score": "price",
+}
+ENVELOPES = {"readmission": "features"}
 JOBS: dict[str, tuple[Callable, Runner]] = {
     "birds-load-landed": (load_landed_csv, _from_parquet),
     "birds-refresh": (refresh_curated, _from_csv),
     "birds-train": (refresh_and_train, _from_csv),
     "birds-search": (search_families, _from_csv),
-    "birds-score": (score_species_requests, _from_requests("species")),
-    "birds-score-encoded": (score_encoded_requests, _from_requests("species")),
+    "birds-score": (score_species_requests, _from_requests),
+    "birds-score-encoded": (score_encoded_requests, _from_requests),
     "plots-convert": (exports.convert_wide_csv, _csv_to_csv),
     "plots-export": (exports.export_datasets, _csv_to_csv),
     "plots-profile": (profile_plots, _from_parquet),
@@ -84,20 +116,23 @@ JOBS: dict[str, tuple[Callable, Runner]] = {
     "plots-standardize": (feed.prepare_standardized, _from_parquet),
     "plots-compare": (compare_preparations, _from_parquet),
     "plots-train": (train_cover_forest, _from_parquet),
-    "plots-score": (score_positional_requests, _from_requests("cover")),
-    "plots-score-many": (score_instance_requests, _from_requests("cover_batch")),
+    "plots-train-growing": (train_with_growing_vocabulary, _from_parquet),
+    "plots-retrain": (retrain_on_feed, _from_parquet),
+    "plots-score": (score_positional_requests, _from_requests),
+    "plots-score-many": (score_instance_requests, _from_requests),
     "stays-profile": (profile_csv, _from_csv),
     "stays-ingest": (ingest_csv, _from_csv),
     "stays-promote": (ingest_and_promote, _from_csv),
     "stays-crown-forest": (crown_forest_from_csv, _from_csv),
-    "stays-score": (score_readmission_requests, _from_requests("readmission")),
-    "stays-score-any": (score_any_readmission_requests, _from_requests("readmission")),
+    "stays-score": (score_readmission_requests, _from_requests),
+    "stays-score-any": (score_any_readmission_requests, _from_requests),
     "listings-land": (layers.land_replies, _from_parquet),
     "listings-flatten": (layers.flatten_listings, _from_parquet),
     "listings-clean": (layers.build_clean_layer, _from_parquet),
     "listings-retrain": (retrain_on_drift, _from_parquet),
-    "listings-validate": (sort_price_requests, _from_requests("price")),
-    "listings-score": (score_price_requests, _from_requests("price")),
+    "listings-validate": (sort_price_requests, _from_requests),
+    "listings-score": (score_price_requests, _from_requests),
+    "models-check-inputs": (check_inputs, _from_requests),
 }
 # Each stream with the schema of the files that it watches.
 STREAMS: dict[str, tuple[Callable, str]] = {
@@ -163,6 +198,12 @@ def _parser() -> argparse.ArgumentParser:
         if reads_csv:
             command.add_argument("--columns", help="comma-separated names for files that have no header")
             command.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+        if runner is _from_requests:
+            command.add_argument("--service", default=SERVICES.get(name), help="whose requests to take from the table")
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in OPTIONS:
+                needed = parameter.default is parameter.empty
+                command.add_argument(f"--{option.replace('_', '-')}", required=needed, help=OPTIONS[option])
 
     for name, (job, schema) in STREAMS.items():
         command = _add_command(commands, name, job, partial(_run_stream, job, schema), "the folder to watch")

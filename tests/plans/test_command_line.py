@@ -3,10 +3,14 @@ import json
 import pytest
 
 from tabcycle import cli
+from tabcycle.errors import DataQualityError
+from tabcycle.ml.learners import Forest
+from tabcycle.plans.encounters.schema import read_stays
+from tabcycle.plans.encounters.training import load_and_crown_forest
 from tabcycle.plans.penguins.sql import COMPLETE_BIRDS
 from tabcycle.plans.serving.sql import REQUEST_SUMMARY
 from tabcycle.session import STREAM_SETTINGS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, column, run_sql
 
 
 def test_a_job_runs_from_a_file_without_line_numbers(spark, sample_csv, small, workspace, capsys):
@@ -38,3 +42,23 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(spark, workspace, tmp_pa
     cli.main(["show", workspace.root, "first_requests"])
     printed = capsys.readouterr().out
     assert "first body" in printed and "second body" not in printed
+
+
+def test_a_scoring_command_takes_the_service_and_unwraps_its_bodies(spark, small, workspace):
+    load_and_crown_forest(read_stays(spark, small), "file", workspace, Forest(trees=1, max_depth=4))
+    command = ["stays-score-any", f"{small}/predict_requests.parquet", workspace.root]
+    with pytest.raises(DataQualityError, match="--service"):
+        cli.main(command)
+    cli.main([*command, "--service", "readmission"])
+    inputs = column(workspace.table("any_readmission_log").read(), "input_data", "arrival_no")
+    assert len(set(inputs)) > len(inputs) / 2
+
+    forms = [f"{small}/stay_form_requests.parquet", workspace.root]
+    cli.main(["models-check-inputs", *forms, "--model-name", "any_readmission"])
+    assert not workspace.table("any_readmission_refused_inputs").read().filter("cause = 'absent'").isEmpty()
+
+
+def test_the_growing_vocabulary_model_is_trained_and_then_served(small, workspace, capsys):
+    cli.main(["plots-train-growing", f"{small}/cover_replies.parquet", workspace.root])
+    cli.main(["plots-score", f"{small}/predict_requests.parquet", workspace.root])
+    assert "success" in capsys.readouterr().out and workspace.table("vocabulary").exists()
