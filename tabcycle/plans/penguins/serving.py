@@ -11,12 +11,13 @@ from tabcycle.ml.model import Model
 from tabcycle.ml.registry import ModelRegistry
 from tabcycle.ml.scoring import score_by_model_name, write_prediction_jsonl
 from tabcycle.operators.requests import BAD_FIELDS, Field, validate_positional, validate_requests
+from tabcycle.plans.penguins.loading import replace_encoded
 from tabcycle.plans.penguins.schema import CATEGORICAL, LABEL, MEASURES, complete_birds, read_birds
-from tabcycle.plans.penguins.search import ENCODED_FEATURES, MODEL_NAMES
+from tabcycle.plans.penguins.search import ENCODED_FEATURES, MODEL_NAMES, ONE_OF_EACH, search_species_models
 from tabcycle.plans.penguins.training import SERVED_MODELS, train_served_models
 from tabcycle.plans.serving.schema import read_requests
 from tabcycle.runtime import checkpoint, concurrently
-from tabcycle.sources.tables import Workspace
+from tabcycle.sources.tables import Workspace, read_table
 
 REQUEST_FIELDS = (
     *[Field(name, "text") for name in CATEGORICAL],
@@ -37,7 +38,7 @@ def _route(checked: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 
 def score_encoded_requests(requests: DataFrame, workspace: Workspace) -> DataFrame:
-    """Score requests of seven encoded numbers with the searched model that they name, by default the forest.
+    """Score requests of seven encoded numbers with the family or searched model that they name, by default the forest.
 
     Each family answers with its Production version, or else its latest.
     """
@@ -46,7 +47,7 @@ def score_encoded_requests(requests: DataFrame, workspace: Workspace) -> DataFra
     if not versions:
         raise ModelNotFoundError("No search has registered a species model.")
     models = dict(concurrently(lambda version: (version.model_name, registry.load(version)), versions))
-    named = requests.fillna({"model_name": MODEL_NAMES["forest"]})
+    named = requests.fillna({"model_name": "forest"}).replace(MODEL_NAMES, subset="model_name")
     checked = validate_positional(named, "body", ENCODED_FIELDS, inside="features")
     return _route(checked, models).select("arrival_no", "model_name", "outcome", LABEL)
 
@@ -70,3 +71,11 @@ def species_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, "birds")
     train_served_models(checkpoint(complete_birds(read_birds(spark, data_dir))), workspace)
     return score_species_requests(read_requests(spark, data_dir, "species"), workspace)
+
+
+def encoded_species_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positional request answered by the Production model of the family that it asks for."""
+    workspace = Workspace.scratch(spark, "birds")
+    encoded = replace_encoded(read_birds(spark, data_dir), workspace)
+    search_species_models(encoded, ONE_OF_EACH, workspace, "bird_families")
+    return score_encoded_requests(read_table(spark, data_dir, "bird_vector_requests", heavy=True), workspace)

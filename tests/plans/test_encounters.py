@@ -139,3 +139,29 @@ def test_column_types_are_inferred_around_the_missing_marker(spark, tmp_path):
         ("id", "bigint", "numeric", 0),
         ("weight", "double", "numeric", 1),
     ]
+
+
+def test_every_labelled_stay_is_in_one_of_the_three_sets(spark, small):
+    labelled = "SELECT line_no, (readmitted = '<30')::INT AS target FROM encounters WHERE readmitted NOT IN ('', '?')"
+    split = preparation.encounter_three_way_split(spark, small).filter("data_split IN ('train', 'val', 'test')")
+    assert_same_rows(split.drop("data_split"), run_sql(labelled, small))
+
+
+def test_the_champion_forest_finds_returning_patients_among_held_out_stays(spark, small):
+    test = training.encounter_forest_champion(spark, small).filter("data_split = 'test'").toPandas()
+    assert (test.predicted == test.target).mean() >= 0.6
+    assert 2 * (test.predicted * test.target).sum() / (test.predicted.sum() + test.target.sum()) >= 0.5
+
+
+def test_logistic_scores_are_calibrated_and_higher_for_early_readmissions(spark, small):
+    scored = training.readmission_logistic_fit(spark, small).toPandas()
+    late, early = scored.groupby("target").score.mean()
+    assert scored.score.mean() == pytest.approx(scored.target.mean(), abs=1e-3) and early > 2 * late
+
+
+@pytest.mark.parametrize("job", [serving.readmission_request_scoring, serving.any_readmission_request_scoring])
+def test_answers_depend_on_what_each_request_says(spark, small, job):
+    answers = job(spark, small).toPandas()
+    scored = answers[answers.outcome == "success"]
+    assert answers.arrival_no.is_unique and scored.score.nunique() > len(answers) / 2
+    assert (scored.prediction == (scored.score > 0.5)).all() and answers.score.count() == len(scored)

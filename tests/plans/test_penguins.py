@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter
 
@@ -11,7 +12,7 @@ from tabcycle.ml.learners import Forest, Neighbours
 from tabcycle.ml.search import grid
 from tabcycle.plans.penguins import loading, preparation, search, serving, sql, training
 from tabcycle.plans.penguins.schema import COLUMNS, MEASURES, read_birds
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, request_bodies, rows, run_sql
 
 BIRD = dict(zip(MEASURES, (40.0, 15.0, 200, "4500"), strict=True), island="Nowhere", sex="male", study_year=2024)
 
@@ -63,6 +64,8 @@ def test_classifiers_are_accurate_on_held_out_birds(spark, small, job):
     scored = job(spark, small).toPandas()
     test = scored[scored.data_split == "test"]
     assert test.line_no.nunique() == math.ceil(run_sql(sql.COMPLETE_BIRDS, small).num_rows / 5)
+    model = test.drop(columns=["line_no", "species", "predicted"]).agg(" ".join, axis=1)
+    assert (test.species == test.predicted).groupby(model).mean().min() >= 0.75
     assert (test.species == test.predicted).mean() >= 0.8
 
 
@@ -90,10 +93,29 @@ def test_trained_models_answer_the_requests_that_name_them(spark, sample_csv, wo
     success = ("success", "2026-01-31T08:05:09.120000Z", "Frostbill")
     unknown, invalid = ("unknown_model", None, None), ("invalid", None, None)
     assert answers == [success, success, unknown, invalid, invalid, unknown]
+    serving.score_species_requests(asked, workspace)
     lines = spark.read.json(workspace.path("species_predictions"))
     assert rows(lines, "model", "features.body_mass_g") == [("LR", 4500), ("RF", 4500)]
 
 
+@pytest.mark.parametrize(
+    "job, table, measures_of, n_models",
+    [
+        (serving.species_request_scoring, "predict_requests", lambda body: [body[name] for name in MEASURES], 2),
+        (serving.encoded_species_request_scoring, "bird_vector_requests", lambda body: body["features"][:4], 6),
+    ],
+    ids=["named", "positional"],
+)
+def test_each_served_model_mostly_names_the_nearest_species(spark, small, job, table, measures_of, n_models):
+    answers = job(spark, small).filter("outcome = 'success'").toPandas()
+    bodies, birds = request_bodies(small, table), run_sql(sql.COMPLETE_BIRDS, small).to_pandas()
+    means, spreads = birds.groupby("species")[list(MEASURES)].mean(), birds[list(MEASURES)].std()
+    asked = [np.array(measures_of(json.loads(bodies[arrival_no])), float) for arrival_no in answers.arrival_no]
+    nearest = [(((means - measures) / spreads) ** 2).sum(axis=1).idxmin() for measures in asked]
+    shares = (answers.species == nearest).groupby(answers.model_name).mean()
+    assert len(shares) == n_models and shares.min() >= 0.7
+
+
 def test_the_grids_hold_the_first_twenty_settings_of_each_family():
     runs = Counter(learner.family for learner in search.FAMILY_GRIDS)
     assert runs == {"forest": 20, "logistic": 20, "tree": 20, "boosting": 20, "knn": 20, "svm": 18}
