@@ -41,7 +41,7 @@ def _subtrees(ranks: list[int], positions: list[int], length: int) -> tuple[list
 
 
 def compact_windows(hashes: Ragged, width: int) -> Windows:
-    """The windows of each row's passages of `width` tokens. The upper half of a hash counts, and the leftmost wins ties."""
+    """The windows of each row's passages of `width` tokens. Hashes rank by their upper half, then by position."""
     values, offsets = hashes
     ranks = values >> POSITION_BITS << POSITION_BITS | np.arange(len(values), dtype=np.uint64)
     # The wide subtrees are those whose root is the minimum of some passage. The rest of the tree is never built.
@@ -66,14 +66,20 @@ def _distinct_counts(rows: np.ndarray) -> np.ndarray:
 
 
 def similar_passages(
-    tokens: np.ndarray, starts: np.ndarray, others: np.ndarray, other_starts: np.ndarray, width: int, similarity: Similarity
+    tokens: np.ndarray,
+    starts: np.ndarray,
+    others: np.ndarray,
+    other_starts: np.ndarray,
+    width: int,
+    similarity: Similarity,
 ) -> np.ndarray:
     """Which pairs of passages have sets of tokens that are similar enough."""
     similar = fingerprints(tokens, starts, width) == fingerprints(others, other_starts, width)
     unequal = np.flatnonzero(~similar)
     for low in range(0, len(unequal), _PASSAGES_AT_ONCE):
         pairs = unequal[low : low + _PASSAGES_AT_ONCE]
-        own, other = sliding_window_view(tokens, width)[starts[pairs]], sliding_window_view(others, width)[other_starts[pairs]]
+        own = sliding_window_view(tokens, width)[starts[pairs]]
+        other = sliding_window_view(others, width)[other_starts[pairs]]
         union = _distinct_counts(np.hstack((own, other)))
         similar[pairs] = similarity.reached(_distinct_counts(own) + _distinct_counts(other) - union, union)
     return similar

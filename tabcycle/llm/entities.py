@@ -99,8 +99,8 @@ def names_in(text: Column) -> Column:
 
 def mention_pattern(name_words: Column) -> Column:
     """What to replace in a text: every form of personal data, and its own people's names wherever they stand."""
-    names = F.when(F.size(name_words) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(name_words, "|"), F.lit(")")))
-    return F.concat_ws("", F.lit(f"{_START}(?:{_ANY_FORM}"), names, F.lit(f"){_END}"))
+    names = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(name_words, "|"), F.lit(")"))
+    return F.concat_ws("", F.lit(f"{_START}(?:{_ANY_FORM}"), F.when(F.size(name_words) > 0, names), F.lit(f"){_END}"))
 
 
 def role_of(mention: Column, names: Column) -> Column:

@@ -43,7 +43,7 @@ class NameStyle(NamedTuple):
 # Invented syllables and typical endings, separated by spaces.
 NAME_STYLES = {
     "Latin": NameStyle(
-        syllables="ba be ca co da de do fa fe ga jo ka la le li lo ma me mi mo na ne ni no pa ra re ro sa se ta te va vi",
+        syllables="ba be ca co da de do fa fe ga jo ka la le li lo ma me mi mo na ne ni no pa ra re ro sa se ta te vi",
         female="lina na ra bella lia ssa nette rine",
         male="ro nio rik mon las do bert vin",
         surname="rton nson rez lman rdi wick nner ley",

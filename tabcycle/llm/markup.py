@@ -8,7 +8,9 @@ from html import unescape
 from xxhash import xxh64_intdigest
 
 # Elements that lay a page out. Siblings of the same look are told apart by their order.
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main menu nav section td tr".split())
+CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section td tr".split()
+)
 # Elements of running text. Siblings of the same look are one node, since their number varies from page to page.
 PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table "
@@ -129,7 +131,8 @@ class Page:
             parent.siblings_seen[label] = order = parent.siblings_seen.get(label, 0) + 1
             label = f"{label} {order}"
         if label not in parent.children:
-            parent.children[label] = Node(xxh64_intdigest(label.encode(), parent.key) >> 1, parent, role, look, furniture)
+            key = xxh64_intdigest(label.encode(), parent.key) >> 1
+            parent.children[label] = Node(key, parent, role, look, furniture)
             self.nodes.append(parent.children[label])
         self._open.append((tag, parent.children[label]))
         self._open_tags[tag] += 1

@@ -44,7 +44,7 @@ class PassageRules:
 
     def __post_init__(self):
         if not (1 <= self.min_collisions <= self.hashes and 1 <= self.width < 2**15):
-            raise ValueError("A passage has from 1 to 32,767 shingles, and needs from one to all of its hashes to collide.")
+            raise ValueError("A passage has 1 to 32,767 shingles, and needs from one to all of its hashes to collide.")
 
     @property
     def width(self) -> int:
@@ -63,7 +63,8 @@ def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator
     for batch in sliced(batches, "text"):
         shingles, doc_ids = rules.shingles(batch["text"]), batch["doc_id"].to_numpy()
         for order in arrays.odd_multipliers(rules.hashes):
-            value, row, centre, first, last = compact_windows(Ragged(shingles.values * order, shingles.offsets), rules.width)
+            hashes = Ragged(shingles.values * order, shingles.offsets)
+            value, row, centre, first, last = compact_windows(hashes, rules.width)
             yield value.view(np.int64), doc_ids[row], centre, centre - first, centre - last
 
 
@@ -169,7 +170,8 @@ def _repeated_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     quoted = materialize(map_batches(sources, _quote_sources, f"{_CANDIDATES}, quote binary", rules))
 
     answered = F.collect_list(F.struct("start", "end", "shift", "source", "quote")).alias("candidates")
-    verdicts = materialize(map_batches(quoted.groupBy("doc_id").agg(answered).join(docs, "doc_id"), _verify, _VERDICTS, rules))
+    suspects = quoted.groupBy("doc_id").agg(answered).join(docs, "doc_id")
+    verdicts = materialize(map_batches(suspects, _verify, _VERDICTS, rules))
     verbatim = _after_first_holder(verdicts.filter("key IS NOT NULL"), "start").filter("source < doc_id")
     return verdicts.filter("key IS NULL").unionByName(verbatim.select(*verdicts.columns))
 

@@ -58,7 +58,8 @@ def _branches(page: Page) -> list[_Branch]:
     for branch in reversed(branches[1:]):
         large, parent = 2 * branch.n_chars > page_chars, branch.parent
         titled = branch.has_heading and (large or branch.in_article)
-        branch.furniture = branch.node.furniture and not (branch.has_main or titled or large and branch.node.tag == "form")
+        wraps_article = branch.has_main or titled or (large and branch.node.tag == "form")
+        branch.furniture = branch.node.furniture and not wraps_article
         parent.n_chars += branch.n_chars
         parent.has_main |= branch.has_main
         parent.has_heading |= branch.has_heading and not branch.furniture
@@ -87,11 +88,8 @@ def _weigh(branches: list[_Branch], tree: Mapping[int, Importance]) -> None:
 def _scope(branches: list[_Branch]) -> _Branch:
     """The marked article if it is credible; else the smallest branch with the heading and most important text."""
     root = branches[0]
-    marked = [
-        branch
-        for branch in branches
-        if branch.node.tag in ("article", "main") and branch.mass and (branch.has_heading or 4 * branch.mass >= root.mass)
-    ]
+    marked = [branch for branch in branches if branch.node.tag in ("article", "main") and branch.mass]
+    marked = [branch for branch in marked if branch.has_heading or 4 * branch.mass >= root.mass]
     if marked:
         return max(marked, key=lambda branch: (branch.has_heading, branch.node.tag == "article", branch.mass))
     titled = (branch for branch in reversed(branches) if branch.has_heading and branch.node.tag != "h1")
@@ -114,14 +112,15 @@ def article_blocks(page: Page, tree: Mapping[int, Importance]) -> list[str]:
     cut, trunk = NOISE_SHARE * core.own, {branch.node.key for branch in core.lineage()}
     # Plain paragraphs, lists and headings beside the core are the article's, even if other pages have them too.
     body = core.parent if core.node.tag in PROSE else core
-    running_text = {branch.node.key for branch in (body, scope) if branch.parent and (branch is body or branch.in_article)}
+    bodies = (body, scope) if scope.in_article else (body,)
+    running_text = {branch.node.key for branch in bodies if branch.parent}
     kept, spoken = set(trunk), set()
     for key, branch in inside.items():
         node, parent = branch.node, branch.parent and branch.parent.node.key
         if parent in running_text and not node.look and (node.tag in PROSE or node.tag in ("section", "tr", "td")):
             running_text.add(key)
-        if key in running_text or parent in kept and branch.composite >= cut:
+        if key in running_text or (parent in kept and branch.composite >= cut):
             kept.add(key)
-        if key in running_text or key in kept and branch.own >= cut:
+        if key in running_text or (key in kept and branch.own >= cut):
             spoken.add(key)
     return [text for node, text in page.blocks if node.key in spoken]

@@ -38,7 +38,7 @@ def _pour(nodes: DataFrame, loads: np.ndarray, total: int) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
-    """The nodes that would have more neighbours in a `target` shard. Of equal targets, the earliest neighbour's wins."""
+    """The nodes that would have more neighbours in a `target` shard. The earliest neighbour breaks a tie."""
     neighbours = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     votes = (
         edges.join(neighbours, "neighbour")
@@ -60,7 +60,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def admit(moves: list[tuple[int, int, int]], loads: np.ndarray, floor: float, capacity: float) -> tuple[list, np.ndarray]:
+def admit(
+    moves: list[tuple[int, int, int]], loads: np.ndarray, floor: float, capacity: float
+) -> tuple[list[bool], np.ndarray]:
     """Which moves of (origin, target, size), listed best first, the quotas allow; and the loads after them.
 
     All are granted at first. A shard that would end over its capacity then refuses its worst arrivals, and one

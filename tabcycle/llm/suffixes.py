@@ -90,8 +90,8 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tu
             begins[borders[(borders >= low) & (borders < low + len(anchors))] - low] = True
             positions = np.flatnonzero(begins)
             rows = arrays.owners(offsets, low + positions)
-            windows = np.diff(positions, append=len(anchors))
-            runs = _Runs(arrays.mix(anchors[positions]), doc_ids[rows], low + positions - offsets[rows], positions, windows)
+            starts, windows = low + positions - offsets[rows], np.diff(positions, append=len(anchors))
+            runs = _Runs(arrays.mix(anchors[positions]), doc_ids[rows], starts, positions, windows)
             yield data, runs.take(low + positions + depth <= offsets[rows + 1])
 
 
@@ -127,7 +127,8 @@ def _fragments(
         runs = runs.take(runs.cell(cells) % scans == scan)
         hot = np.isin(runs.cell(cells), crowded)
         if hot.any():
-            runs = _Runs(*map(np.concatenate, zip(runs.take(~hot), _split_up(data, runs.take(hot), depth), strict=True)))
+            parts = runs.take(~hot), _split_up(data, runs.take(hot), depth)
+            runs = _Runs(*map(np.concatenate, zip(*parts, strict=True)))
         text, lengths = data.tobytes(), runs.windows + depth - 1
         bounds = map(slice, runs.position.tolist(), (runs.position + lengths).tolist())
         coded = pa.array([text[bound] for bound in bounds], pa.binary()).dictionary_encode()

@@ -31,7 +31,7 @@ def _encodes_by_word(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(settings["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
     )
 
@@ -54,8 +54,8 @@ class BatchTokenizer:
     def _encode_texts(self, texts: pa.Array) -> Ragged:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        strings = texts.cast(pa.large_string()).to_pylist()
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
 
     def _encode_words(self, column: pa.Array) -> Ragged:

@@ -64,14 +64,18 @@ def _opened(batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[
             yield segment["first_doc_id"], start, EliasFano(segment["doc_ids"]), EliasFano(segment["boundaries"]), ids
 
 
-def _scan(batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[int, int], packed: bool) -> Iterator[tuple]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[int, int], packed: bool
+) -> Iterator[tuple]:
     for first_doc_id, start, steps, boundaries, ids in _opened(batches, id_type, shard_starts):
         tokens = Ragged(ids.astype("<i4"), boundaries.to_array().astype(np.int64))
         doc_ids = first_doc_id + steps.to_array().view(np.int64)
         yield doc_ids, start + tokens.offsets[:-1], tokens.lengths, tokens.to_binary() if packed else tokens.to_lists()
 
 
-def _select(batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[int, int], wanted: list[int]) -> Iterator:
+def _select(
+    batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[int, int], wanted: list[int]
+) -> Iterator[tuple]:
     for first_doc_id, start, steps, boundaries, ids in _opened(batches, id_type, shard_starts):
         last_doc_id = first_doc_id + steps[len(steps) - 1]
         for doc_id in wanted[bisect_left(wanted, first_doc_id) : bisect_right(wanted, last_doc_id)]:
@@ -83,7 +87,7 @@ def _select(batches: Iterator[pa.RecordBatch], id_type: str, shard_starts: dict[
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. Its rows are `doc_id`, `start` (the tokens of all documents before), `n_tokens` and `token_ids`."""
+    """A written store. Its rows are `doc_id`, `start` (the tokens before it), `n_tokens` and `token_ids`."""
 
     segments: DataFrame
     id_type: str

@@ -24,7 +24,8 @@ class DoubleArrayTrie(NamedTuple):
             for length, byte in enumerate(key):
                 labels[key[:length]].add(byte)
         bases = _place(labels)
-        states = {b"": 0} | {prefix + bytes([byte]): bases[prefix] + byte for prefix in labels for byte in labels[prefix]}
+        states = {prefix + bytes([byte]): bases[prefix] + byte for prefix in labels for byte in labels[prefix]}
+        states[b""] = 0
         size = max(bases.values(), default=0) + 256
         trie = cls(np.zeros(size, np.int32), np.full(size, NOTHING, np.int32), np.full(size, NOTHING, np.int32))
         slots = list(states.values())
@@ -34,7 +35,7 @@ class DoubleArrayTrie(NamedTuple):
         return trie
 
     def prefixes(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Row `n - 1` holds, for each start, the value of the `n` bytes from there, if they are a key within its limit."""
+        """Row `n - 1` holds the value of the `n` bytes from each start, if they are a key within its limit."""
         found, alive, states = [], np.arange(len(starts)), np.zeros(len(starts), np.int32)
         while len(alive) or not found:
             targets = self.base[states] + data[starts[alive] + len(found)]

@@ -63,7 +63,8 @@ class UnigramModel:
         texts = utf8(column)
         if self.adds_space:
             filled = texts.lengths > 0
-            texts = Ragged(np.insert(texts.values, texts.offsets[:-1][filled], _SPACE), offsets_of(texts.lengths + filled))
+            spaced = np.insert(texts.values, texts.offsets[:-1][filled], _SPACE)
+            texts = Ragged(spaced, offsets_of(texts.lengths + filled))
         is_space = texts.values == _SPACE
         return encode_by_word(texts, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1, self.segment)
 

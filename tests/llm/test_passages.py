@@ -49,7 +49,8 @@ def test_finds_all_exact_and_nearly_all_near_repeats_and_nothing_else(frame):
     bodies += [text(prose(100 + seed, seed), common, prose(200 + seed, 5)) for seed in range(12)]
     for seed in range(300, 340):
         bodies += [text(prose(seed, 70)), text(prose(seed + 100, 8), edited(prose(seed, 70), seed, 1)[5:])]
-    bodies += [text(prose(6, 60) * 2), text(prose(7, 30), common[:30], prose(8, 30)), "ha " * 80, "ha " * 60, *ODD_TEXTS]
+    bodies += [text(prose(6, 60) * 2), text(prose(7, 30), common[:30], prose(8, 30))]
+    bodies += ["ha " * 80, "ha " * 60, *ODD_TEXTS]
 
     found, n_alike, n_removed = rows(remove_repeated_passages(frame(DOCS, list(enumerate(bodies))))), 0, 0
     for row, body, (equal, alike) in zip(found, bodies, brute_force(bodies), strict=True):

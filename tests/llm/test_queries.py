@@ -52,7 +52,8 @@ def test_the_decisions_of_every_stage_of_the_pipeline_take_effect(spark, frame,
     address, item, clean = "jo.doe@example.org", prose(500, 20), {seed: text(prose(seed, 120)) for seed in range(60)}
     flawed = [text(prose(501, 120), [address]), " | ".join(prose(502, 120)), "short", None, clean[1], clean[1]]
     flawed += [text(edited(prose(2, 120), 1, 1)), text(prose(503, 100), item[3:15])]
-    docs = [(doc_id, body, "en", None, len(body or ""), 0) for doc_id, body in [*clean.items(), *enumerate(flawed, 100)]]
+    bodies = [*clean.items(), *enumerate(flawed, 100)]
+    docs = [(doc_id, body, "en", None, len(body or ""), 0) for doc_id, body in bodies]
     schema = "doc_id long, text string, lang string, source string, n_chars long, kept int"
     frame(schema, [*docs, docs[5]]).write.parquet(f"{tmp_path}/documents.parquet")
     frame("item_id long, text string", [(1, text(item))]).write.parquet(f"{tmp_path}/benchmark.parquet")

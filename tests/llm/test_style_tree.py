@@ -31,10 +31,10 @@ def unmarked_page(seed):
         ("<p>a &amp; b&#233;\n  <b>c</b>d<br>e<p><i>f<br><P>g</p>h", ["a & bé cd e", "f", "g", "h"]),
         ('<title>t</title><script>var t="</p>"</script><!-- <p>x --><p title="a>b">1 < 2<style>p{}', ["1 < 2"]),
         ("<nav>menu</nav><article></article><div class=ad>buy</div><footer>end", []),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>body text</article>", ["T", "body text"]),
-        ("<main><p>short</p><section id=comments><article><p>a far longer comment</article></section></main>", ["short"]),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>body text", ["T", "body text"]),
+        ("<main><p>short</p><section id=comments><article><p>a far longer comment</article></main>", ["short"]),
         ("<form><div class='has-sidebar'><p>whole page</p><button>Go</button></div></form>", ["whole page"]),
-        ("<article><p>a<span hidden>x<span>y</span></span>b<ul><li><a href=/>c</a><li>d</ul></article>", ["ab", "c", "d"]),
+        ("<article><p>a<span hidden>x<span>y</span></span>b<ul><li><a href=/>c</a><li>d</ul>", ["ab", "c", "d"]),
         ("<div><a href=/>Home</a> <a href=/x>News</a></div><div><p>the story</div>", ["the story"]),
         ("just text", ["just text"]),
     ],
@@ -60,8 +60,8 @@ def test_entropy_removes_the_template_of_each_site_and_copies_prove_nothing(fram
 
 def test_odd_rows_clashing_columns_and_no_rows(frame):
     long = text(prose(1, 90_000))
-    given = [(None, None, "<p>é😀", 1), (1, "no url", None, 2), (2, "", "<p>a", 3), (2, "", "<p>a", 3), (2, None, long, 4)]
+    given = [(None, None, "<p>é😀", 1), (1, "no url", None, 2), (2, None, long, 4)] + [(2, "", "<p>a", 3)] * 2
     pages = frame(f"{PAGES}, site int", given)
-    expected = [(None, None, "é😀", 2), (1, "no url", "", 0), (2, None, long, len(long)), (2, "", "a", 1), (2, "", "a", 1)]
+    expected = [(None, None, "é😀", 2), (1, "no url", "", 0), (2, None, long, len(long))] + [(2, "", "a", 1)] * 2
     assert rows(extract_main_text(pages)) == expected
     assert extract_main_text(pages.limit(0)).isEmpty()

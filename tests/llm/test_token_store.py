@@ -36,8 +36,8 @@ def test_encoding_in_batches_equals_encoding_each_whole_text(name):
     spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
     parts, draw = [*spaces, *" " * 20, *"aé漢😀1.\x00᠎", "'s", "'", "ll", "the", "<|endoftext|>"], random.Random(1)
     bodies = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)] + ODD_TEXTS
-    library, encoded = Tokenizer.from_file(tokenizer_file(name)), BatchTokenizer(tokenizer_file(name)).encode(pa.array(bodies))
-    found = [ids for _, part in encoded for ids in part.to_lists().to_pylist()]
+    library, batched = Tokenizer.from_file(tokenizer_file(name)), BatchTokenizer(tokenizer_file(name))
+    found = [ids for _, part in batched.encode(pa.array(bodies)) for ids in part.to_lists().to_pylist()]
     assert found == [library.encode(body or "", add_special_tokens=False).ids for body in bodies]
 
 

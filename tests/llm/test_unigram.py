@@ -37,7 +37,8 @@ def library_unigram(model):
         score = struct.pack("<BfBB", 0x15, model.scores[i], 0x18, kind)
         pieces.append(nested(1, nested(1, source.id_to_piece(i).encode()) + score))
     unigram_with_bytes, keep_all_spaces = b"\x18\x01\x98\x02\x01", nested(1, b"identity") + b"\x18\x01\x20\x00"
-    return SentencePieceProcessor(model_proto=b"".join(pieces) + nested(2, unigram_with_bytes) + nested(3, keep_all_spaces))
+    settings = nested(2, unigram_with_bytes) + nested(3, keep_all_spaces)
+    return SentencePieceProcessor(model_proto=b"".join(pieces) + settings)
 
 
 def test_the_trie_finds_exactly_the_keys_that_start_at_each_position():
@@ -47,7 +48,7 @@ def test_the_trie_finds_exactly_the_keys_that_start_at_each_position():
     starts = np.arange(len(data))
     found = DoubleArrayTrie.build(keys).prefixes(np.frombuffer(data, np.uint8), starts, len(data) - starts)
     assert found.tolist() == [
-        [keys.get(data[start : start + length], NOTHING) if start + length <= len(data) else NOTHING for start in starts]
+        [keys.get(data[at : at + length], NOTHING) if at + length <= len(data) else NOTHING for at in starts]
         for length in range(1, 7)
     ]
 
