@@ -79,5 +79,5 @@ def prepare_examples(
     n_partitions = max(_tasks_for(n_rows), ceil(entries / ENTRIES_PER_TASK))
     laid_out = train.repartition(n_partitions, "id").sortWithinPartitions("id")
     frame = checkpoint(preprocessor.transform(laid_out).select("id", FEATURES, target))
-    input_types = dict(train.select(*spec.columns).dtypes)
-    return Examples(frame, preprocessor, n_rows, n_partitions, input_types, label_type, classes, class_rows, label_range)
+    types = dict(train.select(*spec.columns).dtypes), label_type
+    return Examples(frame, preprocessor, n_rows, n_partitions, *types, classes, class_rows, label_range)

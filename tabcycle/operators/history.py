@@ -138,8 +138,8 @@ def history_statistics(
 
 def pair_category_with_history(tallies: DataFrame, category: str) -> DataFrame:
     """A paired tally with two rows per batch and field: the category, and all other values as a null one."""
-    tallies, hit = present_values(tallies), F.col("category").eqNullSafe(category)
-    counts = [F.sum(F.when(hit == F.col("side"), F.col(name)).otherwise(0)).alias(name) for name in ("n_current", "n_kept")]
+    tallies, on_side = present_values(tallies), F.col("category").eqNullSafe(category) == F.col("side")
+    counts = [F.sum(F.when(on_side, F.col(name)).otherwise(0)).alias(name) for name in ("n_current", "n_kept")]
     return (
         tallies.withColumn("side", F.explode(F.lit([True, False])))
         .groupBy("batch_id", "field_name", "side")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabcycle.operators.relational import absent_batches, absent_rows, union_batches
+from tabcycle.operators.relational import absent_batches, absent_rows
 from tabcycle.runtime import local_frame, scratch_folder
 from tabcycle.sources import files
 

@@ -160,7 +160,8 @@ def test_a_node_splits_only_if_it_has_min_split_rows(frame):
 
 
 def test_groves_become_one_forest_that_is_cut_back_like_a_tree(examples):
-    (whole,), (cut,), (stumps,) = Forest.fit_together([Forest(trees=5, groves=2, min_split=n) for n in (2, 60, 999)], examples)
+    forests = [Forest(trees=5, groves=2, min_split=size) for size in (2, 60, 999)]
+    (whole,), (cut,), (stumps,) = Forest.fit_together(forests, examples)
     assert whole.getNumTrees == len(cut.trees) == stumps.totalNumNodes == 5 < cut.totalNumNodes < whole.totalNumNodes
     assert RegressionForest().max_features == "all"
 

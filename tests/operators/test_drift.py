@@ -96,9 +96,9 @@ def test_distances_to_a_fixed_baseline_match_brute_force(frame, many_ranges):
 @pytest.mark.parametrize("offset", [0.0, 1e9])
 def test_batches_against_their_histories_match_brute_force(frame, many_ranges, monkeypatch, offset):
     monkeypatch.setattr(history, "VALUES_PER_BATCH_AND_RANGE", 1)
-    rng = np.random.default_rng(3)
-    batches = [offset + rng.integers(low, low + 40, size) / 4 for low, size in [(0, 30), (0, 50), (90, 1), (-50, 9), (20, 70)]]
-    records = [(str(i), value, position % 4 != 3) for i, batch in enumerate(batches) for position, value in enumerate(batch)]
+    rng, shapes = np.random.default_rng(3), [(0, 30), (0, 50), (90, 1), (-50, 9), (20, 70)]
+    batches = [offset + rng.integers(low, low + 40, size) / 4 for low, size in shapes]
+    records = [(str(i), value, row % 4 != 3) for i, batch in enumerate(batches) for row, value in enumerate(batch)]
     df = frame("batch_id string, v double, kept boolean", records)
     found = history.history_statistics(drift.tally(df, ["v"], [], ["batch_id"], n_current=F.lit(True), n_kept=df.kept))
     found = rows(found, "batch_id", "n_distinct", "ks", "area", "spread", "jensen_shannon")
@@ -114,7 +114,8 @@ def test_many_batches_of_new_values_take_hardly_more_rows_than_their_tallies(spa
     df = spark.range(40_000).selectExpr("id div 100 AS batch_id", "id * 7919 % 40000 AS v")
     sizes, compare = [], history._distribution_gaps
     monkeypatch.setattr(history, "_distribution_gaps", lambda inputs: sizes.append(inputs.count()) or compare(inputs))
-    found = history.history_statistics(drift.tally(df, ["v"], [], ["batch_id"], n_current=F.lit(True), n_kept=F.lit(True)))
+    tallies = drift.tally(df, ["v"], [], ["batch_id"], n_current=F.lit(True), n_kept=F.lit(True))
+    found = history.history_statistics(tallies)
     assert found.agg(F.count("ks"), F.max("n_distinct")).first() == (399, 40_000)
     assert sizes[0] < 42_000
 

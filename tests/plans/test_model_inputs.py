@@ -25,7 +25,8 @@ def state(sent, name, input_type):
 
 def test_the_loaded_schemas_and_their_counts_match_brute_force(spark, small):
     found = rows(model_input_schemas(spark, small))
-    assert {(row[0], row[2]) for row in found if row[2] != "string"} == {("house_price", "double"), ("readmission", "int")}
+    numeric_types = {(row[0], row[2]) for row in found if row[2] != "string"}
+    assert numeric_types == {("house_price", "double"), ("readmission", "int")}
     assert [row[0] for row in found] == ["house_price"] * 7 + ["readmission"] * 20
     for model, (service, inside) in SERVICES.items():
         bodies = run_sql(f"SELECT body FROM predict_requests WHERE service = '{service}'", small)["body"].to_pylist()

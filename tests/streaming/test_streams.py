@@ -97,8 +97,8 @@ def test_streamed_decisions_equal_those_made_at_once(play, spark, workspace, mon
 
 
 def test_late_records_are_reported_and_join_the_history_but_change_no_decision(play, frame, workspace):
-    record = json.dumps(dict.fromkeys(LISTING.fields, 1))
-    pieces = [frame("batch_id string, record_data string", [(name, record) for name in names]) for names in ("aa", "ab")]
+    schema, record = "batch_id string, record_data string", json.dumps(dict.fromkeys(LISTING.fields, 1))
+    pieces = [frame(schema, [(name, record) for name in names]) for names in ("aa", "ab")]
     play(gate.stream_listing_gate, pieces, gate.LATE_TABLE)
     assert rows(workspace.table(gate.DECISIONS_TABLE).read(), "batch_id", "n_records") == [("a", 2), ("b", 1)]
     assert rows(workspace.table(gate.LATE_TABLE).read()) == [("a", 1)]
