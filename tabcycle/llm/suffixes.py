@@ -199,7 +199,9 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 50, scans: int = 3) -> D
     crowded = _crowded_cells(identified(docs), depth, cells)
 
     def repeats_of(scan: int) -> DataFrame:
-        fragments = map_batches(identified(docs), _fragments, _FRAGMENTS, depth, cells, crowded, scan, scans)
+        # How a text is cut depends on the texts before it, so a retried task must see them in the same order.
+        texts = identified(docs).sortWithinPartitions("doc_id")
+        fragments = map_batches(texts, _fragments, _FRAGMENTS, depth, cells, crowded, scan, scans)
         ordered = fragments.repartition(tasks, "bucket").sortWithinPartitions("bucket", "doc_id")
         return materialize(map_batches(ordered, _sort_buckets, "doc_id long, start int, length int", depth))
 
