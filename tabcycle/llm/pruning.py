@@ -12,6 +12,8 @@ ATTENUATION = 0.9
 NOISE_SHARE = 0.45
 # If even the core is less important than this and no markup vouches for it, the page is all template.
 MIN_CORE = 0.15
+# A heading with plain paragraphs beside it is the article with this share of the important text.
+SHARE_WITH_PARAGRAPHS = 0.1
 
 
 class Importance(NamedTuple):
@@ -92,8 +94,12 @@ def _scope(branches: list[_Branch]) -> _Branch:
     marked = [branch for branch in marked if branch.has_heading or 4 * branch.mass >= root.mass]
     if marked:
         return max(marked, key=lambda branch: (branch.has_heading, branch.node.tag == "article", branch.mass))
-    titled = (branch for branch in reversed(branches) if branch.has_heading and branch.node.tag != "h1")
-    return next((branch for branch in titled if 2 * branch.mass > root.mass), root)
+    for branch in reversed(branches):
+        if branch.has_heading and branch.node.tag not in ("h1", "hgroup", "header"):
+            has_paragraphs = any(child.tag == "p" and not child.look for child in branch.node.children.values())
+            if branch.mass > (SHARE_WITH_PARAGRAPHS if has_paragraphs else 0.5) * root.mass:
+                return branch
+    return root
 
 
 def article_blocks(page: Page, tree: Mapping[int, Importance]) -> list[str]:

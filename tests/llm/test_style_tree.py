@@ -36,6 +36,7 @@ def unmarked_page(seed):
         ("<form><div class='has-sidebar'><p>whole page</p><button>Go</button></div></form>", ["whole page"]),
         ("<article><p>a<span hidden>x<span>y</span></span>b<ul><li><a href=/>c</a><li>d</ul>", ["ab", "c", "d"]),
         ("<div><a href=/>Home</a> <a href=/x>News</a></div><div><p>the story</div>", ["the story"]),
+        ("<div><h1>T</h1><p>the story</div><div><div><p>a longer, unmarked comment</div></div>", ["T", "the story"]),
         ("just text", ["just text"]),
     ],
 )
