@@ -91,12 +91,13 @@ def _propagate(
     loads = np.zeros(shards, np.int64)
     for shard, load in placed.groupBy("shard").sum("size").collect():
         loads[shard] = load
-    for _ in range(max_rounds):
+    for number in range(max_rounds):
         wishes = materialize(_wishes(placed, edges, shards))
         tranches = wishes.groupBy("tranche", "follows", "shard", "target").sum("size", "gain").toArrow().to_pandas()
         tranches = tranches.assign(cost=tranches["sum(size)"] / tranches["sum(gain)"]).sort_values(["cost", "tranche"])
-        # Two neighbours must not swap places, so moves towards later documents wait until no others are left.
-        for turn in (tranches[tranches.follows], tranches[~tranches.follows]):
+        # Two neighbours could swap places for ever, so every other round allows moves in one direction only.
+        one_way = [tranches[tranches.follows], tranches[~tranches.follows]]
+        for turn in [tranches] if number % 2 and number + 1 < max_rounds else one_way:
             granted, loads = admit(turn[["shard", "target", "sum(size)"]].to_numpy().tolist(), loads, floor, capacity)
             if any(granted):
                 break
