@@ -1,6 +1,7 @@
 """What the corpus operators share: the identity of documents, Arrow tasks and durable steps."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 import pyarrow as pa
@@ -9,20 +10,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabcycle.runtime import shuffle_partitions, stage
+from tabcycle.runtime import fits_broadcast, scratch_folder, shuffle_partitions
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder, and let Spark free the shuffle files that nothing needs any more."""
+def _written(df: DataFrame, path: str) -> DataFrame:
     settings = df.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(df)
+        df.write.parquet(path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder, and let Spark free the shuffle files that nothing needs any more."""
+    return _written(df, scratch_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def materialized_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a large table that only one block needs. The new folder made for it is removed afterwards."""
+    spark, own_folder = df.sparkSession, scratch_folder(df.sparkSession, "brief")
+    yield _written(df, own_folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
+    """`materialize` a table that texts are joined with. If its measured size allows a broadcast, they stay put."""
+    stored = materialize(df)
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def map_batches(df: DataFrame, work: Callable[..., Iterator[Sequence]], schema: str, *arguments) -> DataFrame:

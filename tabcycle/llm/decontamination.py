@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcycle.llm.corpus import let, materialize, row_key
+from tabcycle.llm.corpus import let, lookup_table, materialize, row_key
 from tabcycle.runtime import evaluate_once, fits_broadcast
 
 # The ASCII characters that are neither letters nor digits. Everything else is part of a word.
@@ -68,7 +68,7 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     )
     hits = F.collect_set(F.struct("start", "width"))
     positions = F.flatten(F.transform(hits, lambda hit: F.sequence(hit.start, hit.start + hit.width - 1)))
-    return materialize(
+    return lookup_table(
         verified.groupBy("key").agg(
             let(F.sort_array(F.array_distinct(positions)), _runs).alias("spans"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from tabcycle.llm.arrays import bounded_slices, offsets_of, piece_sums
 from tabcycle.llm.components import connected_components
-from tabcycle.llm.corpus import distinct_documents, identified, map_batches, materialize, texts_by_id, with_leader
+from tabcycle.llm.corpus import (
+    distinct_documents,
+    identified,
+    lookup_table,
+    map_batches,
+    materialize,
+    texts_by_id,
+    with_leader,
+)
 from tabcycle.llm.minhash import Similarity
 from tabcycle.llm.texts import SLICE_BYTES, Ragged, byte_lengths, fields, sliced, unnest
 
@@ -138,4 +146,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The documents, with all their columns, that `group_near_duplicates` keeps."""
     docs = distinct_documents(docs)
     _, components = _groups(docs.select(F.col("doc_id").cast("long"), "text"), similarity)
-    return docs.join(components, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lookup_table(components.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)

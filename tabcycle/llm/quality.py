@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabcycle.llm.corpus import materialize, row_key
+from tabcycle.llm.corpus import lookup_table, materialize, row_key
 from tabcycle.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from tabcycle.llm.text_statistics import COUNTS, text_statistics
 
@@ -82,5 +82,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, with all their columns, that `judge_quality` keeps."""
-    rejected = materialize(_verdicts(docs, rules).filter("NOT kept").select("key").distinct())
+    rejected = lookup_table(_verdicts(docs, rules).filter("NOT kept").select("key").distinct())
     return docs.join(rejected, row_key(*_KEY) == rejected["key"], "left_anti")

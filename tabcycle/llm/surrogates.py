@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcycle.errors import DataQualityError
-from tabcycle.llm.corpus import materialize, row_key
+from tabcycle.llm.corpus import lookup_table, materialize, row_key
 from tabcycle.llm.entities import kind_of, mention_pattern, names_in, role_of
 from tabcycle.llm.lookalikes import identity_of, invent, keyed_digest, laid_out_like
 from tabcycle.operators.relational import union_batches
@@ -89,7 +89,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = materialize(_mentions(docs))
     entities = materialize(mentions.groupBy(*_ENTITY).agg(F.min("role").alias("role")))
     replacement = laid_out_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("replacement")
-    edits = materialize(
+    edits = lookup_table(
         mentions.join(assign_surrogates(entities, key), _ENTITY)
         .groupBy("key")
         .agg(
