@@ -24,10 +24,10 @@ FROM texts LEFT JOIN totals USING (doc_id)
 """
 
 REPEATED_BYTE_COUNTS = """
-WITH texts AS (SELECT doc_id, hex(coalesce(text, '')) AS digits, strlen(digits) // 2 AS n_bytes FROM documents),
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents),
 windows AS (
-    SELECT doc_id, start, min(doc_id) OVER (PARTITION BY substr(digits, 2 * start + 1, 100)) AS earliest
-    FROM (SELECT doc_id, digits, unnest(range(n_bytes - 49)) AS start FROM texts)),
+    SELECT doc_id, start, min(doc_id) OVER (PARTITION BY data[start + 1:start + 50]) AS earliest
+    FROM (SELECT doc_id, data, unnest(range(n_bytes - 49)) AS start FROM texts)),
 steps AS (
     SELECT doc_id, start - lag(start, 1, -51) OVER (PARTITION BY doc_id ORDER BY start) AS step
     FROM windows WHERE doc_id > earliest)

@@ -2,13 +2,18 @@
 
 import html
 import re
+import zlib
+from itertools import accumulate
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tabcycle.llm import queries, sql
+from tabcycle.llm.__main__ import main
 from tabcycle.llm.unigram import decode_tokens, load_unigram
 from tests.llm.samples import edited, prose, text
 from tests.support import assert_same_rows, data_folder, rows, run_sql
@@ -47,6 +52,15 @@ def test_main_texts_are_the_blocks_of_the_article_elements(spark):
     assert found == sorted((page["page_id"], article_of(page["html"])) for page in pages)
 
 
+def test_the_command_line_writes_the_places_and_checksums_of_the_stored_tokens(spark, tmp_path):
+    main(["token_store_round_trip", data_folder("sf0.001"), f"{tmp_path}/result"])
+    docs = pq.read_table(f"{data_folder('sf0.001')}/documents.parquet").sort_by("doc_id").to_pydict()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER))
+    ids = [np.array([*tokenizer.encode(body or "", add_special_tokens=False).ids, 0], "<u4") for body in docs["text"]]
+    expected = zip(docs["doc_id"], accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    assert rows(spark.read.parquet(f"{tmp_path}/result")) == list(expected)
+
+
 def test_the_decisions_of_every_stage_of_the_pipeline_take_effect(spark, frame, tmp_path):
     # The address is made up for the test.
     address, item, clean = "jo.doe@example.org", prose(500, 20), {seed: text(prose(seed, 120)) for seed in range(60)}
