@@ -1,3 +1,3 @@
 """The life cycle of tabular machine-learning data, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -43,7 +43,7 @@ OUTPUT = "_output"
 PROBABILITIES = "_probabilities"
 # MLlib's deepest tree, which stands for "unlimited".
 DEEPEST = 30
-# A model is held by Spark's driver and sent whole to every task that scores with it. A larger one is an error.
+# A model is held in one process and sent whole to every task that scores with it. A larger one is an error.
 MAX_NODES = 100_000_000
 # Partitions draw their samples from consecutive seeds, so the seeds of two groves lie this far apart.
 SEEDS_PER_GROVE = 1 << 24
