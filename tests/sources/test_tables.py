@@ -123,10 +123,12 @@ def test_database_write_modes(mode, expected):
     assert target.items() <= asked.items()
 
 
+@pytest.mark.parametrize("key", ["line_no", None])
 @pytest.mark.parametrize("bounds", [(5, 900), (None, None)])
-def test_database_reads_are_split_between_the_keys_bounds(bounds):
+def test_database_reads_are_split_between_the_keys_bounds(bounds, key):
     spark = Mock()
     spark.read.load.return_value.first.return_value = bounds
-    DatabaseTable(spark, URL, "raw", partition_column="line_no").read()
+    spark.read.load.return_value.dtypes = [("species", "string"), ("line_no", "bigint")]
+    DatabaseTable(spark, URL, "raw", partition_column=key).read()
     asked = spark.read.load.call_args.kwargs
     assert (asked["dbtable"], asked.get("lowerBound"), asked.get("upperBound")) == ("raw", *bounds)
