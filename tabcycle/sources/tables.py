@@ -1,6 +1,7 @@
 """Parquet tables: the given inputs, and the tables that jobs maintain in a workspace."""
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -20,8 +21,7 @@ _HEAVY_BYTES_PER_TASK = 128 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 MERGED_AT_ONCE = 8
 # A stream only ever replays its last trigger, so older tokens may be forgotten.
-TOKENS_KEPT = 256
-_NOTE = "_table.json"
+TOKENS_KEPT = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
@@ -40,62 +40,62 @@ def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = Fals
 
 
 class FolderTable:
-    """A Parquet table with a single writer, in which every write goes to the next numbered subfolder.
+    """A Parquet table with a single writer, in which every write goes to a new subfolder.
 
-    A write counts once it has a note of the subfolders that then make up the table, and nothing is ever deleted.
-    A stopped job therefore never leaves half a table, a table may be rebuilt from its own rows, and opening one
-    lists no folder. `live_paths` says what a retention policy has to keep.
+    A write counts once the next numbered note in `_notes` names the subfolders that then make up the table, and
+    nothing is ever deleted. A stopped job therefore never leaves half a table, a table may be rebuilt from its own
+    rows, and opening one lists no folder. A retention policy has to keep `live_paths` and the notes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._last_seen = 0
+        self._latest = {"number": 0, "writes": [], "replaced": [], "tokens": {}}
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/write-{number:08d}"
-
-    def _last_attempt(self) -> int:
-        """The highest number in use, found in steps that double and then halve."""
-        step = 1
-        while step:
-            if files.exists(self.spark, self._folder(self._last_seen + step)):
-                self._last_seen, step = self._last_seen + step, 2 * step
-            else:
-                step //= 2
-        return self._last_seen
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_notes/{number:08d}.json"
 
     def _note(self) -> dict:
-        """The `writes` that are live, the batches `replaced` by some of them, recent `tokens` and the `schema`."""
-        for number in range(self._last_attempt(), 0, -1):
-            if files.exists(self.spark, f"{self._folder(number)}/{_NOTE}"):
-                return json.loads(files.read_text(self.spark, f"{self._folder(number)}/{_NOTE}"))
-        return {"writes": [], "replaced": [], "tokens": {}}
+        """The `writes` that are live, the batches `replaced` by some of them, recent `tokens` and the `schema`.
+
+        The latest note is found in steps that double and then halve.
+        """
+        number, step = self._latest["number"], 1
+        while step:
+            found = files.exists(self.spark, self._note_path(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._latest["number"]:
+            self._latest = json.loads(files.read_text(self.spark, self._note_path(number)))
+        return self._latest
 
     def _write(self, df: DataFrame, keep: slice = slice(None), token: str = "", batch: tuple = ()) -> DataFrame:
         """Write rows that go with the earlier writes in `keep`, and return them as stored."""
-        old, number = self._note(), self._last_attempt() + 1
+        old = self._note()
+        number = old["number"] + 1
+        name = f"write-{number:08d}-{uuid.uuid4().hex[:8]}"
         replaced = [entry for entry in old["replaced"] if old["writes"][keep] and tuple(entry[:2]) != batch]
-        tokens = old["tokens"] | ({token: number} if token else {})
+        tokens = old["tokens"] | ({token: name} if token else {})
         note = {
-            "writes": [*old["writes"][keep], number],
-            "replaced": [*replaced, [*batch, number]] if batch else replaced,
+            "number": number,
+            "writes": [*old["writes"][keep], name],
+            "replaced": [*replaced, [*batch, name]] if batch else replaced,
             "tokens": dict(list(tokens.items())[-TOKENS_KEPT:]),
             "schema": df.schema.jsonValue(),
         }
-        df.write.parquet(self._folder(number))
-        files.write_text(self.spark, f"{self._folder(number)}/{_NOTE}", json.dumps(note))
-        return self.spark.read.schema(df.schema).parquet(self._folder(number))
+        df.write.parquet(f"{self.path}/{name}")
+        files.write_text(self.spark, self._note_path(number), json.dumps(note))
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
-    def _scan(self, note: dict, writes: list[int]) -> DataFrame:
+    def _scan(self, note: dict, writes: list[str]) -> DataFrame:
         """One scan of the writes, with one filter that hides the rows of batches which a later write replaced."""
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*map(self._folder, writes))
-        written_in = F.regexp_extract("_metadata.file_path", r"write-(\d+)/[^/]*$", 1).cast("int")
-        hidden = [F.col(column).eqNullSafe(value) & (written_in < number) for column, value, number in note["replaced"]]
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        rows = reader.parquet(*[f"{self.path}/{name}" for name in writes])
+        written_in = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        hidden = [F.col(column).eqNullSafe(value) & (written_in < name) for column, value, name in note["replaced"]]
         return rows.filter(~F.greatest(F.lit(False), *hidden)) if hidden else rows
 
     def live_paths(self) -> list[str]:
         """The subfolders that make up the table now."""
-        return list(map(self._folder, self._note()["writes"]))
+        return [f"{self.path}/{name}" for name in self._note()["writes"]]
 
     def exists(self) -> bool:
         return bool(self._note()["writes"])
@@ -132,9 +132,10 @@ class FolderTable:
         stored = self.appended_with(token)
         if stored is None:
             stored = self._write(df, token=token)
-        spans = [after - before for before, after in pairwise([0, *self._note()["writes"]])][-MERGED_AT_ONCE:]
+        note = self._note()
+        numbers = [0, *(int(name.split("-")[1]) for name in note["writes"])]
+        spans = [after - before for before, after in pairwise(numbers)][-MERGED_AT_ONCE:]
         if len(spans) == MERGED_AT_ONCE and spans[0] <= sum(spans[1:]):
-            note = self._note()
             self._write(self._scan(note, note["writes"][-MERGED_AT_ONCE:]), keep=slice(-MERGED_AT_ONCE))
         return stored
 

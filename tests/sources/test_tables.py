@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -83,12 +84,15 @@ def test_the_writes_of_many_triggers_are_merged_into_few(table, spark, monkeypat
     assert rows(table.read()) == [(trigger,) for trigger in range(14)]
 
 
-def test_opening_a_table_of_thousands_of_writes_looks_at_few_of_them(table, spark, monkeypatch):
-    for number in range(1, 2000):
-        Path(f"{table.path}/write-{number:08d}").mkdir(parents=True)
+def test_opening_a_table_of_thousands_of_writes_looks_at_few_notes_and_needs_no_old_write(table, spark, monkeypatch):
     table.append(spark.range(1))
+    (first,) = Path(table.path, "_notes").glob("*.json")
+    note = json.loads(first.read_text())
+    for number in range(2, 2000):
+        first.with_stem(f"{number:08d}").write_text(json.dumps({**note, "number": number, "writes": ["expired"]}))
+    table.replace(spark.range(1, 2))
     monkeypatch.setattr(files, "exists", probe := Mock(wraps=files.exists))
-    assert rows(FolderTable(spark, table.path).read()) == [(0,)]
+    assert rows(FolderTable(spark, table.path).read()) == [(1,)]
     assert probe.call_count < 50
 
 
