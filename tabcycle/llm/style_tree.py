@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tabcycle.llm.corpus import map_batches, materialize
+from tabcycle.llm.corpus import map_batches, materialize, materialized_briefly
 from tabcycle.llm.markup import Page
 from tabcycle.llm.pruning import Importance, article_blocks
 from tabcycle.llm.texts import sliced
@@ -43,10 +43,8 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         )
 
 
-def _style_tree(outlines: DataFrame) -> DataFrame:
-    """The `Importance` of every node that two or more different pages of a site have."""
-    digest = F.xxhash64("nodes", "holders", "texts")
-    distinct = materialize(outlines.withColumn("page", digest).dropDuplicates(["page"]))
+def _style_tree(distinct: DataFrame) -> DataFrame:
+    """The `Importance` of every node that two or more of the distinct outlines have."""
     styles = distinct.selectExpr("inline(arrays_zip(nodes, styles)) AS (node, feature)", "0 AS size")
     texts = distinct.selectExpr("inline(array_distinct(arrays_zip(holders, texts, sizes))) AS (node, feature, size)")
 
@@ -73,6 +71,15 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _trees_by_page(outlines: DataFrame) -> DataFrame:
+    """For each `page`, the rows of its site's `tree` that are about its own nodes."""
+    digest = F.xxhash64("nodes", "holders", "texts")
+    with materialized_briefly(outlines.withColumn("page", digest).dropDuplicates(["page"])) as distinct:
+        tree = materialize(_style_tree(distinct))
+    own_nodes = outlines.select("page", F.explode("nodes").alias("node")).join(tree, "node")
+    return materialize(own_nodes.groupBy("page").agg(F.collect_set(F.struct(*tree.columns)).alias("tree")))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in sliced(batches, "html"):
         texts = []
@@ -99,9 +106,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long"), url, html.alias("html"), site.alias("site"))
     pages = pages.withColumn("page", F.xxhash64("page_id", "site", "html"))
 
-    outlines = materialize(map_batches(pages.select("page", "site", "html"), _outline, _OUTLINES))
-    tree = materialize(_style_tree(outlines))
-    own_nodes = outlines.select("page", F.explode("nodes").alias("node")).join(tree, "node")
-    by_page = materialize(own_nodes.groupBy("page").agg(F.collect_set(F.struct(*tree.columns)).alias("tree")))
-    schema = "page_id long, url string, text string, n_chars long"
-    return map_batches(pages.join(by_page, "page", "left"), _extract, schema)
+    with materialized_briefly(map_batches(pages.select("page", "site", "html"), _outline, _OUTLINES)) as outlines:
+        by_page = _trees_by_page(outlines)
+    # This table grows with the pages, but compresses so well that Spark would take it for a small one.
+    joined = pages.join(by_page.hint("merge"), "page", "left")
+    return map_batches(joined, _extract, "page_id long, url string, text string, n_chars long")
