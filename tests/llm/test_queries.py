@@ -16,7 +16,7 @@ from tabcycle.llm import queries, sql
 from tabcycle.llm.__main__ import main
 from tabcycle.llm.unigram import decode_tokens, load_unigram
 from tests.llm.samples import edited, prose, text
-from tests.support import assert_same_rows, data_folder, rows, run_sql
+from tests.support import assert_same_rows, column, data_folder, rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -76,3 +76,23 @@ def test_the_decisions_of_every_stage_of_the_pipeline_take_effect(spark, frame,
     found = rows(decode_tokens(corpus_pipeline.run(spark, str(tmp_path)), model))
     assert found[:-1] == list(clean.items()) and found[-1][0] == 100
     assert re.fullmatch(rf"{text(prose(501, 120))} (?!{address})\w\w\.\w{{3}}@\w{{7}}\.org", found[-1][1])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [None, 2, 2, 3]),
+        ("minhash_near_dedup", [None, None, 1, 2, 3]),
+        ("benchmark_decontamination", [None, None, 1, 2, 2, 3]),
+        ("pii_surrogates", [None, None, 1, 2, 2, 3]),
+        ("sentencepiece_encoding", [None, None, 1, 2, 2, 3]),
+    ],
+)
+def test_a_stage_takes_nulls_repeats_long_texts_clashing_columns_and_no_rows(spark, frame, name, kept_ids):
+    bodies = [(None, None), (None, text(prose(1, 60))), (1, ""), *[(2, text(prose(2, 60)))] * 2]
+    bodies.append((3, text(prose(3, 90_000))))
+    schema = "doc_id long, text string, lang string, source string, n_chars long, key int, n_replaced int, kept int"
+    docs, stage = frame(schema, [(*row, *[None] * 6) for row in bodies]), dict(corpus_pipeline.STAGES)[name]
+    result, nothing = (stage(spark, given, data_folder("sf0.001")) for given in (docs, docs.limit(0)))
+    assert column(result, "doc_id", "doc_id") == kept_ids and nothing.isEmpty()
+    assert name == corpus_pipeline.STAGES[-1][0] or result.dtypes == nothing.dtypes == docs.dtypes[:5]
