@@ -107,16 +107,17 @@ def _groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     twins = materialize(twins.select("doc_id", "leader"))
     banded = worded.join(twins, "doc_id", "left_anti").select("doc_id", "n_bytes", F.explode("bands").alias("band"))
     members = materialize(with_leader(banded, "band").drop("band").distinct())
+    texts = materialize(docs.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     # In a crowd everyone joins two blocks, so that the components of different blocks overlap.
     n_blocks = _blocks_needed(2 * F.count("*"), 2 * F.sum("n_bytes"))
     crowds = materialize(members.groupBy("leader").agg(n_blocks.alias("n_blocks")).filter("n_blocks > 2"))
     places = members.join(crowds, "leader", "left").fillna(1, "n_blocks")
     blocks = F.array_distinct(F.array(_lot("n_blocks", 0), _lot("n_blocks", 1)))
-    links = _links_in_blocks(places.withColumns({"blocks": blocks, "label": F.col("doc_id")}), docs, similarity)
+    links = _links_in_blocks(places.withColumns({"blocks": blocks, "label": F.col("doc_id")}), texts, similarity)
     components = connected_components(links.union(twins))
     if not crowds.isEmpty():
-        links = _links_in_blocks(_stray_places(members.join(crowds, "leader"), components), docs, similarity)
+        links = _links_in_blocks(_stray_places(members.join(crowds, "leader"), components), texts, similarity)
         components = components if links.isEmpty() else connected_components(links.union(components))
     return sketches, components
 
