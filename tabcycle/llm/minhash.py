@@ -72,11 +72,15 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
-    def reached(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Whether set sizes meet the threshold, in whole numbers so that a tie counts."""
+    def reached[Sizes](self, intersection: Sizes, union: Sizes) -> Sizes:
+        """Whether arrays or columns of set sizes meet the threshold, in whole numbers so that a tie counts."""
         numerator, denominator = self._ratio
         return denominator * intersection >= numerator * union
 
+    def sets(self, texts: pa.Array) -> Ragged:
+        """The sorted distinct shingle hashes of each text."""
+        return _distinct(shingles_of(texts, self.shingle_words))
+
     def sketch(self, texts: pa.Array) -> Sketches:
         """Sketch one or more texts. Those without words get an empty set and a meaningless signature."""
         parts = [self._sketch_slice(texts[rows]) for rows in bounded_slices(byte_lengths(texts), SLICE_BYTES)]
@@ -84,7 +88,7 @@ class Similarity:
         return Sketches(Ragged(values, offsets_of(lengths)), signatures, bands)
 
     def _sketch_slice(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        sets = _distinct(shingles_of(texts, self.shingle_words))
+        sets = self.sets(texts)
         filled, values = sets.lengths > 0, (sets.values >> 32).astype(np.uint32)
         starts, minima = sets.offsets[:-1][filled], np.zeros((self.n_hashes, len(texts)), np.uint32)
         orders = odd_multipliers(self.n_hashes).astype(np.uint32)

@@ -6,8 +6,10 @@ No pair of documents ever becomes a row unless it is a verified link that joins
 2. The first document of a band's bucket is its *leader*. All buckets with the same leader form a
    *neighbourhood*, so a text is sent to a few tasks rather than to one for each band.
 3. A neighbourhood is compared in blocks of bounded size. One that needs several blocks is a *crowd*.
-   Its blocks connect most of it; those who are then still outside its largest component are compared
-   with all its members, block against block, so that no candidate is lost.
+4. Members of a crowd who have too many shingles of their own to link with anyone leave it at once. That
+   dissolves the crowds which a shared template causes.
+5. The blocks connect most of those who stay. Whoever is then still outside the crowd's largest component
+   is compared with all its members, block against block, so that no candidate is lost.
 """
 
 from collections.abc import Iterator
@@ -48,6 +50,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield batch["doc_id"], byte_lengths(batch["text"]), sets.lengths, digests, keys.to_lists()
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
+    for batch in sliced(batches, "text"):
+        sets = similarity.sets(batch["text"])
+        yield np.repeat(batch["doc_id"].to_numpy(), sets.lengths), sets.values.view(np.int64)
+
+
 def _merge_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
     for batch in batches:
         members, offsets = unnest(batch["members"])
@@ -81,6 +89,24 @@ def _lot(count: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", "leader", F.lit(seed)), F.col(count))
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """The neighbourhoods that need several blocks. Everyone joins two, so that their components overlap."""
+    n_blocks = _blocks_needed(2 * F.count("*"), 2 * F.sum("n_bytes"))
+    return materialize(members.groupBy("leader").agg(n_blocks.alias("n_blocks")).filter("n_blocks > 2"))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whom their private shingles do not rule out. Those add to every union and to no intersection."""
+    theirs = texts.join(members, "doc_id", "left_semi")
+    shingles = map_batches(theirs, _list_shingles, "doc_id long, shingle long", similarity)
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
+    private = holders.filter("n_holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
+    measured = materialize(members.join(private, "doc_id", "left").fillna(0, "n_private"))
+    fewest = materialize(measured.groupBy("leader").agg(F.min("n_private").alias("fewest")))
+    at_best = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("fewest")
+    return measured.join(fewest, "leader").filter(similarity.reached(*at_best)).select(*members.columns)
+
+
 def _stray_places(crowds: DataFrame, components: DataFrame) -> DataFrame:
     """Blocks in which each member outside its crowd's largest component meets every member of the crowd."""
     members = crowds.join(components, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
@@ -105,13 +131,16 @@ def _groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     worded = identified(sketches).filter("n_shingles > 0")
     twins = with_leader(worded.select("doc_id", "digest"), "digest").filter("doc_id != leader")
     twins = materialize(twins.select("doc_id", "leader"))
-    banded = worded.join(twins, "doc_id", "left_anti").select("doc_id", "n_bytes", F.explode("bands").alias("band"))
+    firsts = worded.join(twins, "doc_id", "left_anti")
+    banded = firsts.select("doc_id", "n_bytes", "n_shingles", F.explode("bands").alias("band"))
     members = materialize(with_leader(banded, "band").drop("band").distinct())
     texts = materialize(docs.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
-    # In a crowd everyone joins two blocks, so that the components of different blocks overlap.
-    n_blocks = _blocks_needed(2 * F.count("*"), 2 * F.sum("n_bytes"))
-    crowds = materialize(members.groupBy("leader").agg(n_blocks.alias("n_blocks")).filter("n_blocks > 2"))
+    crowds = _crowds(members)
+    if not crowds.isEmpty():
+        crowded, others = (members.join(crowds, "leader", side) for side in ("left_semi", "left_anti"))
+        members = materialize(others.unionByName(_able_to_link(crowded, texts, similarity)))
+        crowds = _crowds(members)
     places = members.join(crowds, "leader", "left").fillna(1, "n_blocks")
     blocks = F.array_distinct(F.array(_lot("n_blocks", 0), _lot("n_blocks", 1)))
     links = _links_in_blocks(places.withColumns({"blocks": blocks, "label": F.col("doc_id")}), texts, similarity)

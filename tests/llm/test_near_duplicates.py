@@ -66,6 +66,14 @@ def test_matches_brute_force_when_crowds_need_many_blocks(frame, monkeypatch):
     assert rows(group_near_duplicates(frame(DOCS, docs), Similarity(0.85))) == brute_force(docs, 85)
 
 
+def test_a_crowd_that_only_shares_a_template_is_never_compared_block_against_block(frame, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
+    monkeypatch.delattr(near_duplicates, "_stray_places")
+    docs = [(seed, text(prose(0, 150), prose(seed, 50))) for seed in range(1, 301)]
+    docs.append((301, text(prose(0, 150), prose(7, 45))))
+    assert rows(group_near_duplicates(frame(DOCS, docs))) == brute_force(docs, 80)
+
+
 def test_odd_ids_clashing_columns_and_no_rows(frame):
     given = [("same", None, 1), ("same", 1, 2), ("same", 1, 2), ("other", 2, 3), ("same", 2, 4), (None, 3, 5)]
     docs = frame("text string, doc_id long, component_id int", given)
