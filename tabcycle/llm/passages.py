@@ -8,8 +8,9 @@
    therefore compared among themselves, so that a word-for-word repeat is never missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 
 from tabcycle.llm import arrays
 from tabcycle.llm.compact_windows import compact_windows, fingerprints, similar_passages
-from tabcycle.llm.corpus import identified, map_batches, materialize, texts_by_id
+from tabcycle.llm.corpus import identified, map_batches, materialize, materialized_briefly, texts_by_id
 from tabcycle.llm.minhash import Similarity
 from tabcycle.llm.spans import POSITION_BITS, SPANS, Spans, merge_spans
 from tabcycle.llm.texts import Ragged, fields, find_words, shingles_of, sliced, unnest, utf8
+from tabcycle.operators.relational import union_batches
 from tabcycle.runtime import shuffle_partitions
 
+# The windows of this many hash functions are on disk at a time.
+HASHES_PER_SCAN = 4
+
 _WINDOWS = "key long, doc_id long, centre int, longest_lead short, shortest_lead short"
 _CANDIDATES = "doc_id long, source long, start int, end int, shift int"
 _VERDICTS = "doc_id long, start int, end int, source long, key long"
@@ -59,10 +64,10 @@ def _row_numbers(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
+def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules, orders: Sequence[np.uint64]) -> Iterator[tuple]:
     for batch in sliced(batches, "text"):
         shingles, doc_ids = rules.shingles(batch["text"]), batch["doc_id"].to_numpy()
-        for order in arrays.odd_multipliers(rules.hashes):
+        for order in orders:
             hashes = Ragged(shingles.values * order, shingles.offsets)
             value, row, centre, first, last = compact_windows(hashes, rules.width)
             yield value.view(np.int64), doc_ids[row], centre, centre - first, centre - last
@@ -151,11 +156,18 @@ def _cut(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tup
         yield batch["doc_id"], n_words, spans.totals, spans.to_lists(), batch["source_ids"], kept.to_binary()
 
 
+def _collisions(docs: DataFrame, rules: PassageRules, orders: Sequence[np.uint64]) -> DataFrame:
+    """The windows, under some of the hash functions, whose min-hash has an earlier holder."""
+    window = "struct(centre - longest_lead AS start, centre - shortest_lead + 1 AS end, source, shift) AS window"
+    with materialized_briefly(map_batches(docs, _windows, _WINDOWS, rules, orders)) as windows:
+        return materialize(_after_first_holder(windows, "centre").selectExpr("doc_id", window))
+
+
 def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages from `start` to `end` that may repeat those `shift` shingles further on in `source`."""
-    colliding = _after_first_holder(materialize(map_batches(docs, _windows, _WINDOWS, rules)), "centre")
-    window = F.expr("struct(centre - longest_lead AS start, centre - shortest_lead + 1 AS end, source, shift)")
-    by_document = colliding.groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+    scans = batched(arrays.odd_multipliers(rules.hashes), HASHES_PER_SCAN)
+    colliding = union_batches([_collisions(docs, rules, orders) for orders in scans])
+    by_document = colliding.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
     enough = by_document.filter(F.size("windows") >= rules.min_collisions)
     return materialize(map_batches(enough, _join_intervals, _CANDIDATES, rules))
 
