@@ -11,8 +11,6 @@ from tabcycle.llm.arrays import GOLDEN, bounded_slices, expand, mix, offsets_of,
 
 # Texts are worked on in slices of this many bytes, which bounds a task's memory and suits its caches.
 SLICE_BYTES = 512 * 1024
-# Tokenizers encode each distinct word of this much text once.
-WORD_CACHE_BYTES = 32 * 1024 * 1024
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 

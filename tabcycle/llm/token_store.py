@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from tabcycle.llm.corpus import identified, map_batches, task_count, text_bytes, texts_by_id
 from tabcycle.llm.elias_fano import EliasFano, encode_sorted
-from tabcycle.llm.texts import WORD_CACHE_BYTES, Ragged, sliced
+from tabcycle.llm.texts import Ragged, sliced
 from tabcycle.llm.token_ids import BatchTokenizer
 from tabcycle.runtime import collect_bounded
 from tabcycle.sources import files
 
 SHARD_TEXT_BYTES = 256 * 1024 * 1024
+# Each distinct word of this much text is encoded once. A task needs about twelve times as much memory.
+WORD_CACHE_BYTES = 20 * 1024 * 1024
 # Up to this many ids are looked up with a filter each, which Parquet uses to skip segments.
 _PUSHED_IDS = 100
 

@@ -12,13 +12,15 @@ from sentencepiece import SentencePieceProcessor
 
 from tabcycle.llm.arrays import offsets_of
 from tabcycle.llm.corpus import map_batches
-from tabcycle.llm.texts import WORD_CACHE_BYTES, Ragged, encode_by_word, sliced, unnest, utf8
+from tabcycle.llm.texts import Ragged, encode_by_word, sliced, unnest, utf8
 from tabcycle.llm.trie import NOTHING, DoubleArrayTrie
 
 SPACE_MARKER = "▁"
 # What SentencePiece prints for an unknown id, and by how much a character without a piece trails the worst piece.
 UNKNOWN_TEXT = " ⁇ "
 FALLBACK_PENALTY = 10.0
+# Each distinct word of this much text is segmented once. A task needs about twelve times as much memory.
+WORD_CACHE_BYTES = 8 * 1024 * 1024
 _SPACE = ord(" ")
 
 
