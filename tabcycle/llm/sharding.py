@@ -6,6 +6,8 @@ on the data, and as many tranches are admitted as the shards' quotas allow; oppo
 Documents without links cut no edge wherever they go, so they are placed last and level the shards.
 """
 
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ from tabcycle.runtime import local_frame
 # What a stored document takes besides its text.
 OVERHEAD_BYTES = 16
 TRANCHES = 2**17
-# Each pair of shards needs two tranches at least, and all of them have to fit on the Spark driver.
+# Each pair of shards needs two tranches at least, and all of them have to fit in one machine's memory.
 MAX_SHARDS = 1_024
+# Propagation ends with the first round that would add less than this share to what has been gained.
+SETTLED = 0.01
+# Nodes and edges are a hundred times smaller than texts, so their tables need fewer files than a shuffle has.
+ROWS_PER_FILE = 5_000_000
 
 
 def _in_hash_order(nodes: DataFrame) -> dict:
@@ -86,27 +92,31 @@ def admit(
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, shards: int, floor: float, capacity: float, max_rounds: int
+    placed: DataFrame, edges: DataFrame, shards: int, quota: tuple[float, float], max_rounds: int, tasks: int
 ) -> tuple[DataFrame, np.ndarray]:
-    loads = np.zeros(shards, np.int64)
+    """Move nodes until a round would gain next to nothing. Returns them with the loads of the shards."""
+    loads, gained = np.zeros(shards, np.int64), 0
     for shard, load in placed.groupBy("shard").sum("size").collect():
         loads[shard] = load
     for number in range(max_rounds):
-        wishes = materialize(_wishes(placed, edges, shards))
-        tranches = wishes.groupBy("tranche", "follows", "shard", "target").sum("size", "gain").toArrow().to_pandas()
-        tranches = tranches.assign(cost=tranches["sum(size)"] / tranches["sum(gain)"]).sort_values(["cost", "tranche"])
+        wishes = materialize(_wishes(placed, edges, shards).coalesce(tasks))
+        sums = F.sum("size").alias("bytes"), F.sum("gain").alias("gain")
+        tranches = wishes.groupBy("tranche", "follows", "shard", "target").agg(*sums).toArrow().to_pandas()
+        tranches = tranches.assign(cost=tranches.bytes / tranches.gain).sort_values(["cost", "tranche"])
         # Two neighbours could swap places for ever, so every other round allows moves in one direction only.
         one_way = [tranches[tranches.follows], tranches[~tranches.follows]]
         for turn in [tranches] if number % 2 and number + 1 < max_rounds else one_way:
-            granted, loads = admit(turn[["shard", "target", "sum(size)"]].to_numpy().tolist(), loads, floor, capacity)
-            if any(granted):
+            granted, after = admit(turn[["shard", "target", "bytes"]].to_numpy().tolist(), loads, *quota)
+            admitted = turn.loc[granted]
+            if admitted.gain.sum() > SETTLED * gained:
                 break
         else:
             break
-        admitted = local_frame(placed.sparkSession, zip(turn.tranche[granted]), "tranche long")
+        loads, gained = after, gained + admitted.gain.sum()
+        admitted = local_frame(placed.sparkSession, zip(admitted.tranche), "tranche long")
         moves = wishes.join(F.broadcast(admitted), "tranche").select("doc_id", "target")
         moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = materialize(moved.drop("target"))
+        placed = materialize(moved.drop("target").coalesce(tasks))
     return placed, loads
 
 
@@ -136,16 +146,19 @@ def shard_documents(
     edges = materialize(links.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct())
 
     ends = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
-    nodes = materialize(nodes.drop("digest").join(ends, "doc_id", "left").fillna(False, "linked"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil((nodes.count() + edges.count()) / ROWS_PER_FILE))
+    nodes = materialize(nodes.drop("digest").join(ends, "doc_id", "left").fillna(False, "linked").coalesce(tasks))
     totals = {True: 0, False: 0} | dict(nodes.groupBy("linked").sum("size").collect())
     mean, linked_mean = sum(totals.values()) / shards, totals[True] / shards
+    # With enough unlinked documents to level the shards afterwards, no shard needs a floor.
     if mean - linked_mean >= slack * mean:
-        floor, capacity = 0, mean
+        quota = 0, mean
     else:
-        floor, capacity = (1 - slack) * mean, (1 + slack) * mean
+        quota = (1 - slack) * mean, (1 + slack) * mean
 
-    start = materialize(_pour(nodes.filter("linked"), np.zeros(shards), totals[True]))
-    placed, loads = _propagate(start, edges, shards, floor, capacity, max_rounds)
-    placed = placed.unionByName(materialize(_pour(nodes.filter("NOT linked"), loads, totals[False])))
-    numbered = with_ordinal(**_in_hash_order(placed), by=["shard"])
+    start = materialize(_pour(nodes.filter("linked"), np.zeros(shards), totals[True]).coalesce(tasks))
+    placed, loads = _propagate(start, edges, shards, quota, max_rounds, tasks)
+    placed = placed.unionByName(materialize(_pour(nodes.filter("NOT linked"), loads, totals[False]).coalesce(tasks)))
+    numbered = with_ordinal(**_in_hash_order(placed), by=["shard"]).coalesce(tasks)
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("ordinal") - 1).alias("slot"))
