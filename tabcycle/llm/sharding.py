@@ -3,7 +3,7 @@
 After Ugander and Backstrom (2013). In each round, joins tell every linked document which shard holds most
 of its neighbours. The wishes to move are summed into *tranches*, whose number depends on the shards and not
 on the data, and as many tranches are admitted as the shards' quotas allow; opposite moves cancel out.
-Documents without links cut no edge wherever they go, so they are placed last and level the shards.
+Small documents without links cut no edge wherever they go, so they are placed last as filling that levels the shards.
 """
 
 from math import ceil
@@ -22,6 +22,8 @@ OVERHEAD_BYTES = 16
 TRANCHES = 2**17
 # Each pair of shards needs two tranches at least, and all of them have to fit in one machine's memory.
 MAX_SHARDS = 1_024
+# A document larger than this share of a shard is too coarse to level the shards with.
+LARGEST_FILLER = 0.1
 # Propagation ends with the first round that would add less than this share to what has been gained.
 SETTLED = 0.01
 # Nodes and edges are a hundred times smaller than texts, so their tables need fewer files than a shuffle has.
@@ -145,20 +147,18 @@ def shard_documents(
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
     edges = materialize(links.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct())
 
-    ends = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
+    n_nodes, total = nodes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, ceil((nodes.count() + edges.count()) / ROWS_PER_FILE))
-    nodes = materialize(nodes.drop("digest").join(ends, "doc_id", "left").fillna(False, "linked").coalesce(tasks))
-    totals = {True: 0, False: 0} | dict(nodes.groupBy("linked").sum("size").collect())
-    mean, linked_mean = sum(totals.values()) / shards, totals[True] / shards
-    # With enough unlinked documents to level the shards afterwards, no shard needs a floor.
-    if mean - linked_mean >= slack * mean:
-        quota = 0, mean
-    else:
-        quota = (1 - slack) * mean, (1 + slack) * mean
-
-    start = materialize(_pour(nodes.filter("linked"), np.zeros(shards), totals[True]).coalesce(tasks))
+    mean, tasks = total / shards, max(cores, ceil((n_nodes + edges.count()) / ROWS_PER_FILE))
+    ends = edges.select("doc_id").distinct().withColumn("filler", F.lit(False))
+    filler = F.coalesce("filler", F.col("size") <= LARGEST_FILLER * mean)
+    nodes = materialize(nodes.drop("digest").join(ends, "doc_id", "left").withColumn("filler", filler).coalesce(tasks))
+    filling = nodes.filter("filler").agg(F.sum("size")).first()[0] or 0
+    # With enough filling to level the shards afterwards, no shard needs a floor.
+    quota = (0, mean) if filling >= slack * total else ((1 - slack) * mean, (1 + slack) * mean)
+
+    start = materialize(_pour(nodes.filter("NOT filler"), np.zeros(shards), total - filling).coalesce(tasks))
     placed, loads = _propagate(start, edges, shards, quota, max_rounds, tasks)
-    placed = placed.unionByName(materialize(_pour(nodes.filter("NOT linked"), loads, totals[False]).coalesce(tasks)))
+    placed = placed.unionByName(materialize(_pour(nodes.filter("filler"), loads, filling).coalesce(tasks)))
     numbered = with_ordinal(**_in_hash_order(placed), by=["shard"]).coalesce(tasks)
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("ordinal") - 1).alias("slot"))
