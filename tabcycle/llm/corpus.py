@@ -88,7 +88,7 @@ def row_key(*columns: str) -> Column:
 def with_leader(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their `key` with others, each with the smallest `doc_id` among them as `leader`."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return rows.join(materialize(groups.filter("size > 1").drop("size")), key)
+    return rows.join(lookup_table(groups.filter("size > 1").drop("size")), key)
 
 
 def text_bytes(docs: DataFrame) -> int:

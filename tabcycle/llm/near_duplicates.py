@@ -69,10 +69,14 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             yield before[before != after], after[before != after]
 
 
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    return docs.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _links_in_blocks(places: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each document's text to its `blocks`, and link the labels that turn out to be connected there."""
     blocks = (
-        places.join(docs, "doc_id")
+        docs.join(lookup_table(places.select("doc_id", "leader", "blocks", "label")), "doc_id")
         .select("leader", F.explode("blocks").alias("block"), "label", "text")
         .groupBy("leader", "block")
         .agg(F.collect_list(F.struct("label", "text")).alias("members"))
@@ -97,8 +101,7 @@ def _crowds(members: DataFrame) -> DataFrame:
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members whom their private shingles do not rule out. Those add to every union and to no intersection."""
-    theirs = texts.join(members, "doc_id", "left_semi")
-    shingles = map_batches(theirs, _list_shingles, "doc_id long, shingle long", similarity)
+    shingles = map_batches(_texts_of(members, texts), _list_shingles, "doc_id long, shingle long", similarity)
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
     private = holders.filter("n_holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
     measured = materialize(members.join(private, "doc_id", "left").fillna(0, "n_private"))
@@ -134,7 +137,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     firsts = worded.join(twins, "doc_id", "left_anti")
     banded = firsts.select("doc_id", "n_bytes", "n_shingles", F.explode("bands").alias("band"))
     members = materialize(with_leader(banded, "band").drop("band").distinct())
-    texts = materialize(docs.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+    texts = materialize(_texts_of(members, docs))
 
     crowds = _crowds(members)
     if not crowds.isEmpty():
