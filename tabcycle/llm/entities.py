@@ -32,25 +32,41 @@ TITLES = {
 }
 # The words that announce a secret, and the prefixes by which well-known access tokens give themselves away.
 SECRET_LABELS = "token secret password passwd pwd apikey api_key api-key access_key secret_key private_key".split()
-TOKEN_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk-|[sr]k_(?:live|test)_"
+TOKEN_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk-|[sr]k_(?:live|test)_|eyJ"
+# The words for a street in English, French and Spanish, its endings in German, and the particles before its name.
+STREETS = {
+    "en": "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd",
+    "fr": "[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse|[Aa]llée",
+    "es": "Calle|Avenida|Paseo",
+    "de": "straße|strasse|gasse|allee|weg",
+}
+PARTICLES = "de|del|des|du|la|las|los"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CAPITALIZED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_STREET_NAME = rf"(?:(?:{PARTICLES}) ){{0,2}}{_CAPITALIZED}(?: {_CAPITALIZED})?"
+# A street counts as an address only with a house number.
+_ADDRESS = (
+    rf"\d{{1,5}}+[A-Za-z]?(?: (?:{_CAPITALIZED} ){{1,3}}(?:{STREETS['en']})|,? (?:{STREETS['fr']}) {_STREET_NAME})"
+    rf"|(?=\p{{Lu}})(?:(?:{STREETS['es']}) {_STREET_NAME},?|{_CAPITALIZED}(?= \d)(?<={STREETS['de']}))"
+    r" \d{1,3}+[a-z]?(?![.,-]\d)"
+)
 
 # What shows its kind by its form alone. Where forms overlap, the first one wins.
 FORMS = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,10}\p{L}{2,}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|[23fF][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+    "mac": r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": rf"{COUNTRY_CODE}\d{{7,12}}|(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
     rf"|{COUNTRY_CODE}(?:[ .()-]{{0,2}}\d){{7,12}}",
-    "secret": rf"(?:{TOKEN_PREFIXES})[\w-]{{16,}}+",
+    "secret": rf"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++|(?:{TOKEN_PREFIXES})[\w-]{{16,}}+",
 }
 _ANNOUNCED = rf"""(?<=(?i:{"|".join(SECRET_LABELS)})["']? ?[:=] ?["']?|Bearer )"""
 # A value after a label is a secret if it is quoted, or has a digit or sign early on.
@@ -58,9 +74,9 @@ _LABELLED_SECRET = (
     rf"""(?<=["'])(?=[^\s"']{{6}}){_ANNOUNCED}[^\s"']++"""
     rf"""|(?<![^ :=])(?=[A-Za-z]{{0,40}}+[\d_+/=@#$%!-])(?=[^\s"']{{8}}){_ANNOUNCED}[^\s"',;]*[^\s"',;.]"""
 )
-# No entity is a run of letters before white space or a comma, so ordinary words are passed over at once.
+# No form starts with a run of letters before white space or a comma, so ordinary words are passed over at once.
 _NO_PLAIN_WORD = r"(?!\p{L}*+\.?[\s,])"
-_ANY_FORM = f"{_NO_PLAIN_WORD}(?:{'|'.join(FORMS.values())}|{_LABELLED_SECRET})"
+_ANY_FORM = f"{_NO_PLAIN_WORD}(?:{'|'.join(FORMS.values())}|{_LABELLED_SECRET})|{_ADDRESS}"
 
 
 def _any_of(groups: Iterable[list[str]]) -> str:
@@ -109,8 +125,8 @@ def role_of(mention: Column, names: Column) -> Column:
 
 
 def kind_of(mention: Column, role: Column) -> Column:
-    """'name', or the key of the mention's form in `FORMS`. What has no such form was labelled as a secret."""
+    """'name', 'address', or the key of the mention's form in `FORMS`. Anything else was labelled as a secret."""
     kind = F.when(role.isNotNull(), "name")
-    for name, form in FORMS.items():
+    for name, form in (FORMS | {"address": _ADDRESS}).items():
         kind = kind.when(mention.rlike(rf"\A(?:{form})\z"), name)
     return kind.otherwise("secret")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabcycle.functions.arrays import constant
 from tabcycle.llm.corpus import let
-from tabcycle.llm.entities import COUNTRY_CODE, TOKEN_PREFIXES
+from tabcycle.llm.entities import COUNTRY_CODE, PARTICLES, STREETS, TOKEN_PREFIXES
 
 # A character is replaced by one from the same alphabet. Letters of any other script stay in their block of
 # sixteen code points where they can.
@@ -68,6 +68,8 @@ _FEMALE_SURNAME = r"(?:[ая]|[ηήαά]|ο[υύ])\z"
 _NUMBERS = ("phone", "card", "ssn", "iban")
 # The leading part of a mention that tells only its kind or country, and is left as it is.
 _KEPT_PREFIXES = {"phone": COUNTRY_CODE, "secret": TOKEN_PREFIXES}
+# The part of a word in an address that is no name or number.
+_STREET_WORD = rf"(?:\A(?:{STREETS['en']}|{STREETS['fr']}|{STREETS['es']}|{PARTICLES})|{STREETS['de']})\z"
 
 
 def keyed_digest(key: str, message: Column) -> Column:
@@ -143,6 +145,17 @@ def _ipv4(address: Column, seed: Column, widening: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _address(address: Column, scrambled: Column) -> Column:
+    """The same kind of street, and a house number that does not start with a zero."""
+
+    def word(old: Column, new: Column) -> Column:
+        kept = F.regexp_extract(old, _STREET_WORD, 0)
+        return F.concat(F.left(new, F.length(new) - F.length(kept)), kept)
+
+    words = F.zip_with(F.split(address, " "), F.split(scrambled, " "), word)
+    return F.regexp_replace(F.array_join(words, " "), r"(?<!\d)0", "1")
+
+
 def _name(word: Column, role: Column, seed: Column, widening: Column) -> Column:
     """A name in the same script, with an ending of the same gender."""
 
@@ -173,7 +186,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     rest = _after_prefix(mention, kind)
     return (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace(rest, "[^0-9A-Z]", ""))
-        .when(kind == "secret", rest)
+        .when(kind.isin("secret", "address"), rest)
         .otherwise(F.lower(rest))
     )
 
@@ -184,7 +197,8 @@ def invent(identity: Column, kind: Column, role: Column, seed: Column, widening:
     With a `widening` of 0 it has the same format. Each step above that adds a digit or a syllable, for
     formats that have too few values to go round.
     """
-    widened = F.concat(F.repeat(F.lit("0"), widening), identity)
+    room = F.when(kind == "address", r"(?<!\d)(?=\d)").otherwise(r"\A")
+    widened = F.regexp_replace(identity, room, F.repeat(F.lit("0"), widening))
     is_hex = identity.rlike(r"\A[0-9A-Fa-f:]+\z")
     scrambled = F.when(is_hex, _scramble(widened, seed, HEX_ALPHABETS)).otherwise(_scramble(widened, seed))
     top_domain = r"\.[^.]+\z"
@@ -196,6 +210,7 @@ def invent(identity: Column, kind: Column, role: Column, seed: Column, widening:
             .when(kind == "ipv4", _ipv4(identity, seed, widening))
             .when(kind == "card", _card(identity, scrambled))
             .when(kind == "iban", _iban(identity, scrambled))
+            .when(kind == "address", _address(identity, scrambled))
             .when(kind == "email", F.lower(email))
             .otherwise(scrambled)
         )
@@ -213,6 +228,6 @@ def laid_out_like(mention: Column, kind: Column, surrogate: Column) -> Column:
 
         return F.concat(_map_characters(rest, place), F.substr(surrogate, F.regexp_count(rest, F.lit("[0-9A-Z]")) + 1))
 
-    shouted = kind.isin("email", "ipv6") & (mention == F.upper(mention))
+    shouted = kind.isin("email", "ipv6", "mac") & (mention == F.upper(mention))
     spelled = F.when(kind.isin(*_NUMBERS), let(_after_prefix(mention, kind), grouped)).when(shouted, F.upper(surrogate))
     return F.concat(_kept_prefix(mention, kind), spelled.otherwise(surrogate))

@@ -70,8 +70,9 @@ def _rewritten(text: Column, name_words: Column, replacements: Column) -> Column
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Swap names, e-mail and IP addresses, phone, card, bank and social security numbers and secrets for surrogates.
+    """Swap names, addresses, phone, card, bank and social security numbers and secrets for surrogates.
 
+    Addresses are e-mail, IP and MAC addresses, and streets with a house number in English, French, German or Spanish.
     A surrogate has the kind, script and format of the original, a name also its gender, and check digits stay
     valid. Throughout `docs`, one entity gets one surrogate, different entities get different ones, and none is
     the value of a real entity. Surrogates follow from `key`, which must be kept as secret as the query plans
