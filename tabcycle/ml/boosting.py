@@ -7,16 +7,15 @@ the trees then grow by one level. All classes and all settings share each pass,
 takes no more passes than its longest member.
 """
 
-import pickle
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from math import ceil, log
+from math import ceil, log, prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from tabcycle.ml.examples import Examples
 from tabcycle.ml.preprocessing import FEATURES
 from tabcycle.operators import spatial
 from tabcycle.operators.spatial import as_matrix
+from tabcycle.runtime import checkpoint
 
 # The task code travels with the job, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +40,10 @@ SCORES_PER_TASK = 200_000
 # The most histograms that are added up in one place.
 FAN_IN = 32
 
+# A block holds the rows of one Arrow batch as plain buffers, which a pass reads without converting them.
+_BLOCKS = "labels binary, bins binary, scores binary"
+_SUMS = "sums binary"
+
 
 class Setting(NamedTuple):
     stages: int
@@ -86,28 +90,65 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def _update_scores(finished: dict[Setting, list[Stage]], block: tuple) -> tuple:
-    bins, truth, scores = block
-    return bins, truth, {setting: _add_stages(scores[setting], bins, stages) for setting, stages in finished.items()}
+def _block(labels: np.ndarray, bins: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"labels": [labels.tobytes()], "bins": [bins.tobytes()], "scores": [scores.tobytes()]})
+
+
+def _pack(edges: list[list[float]], n_scores: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _block(batch["label"].to_numpy(), _binned(batch["vector"], edges), np.zeros((n_scores, len(batch))))
+
+
+def _unpack(pending: list[list[Stage]], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's labels and bins, and every model's scores with the `pending` stages that the stored ones lack."""
+    for batch in batches:
+        for block in zip(*batch.columns, strict=True):
+            labels, bins, stored = (cell.as_buffer() for cell in block)
+            labels = np.frombuffer(labels)
+            bins = np.frombuffer(bins, np.uint8).reshape(-1, len(labels))
+            by_model = zip(np.frombuffer(stored).reshape(len(pending), -1, len(labels)), pending, strict=True)
+            yield labels, bins, [_add_stages(scores, bins, stages) for scores, stages in by_model]
+
+
+def _fold_stages(pending: list[list[Stage]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for labels, bins, scores in _unpack(pending, batches):
+        yield _block(labels, bins, np.stack(scores))
+
 
+def _histogram(bins: np.ndarray, labels: np.ndarray, scores: np.ndarray, levels: Sequence) -> np.ndarray:
+    """The summed gradient and curvature, laid out by feature, term, open node and bin."""
+    truth, chances = labels == np.arange(len(scores))[:, None], _softmax(scores)
+    terms = (truth - chances).ravel(), (chances * (1 - chances)).ravel()
+    first_bin, n_nodes = _descend(bins, len(scores), levels) * BINS, len(scores) << len(levels)
+    cells = ((first_bin + feature).ravel() for feature in bins)
+    return np.concatenate([np.bincount(cell, term, n_nodes * BINS) for cell in cells for term in terms])
 
-def _histograms(growing: dict[Setting, list], block: tuple) -> dict[Setting, np.ndarray]:
-    """Per setting, the summed gradient and curvature by feature, open node and bin."""
-    bins, truth, scores = block
 
-    def histogram(setting: Setting) -> np.ndarray:
-        levels, chances = growing[setting], _softmax(scores[setting])
-        terms = (truth - chances).ravel(), (chances * (1 - chances)).ravel()
-        first_bin, n_nodes = _descend(bins, len(truth), levels) * BINS, len(truth) << len(levels)
-        cells = ((first_bin + feature).ravel() for feature in bins)
-        sums = [[np.bincount(cell, term, n_nodes * BINS) for term in terms] for cell in cells]
-        return np.reshape(sums, (len(bins), len(terms), n_nodes, BINS))
+def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of a task's histograms, if it has any."""
+    if (first := next(parts, None)) is not None:
+        yield pa.record_batch({"sums": [sum(parts, first).tobytes()]})
 
-    return {setting: histogram(setting) for setting in growing}
 
+def _task_histograms(
+    pending: list[list[Stage]], growing: dict[int, list], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return _total(
+        np.concatenate([_histogram(bins, labels, scores[model], levels) for model, levels in growing.items()])
+        for labels, bins, scores in _unpack(pending, batches)
+    )
 
-def _add_histograms(left: dict, right: dict) -> dict:
-    return {setting: left[setting] + right[setting] for setting in left}
+
+def _add_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _total(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+
+
+def _summed(histograms: DataFrame, n_tasks: int) -> np.ndarray:
+    """Add up the tasks' histograms as a tree, so that at most FAN_IN are collected."""
+    while n_tasks > FAN_IN:
+        n_tasks = ceil(n_tasks / FAN_IN)
+        histograms = histograms.repartition(n_tasks).mapInArrow(_add_histograms, _SUMS)
+    return sum(np.frombuffer(row.sums) for row in histograms.collect())
 
 
 def _best_level(histogram: np.ndarray) -> tuple[tuple[list[int], list[int]], np.ndarray]:
@@ -127,54 +168,43 @@ def _bin_edges(rows: DataFrame) -> list[list[float]]:
     return [(values[:-1] / 2 + values[1:] / 2).tolist() for values in distinct]
 
 
-def _blocks(rows: DataFrame, edges: Sequence[Sequence[float]], n_classes: int, settings: Sequence[Setting]) -> RDD:
-    """One (bins, truth, scores per setting) for every Arrow batch. An RDD spares each pass a query plan."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            truth = batch["label"].to_numpy() == np.arange(n_classes)[:, None]
-            block = _binned(batch["vector"], edges), truth, dict.fromkeys(map(tuple, settings), np.zeros(truth.shape))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-
-
 def fit_boosted_trees(examples: Examples, settings: Sequence[Setting]) -> list[BoostedTrees]:
     """Fit a model per setting.
 
-    The stored blocks hold each setting's scores after its first `n_stored` stages. `growing` has the
-    levels of its unfinished stage, and loses the setting once it has all its stages.
+    The stored blocks hold each model's scores after its first `n_stored` stages. `growing` has the
+    levels of its unfinished stage, and loses the model once it has all its stages.
     """
     n_classes, cores = len(examples.classes), examples.frame.sparkSession.sparkContext.defaultParallelism
     worthwhile = ceil(examples.n_rows * n_classes * len(settings) / SCORES_PER_TASK)
     n_tasks = max(examples.n_partitions, min(worthwhile, cores))
     rows = examples.frame.select("id", "label", vector_to_array(F.col(FEATURES)).alias("vector"))
     edges = _bin_edges(rows)
-    stored = _blocks(rows.repartition(n_tasks, "id"), edges, n_classes, settings)
+    pack = partial(_pack, edges, n_classes * len(settings))
+    stored = checkpoint(rows.repartition(n_tasks, "id").mapInArrow(pack, _BLOCKS)).persist()
 
     shares = Stage([], [log(count / examples.n_rows) for count in examples.class_rows])
-    stages = {setting: [shares] for setting in settings}
-    growing = {setting: [] for setting in settings}
-    n_stored = dict.fromkeys(settings, 0)
-    for number in range(max(setting.stages * setting.depth for setting in settings)):
-        current = stored.map(partial(_update_scores, {key: stages[key][n_stored[key] :] for key in growing}))
+    stages, n_stored = [[shares] for _ in settings], [0] * len(settings)
+    growing = {model: [] for model in range(len(settings))}
+    for number in range(1, 1 + max(setting.stages * setting.depth for setting in settings)):
+        pending = [finished[count:] for finished, count in zip(stages, n_stored, strict=True)]
+        sums = _summed(stored.mapInArrow(partial(_task_histograms, pending, growing), _SUMS), n_tasks)
         if number % PASSES_PER_CHECKPOINT == 0:
-            current.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        totals = current.map(partial(_histograms, growing)).treeReduce(_add_histograms, 1 + int(log(n_tasks, FAN_IN)))
-        if current.is_cached:
+            folded = checkpoint(stored.mapInArrow(partial(_fold_stages, pending), _BLOCKS))
             stored.unpersist()
-            stored, n_stored = current, {setting: len(stages[setting]) for setting in growing}
-
-        for setting, histogram in totals.items():
-            level, steps = _best_level(histogram)
-            growing[setting].append(level)
-            if len(growing[setting]) == setting.depth:
+            stored, n_stored = folded.persist(), list(map(len, stages))
+
+        for model, levels in list(growing.items()):
+            setting, shape = settings[model], (len(edges), 2, n_classes << len(levels), BINS)
+            histogram, sums = np.split(sums, [prod(shape)])
+            level, steps = _best_level(histogram.reshape(shape))
+            levels.append(level)
+            if len(levels) == setting.depth:
                 leaves = steps * setting.rate * (n_classes - 1) / n_classes
-                stages[setting].append(Stage(growing.pop(setting), leaves.tolist()))
-                if len(stages[setting]) <= setting.stages:
-                    growing[setting] = []
+                stages[model].append(Stage(growing.pop(model), leaves.tolist()))
+                if len(stages[model]) <= setting.stages:
+                    growing[model] = []
     stored.unpersist()
-    return [BoostedTrees(edges, stages[setting]) for setting in settings]
+    return [BoostedTrees(edges, finished) for finished in stages]
 
 
 def class_probabilities(model: BoostedTrees, features: Column) -> Column:
