@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabcycle.functions.arrays import constant
 from tabcycle.operators import spatial
 from tabcycle.operators.features import fit_scales, standard_scale
 from tabcycle.operators.ordering import first_rows
@@ -26,7 +25,10 @@ cloudpickle.register_pickle_by_value(spatial)
 
 NORMS = {"manhattan": 1, "euclidean": 2}
 CELL_POINTS = 50_000
-MAX_DEPTH = 15
+# The upper levels of the tree are fitted to one collected sample. Tasks fit the levels below, cell by cell.
+UPPER_DEPTH = 12
+# Every task gets the whole tree, which takes 64 MB at this depth and then has cells for 200 billion points.
+MAX_DEPTH = 22
 SAMPLES_PER_CELL = 32
 # The most points and queries that one task holds at a time. A fuller cell is cut into blocks.
 BLOCK_POINTS = 200_000
@@ -39,14 +41,10 @@ def standardized_vectors(train: DataFrame, df: DataFrame, columns: Sequence[str]
     return scaled.withColumn("vector", F.array(*columns).cast("array<double>"))
 
 
-def _rows_per_cell(df: DataFrame, cells: Cells) -> list[int]:
-    """At most 2^MAX_DEPTH counts."""
-    counts = dict(df.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(1 << cells.depth)]
-
-
-def _blocks_of_cell(rows_per_cell: Sequence[int], block_rows: int) -> Column:
-    return constant([max(1, ceil(rows / block_rows)) for rows in rows_per_cell], "array<int>")[F.col("cell")]
+def _crowded_cells(df: DataFrame, block_rows: int, name: str) -> DataFrame:
+    """The number of blocks, as `name`, of each `cell` that needs several: at most 2^MAX_DEPTH pairs of integers."""
+    n_blocks = F.ceil(F.count("*") / block_rows).cast("int")
+    return df.groupBy("cell").agg(n_blocks.alias(name)).filter(F.col(name) > 1)
 
 
 def _with_home_cell(df: DataFrame, cells: Cells) -> DataFrame:
@@ -57,6 +55,28 @@ def _with_home_cell(df: DataFrame, cells: Cells) -> DataFrame:
     return df.mapInArrow(route, StructType([*df.schema]).add("cell", "integer"))
 
 
+def _fit_cells(points: DataFrame, n_points: int, depth: int, k: int) -> Cells:
+    """Divide space at the medians of a sample, of which no process holds more than a bounded part."""
+
+    def sample(levels: int) -> DataFrame:
+        return points.select("vector").sample(min(1.0, (SAMPLES_PER_CELL << levels) / n_points), seed=0)
+
+    def divide(cell: pa.Table) -> pa.Table:
+        lower = Cells.fit(as_matrix(cell["vector"]), depth - upper_depth, k)
+        return pa.table({"cell": cell["cell"][:1], "axes": [lower.axes], "thresholds": [lower.thresholds]})
+
+    upper_depth = min(depth, UPPER_DEPTH)
+    vectors = sample(upper_depth).toArrow()["vector"]
+    if not len(vectors):
+        return Cells.fit(np.empty((0, 1)), 0, k)
+    upper = Cells.fit(as_matrix(vectors), upper_depth, k)
+    if depth == upper_depth:
+        return upper
+    by_cell = _with_home_cell(sample(depth), upper).groupBy("cell")
+    heaps = by_cell.applyInArrow(divide, "cell int, axes array<bigint>, thresholds array<double>").toArrow()
+    return upper.grafted(heaps["cell"].to_numpy(), as_matrix(heaps["axes"]), as_matrix(heaps["thresholds"]))
+
+
 class NeighbourIndex:
     """Labelled points (id, label, vector), divided into cells and ready for searches of up to k neighbours."""
 
@@ -67,12 +87,9 @@ class NeighbourIndex:
         points = checkpoint(first_rows(hashed, ["id"], k, ["hash", "vector"], "copy").drop("hash", "copy"))
         n_points = max(1, points.count())
         wanted = max(ceil(n_points / CELL_POINTS), 2 * points.sparkSession.sparkContext.defaultParallelism)
-        depth = min((wanted - 1).bit_length(), MAX_DEPTH)
-        share = min(1.0, (SAMPLES_PER_CELL << depth) / n_points)
-        sample = points.select("vector").sample(share, seed=0).toArrow()["vector"]
-        self.cells = Cells.fit(as_matrix(sample), depth, k) if len(sample) else Cells.fit(np.empty((0, 1)), 0, k)
+        self.cells = _fit_cells(points, n_points, min((wanted - 1).bit_length(), MAX_DEPTH), k)
         self.points = checkpoint(_with_home_cell(points, self.cells))
-        self._point_counts = _rows_per_cell(self.points, self.cells)
+        self._crowded = checkpoint(_crowded_cells(self.points, BLOCK_POINTS, "point_blocks"))
 
     def search(self, queries: DataFrame, metric: str, slack: float = 0.0, decimals: int | None = None) -> DataFrame:
         """Add `neighbours` to rows with a `vector`: an array of (distance, id, label), nearest first.
@@ -86,13 +103,10 @@ class NeighbourIndex:
         at_home = checkpoint(self._closest(self._scan(_with_home_cell(vectors, cells), norm, slack, decimals)))
 
         def reach_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            step = max(1, spatial.WORK_ENTRIES >> cells.depth)
             for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    part = batch.slice(start, step)
-                    reach = part["radius"].to_numpy() / (1 + slack)
-                    rows, others = cells.within(as_matrix(part["vector"]), reach, norm)
-                    yield part.take(rows).append_column("cell", pa.array(others))
+                reach = batch["radius"].to_numpy() / (1 + slack)
+                for rows, others in cells.within(as_matrix(batch["vector"]), reach, norm):
+                    yield batch.take(rows).append_column("cell", pa.array(others))
 
         radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(float("inf")))
         bounded = at_home.select("vector", radius.alias("radius"))
@@ -109,15 +123,15 @@ class NeighbourIndex:
     def _scan(self, probes: DataFrame, norm: int, slack: float, decimals: int | None) -> DataFrame:
         """Let each block of probes (vector, radius, cell) meet each block of its cell's points."""
         probes = checkpoint(probes)
-        point_blocks = _blocks_of_cell(self._point_counts, BLOCK_POINTS)
-        probe_blocks = _blocks_of_cell(_rows_per_cell(probes, self.cells), BLOCK_QUERIES)
+        crowded = F.broadcast(self._crowded.join(_crowded_cells(probes, BLOCK_QUERIES, "probe_blocks"), "cell", "full"))
+        point_blocks, probe_blocks = (F.coalesce(name, F.lit(1)) for name in ("point_blocks", "probe_blocks"))
         grid = ["cell", "point_block", "probe_block"]
         tasks = min(shuffle_partitions(probes.sparkSession), 1 << self.cells.depth)
 
         def spread(df: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
-            blocked = df.withColumn(own, F.pmod(F.hash("vector"), own_count))
+            blocked = df.join(crowded, "cell", "left").withColumn(own, F.pmod(F.hash("vector"), own_count))
             copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
-            return copied.repartition(tasks, *grid).groupBy(*grid)
+            return copied.drop("point_blocks", "probe_blocks").repartition(tasks, *grid).groupBy(*grid)
 
         def scan(asking: pa.Table, block: pa.Table) -> pa.Table:
             return scan_block(asking, block, k, norm, slack, decimals)

@@ -1,5 +1,6 @@
 """The NumPy work inside the tasks of a neighbour search: routing points to cells and scanning one block."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,17 @@ class Cells:
             members[2 * node], members[2 * node + 1] = inside[~right], inside[right]
         return cls(depth, axes, thresholds)
 
+    def grafted(self, cells: np.ndarray, axes: np.ndarray, thresholds: np.ndarray) -> "Cells":
+        """A deeper tree, in which each of the `cells` is divided by the heap in its row of `axes` and `thresholds`."""
+        extra = axes.shape[1].bit_length() - 1
+        depth, roots = self.depth + extra, (1 << self.depth) + cells[:, None]
+        deeper = Cells(depth, np.zeros(1 << depth, dtype=int), np.full(1 << depth, np.inf))
+        deeper.axes[: 1 << self.depth], deeper.thresholds[: 1 << self.depth] = self.axes, self.thresholds
+        for level in range(extra):
+            nodes, own = (roots << level) + np.arange(1 << level), slice(1 << level, 2 << level)
+            deeper.axes[nodes], deeper.thresholds[nodes] = axes[:, own], thresholds[:, own]
+        return deeper
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
         nodes = np.ones(len(points), dtype=np.int32)
@@ -55,10 +67,17 @@ class Cells:
             nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.thresholds[nodes])
         return nodes - (1 << self.depth)
 
-    def within(self, points: np.ndarray, radii: np.ndarray, norm: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of (point row, cell) for the cells other than its home that a point's radius reaches."""
-        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), dtype=np.int32), np.zeros_like(points)
-        for _ in range(self.depth):
+    def within(self, points: np.ndarray, radii: np.ndarray, norm: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of (point row, cell) for the cells other than its home that a point's radius reaches, in portions."""
+        homes = self.home(points)
+        waiting = [(0, np.arange(len(points)), np.ones(len(points), dtype=np.int32), np.zeros_like(points))]
+        while waiting:
+            level, rows, nodes, gaps = waiting.pop()
+            if level == self.depth:
+                cells = nodes - (1 << level)
+                away = cells != homes[rows]
+                yield rows[away], cells[away]
+                continue
             offsets = points[rows, self.axes[nodes]] - self.thresholds[nodes]
             near = 2 * nodes + (offsets > 0)
             far_gaps = gaps.copy()
@@ -66,7 +85,8 @@ class Cells:
             reached = np.isfinite(offsets) & (np.linalg.norm(far_gaps, norm, axis=1) <= radii[rows] + TIE_MARGIN)
             rows, nodes = np.concatenate([rows, rows[reached]]), np.concatenate([near, near[reached] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[reached]])
-        return rows[len(points) :], nodes[len(points) :] - (1 << self.depth)
+            portions = [np.array_split(column, 1 + gaps.size // WORK_ENTRIES) for column in (rows, nodes, gaps)]
+            waiting += [(level + 1, *portion) for portion in zip(*portions, strict=True)]
 
 
 def nearest(

@@ -30,8 +30,28 @@ def test_a_block_scan_is_exact(norm):
         assert list(zip(*result, strict=True)) == brute_force(points, query, 5, norm)
 
 
-@pytest.mark.parametrize("metric", NORMS)
-def test_the_search_is_exact_across_cells_and_blocks(frame, monkeypatch, metric):
+def test_a_tree_fitted_cell_by_cell_equals_one_fitted_at_once(frame, monkeypatch):
+    monkeypatch.setattr(neighbours, "UPPER_DEPTH", 2)
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 20)
+    monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 1000)
+    points = np.random.default_rng(3).normal(size=(1000, 3))
+    cells = NeighbourIndex(frame(POINTS, [(i, "a", point.tolist()) for i, point in enumerate(points)]), 5).cells
+    assert cells.depth >= 6 and (cells.home(points) == spatial.Cells.fit(points, cells.depth, 5).home(points)).all()
+
+
+def test_a_radius_that_reaches_every_cell_is_routed_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(spatial, "WORK_ENTRIES", 90)
+    points = np.random.default_rng(4).normal(size=(1000, 3))
+    cells, queries = spatial.Cells.fit(points, 6, 5), points[:20]
+    portions = list(cells.within(queries, np.full(20, np.inf), 2))
+    expected = [(row, cell) for row, home in enumerate(cells.home(queries)) for cell in range(64) if cell != home]
+    assert sorted(pair for portion in portions for pair in zip(*portion, strict=True)) == expected
+    assert max(len(found) for found, _ in portions) <= 30
+
+
+@pytest.mark.parametrize(("metric", "upper_depth"), [("manhattan", 2), ("euclidean", neighbours.UPPER_DEPTH)])
+def test_the_search_is_exact_across_cells_and_blocks(frame, monkeypatch, metric, upper_depth):
+    monkeypatch.setattr(neighbours, "UPPER_DEPTH", upper_depth)
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 15)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 8)
     rng = np.random.default_rng(2)
