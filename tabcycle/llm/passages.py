@@ -1,11 +1,12 @@
 """Removal of passages that nearly repeat a passage of an earlier document.
 
 1. Under each of several hash functions, every text is cut into compact windows of word shingles.
-2. Each window is joined with the corpus's first window that has the same min-hash, never with all of them.
+2. Each window is joined with the corpus's first window that has the same min-hash, which settles most repeats.
 3. An interval join finds the passages of a document that lie in enough of these colliding windows.
 4. Each is verified against the passages that its windows point to, on the whole sets of shingles.
 5. An unrelated text may have come first to all of a passage's min-hashes. The passages that failed are
    therefore compared among themselves, so that a word-for-word repeat is never missed.
+6. Those still open are searched for among all earlier passages that hold enough of their min-hashes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,7 @@ from tabcycle.llm import arrays
 from tabcycle.llm.compact_windows import compact_windows, fingerprints, similar_passages
 from tabcycle.llm.corpus import identified, map_batches, materialize, materialized_briefly, texts_by_id
 from tabcycle.llm.minhash import Similarity
+from tabcycle.llm.passage_search import PIECES, cut_pieces, search_pieces
 from tabcycle.llm.spans import POSITION_BITS, SPANS, Spans, merge_spans
 from tabcycle.llm.texts import Ragged, fields, find_words, shingles_of, sliced, unnest, utf8
 from tabcycle.operators.relational import union_batches
@@ -73,13 +75,13 @@ def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules, orders: Seq
             yield value.view(np.int64), doc_ids[row], centre, centre - first, centre - last
 
 
-def _after_first_holder(rows: DataFrame, position: str) -> DataFrame:
-    """For each `key` that several documents have, all rows but the first, with its `source` and their `shift` to it."""
+def _with_first_holder(rows: DataFrame, position: str) -> DataFrame:
+    """The rows of each `key` that several documents have, with the first one's `source` and their `shift` to it."""
     place = F.struct("doc_id", position)
     holders = rows.groupBy("key").agg(F.min(place).alias("first"), F.max("doc_id").alias("latest"))
     shared = materialize(holders.filter("first.doc_id < latest").drop("latest"))
-    later = rows.join(shared, "key").filter(place != F.col("first"))
-    return later.withColumns({"source": F.col("first.doc_id"), "shift": F.col("first")[position] - F.col(position)})
+    held = rows.join(shared, "key")
+    return held.withColumns({"source": F.col("first.doc_id"), "shift": F.col("first")[position] - F.col(position)})
 
 
 def _join_intervals(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
@@ -143,6 +145,30 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
         yield batch["doc_id"].take(rows), failed - bounds[rows], failed - bounds[rows] + 1, pa.nulls(len(rows)), keys
 
 
+def _open_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The min-hashes of the windows that contain any of a document's sorted `open` passages."""
+    for batch in sliced(batches, "windows"):
+        (windows, offsets), (passages, bounds) = unnest(batch["windows"]), unnest(batch["open"])
+        (start, end, key), rows = fields(windows, "start", "end", "key"), _row_numbers(offsets)
+        places, bases = (_row_numbers(bounds) << POSITION_BITS) + passages.to_numpy(), rows << POSITION_BITS
+        wanted = np.searchsorted(places, bases + start) < np.searchsorted(places, bases + end)
+        yield key[wanted], batch["doc_id"].take(rows[wanted])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
+    """Ask with the `open` passages, and offer those that lie in enough `windows`."""
+    for batch in sliced(batches, "text"):
+        shingles, (passages, bounds) = rules.shingles(batch["text"]), unnest(batch["open"])
+        passages = passages.to_numpy()
+        rows, starts, pieces = cut_pieces(shingles, merge_spans(passages, passages + 1, bounds), rules.width)
+        yield batch["doc_id"].take(rows), starts, pieces
+
+        windows, offsets = unnest(batch["windows"])
+        dense = merge_spans(*fields(windows, "start", "end"), offsets, rules.min_collisions)
+        rows, _, pieces = cut_pieces(shingles, dense, rules.width)
+        yield batch["doc_id"].take(rows), pa.nulls(len(rows)), pieces
+
+
 def _cut(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
     for batch in sliced(batches, "text"):
         texts, (passages, offsets) = utf8(batch["text"]), unnest(batch["passages"])
@@ -157,35 +183,57 @@ def _cut(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tup
 
 
 def _collisions(docs: DataFrame, rules: PassageRules, orders: Sequence[np.uint64]) -> DataFrame:
-    """The windows, under some of the hash functions, whose min-hash has an earlier holder."""
-    window = "struct(centre - longest_lead AS start, centre - shortest_lead + 1 AS end, source, shift) AS window"
+    """The windows, under some of the hash functions, whose min-hash several documents hold."""
+    interval = "centre - longest_lead AS start", "centre - shortest_lead + 1 AS end"
     with materialized_briefly(map_batches(docs, _windows, _WINDOWS, rules, orders)) as windows:
-        return materialize(_after_first_holder(windows, "centre").selectExpr("doc_id", window))
+        shared = _with_first_holder(windows, "centre")
+        return materialize(shared.selectExpr("key", "doc_id", *interval, "source", "shift"))
 
 
-def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _candidates(colliding: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages from `start` to `end` that may repeat those `shift` shingles further on in `source`."""
-    scans = batched(arrays.odd_multipliers(rules.hashes), HASHES_PER_SCAN)
-    colliding = union_batches([_collisions(docs, rules, orders) for orders in scans])
-    by_document = colliding.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+    windows = F.collect_list(F.struct("start", "end", "source", "shift")).alias("windows")
+    by_document = colliding.filter("source != doc_id OR shift != 0").groupBy("doc_id").agg(windows)
     enough = by_document.filter(F.size("windows") >= rules.min_collisions)
     return materialize(map_batches(enough, _join_intervals, _CANDIDATES, rules))
 
 
+def _among_all_holders(
+    docs: DataFrame, colliding: DataFrame, passages: DataFrame, rules: PassageRules
+) -> Iterator[DataFrame]:
+    """Those of the passages that resemble any earlier one with which they share enough min-hashes."""
+    asking = materialize(passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("open")))
+    if asking.isEmpty():
+        return
+    windows = F.collect_list(F.struct("start", "end", "key")).alias("windows")
+    own = colliding.filter("source < doc_id").join(asking, "doc_id", "left_semi").groupBy("doc_id").agg(windows)
+    keys = map_batches(own.join(asking, "doc_id"), _open_keys, "key long, doc_id long")
+    wanted = materialize(keys.groupBy("key").agg(F.max("doc_id").alias("latest")))
+    holders = colliding.join(wanted, "key").filter("doc_id < latest").groupBy("doc_id").agg(windows)
+    involved = materialize(holders.filter(F.size("windows") >= rules.min_collisions).join(asking, "doc_id", "full"))
+    pieces = map_batches(involved.join(docs, "doc_id"), _pieces, PIECES, rules)
+    yield from search_pieces(pieces, rules.width, rules.similarity)
+
+
 def _repeated_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages from `start` to `end` that are known to repeat an earlier `source`."""
+    scans = batched(arrays.odd_multipliers(rules.hashes), HASHES_PER_SCAN)
+    colliding = union_batches([_collisions(docs, rules, orders) for orders in scans])
+    candidates = _candidates(colliding, rules)
     # The candidates of a much-copied source are dealt into as many lanes as there are tasks.
     lane = F.pmod(F.xxhash64("doc_id"), shuffle_partitions(docs.sparkSession))
     asked = F.collect_list(F.struct("doc_id", "start", "end", "shift")).alias("candidates")
-    by_source = materialize(_candidates(docs, rules).groupBy("source", lane).agg(asked).select("source", "candidates"))
+    by_source = materialize(candidates.groupBy("source", lane).agg(asked).select("source", "candidates"))
     sources = by_source.join(docs.toDF("source", "text"), "source")
-    quoted = materialize(map_batches(sources, _quote_sources, f"{_CANDIDATES}, quote binary", rules))
-
     answered = F.collect_list(F.struct("start", "end", "shift", "source", "quote")).alias("candidates")
-    suspects = quoted.groupBy("doc_id").agg(answered).join(docs, "doc_id")
-    verdicts = materialize(map_batches(suspects, _verify, _VERDICTS, rules))
-    verbatim = _after_first_holder(verdicts.filter("key IS NOT NULL"), "start").filter("source < doc_id")
-    return verdicts.filter("key IS NULL").unionByName(verbatim.select(*verdicts.columns))
+    with materialized_briefly(map_batches(sources, _quote_sources, f"{_CANDIDATES}, quote binary", rules)) as quoted:
+        suspects = quoted.groupBy("doc_id").agg(answered).join(docs, "doc_id")
+        verdicts = materialize(map_batches(suspects, _verify, _VERDICTS, rules))
+
+    confirmed, failed = verdicts.filter("key IS NULL").drop("key"), verdicts.filter("key IS NOT NULL")
+    verbatim = materialize(_with_first_holder(failed, "start").filter("source < doc_id").select(*confirmed.columns))
+    still_open = failed.join(verbatim, ["doc_id", "start"], "left_anti")
+    return union_batches([confirmed, verbatim, *_among_all_holders(docs, colliding, still_open, rules)])
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -194,7 +242,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     Returns `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` as word offsets, the sorted
     `source_ids` that they repeat, and the remaining `text`. Words lie between ASCII white space, with A to Z in
     lower case, and passages are judged on the input. Nothing is removed unverified, and every exact repeat is
-    found; a passage that only resembles another is found with high probability.
+    found; a passage that only resembles another is found whenever the two share `min_collisions` min-hashes.
 
     A null text is empty. A row without an id matches nothing and stays whole. Rows that share an id are one
     document, that with the greatest text. Other columns are ignored, and no rows give no rows.

@@ -1,8 +1,12 @@
+import random
+
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tabcycle.llm.arrays import offsets_of
+from tabcycle.llm.arrays import odd_multipliers, offsets_of
 from tabcycle.llm.compact_windows import compact_windows
-from tabcycle.llm.passages import remove_repeated_passages
+from tabcycle.llm.passages import PassageRules, remove_repeated_passages
 from tabcycle.llm.texts import Ragged
 from tests.llm.samples import DOCS, ODD_TEXTS, edited, fold_case, prose, split_words, text
 from tests.support import rows
@@ -63,6 +67,48 @@ def test_finds_all_exact_and_nearly_all_near_repeats_and_nothing_else(frame):
     assert n_removed >= 0.97 * n_alike
 
 
+def test_a_near_copy_is_found_after_an_older_variant_and_partial_quotes(frame):
+    # The texts are made up. Those before the source hold all of its shingles, but none resembles it enough.
+    source = prose(1, 50)
+    bodies = [text(source[:15], ["old"], source[16:32], ["older"], source[33:])]
+    for seed in range(40):
+        bodies += [text(prose(100 + seed, 45), source[:36], prose(200 + seed, 45))]
+        bodies += [text(prose(300 + seed, 45), source[14:], prose(400 + seed, 45))]
+    bodies += [text(source), text(source[:-1], ["new"])]
+    found = remove_repeated_passages(frame(DOCS, list(enumerate(bodies))))
+    last = len(bodies) - 1
+    expected = [(last - 1, 0, [], text(source)), (last, 50, [last - 1], "")]
+    assert rows(found, "doc_id", "n_removed", "source_ids", "text")[-2:] == expected
+
+
+def test_every_similar_pair_that_shares_enough_min_hashes_is_found_among_many_variants(frame):
+    # Made-up variants of variants, with words replaced, inserted, dropped and stuttered.
+    draw, rules, variants = random.Random(1), PassageRules(), [prose(1, 130), prose(2, 60), prose(3, 38) * 2]
+    for seed in range(100, 220):
+        words = list(draw.choice(variants))
+        for word in prose(seed, draw.randint(1, 3)):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([[word], [word, words[at]], [], [words[at]] * 8])
+        variants.append(words)
+    draw.shuffle(variants)
+    bodies = [text(words) for words in variants]
+    shingles, orders = rules.shingles(pa.array(bodies)), odd_multipliers(rules.hashes)
+
+    earlier, signatures = [], np.empty((0, rules.hashes), np.uint64)
+    for doc_id, spans in rows(remove_repeated_passages(frame(DOCS, list(enumerate(bodies)))), "doc_id", "spans"):
+        passages = sliding_window_view(shingles.row(doc_id), rules.width)
+        sets, minima = list(map(set, passages.tolist())), (passages[:, :, None] * orders).min(axis=1)
+        required, allowed = set(), set()
+        for start, own in enumerate(sets):
+            collisions = (signatures == minima[start]).sum(axis=1)
+            for other in np.flatnonzero(collisions):
+                if 9 * len(own & earlier[other]) >= 4 * (len(own) + len(earlier[other])):
+                    words = required if collisions[other] >= rules.min_collisions else allowed
+                    words.update(range(start, start + rules.words))
+        assert required <= {word for start, end in spans for word in range(start, end)} <= required | allowed
+        earlier, signatures = earlier + sets, np.vstack((signatures, minima))
+
+
 def test_long_texts_odd_ids_clashing_columns_and_no_rows(frame):
     long = prose(1, 90_000)
     quote = text(long[-60:])
