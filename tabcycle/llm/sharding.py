@@ -24,8 +24,6 @@ TRANCHES = 2**17
 MAX_SHARDS = 1_024
 # A document larger than this share of a shard is too coarse to level the shards with.
 LARGEST_FILLER = 0.1
-# Propagation ends with the first round that would add less than this share to what has been gained.
-SETTLED = 0.01
 # Nodes and edges are a hundred times smaller than texts, so their tables need fewer files than a shuffle has.
 ROWS_PER_FILE = 5_000_000
 
@@ -96,8 +94,8 @@ def admit(
 def _propagate(
     placed: DataFrame, edges: DataFrame, shards: int, quota: tuple[float, float], max_rounds: int, tasks: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move nodes until a round would gain next to nothing. Returns them with the loads of the shards."""
-    loads, gained = np.zeros(shards, np.int64), 0
+    """Move nodes until no move is admitted, `max_rounds` times at most. Returns them with the shards' loads."""
+    loads = np.zeros(shards, np.int64)
     for shard, load in placed.groupBy("shard").sum("size").collect():
         loads[shard] = load
     for number in range(max_rounds):
@@ -108,14 +106,12 @@ def _propagate(
         # Two neighbours could swap places for ever, so every other round allows moves in one direction only.
         one_way = [tranches[tranches.follows], tranches[~tranches.follows]]
         for turn in [tranches] if number % 2 and number + 1 < max_rounds else one_way:
-            granted, after = admit(turn[["shard", "target", "bytes"]].to_numpy().tolist(), loads, *quota)
-            admitted = turn.loc[granted]
-            if admitted.gain.sum() > SETTLED * gained:
+            granted, loads = admit(turn[["shard", "target", "bytes"]].to_numpy().tolist(), loads, *quota)
+            if any(granted):
                 break
         else:
             break
-        loads, gained = after, gained + admitted.gain.sum()
-        admitted = local_frame(placed.sparkSession, zip(admitted.tranche), "tranche long")
+        admitted = local_frame(placed.sparkSession, zip(turn.tranche[granted]), "tranche long")
         moves = wishes.join(F.broadcast(admitted), "tranche").select("doc_id", "target")
         moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = materialize(moved.drop("target").coalesce(tasks))

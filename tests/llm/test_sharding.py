@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from tabcycle.llm.sharding import admit, shard_documents
+from tabcycle.llm.sharding import _propagate, admit, shard_documents
 from tests.llm.samples import DOCS, ODD_TEXTS, prose, text
 from tests.support import rows
 
@@ -35,6 +35,17 @@ def test_equal_texts_come_together_and_a_group_of_a_third_of_the_rows_is_divided
     assert sum(len(shards) > 1 for shards in shards_of.values()) <= 3
 
 
+def test_a_pair_whose_leader_sits_in_a_full_shard_is_joined_however_much_a_large_group_gained(frame):
+    copies = range(1, 501)
+    placed = [(0, 1, 0), *((copy, 1, 1) for copy in copies), (601, 1, 2), (602, 1, 1), (603, 599, 2)]
+    links = [*((copy, 0) for copy in copies), (602, 601)]
+    edges = frame("doc_id long, neighbour long", links + [(b, a) for a, b in links])
+    moved, loads = _propagate(frame("doc_id long, size long, shard int", placed), edges, 3, (0, 600), 10, 1)
+    shard_of = dict(rows(moved, "doc_id", "shard"))
+    assert all(shard_of[a] == shard_of[b] for a, b in links)
+    assert loads.tolist() == [501, 2, 599]
+
+
 def test_a_graph_in_which_every_document_has_links_gets_a_far_smaller_cut_than_at_random(frame):
     draw = random.Random(1)
     links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(600) for _ in range(3)]
