@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tabcycle.llm import passages as removal
 from tabcycle.llm.arrays import odd_multipliers, offsets_of
 from tabcycle.llm.compact_windows import compact_windows
 from tabcycle.llm.passages import PassageRules, remove_repeated_passages
@@ -117,3 +118,24 @@ def test_long_texts_odd_ids_clashing_columns_and_no_rows(frame):
     found = rows(remove_repeated_passages(docs), "doc_id", "n_removed", "source_ids", "text")
     assert found == [(None, 0, [], quote), (1, 0, [], text(long)), (2, 60, [1], "\n")]
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
+
+
+def test_packed_windows_find_their_first_holder_across_sorts_and_buckets(frame, monkeypatch):
+    monkeypatch.setattr(removal, "WINDOWS_AT_ONCE", 100)
+    draw, rules, orders = random.Random(3), PassageRules(words=8), odd_multipliers(2)
+    bodies = [" ".join(draw.choices("abcd", k=30)) for _ in range(12)]
+    bodies += [bodies[3]] * 6 + ["x y " * 15, "too short"]
+    shingles, holders = rules.shingles(pa.array(bodies)), {}
+    for order in orders:
+        windows = compact_windows(Ragged(shingles.values * order, shingles.offsets), rules.width)
+        for value, *window in zip(*(part.tolist() for part in windows), strict=True):
+            holders.setdefault(value, []).append(window)
+    expected = [
+        (doc_id, first, last + 1, min(held)[0], min(held)[1] - centre)
+        for held in holders.values()
+        if min(held)[0] < max(held)[0]
+        for doc_id, centre, first, last in held
+    ]
+    docs = frame("doc_id long, text string", list(enumerate(bodies))).repartition(3)
+    colliding = removal._collisions(docs, rules, orders, sum(map(len, bodies)))
+    assert sorted(rows(colliding, "doc_id", "start", "end", "source", "shift")) == sorted(expected)
