@@ -10,6 +10,7 @@ order each bucket by the bytes themselves.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcycle.llm import arrays
-from tabcycle.llm.corpus import identified, map_batches, materialize, task_count, text_bytes, texts_by_id
+from tabcycle.llm.corpus import batches_of, identified, map_batches, materialize, task_count, text_bytes, texts_by_id
 from tabcycle.llm.spans import SPANS, merge_spans
 from tabcycle.llm.texts import LOW_BYTES, SLICE_BYTES, Ragged, eight_bytes, fields, hash_ranges, sliced, unnest, utf8
 from tabcycle.operators.relational import union_batches
 
 WINDOWS_PER_TASK = 16_000_000
+# Texts and fragments reach a task in batches of this size, however long the documents are.
+BATCH_BYTES = 4 * SLICE_BYTES
 # Anchors are counted in cells of about this many windows. A cell with several times as many is crowded.
 WINDOWS_PER_CELL = 64_000
 CROWDING = 4
@@ -96,18 +99,22 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tu
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], depth: int, cells: int) -> Iterator[tuple]:
-    for batch in sliced(batches, "text", 32 * SLICE_BYTES):
-        found = [(runs.cell(cells), runs.windows) for _, runs in _anchored_runs([batch], depth)]
-        if found:
-            cell, windows = map(np.concatenate, zip(*found, strict=True))
-            coded = pa.array(cell).dictionary_encode()
-            yield coded.dictionary, np.bincount(coded.indices.to_numpy(), windows).astype(np.int64)
+    """By how many windows a cell exceeds CROWDING / 2 times its even share of a stretch of text, if it does.
+
+    These allowances add up to at most half of what makes a cell crowded, so the other half shows as excess.
+    """
+    for found in batched(((runs.cell(cells), runs.windows) for _, runs in _anchored_runs(batches, depth)), 32):
+        cell, windows = map(np.concatenate, zip(*found, strict=True))
+        coded = pa.array(cell).dictionary_encode()
+        allowance = CROWDING * int(windows.sum()) // (2 * cells)
+        excess = np.bincount(coded.indices.to_numpy(), windows).astype(np.int64) - allowance
+        yield coded.dictionary.filter(excess > 0), excess[excess > 0]
 
 
 def _crowded_cells(docs: DataFrame, depth: int, cells: int) -> np.ndarray:
     counts = map_batches(docs, _count_cells, "cell long, windows long", depth, cells)
     totals = counts.groupBy("cell").agg(F.sum("windows").alias("windows"))
-    crowded = materialize(totals.filter(F.col("windows") > CROWDING * WINDOWS_PER_CELL))
+    crowded = materialize(totals.filter(F.col("windows") > CROWDING * WINDOWS_PER_CELL // 2))
     fullest = crowded.orderBy(F.desc("windows"), "cell").limit(min(crowded.count(), MAX_CROWDED_CELLS))
     return fullest.toArrow()["cell"].to_numpy()
 
@@ -196,15 +203,16 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 50, scans: int = 3) -> D
     docs = texts_by_id(docs)
     n_bytes = text_bytes(docs)
     cells, tasks = scans + n_bytes // WINDOWS_PER_CELL, task_count(docs, n_bytes / scans, WINDOWS_PER_TASK)
-    crowded = _crowded_cells(identified(docs), depth, cells)
 
-    def repeats_of(scan: int) -> DataFrame:
+    def repeats_of(scan: int, crowded: np.ndarray) -> DataFrame:
         # How a text is cut depends on the texts before it, so a retried task must see them in the same order.
         texts = identified(docs).sortWithinPartitions("doc_id")
         fragments = map_batches(texts, _fragments, _FRAGMENTS, depth, cells, crowded, scan, scans)
         ordered = fragments.repartition(tasks, "bucket").sortWithinPartitions("bucket", "doc_id")
         return materialize(map_batches(ordered, _sort_buckets, "doc_id long, start int, length int", depth))
 
-    repeats = union_batches([repeats_of(scan) for scan in range(scans)])
+    with batches_of(docs.sparkSession, BATCH_BYTES):
+        crowded = _crowded_cells(identified(docs), depth, cells)
+        repeats = union_batches([repeats_of(scan, crowded) for scan in range(scans)])
     by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
     return map_batches(docs.join(by_document, "doc_id", "left"), _cut, _RESULT)

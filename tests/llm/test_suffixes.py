@@ -2,9 +2,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabcycle.llm import suffixes
+from tabcycle.llm.corpus import map_batches
 from tabcycle.llm.suffixes import remove_repeated_bytes, tied_suffixes
 from tests.llm.samples import DOCS, ODD_TEXTS, edited, prose, text
 from tests.support import rows
@@ -56,3 +58,33 @@ def test_odd_ids_clashing_columns_and_no_rows(frame):
     found = rows(remove_repeated_bytes(docs, depth=4, scans=1), "doc_id", "kept")
     assert found == [(None, b"abcdef"), (1, b"abcdef"), (2, b"xy")]
     assert remove_repeated_bytes(docs.limit(0), scans=1).isEmpty()
+
+
+def test_long_documents_reach_the_sorting_tasks_in_small_batches(spark, frame, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, count_cells, fragments = spark.conf.get(setting), suffixes._count_cells, suffixes._fragments
+
+    def small(batches):
+        for batch in batches:
+            if batch.nbytes > 3 * 1024 * 1024:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            yield batch
+
+    def guarded(df, work, *rest):
+        if work in (count_cells, fragments):
+            return map_batches(df, lambda batches, *arguments: work(small(batches), *arguments), *rest)
+        return map_batches(df, work, *rest)
+
+    monkeypatch.setattr(suffixes, "map_batches", guarded)
+    docs = [(index, random.Random(index % 30).randbytes(50_000).hex()) for index in range(50)]
+    found = rows(remove_repeated_bytes(frame(DOCS, docs).coalesce(1), scans=1), "doc_id", "n_removed")
+    assert found == [(index, 100_000 * (index >= 30)) for index in range(50)]
+    assert spark.conf.get(setting) == before
+
+
+def test_only_cells_well_above_their_share_are_reported():
+    bodies = [random.Random(1).randbytes(250_000).hex(), "z" * 30_000]
+    batch = pa.record_batch({"doc_id": [1, 2], "text": bodies})
+    ((cells, excess),) = suffixes._count_cells([batch], 50, 100)
+    assert len(cells) == 1
+    assert 20_000 < excess[0] < 30_000
