@@ -10,12 +10,12 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tabcycle.llm.arrays import changes, expand, owners, range_sums, sliding_minimum
+from tabcycle.llm.arrays import changes, owners, range_sums, sliding_minimum
 from tabcycle.llm.minhash import Similarity
-from tabcycle.llm.spans import POSITION_BITS, POSITION_MASK
+from tabcycle.llm.spans import POSITION_MASK
 from tabcycle.llm.texts import Ragged
 
-_PASSAGES_AT_ONCE = 4_096
+_PASSAGES_AT_ONCE = 1_024
 
 
 class Windows(NamedTuple):
@@ -28,30 +28,36 @@ class Windows(NamedTuple):
     last: np.ndarray
 
 
-def _subtrees(ranks: list[int], positions: list[int], length: int) -> tuple[list[int], list[int]]:
-    """Build the Cartesian tree along its right spine, and return the interval of each node's subtree."""
-    starts, ends, spine = [0] * len(ranks), [length] * len(ranks), []
-    for node, rank in enumerate(ranks):
-        while spine and ranks[spine[-1]] > rank:
-            ends[spine.pop()] = positions[node]
-        if spine:
-            starts[node] = positions[spine[-1]] + 1
-        spine.append(node)
+def _wide_nodes(ranks: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position and row of each token that is the minimum of some passage, and so the root of a wide subtree."""
+    minima = sliding_minimum(ranks, width)
+    heads = np.flatnonzero(changes(minima))
+    centres = (minima[heads] & POSITION_MASK).astype(np.int64)
+    rows, tails = owners(offsets, centres), heads + np.diff(heads, append=len(minima)) - 1
+    within_text = np.maximum(heads, offsets[rows]) <= np.minimum(tails, offsets[rows + 1] - width)
+    return centres[within_text], rows[within_text]
+
+
+def _subtrees(ranks: np.ndarray, positions: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The interval of each wide subtree, as far as a passage that contains its root can reach.
+
+    A node's neighbour is either the ancestor at which its subtree ends, or has a wide subtree within that one.
+    """
+    starts, ends, rising = positions - width + 1, positions + width, ranks[:-1] < ranks[1:]
+    starts[1:] = np.where(rising, positions[:-1] + 1, starts[1:])
+    ends[:-1] = np.where(rising, ends[:-1], positions[1:])
     return starts, ends
 
 
 def compact_windows(hashes: Ragged, width: int) -> Windows:
     """The windows of each row's passages of `width` tokens. Hashes rank by their upper half, then by position."""
     values, offsets = hashes
-    ranks = values >> POSITION_BITS << POSITION_BITS | np.arange(len(values), dtype=np.uint64)
-    # The wide subtrees are those whose root is the minimum of some passage. The rest of the tree is never built.
-    minima = sliding_minimum(ranks, width)[expand(offsets[:-1], np.maximum(hashes.lengths - width + 1, 0))]
-    roots = minima[changes(minima)]
-    centres = (roots & POSITION_MASK).astype(np.int64)
-    starts, ends = (np.array(side, np.int64) for side in _subtrees(roots.tolist(), centres.tolist(), len(values)))
-    rows = owners(offsets, centres)
-    first = np.maximum(np.maximum(starts, offsets[rows]), centres - width + 1)
-    last = np.minimum(np.minimum(ends, offsets[rows + 1]) - width, centres)
+    ranks = values & ~np.uint64(POSITION_MASK)
+    ranks |= np.arange(len(values), dtype=np.uint64)
+    centres, rows = _wide_nodes(ranks, offsets, width)
+    starts, ends = _subtrees(ranks[centres], centres, width)
+    first, last = np.maximum(starts, offsets[rows]), np.minimum(ends, offsets[rows + 1]) - width
+    first, last = np.maximum(first, centres - width + 1), np.minimum(last, centres)
     return Windows(values[centres], rows, *(positions - offsets[rows] for positions in (centres, first, last)))
 
 
@@ -62,7 +68,24 @@ def fingerprints(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarr
 
 def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+    steps = (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1, dtype=np.min_scalar_type(rows.shape[1]))
+    return 1 + steps.astype(np.int64)
+
+
+def _alike(own: np.ndarray, other: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Which pairs of rows are similar as sets. Bounds settle most of them, and only the rest are counted in full.
+
+    Halves of tokens sort much faster and never overstate a union. Only where two rows differ can a token be unshared.
+    """
+    at_least = _distinct_counts(np.hstack((own, other), dtype=np.uint32, casting="unsafe"))
+    alike = similarity.reached(2 * own.shape[1] - at_least, at_least)
+    near = np.flatnonzero(alike)
+    unshared = 2 * (own[near] != other[near]).sum(axis=1)
+    unsure = near[~similarity.reached(at_least[near] - unshared, at_least[near])]
+    own, other = own[unsure], other[unsure]
+    union = _distinct_counts(np.hstack((own, other)))
+    alike[unsure] = similarity.reached(_distinct_counts(own) + _distinct_counts(other) - union, union)
+    return alike
 
 
 def similar_passages(
@@ -79,7 +102,5 @@ def similar_passages(
     for low in range(0, len(unequal), _PASSAGES_AT_ONCE):
         pairs = unequal[low : low + _PASSAGES_AT_ONCE]
         own = sliding_window_view(tokens, width)[starts[pairs]]
-        other = sliding_window_view(others, width)[other_starts[pairs]]
-        union = _distinct_counts(np.hstack((own, other)))
-        similar[pairs] = similarity.reached(_distinct_counts(own) + _distinct_counts(other) - union, union)
+        similar[pairs] = _alike(own, sliding_window_view(others, width)[other_starts[pairs]], similarity)
     return similar

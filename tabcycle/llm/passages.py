@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tabcycle.llm import arrays
 from tabcycle.llm.compact_windows import compact_windows, fingerprints, similar_passages
 from tabcycle.llm.corpus import (
+    hash_joins,
     identified,
+    lookup_table,
     map_batches,
     materialize,
     materialized_briefly,
@@ -41,11 +43,14 @@ from tabcycle.runtime import shuffle_partitions
 HASHES_PER_SCAN = 4
 # A task sorts about this many windows at a time.
 WINDOWS_AT_ONCE = 2**20
+# It overlaps the windows of as many documents at a time as have this many.
+OVERLAPPED_AT_ONCE = 2**14
 
 # Windows travel packed. `shared` says that another document is already known to hold the key.
 _WINDOW = np.dtype(
     [("key", "i8"), ("doc_id", "i8"), ("centre", "i4"), ("longest", "i2"), ("shortest", "i2"), ("shared", "?")]
 )
+_POINTER = np.dtype([("doc_id", "i8"), ("source", "i8"), ("start", "i4"), ("end", "i4"), ("shift", "i4")])
 _PACKED = "bucket int, leading boolean, windows binary"
 _COLLIDING = "key long, doc_id long, centre int, start int, end int, source long, shift int"
 _CANDIDATES = "doc_id long, source long, start int, end int, shift int"
@@ -164,11 +169,43 @@ def _with_first_holder(rows: DataFrame, position: str) -> DataFrame:
     return held.withColumns({"source": F.col("first.doc_id"), "shift": F.col("first")[position] - F.col(position)})
 
 
+def _pack_pointers(batches: Iterator[pa.RecordBatch], at_once: int, n_buckets: int) -> Iterator[tuple]:
+    """Send colliding windows to the bucket of their document, many to a row."""
+
+    def packed(held: bytearray) -> tuple:
+        pointers = np.frombuffer(held, _POINTER)
+        buckets = (arrays.mix(pointers["doc_id"].astype(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        heads = np.flatnonzero(arrays.changes(buckets[order]))
+        cells = Ragged(pointers.take(order).view(np.uint8), np.append(heads, len(order)) * _POINTER.itemsize)
+        return buckets[order[heads]], cells.to_binary()
+
+    held = bytearray()
+    for batch in batches:
+        held += np.rec.fromarrays([batch[name].to_numpy() for name in _POINTER.names], _POINTER).tobytes()
+        if len(held) >= at_once * _POINTER.itemsize:
+            yield packed(held)
+            held = bytearray()
+    if held:
+        yield packed(held)
+
+
+def _pointers_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Ragged]:
+    held = bytearray()
+    for batch in batches:
+        held += utf8(batch["windows"]).values.data
+    pointers = np.frombuffer(held, _POINTER)
+    order = np.argsort(pointers["doc_id"])
+    offsets = np.append(np.flatnonzero(arrays.changes(pointers["doc_id"][order])), len(order))
+    for some in arrays.bounded_slices(np.diff(offsets), OVERLAPPED_AT_ONCE):
+        bounds = offsets[some.start : some.stop + 1]
+        yield Ragged(pointers.take(order[bounds[0] : bounds[-1]]), bounds - bounds[0])
+
+
 def _join_intervals(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
     """Cut colliding windows down to where enough of them overlap, and merge those that point the same way."""
-    for batch in sliced(batches, "windows"):
-        windows, offsets = unnest(batch["windows"])
-        start, end, source, shift = fields(windows, "start", "end", "source", "shift")
+    for windows, offsets in _pointers_by_document(batches):
+        doc_id, source, start, end, shift = (windows[name].astype(np.int64) for name in _POINTER.names)
         rows, dense = _row_numbers(offsets), merge_spans(start, end, offsets, rules.min_collisions)
         bases, dense_bases = rows << POSITION_BITS, dense.rows << POSITION_BITS
         low = np.searchsorted(dense_bases + dense.ends, bases + start, "right")
@@ -180,7 +217,7 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> I
         clipped = np.maximum(start[window], dense.starts[run]), np.minimum(end[window], dense.ends[run])
         merged = merge_spans(*clipped, np.append(heads, len(window)))
         window = window[heads[merged.rows]]
-        yield batch["doc_id"].take(rows[window]), source[window], merged.starts, merged.ends, shift[window]
+        yield doc_id[window], source[window], merged.starts, merged.ends, shift[window]
 
 
 def _quote_sources(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple]:
@@ -273,15 +310,17 @@ def _collisions(docs: DataFrame, rules: PassageRules, orders: Sequence[np.uint64
     firsts = met.filter("source = doc_id AND shift = 0").selectExpr("key", "source", "centre AS origin")
     others = met.filter("source IS NULL").drop("source").join(firsts, "key")
     others = others.selectExpr("key", "doc_id", "start", "end", "source", "origin - centre AS shift")
-    return met.filter("source IS NOT NULL").drop("centre").unionByName(materialize(others))
+    with hash_joins(docs.sparkSession):
+        others = materialize(others)
+    return met.filter("source IS NOT NULL").drop("centre").unionByName(others)
 
 
 def _candidates(colliding: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages from `start` to `end` that may repeat those `shift` shingles further on in `source`."""
-    windows = F.collect_list(F.struct("start", "end", "source", "shift")).alias("windows")
-    by_document = colliding.filter("source != doc_id OR shift != 0").groupBy("doc_id").agg(windows)
-    enough = by_document.filter(F.size("windows") >= rules.min_collisions)
-    return materialize(map_batches(enough, _join_intervals, _CANDIDATES, rules))
+    n_buckets = task_count(colliding, colliding.count(), WINDOWS_AT_ONCE)
+    pointers = colliding.filter("source != doc_id OR shift != 0").select(*_POINTER.names)
+    packed = map_batches(pointers, _pack_pointers, "bucket int, windows binary", WINDOWS_AT_ONCE, n_buckets)
+    return materialize(map_batches(packed.repartitionById(n_buckets, "bucket"), _join_intervals, _CANDIDATES, rules))
 
 
 def _among_all_holders(
@@ -291,12 +330,16 @@ def _among_all_holders(
     asking = materialize(passages.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("open")))
     if asking.isEmpty():
         return
-    windows = F.collect_list(F.struct("start", "end", "key")).alias("windows")
-    own = colliding.filter("source < doc_id").join(asking, "doc_id", "left_semi").groupBy("doc_id").agg(windows)
+    extents = lookup_table(asking.selectExpr("doc_id", "array_min(open) AS low", "array_max(open) AS high"))
+    nearby = colliding.filter("source < doc_id").join(extents, "doc_id").filter("start <= high AND end > low")
+    own = nearby.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "key")).alias("windows"))
     keys = map_batches(own.join(asking, "doc_id"), _open_keys, "key long, doc_id long")
     wanted = materialize(keys.groupBy("key").agg(F.max("doc_id").alias("latest")))
-    holders = colliding.join(wanted, "key").filter("doc_id < latest").groupBy("doc_id").agg(windows)
-    involved = materialize(holders.filter(F.size("windows") >= rules.min_collisions).join(asking, "doc_id", "full"))
+    held = colliding.join(wanted, "key").filter("doc_id < latest")
+    holders = held.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+    enough = holders.filter(F.size("windows") >= rules.min_collisions)
+    with hash_joins(docs.sparkSession):
+        involved = materialize(enough.join(asking, "doc_id", "full"))
     pieces = map_batches(involved.join(docs, "doc_id"), _pieces, PIECES, rules)
     yield from search_pieces(pieces, rules.width, rules.similarity)
 

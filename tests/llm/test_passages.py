@@ -1,4 +1,5 @@
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tabcycle.llm import passages as removal
 from tabcycle.llm.arrays import odd_multipliers, offsets_of
-from tabcycle.llm.compact_windows import compact_windows
+from tabcycle.llm.compact_windows import compact_windows, similar_passages
 from tabcycle.llm.passages import PassageRules, remove_repeated_passages
 from tabcycle.llm.texts import Ragged
 from tests.llm.samples import DOCS, ODD_TEXTS, edited, fold_case, prose, split_words, text
@@ -46,6 +47,30 @@ def test_windows_hold_every_passage_once_under_its_leftmost_minimum():
     ]
 
 
+def test_a_longer_text_takes_no_more_interpreted_steps_to_cut_into_windows():
+    def steps(length):
+        hashes, events = np.random.default_rng(2).integers(0, 2**64, length, np.uint64), []
+        sys.setprofile(lambda *_: events.append(1))
+        try:
+            windows = compact_windows(Ragged(hashes, offsets_of([length])), width=46)
+        finally:
+            sys.setprofile(None)
+        assert (windows.last - windows.first + 1).sum() == length - 45
+        return len(events)
+
+    assert steps(100) >= steps(50_000)
+
+
+def test_tokens_that_agree_in_one_half_are_told_apart_when_passages_are_compared():
+    draw, starts = np.random.default_rng(3), np.arange(2_000)
+    for shift in 0, 32:
+        own, noise = draw.integers(0, 300, (2, 2_045), np.uint64) << shift
+        other = np.where(draw.random(2_045) < 0.12, noise, own)
+        sets = [(set(own[start : start + 46]), set(other[start : start + 46])) for start in starts]
+        found = similar_passages(own, starts, other, starts, 46, PassageRules().similarity)
+        assert found.tolist() == [5 * len(left & right) >= 4 * len(left | right) for left, right in sets]
+
+
 def test_finds_all_exact_and_nearly_all_near_repeats_and_nothing_else(frame):
     shadowed, common = prose(1, 50), prose(2, 55)
     # The first text has every shingle of a passage, but scattered, and so is the first holder of all its min-hashes.
