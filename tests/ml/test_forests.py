@@ -83,3 +83,23 @@ def test_a_forest_spread_over_tasks_predicts_like_one_in_a_single_piece(
     loaded = Model.load(spark, str(tmp_path / "model"))
     assert outputs(loaded) == pytest.approx(expected, rel=1e-12)
     assert loaded.predict(points.filter("k < 0")).isEmpty()
+
+
+@pytest.mark.parametrize("max_depth", [2, None])
+@pytest.mark.parametrize("family, label", [(Forest, "kind"), (RegressionForest, "price")])
+def test_small_trees_pass_by_the_rows_instead_of_each_getting_a_copy(points, monkeypatch, family, label, max_depth):
+    def outputs():
+        scored = model.predict(points, score_of=1 if label == "kind" else None)
+        return column(scored, scored.columns[-1], "k")
+
+    # At depth 2, some trees then have subtrees and others are all crown.
+    monkeypatch.setattr(bagging, "SUBTREE_ROWS", 400)
+    prepared = prepare_examples(points, SPEC, label, ["k"], regression=label == "price")
+    model = Model.fit(family(trees=11, max_depth=max_depth), prepared)
+    expected = outputs()
+
+    monkeypatch.setattr(forests, "SMALL_FOREST_BYTES", model.parts[0].n_bytes - 1)
+    monkeypatch.setattr(forests, "LANE_ROWS", 400)
+    monkeypatch.delattr(forests, "_visits")
+    assert outputs() == pytest.approx(expected, rel=1e-12)
+    assert model.predict(points.filter("k < 0")).isEmpty()
