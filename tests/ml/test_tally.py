@@ -53,3 +53,14 @@ def test_the_few_rows_of_a_closed_leaf_count_for_no_open_node():
     assert cells.tolist() == [0]
     assert totals.tolist() == sums.tolist()
     assert totals[0, 0] > totals[1, 0] == 0
+
+
+def test_the_features_of_all_trees_are_drawn_once_for_all_blocks_of_a_task(monkeypatch):
+    rules, calls, draw = splits.Rules(splits.Layout([[0.0]] * 4, [], 2), 2, 5, 1, 0), [], splits._draw
+    monkeypatch.setattr(splits, "_draw", lambda *arguments: calls.append(1) or draw(*arguments))
+    blocks = pa.record_batch({"block": [0, 7], "codes": [bytes(404)] * 2, "labels": [bytes(101)] * 2})
+    growing = {tree: (np.zeros(1, int), np.array([tree], np.uint64)) for tree in range(5)}
+    found = list(bagging._tallies(rules, dict.fromkeys(growing, np.zeros((3, 1), np.int32)), growing, [blocks]))
+    assert len(calls) == 1
+    expected = [sorted(2 * draw(keys, 4, 2)[:, 0]) for _, keys in growing.values()]
+    assert [cells.tolist() for _, _, cells, _, _ in found] == 2 * expected
