@@ -64,3 +64,21 @@ def test_the_features_of_all_trees_are_drawn_once_for_all_blocks_of_a_task(monke
     assert len(calls) == 1
     expected = [sorted(2 * draw(keys, 4, 2)[:, 0]) for _, keys in growing.values()]
     assert [cells.tolist() for _, _, cells, _, _ in found] == 2 * expected
+
+
+def test_known_class_counts_are_not_tallied_again_and_give_the_same_split():
+    rules, flags = splits.Rules(splits.Layout([[0.0]], [], 2), 1, 5, 1, 0), bytes([0, 1, 1] * 50)
+    block = pa.record_batch({"block": [0], "codes": [flags], "labels": [flags]})
+    root = {0: np.zeros((3, 1), np.int32)}, {0: (np.zeros(1, int), np.zeros(1, np.uint64))}
+
+    def choose(known):
+        ((_, _, cells, sums, totals),) = bagging._tallies(rules, *root, [block], with_totals=not known)
+        assert (totals is None) == bool(known)
+        row = {"tree": 0, "cells": cells.tobytes(), "sums": sums.tobytes()}
+        row["totals"] = None if known else totals.tobytes()
+        ((_, *choice),) = bagging._choose(rules, known, [pa.RecordBatch.from_pylist([row])])
+        return [part.tolist() for part in choice]
+
+    counted = choose({})
+    assert counted[1] == [[0], [0], [1]]
+    assert choose({0: np.array(counted[0])}) == counted
