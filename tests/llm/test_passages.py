@@ -64,7 +64,8 @@ def test_a_longer_text_takes_no_more_interpreted_steps_to_cut_into_windows():
 def test_tokens_that_agree_in_one_half_are_told_apart_when_passages_are_compared():
     draw, starts = np.random.default_rng(3), np.arange(2_000)
     for shift in 0, 32:
-        own, noise = draw.integers(0, 300, (2, 2_045), np.uint64) << shift
+        hashes = draw.integers(0, 2**32, 300, np.uint64) << shift
+        own, noise = draw.choice(hashes, (2, 2_045))
         other = np.where(draw.random(2_045) < 0.12, noise, own)
         sets = [(set(own[start : start + 46]), set(other[start : start + 46])) for start in starts]
         found = similar_passages(own, starts, other, starts, 46, PassageRules().similarity)
