@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tabcycle.ml import forests
 from tabcycle.ml.examples import prepare_examples
@@ -41,3 +42,12 @@ def test_a_forest_saved_as_plain_arrays_gives_the_same_votes(spark, forest, exam
     subtrees = spark.createDataFrame(bundles, "tree int, bundle long, links binary, leaves binary")
     replace(forest, subtrees=subtrees).save(str(tmp_path))
     assert votes(forests.StoredForest.load(str(tmp_path)), examples) == votes(forest, examples)
+
+
+@pytest.mark.parametrize("route", [forests.StoredForest._trees_to_rows, forests.StoredForest._rows_to_trees])
+def test_votes_travel_in_under_a_byte_each_and_add_up_unchanged(forest, examples, route):
+    asking = examples.frame.select(F.col("id").alias("_row"), F.unwrap_udt(F.col(FEATURES)).alias("vector"))
+    answers = route(forest, asking, 2).toArrow().sort_by([("block", "ascending"), ("tree", "ascending")])
+    assert answers["payload"].nbytes < examples.n_rows * len(examples.classes) * forest.getNumTrees
+    added = pa.Table.from_batches(forests._add_votes(forest.layout, answers.to_batches()))
+    assert added.sort_by("_row")["_sums"].to_pylist() == votes(forest, examples)
