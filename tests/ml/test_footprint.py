@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -51,3 +52,16 @@ def test_votes_travel_in_under_a_byte_each_and_add_up_unchanged(forest, examples
     assert answers["payload"].nbytes < examples.n_rows * len(examples.classes) * forest.getNumTrees
     added = pa.Table.from_batches(forests._add_votes(forest.layout, answers.to_batches()))
     assert added.sort_by("_row")["_sums"].to_pylist() == votes(forest, examples)
+
+
+def test_a_large_batch_is_read_without_a_copy_of_all_of_it(monkeypatch):
+    monkeypatch.setattr(forests, "BATCH_BYTES", 350_000)
+    batch = pa.record_batch({"tree": range(64), "links": [bytes(100_000)] * 64})
+    tracemalloc.start()
+    try:
+        read = [(row["tree"], len(row["links"])) for row in forests.records([batch.slice(0, 0), batch])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert read == [(tree, 100_000) for tree in range(64)]
+    assert 4 * peak < batch.nbytes
