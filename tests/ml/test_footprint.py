@@ -4,6 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tabcycle.ml import forests
@@ -65,3 +66,10 @@ def test_a_large_batch_is_read_without_a_copy_of_all_of_it(monkeypatch):
         tracemalloc.stop()
     assert read == [(tree, 100_000) for tree in range(64)]
     assert 4 * peak < batch.nbytes
+
+
+def test_a_small_forest_is_sent_to_its_tasks_packed(forest, examples, monkeypatch):
+    sent, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: sent.append(dumps(*arguments)) or sent[-1])
+    assert list(map(sum, votes(forest, examples))) == pytest.approx([forest.getNumTrees] * examples.n_rows)
+    assert 2 * max(map(len, sent)) < forest.n_bytes
