@@ -7,11 +7,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tabcycle.ml import forests
+from tabcycle.ml import bagging, forests
 from tabcycle.ml.examples import prepare_examples
 from tabcycle.ml.learners import Forest
 from tabcycle.ml.preprocessing import FEATURES, FeatureSpec
-from tests.support import column
+from tests.support import column, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,15 @@ def test_a_small_forest_is_sent_to_its_tasks_packed(forest, examples, monkeypatc
     monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: sent.append(dumps(*arguments)) or sent[-1])
     assert list(map(sum, votes(forest, examples))) == pytest.approx([forest.getNumTrees] * examples.n_rows)
     assert 2 * max(map(len, sent)) < forest.n_bytes
+
+
+def test_rows_that_stay_in_their_task_become_the_same_block_in_one_python_step(spark, forest, examples, monkeypatch):
+    monkeypatch.setattr(bagging, "checkpoint", lambda blocks: blocks)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        in_place = bagging._blocks(examples, forest.layout)
+        shuffled = bagging._blocks(replace(examples, n_partitions=bagging.FEW_BLOCKS + 1), forest.layout)
+        assert physical_plan(in_place).count(") MapInArrow") == 1
+        assert rows(in_place) == rows(shuffled)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
