@@ -9,6 +9,7 @@ from tabcycle.ml.preprocessing import FeatureSpec
 from tabcycle.ml.registry import CHAMPION_ONLY, ModelRegistry, Run
 from tabcycle.ml.training import fit_models, train_and_publish
 from tabcycle.operators.evaluation import regression_metrics
+from tabcycle.operators.gating import ABSENT_KEYS
 from tabcycle.operators.splitting import SPLIT, split_random
 from tabcycle.plans.listings.schema import CATEGORICAL, KEY, LISTING, NUMERIC, PRICE, UNKNOWN, read_listings
 from tabcycle.runtime import checkpoint
@@ -20,7 +21,8 @@ FEATURES = FeatureSpec(NUMERIC, CATEGORICAL, fill_median=True, fill_text=UNKNOWN
 
 
 def priced(listings: DataFrame) -> DataFrame:
-    return listings.filter(F.isnotnull(PRICE))
+    """The listings to learn from. No model needs their absent keys, which take a second parse of the record."""
+    return listings.filter(F.isnotnull(PRICE)).drop(ABSENT_KEYS)
 
 
 def fit_price_model(listings: DataFrame, forest: RegressionForest = PRICE_FOREST) -> Model:
